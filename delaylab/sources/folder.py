@@ -1,0 +1,34 @@
+"""Folder operations on any file system that the session can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path on local disk, HDFS or a cloud store, handled through Hadoop's file system API."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._new_path(path)
+        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def names(self, pattern: str) -> list[str]:
+        """The names of the entries in this folder that match a glob pattern."""
+        matches = self._files.globStatus(self._new_path(self._path, pattern))
+        return [status.getPath().getName() for status in matches or ()]
+
+    def rename(self, target: str) -> None:
+        """Give the folder a name that is not taken yet."""
+        destination = self._new_path(target)
+        if self._files.exists(destination):
+            raise FileExistsError(target)
+        if not self._files.rename(self._path, destination):
+            raise OSError(f"could not rename {self._path} to {target}")
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)

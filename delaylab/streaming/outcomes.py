@@ -1,0 +1,73 @@
+"""Jobs that bring the live departure and arrival feeds together. Either side may come first."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from delaylab.flights import BASELINE, flown
+from delaylab.functions.calendar import utc_date
+from delaylab.functions.statistics import METRICS, error_metrics
+from delaylab.operators.cleaning import drop_missing
+from delaylab.operators.lookup import attach
+from delaylab.schema import PREDICTORS, TARGET
+from delaylab.sources.batches import KeyedTable
+from delaylab.sources.leg_table import leg_updates, settle_legs
+from delaylab.streaming.feeds import first_deliveries
+from delaylab.streaming.sinks import UpsertSink
+
+LONGEST_FLIGHT = "24 HOURS"
+N_SALTS = 4
+
+
+def labeled_departures(departures: DataFrame, arrivals: DataFrame, n_salts: int = N_SALTS) -> DataFrame:
+    """One example per arrival report with a delay: the predictors at take-off and that delay as ``label``.
+
+    A report matches the departure of its leg if it arrives within ``LONGEST_FLIGHT`` of it. Adaptive
+    execution does not split the hot keys of a stream join, so a leg's reports are spread over
+    ``n_salts`` keys, each with a copy of the departure.
+    """
+    left = first_deliveries(flown(departures).select("leg_id", "event_at", *PREDICTORS), "leg_id")
+    left = left.withColumn("salt", F.explode(F.lit(list(range(n_salts)))))
+
+    reports = drop_missing(arrivals, [TARGET]).select("report_id", "leg_id", "event_at", "sent_at", TARGET)
+    landed = first_deliveries(reports, "report_id").withColumn("salt", F.pmod(F.hash("report_id"), n_salts))
+
+    same_flight = F.expr(
+        "departure.leg_id = arrival.leg_id AND departure.salt = arrival.salt "
+        "AND arrival.event_at >= departure.event_at "
+        f"AND arrival.event_at <= departure.event_at + INTERVAL {LONGEST_FLIGHT}"
+    )
+    matched = left.alias("departure").join(landed.alias("arrival"), same_flight)
+    return matched.select(
+        "report_id", "departure.leg_id", *PREDICTORS, F.col(TARGET).alias("label"), F.col("sent_at").alias("label_sent_at")
+    )
+
+
+def baseline_outcomes(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """A leg's ``event_date``, baseline prediction and latest arrival delay, again whenever it is reported."""
+    left = flown(departures, complete_in=[BASELINE]).withColumn("event_date", utc_date("event_at"))
+    legs = settle_legs(leg_updates(left, arrivals, ["event_date", BASELINE]))
+    return legs.where("departure IS NOT NULL AND report IS NOT NULL").select("leg_id", "departure.*", f"report.{TARGET}")
+
+
+class DailyAccuracySink(UpsertSink):
+    """Stores ``baseline_outcomes`` and keeps the accuracy of each day up to date.
+
+    A correction replaces a leg's error instead of adding one, which a streaming aggregate cannot do.
+    So the days that a batch touches are measured again from their stored legs.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder, ["event_date", "leg_id"])
+        self._days = KeyedTable(spark, f"{folder}/days", ["event_date"])
+
+    def store(self, changes: DataFrame) -> None:
+        super().store(changes)
+        touched = changes.select("event_date").distinct()
+        legs = drop_missing(attach(super().read(), touched, ["event_date"], "left_semi"), [TARGET])
+        measured = legs.groupBy("event_date").agg(*error_metrics(TARGET, BASELINE))
+        # A day whose last delay was withdrawn is stored without metrics, which hides its earlier row.
+        self._days.upsert(touched.join(measured, "event_date", "left"))
+
+    def read(self) -> DataFrame:
+        days = self._days.read().where(F.col("n_rows").isNotNull())
+        return days.select("event_date", F.col("n_rows").alias("n_legs"), *METRICS)
