@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylab.functions import calendar
 from delaylab.functions.numbers import nan_to_null
 from delaylab.operators.cleaning import drop_cancelled, drop_leakage, drop_missing, float_columns, is_complete
 from delaylab.operators.encoding import daily_volume
-from delaylab.schema import CANCELLED, FORBIDDEN, PREDICTORS, REQUIRED, SCHEDULED_DATE, TARGET
+from delaylab.schema import CANCELLED, FORBIDDEN, MODEL_FIELDS, REQUIRED, SCHEDULED_DATE
 
 CALENDAR_FEATURES = ("part_of_day", "is_weekend", "season", "flight_date")
 VOLUME = "daily_flight_volume"
@@ -29,10 +29,11 @@ def flown_legs(departures: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def is_usable(flights: DataFrame) -> Column:
-    """Whether a model can learn from a flight: its delay and all predictors are present and finite."""
-    needed = (TARGET, *PREDICTORS)
-    finite = [f"abs({name}) < double('inf')" for name in float_columns(flights) if name in needed]
-    return is_complete(flights, needed) & F.expr(" AND ".join(finite) or "true")
+    """True if a model can learn from a flight: its delay and all predictors are present and finite."""
+    floats = float_columns(flights)
+    # Null and NaN fail the comparison too. One test per column spares text columns a repeated conversion.
+    tests = (f"abs({name}) < double('inf')" if name in floats else f"{name} IS NOT NULL" for name in MODEL_FIELDS)
+    return F.expr(" AND ".join(tests))
 
 
 def usable(flights: DataFrame) -> DataFrame:
@@ -54,11 +55,42 @@ def with_calendar(flights: DataFrame) -> DataFrame:
 
 
 def with_volume(flights: DataFrame) -> DataFrame:
-    """Add to flights with calendar features how many of them share the row's day and year.
+    """Add how many of the flights share the row's year and day key.
 
     Count before dropping incomplete rows: those flights took off and crowded the sky too.
     """
-    return daily_volume(flights, ["flight_year", "flight_date"], VOLUME)
+    month, day = F.col("flight_month"), F.col("day_of_month")
+    # The key's pieces as numbers, which join faster than its text. As in the text, a lone piece comes first.
+    pieces = {"_first_piece": F.coalesce(month, day), "_second_piece": F.when(month.isNotNull(), day)}
+    return daily_volume(flights.withColumns(pieces), ["flight_year", *pieces], VOLUME).drop(*pieces)
+
+
+def with_airport_volume(flights: DataFrame) -> DataFrame:
+    """Add ``scheduled_hour`` and ``hourly_departures``, the flights due to leave the same airport in that hour.
+
+    Only flights with an origin and a full schedule can be placed; the others are left out.
+    """
+    placed = _timetabled(flights, "origin").withColumn("scheduled_hour", F.expr("CAST(crs_dep_time DIV 100 AS int)"))
+    return daily_volume(placed, ["origin", *SCHEDULED_DATE, "scheduled_hour"], "hourly_departures")
+
+
+def with_previous_leg(flights: DataFrame) -> DataFrame:
+    """Add the flight's ``leg_no`` in its aircraft's day, with the schedule and departure delay of the leg before.
+
+    Only flights with a tail number and a full schedule can be placed; the others are left out. Records
+    of one aircraft and minute are one leg, with the greatest of their delays. The window therefore
+    sees at most 1,440 rows, even under a placeholder that stands for thousands of aircraft.
+    """
+    placed, day = _timetabled(flights, "tail_num"), ["tail_num", *SCHEDULED_DATE]
+    leg, in_order = [*day, "crs_dep_time"], Window.partitionBy(*day).orderBy("crs_dep_time")
+    delays = placed.groupBy(*leg).agg(F.max(nan_to_null("dep_delay")).alias("delay"))
+    legs = delays.select(
+        *leg,
+        F.row_number().over(in_order).alias("leg_no"),
+        F.lag("crs_dep_time").over(in_order).alias("previous_crs_dep_time"),
+        F.lag("delay").over(in_order).alias("previous_dep_delay"),
+    )
+    return placed.join(legs, leg)
 
 
 def day_counts() -> list[Column]:
@@ -72,7 +104,7 @@ def row_losses(flights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     fates = {
         "n_lost_cancelled": ~F.col(CANCELLED).eqNullSafe(0),
         "n_lost_missing": ~is_complete(flights, REQUIRED),
-        "n_lost_assembly": ~is_usable(flights),
+        "n_lost_assembly": ~is_usable(flights).eqNullSafe(True),
         "n_usable": F.lit(True),
     }
     fate = F.coalesce(*(F.when(befalls, number) for number, befalls in enumerate(fates.values())))
@@ -100,3 +132,7 @@ def inconsistencies(flights: DataFrame) -> DataFrame:
     }
     found = F.stack(F.lit(len(problems)), *(F.when(holds, name) for name, holds in problems.items()))
     return flights.select("*", found.alias("problem")).where(F.col("problem").isNotNull())
+
+
+def _timetabled(flights: DataFrame, place: str) -> DataFrame:
+    return drop_missing(flights, [place, *SCHEDULED_DATE]).where(calendar.is_clock(F.col("crs_dep_time")))

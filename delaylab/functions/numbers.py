@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 INTEGER = r"[+-]?[0-9]+"
 DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 SPECIAL_DOUBLE = r"(?i:nan|[+-]?inf(?:inity)?)"
+INT_RANGE = (-(2**31), 2**31 - 1)
 
 
 def matches(text: Column, pattern: str) -> Column:

@@ -1,11 +1,6 @@
 """Measuring how well predictions match labels."""
 
-import math
-from collections.abc import Sequence
-
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from delaylab.functions.statistics import METRICS, error_metrics
 from delaylab.ml.trees import Ensemble, Learner, NoTrainingRows, predict
@@ -30,19 +25,3 @@ def holdout_accuracy(learner: Learner, train: DataFrame, test: DataFrame) -> dic
         return accuracy(learner(train), test)
     except NoTrainingRows:
         return {"n_test": test.count(), **dict.fromkeys(METRICS)}
-
-
-def rmse_by_size(model: Ensemble, rows: DataFrame, sizes: Sequence[int]) -> list[float | None]:
-    """For each size, the RMSE of the ensemble of the model's first trees, all in one pass."""
-    if isinstance(model, GBTRegressionModel):
-        if rows.isEmpty():
-            return [None] * len(sizes)
-        losses = model.evaluateEachIteration(rows, "squared")
-        return [math.sqrt(losses[size - 1]) for size in sizes]
-
-    votes = []
-    for tree in model.trees[: max(sizes)]:
-        votes.append(f"_tree{len(votes)}")
-        rows = tree.setPredictionCol(votes[-1]).transform(rows)
-    errors = (f"label - ({' + '.join(votes[:size])}) / {size}" for size in sizes)
-    return list(rows.agg(*(F.expr(f"sqrt(avg(pow({error}, 2)))") for error in errors)).first())

@@ -1,28 +1,37 @@
 """The model's inputs, and the labelled set that flights become."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylab.flights import VOLUME, flown, usable, with_calendar, with_volume
 from delaylab.operators.counting import frequency_counts
-from delaylab.operators.encoding import Vocabulary, assemble_features, feature_slots, labeled_set, rank_codes
+from delaylab.operators.encoding import Vocabulary, rank_codes
+from delaylab.operators.vectors import feature_array, feature_vector, labeled_set
 from delaylab.parallel import together
 from delaylab.schema import CODES, PREDICTORS, TARGET
+from delaylab.workspace import scratch_table
 
 # The 17 inputs, in the order of the feature vector.
 INPUTS = (*PREDICTORS, "part_of_day", "is_weekend", "season", VOLUME)
 # A day's volume is unknown until the day ends, so a model for the live feed does without it.
 LIVE_INPUTS = tuple(name for name in INPUTS if name != VOLUME)
 ONE_HOT = ("part_of_day", "season")
+CATEGORIES = (*CODES, *ONE_HOT)
 
-MIN_ROWS_PER_TASK = 10_000
-MAX_ROWS_PER_TASK = 250_000
+MIN_ROWS_PER_FILE = 10_000
+# With this many rows per core, the input's own splits keep every core busy.
+ROWS_PER_INPUT_SPLIT = 1_000_000
+
+
+def input_columns(inputs: Sequence[str]) -> list[str]:
+    """The column that holds each input once it is ready for the vector."""
+    suffixes = {**dict.fromkeys(CODES, "_encoded"), **dict.fromkeys(ONE_HOT, "_vec")}
+    return [name + suffixes.get(name, "") for name in inputs]
 
 
 @dataclass(frozen=True)
@@ -42,7 +51,7 @@ class FeatureEncoder:
     ) -> "FeatureEncoder":
         """Rank the categories of ``flights``, or the carriers and airports of ``codes_from`` if given."""
         if codes_from is None:
-            counts = frequency_counts(flights, (*CODES, *ONE_HOT))
+            counts = frequency_counts(flights, CATEGORIES)
         else:
             counts = frequency_counts(codes_from, CODES).unionByName(frequency_counts(flights, ONE_HOT))
         return cls(Vocabulary(rank_codes(counts)), tuple(inputs))
@@ -53,25 +62,25 @@ class FeatureEncoder:
         widths = {name: self.vocabulary.n_slots(name) for name in ONE_HOT}
         return [name for name in self.inputs for _ in range(widths.get(name, 1))]
 
-    def with_vector(self, flights: DataFrame) -> DataFrame:
-        """Add ``features`` as an ML vector, skipping the flights that lack a numeric input."""
-        return assemble_features(*self._encode(flights))
+    def only(self, inputs: Sequence[str]) -> "FeatureEncoder":
+        """The encoder for some of the inputs."""
+        return replace(self, inputs=tuple(name for name in self.inputs if name in inputs))
+
+    def encode(self, flights: DataFrame) -> DataFrame:
+        """Add the rank of each of the ``CATEGORIES``."""
+        return self.vocabulary.encode(flights, CATEGORIES, unknown="keep")
 
-    def with_array(self, flights: DataFrame) -> DataFrame:
-        """Add ``features`` as a plain array, for storage and for tools other than Spark ML."""
-        encoded, columns = self._encode(flights)
-        return encoded.withColumn("features", F.array(*feature_slots(encoded, columns)).cast("array<double>"))
+    def with_vector(self, encoded: DataFrame) -> DataFrame:
+        """Set ``features`` to the ML vector of encoded flights that lack no numeric input."""
+        return self._with_features(encoded.drop("features"), feature_vector)
 
-    def restrict(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-        """Cut the vector ``features`` down to some of the inputs."""
-        indices = [number for number, name in enumerate(self.slots) if name in inputs]
-        slicer = VectorSlicer(inputCol="_all_features", outputCol="features", indices=indices)
-        return slicer.transform(rows.withColumnRenamed("features", "_all_features")).drop("_all_features")
+    def with_array(self, encoded: DataFrame) -> DataFrame:
+        """Set ``features`` to a plain array, for storage and for tools other than Spark ML."""
+        return self._with_features(encoded.drop("features"), feature_array)
 
-    def _encode(self, flights: DataFrame) -> tuple[DataFrame, list[str]]:
-        encoded = self.vocabulary.one_hot(self.vocabulary.encode(flights, CODES, "keep"), ONE_HOT, "keep")
-        suffixes = {**dict.fromkeys(CODES, "_encoded"), **dict.fromkeys(ONE_HOT, "_vec")}
-        return encoded, [name + suffixes.get(name, "") for name in self.inputs]
+    def _with_features(self, encoded: DataFrame, assemble: Callable[[DataFrame, list[str]], Column]) -> DataFrame:
+        ready = self.vocabulary.one_hot(encoded, [name for name in ONE_HOT if name in self.inputs])
+        return ready.select(*encoded.columns, assemble(ready, input_columns(self.inputs)))
 
 
 @dataclass(frozen=True)
@@ -99,27 +108,32 @@ class Examples:
         )
         return cls(usable(departed_with_volume), row_id, encoder)
 
-    def labeled(self, keep: Sequence[Column | str] = ()) -> DataFrame:
-        """The row id, the columns in ``keep``, ``features`` and ``label``."""
-        return labeled_set(self.encoder.with_vector(self.flights), TARGET, [self.row_id, *keep])
+    def labeled(self) -> DataFrame:
+        """The row id, the vector ``features`` and ``label``."""
+        return labeled_set(self.encoder.with_vector(self.encoder.encode(self.flights)), TARGET, [self.row_id])
+
+    def labeled_arrays(self) -> DataFrame:
+        """``labeled`` with the features as a plain array."""
+        return labeled_set(self.encoder.with_array(self.encoder.encode(self.flights)), TARGET, [self.row_id])
 
     @contextmanager
-    def cached(self, keep: Sequence[Column | str] = (), n_fits: int = 1) -> Iterator[DataFrame]:
-        """``labeled``, cached for the length of a ``with`` block in which ``n_fits`` models train at once.
+    def stored(self, keep: Sequence[str] = ()) -> Iterator[DataFrame]:
+        """``labeled`` with the encoded inputs and ``keep``, as a table for the length of a ``with`` block.
 
-        The rows are placed and ordered by id. Bootstrap samples then do not depend on how the input
-        is stored, and a partition that is lost with its executor is rebuilt exactly as it was.
+        Boosting pairs rows with their residuals by position, so a partition that is lost with its
+        executor must come back exactly as it was. The table holds plain columns, which are far
+        smaller than vectors, and the vector is put together on reading.
         """
-        rows = self.labeled(keep).repartition(self._n_partitions(n_fits), self.row_id)
-        rows = rows.sortWithinPartitions(self.row_id).persist()
-        try:
-            rows.count()
-            yield rows
-        finally:
-            rows.unpersist()
-
-    def _n_partitions(self, n_fits: int) -> int:
-        """Enough to keep the cores busy but no more: each task sends a full histogram per tree node."""
+        inputs = (f"{name}_encoded" if name in CATEGORIES else name for name in self.encoder.inputs)
+        encoded = self.encoder.encode(self.flights).select(self.row_id, *keep, *inputs, F.col(TARGET).alias("label"))
+        with scratch_table(self._spread(encoded), "examples") as table:
+            yield self.encoder.with_vector(table)
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Deal a small input out to the cores in a repeatable way. A large one is not shuffled."""
         n_rows = self.encoder.vocabulary.n_rows("season")
-        cores_per_fit = math.ceil(self.flights.sparkSession.sparkContext.defaultParallelism / n_fits)
-        return max(math.ceil(n_rows / MAX_ROWS_PER_TASK), min(cores_per_fit, math.ceil(n_rows / MIN_ROWS_PER_TASK)), 1)
+        n_cores = rows.sparkSession.sparkContext.defaultParallelism
+        if n_rows >= n_cores * ROWS_PER_INPUT_SPLIT:
+            return rows
+        n_files = max(min(n_cores, math.ceil(n_rows / MIN_ROWS_PER_FILE)), 1)
+        return rows.repartition(n_files, self.row_id).sortWithinPartitions(self.row_id)

@@ -1,11 +1,13 @@
 """Random forests and boosted trees for tables of ``features`` and ``label``."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from delaylab.operators.splitting import SEED
+from delaylab.parallel import MAX_CONCURRENT_JOBS, Item, Result, parallel_map
 from delaylab.reporting import result_table
 
 Ensemble = RandomForestRegressionModel | GBTRegressionModel
@@ -16,6 +18,11 @@ MAX_DEPTH = 5
 MAX_BINS = 250
 STEP_SIZE = 0.1
 
+# Each task sends a full histogram per tree node. With fewer rows than this, that is most of its work.
+WORTHWHILE_ROWS_PER_TASK = 100_000
+# A running fit caches its own binned copy of the rows. This many take about a gigabyte.
+CACHED_ROWS_PER_CORE = 4_000_000
+
 
 class NoTrainingRows(ValueError):
     """There is not a single usable row to learn from."""
@@ -25,8 +32,9 @@ def fit_random_forest(
     train: DataFrame, n_trees: int = N_TREES, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS, seed: int = SEED
 ) -> RandomForestRegressionModel:
     """Grow trees on bootstrap samples, trying a third of the features at each split."""
-    rows, n_bins = _fit_bins(train, max_bins)
-    return RandomForestRegressor(numTrees=n_trees, maxDepth=max_depth, maxBins=n_bins, seed=seed).fit(rows)
+    rows = _trainable(train)
+    forest = RandomForestRegressor(numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="onethird", seed=seed)
+    return forest.setMaxBins(bins_needed(rows, max_bins)).fit(rows)
 
 
 def fit_gbt(
@@ -38,13 +46,31 @@ def fit_gbt(
     seed: int = SEED,
 ) -> GBTRegressionModel:
     """Grow gradient-boosted trees under squared loss."""
-    rows, n_bins = _fit_bins(train, max_bins)
-    return GBTRegressor(maxIter=n_trees, maxDepth=max_depth, maxBins=n_bins, stepSize=step_size, seed=seed).fit(rows)
+    rows = _trainable(train)
+    boosting = GBTRegressor(maxIter=n_trees, maxDepth=max_depth, stepSize=step_size, seed=seed)
+    return boosting.setMaxBins(bins_needed(rows, max_bins)).fit(rows)
 
 
 LEARNERS: dict[str, Learner] = {"random_forest": fit_random_forest, "boosted_trees": fit_gbt}
 
 
+def run_trials(rows: DataFrame, trial: Callable[[DataFrame, Item], Result], items: Collection[Item]) -> list[Result]:
+    """Call ``trial(rows, item)``, which trains on some of the stored ``rows``, for each item.
+
+    On a small table the trials run side by side, each on its share of the cores. The larger the
+    table, the fewer run at once, down to one that has all the memory to itself.
+    """
+    n_rows, n_cores = max(rows.count(), 1), rows.sparkSession.sparkContext.defaultParallelism
+    n_at_once = max(min(len(items), MAX_CONCURRENT_JOBS, n_cores * CACHED_ROWS_PER_CORE // n_rows), 1)
+    share = rows.coalesce(math.ceil(max(n_cores / n_at_once, n_rows / WORTHWHILE_ROWS_PER_TASK)))
+    return parallel_map(rows.sparkSession, lambda item: trial(share, item), items, n_at_once)
+
+
+def bins_needed(rows: DataFrame, max_bins: int = MAX_BINS) -> int:
+    """``max_bins``, or more if a feature has more categories, since trees need a bin for each."""
+    return max([max_bins, *map(_n_categories, _attributes(rows).get("attrs", {}).get("nominal", []))])
+
+
 def predict(model: Ensemble, rows: DataFrame) -> DataFrame:
     """Add ``prediction`` to rows with ``features``."""
     return model.transform(rows)
@@ -69,21 +95,20 @@ def describe_trees(spark: SparkSession, model: Ensemble, slots: Sequence[str]) -
     return result_table(spark, rows, "tree_no int, weight double, depth int, n_nodes int, top_input string")
 
 
-def _fit_bins(train: DataFrame, max_bins: int) -> tuple[DataFrame, int]:
-    """Reconcile the categorical features with the number of bins, so that any subset can be trained on.
-
-    Trees need a bin for each category, so the bins are raised to the widest feature. They also refuse
-    more bins than rows; a feature with more categories than that is split by its rank instead.
-    """
-    vector = train.schema["features"].metadata.get("ml_attr", {})
-    nominal = vector.get("attrs", {}).get("nominal", [])
+def _trainable(train: DataFrame) -> DataFrame:
+    """Trees refuse a feature with more categories than there are rows. Have them split it by rank instead."""
     n_rows = train.count()
     if n_rows == 0:
         raise NoTrainingRows("no usable rows to train on")
-    fitting = [feature for feature in nominal if _n_categories(feature) <= n_rows]
-    if len(fitting) < len(nominal):
-        train = train.withMetadata("features", {"ml_attr": {**vector, "attrs": {**vector["attrs"], "nominal": fitting}}})
-    return train, max([max_bins, *map(_n_categories, fitting)])
+    if bins_needed(train, n_rows) == n_rows:
+        return train
+    vector = _attributes(train)
+    fitting = [feature for feature in vector["attrs"]["nominal"] if _n_categories(feature) <= n_rows]
+    return train.withMetadata("features", {"ml_attr": {**vector, "attrs": {**vector["attrs"], "nominal": fitting}}})
+
+
+def _attributes(rows: DataFrame) -> dict:
+    return rows.schema["features"].metadata.get("ml_attr", {})
 
 
 def _n_categories(feature: dict) -> int:

@@ -36,12 +36,6 @@ def constant_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
     return [name for name, is_constant in zip(suspects, unchanging) if is_constant]
 
 
-def constant_flags(columns: Sequence[str]) -> dict[str, Column]:
-    """For each column, an aggregate that tells whether it is constant within a group of rows."""
-    test = "count({0}) = 0 OR (count({0}) = count(*) AND min({0}) = max({0}))"
-    return {name: F.expr(test.format(quoted(name))) for name in columns}
-
-
 def drop_constant(df: DataFrame, protect: Sequence[str] = ()) -> DataFrame:
     """Remove the constant columns, except those that a later step needs."""
     return df.drop(*constant_columns(df, [name for name in df.columns if name not in protect]))

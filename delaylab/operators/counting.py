@@ -35,18 +35,21 @@ def columns_with_nulls(df: DataFrame, columns: Sequence[str] | None = None) -> D
 
 def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact ``n_distinct`` of each column. Null counts as one value and NaN as another."""
-    columns_of_type = defaultdict(list)
-    for name, kind in df.select(*columns).dtypes:
-        columns_of_type[kind].append(name)
-    values = [
-        aggregate_stacked(df, names, [F.count("*").alias("n_rows")], ["value"], kind).drop("value")
-        for kind, names in columns_of_type.items()
-    ]
     unseen = column_names(df.sparkSession, columns).withColumn("n_rows", F.lit(0))
-    listed = reduce(DataFrame.unionByName, values, unseen)
+    listed = _rows_per_value(df, columns).unionByName(unseen)
     return listed.groupBy("column_name").agg(F.count_if(F.col("n_rows") > 0).alias("n_distinct"))
 
 
+def constant_columns_per_group(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Per group, ``n_rows`` and ``constant_columns``: those of ``columns`` with one distinct value, in order."""
+    sizes = _rows_per_value(df, columns, by).groupBy(*by, "column_name")
+    flags = sizes.agg(F.sum("n_rows").alias("n_rows"), (F.count("*") == 1).alias("is_constant"))
+    constant = F.collect_list(F.when(F.col("is_constant"), F.col("column_name")))
+    return flags.groupBy(*by).agg(
+        F.max("n_rows").alias("n_rows"), F.array_intersect(F.lit(list(columns)), constant).alias("constant_columns")
+    )
+
+
 def frequency_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``n_rows`` per column, group and ``code``. Null is a code too."""
     counts = aggregate_stacked(df, columns, [F.count("*").alias("n_rows")], [*by, "value"], "string")
@@ -66,16 +69,13 @@ def top_categories(df: DataFrame, columns: Sequence[str], k: int = 20, by: Seque
     return join_on(top, totals, keys).select(*keys, "place", "code", "n_rows", share.alias("share"))
 
 
-def frequency_drift(history: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each non-null code's count and share on both sides, and its ``status``: unseen, gone or known."""
-    before = frequency_counts(history, columns).selectExpr("column_name", "code", "n_rows AS n_history", "0L AS n_new")
-    after = frequency_counts(new, columns).selectExpr("column_name", "code", "0L AS n_history", "n_rows AS n_new")
-    codes = before.unionByName(after).where(F.col("code").isNotNull()).groupBy("column_name", "code")
-    counts = checkpoint(codes.agg(F.sum("n_history").alias("n_history"), F.sum("n_new").alias("n_new")))
-    totals = counts.groupBy("column_name").agg(F.sum("n_history").alias("all_history"), F.sum("n_new").alias("all_new"))
-    return join_on(counts, totals, ["column_name"]).select(
-        *counts.columns,
-        F.try_divide("n_history", "all_history").alias("share_history"),
-        F.try_divide("n_new", "all_new").alias("share_new"),
-        F.expr("CASE WHEN n_history = 0 THEN 'unseen' WHEN n_new = 0 THEN 'gone' ELSE 'known' END AS status"),
+def _rows_per_value(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row with ``n_rows`` per column, group and distinct value. Columns of one type share a scan."""
+    columns_of_type = defaultdict(list)
+    for name, kind in df.select(*columns).dtypes:
+        columns_of_type[kind].append(name)
+    counts = (
+        aggregate_stacked(df, names, [F.count("*").alias("n_rows")], [*by, "value"], kind).drop("value")
+        for kind, names in columns_of_type.items()
     )
+    return reduce(DataFrame.unionByName, counts)

@@ -18,7 +18,7 @@ from delaylab.functions.numbers import nan_to_null
 from delaylab.functions.statistics import shape
 from delaylab.operators.lookup import join_on
 from delaylab.operators.ranking import running_total
-from delaylab.operators.reshape import aggregate_stacked, column_names
+from delaylab.operators.reshape import aggregate, aggregate_stacked, column_names
 
 FENCE_FACTOR = 1.5
 FENCES = ("lower_fence", "upper_fence")
@@ -44,8 +44,8 @@ def as_histogram(counts: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
 
 def histogram(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """The histogram of one column in each group."""
-    value = F.col(column).cast("double").alias("value")
-    return as_histogram(df.groupBy(*by, value).agg(F.count("*").alias("n_rows")))
+    values = df.select(*by, F.col(column).cast("double").alias("value"))
+    return as_histogram(aggregate(values, values.columns, [F.count("*").alias("n_rows")]))
 
 
 def histograms_by_code(df: DataFrame, column: str, categorical: Sequence[str]) -> DataFrame:

@@ -1,17 +1,16 @@
-"""Turning categories into numbers, and numbers into feature vectors."""
+"""Turning categories into numbers: frequency ranks, one-hot arrays and group sizes."""
 
 from collections.abc import Sequence
 from functools import cached_property
 from typing import Literal, NamedTuple
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylab.operators.cleaning import drop_missing
 from delaylab.operators.counting import frequency_counts
 from delaylab.operators.lookup import attach, broadcast_if_small, row_bytes
 from delaylab.operators.ranking import running_total
+from delaylab.operators.reshape import quoted
 
 # What becomes of a null or unseen code: it fails the job, stays null, or gets the next free index.
 Unknown = Literal["error", "null", "keep"]
@@ -78,18 +77,18 @@ class Vocabulary:
             df = joined.select("*", index.alias(encoded, metadata=nominal)).drop("_code", "_index")
         return df
 
-    def one_hot(self, df: DataFrame, columns: Sequence[str], unknown: Unknown = "error") -> DataFrame:
-        """Add ``<column>_vec``, an array with a 1 at the code's rank.
+    def one_hot(self, encoded: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add to rows from ``encode`` ``<column>_vec``, an array with a 1 at the code's rank.
 
-        The rarest code has no slot, so it is all zeros, and so is an unknown code that is kept.
+        The rarest code has no slot, so it is all zeros, and so is an unknown code that was kept.
         """
-        df = self.encode(df, columns, unknown)
+        vectors = []
         for name in columns:
-            index, n_slots = F.col(f"{name}_encoded"), self.n_slots(name)
-            slots = F.array(*((index == slot).cast("double") for slot in range(n_slots))).cast("array<double>")
-            vector = slots if unknown == "keep" else F.when(index.isNotNull(), slots)
-            df = df.select("*", vector.alias(f"{name}_vec", metadata={"n_slots": n_slots})).drop(f"{name}_encoded")
-        return df
+            index, n_slots = quoted(f"{name}_encoded"), self.n_slots(name)
+            slots = ", ".join(f"IF({index} = {slot}, 1D, 0D)" for slot in range(n_slots))
+            vector = F.expr(f"IF({index} IS NULL, NULL, CAST(array({slots}) AS array<double>))")
+            vectors.append(vector.alias(f"{name}_vec", metadata={"n_slots": n_slots}))
+        return encoded.select("*", *vectors)
 
     def _extent(self, column: str) -> _Extent:
         return self._extents.get(column, _Extent())
@@ -107,7 +106,9 @@ def label_encode(df: DataFrame, columns: Sequence[str], unknown: Unknown = "erro
 
 def one_hot_encode(df: DataFrame, columns: Sequence[str], unknown: Unknown = "error") -> DataFrame:
     """Replace each column with ``<column>_vec``, with slots in order of frequency in ``df``."""
-    return Vocabulary.fit(df, columns).one_hot(df, columns, unknown).drop(*columns)
+    vocabulary = Vocabulary.fit(df, columns)
+    vectors = vocabulary.one_hot(vocabulary.encode(df, columns, unknown), columns)
+    return vectors.drop(*columns, *(f"{name}_encoded" for name in columns))
 
 
 def daily_volume(df: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
@@ -118,27 +119,6 @@ def daily_volume(df: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
     return attach(df, df.groupBy(*keys).agg(F.count("*").alias(out)), keys)
 
 
-def feature_slots(df: DataFrame, columns: Sequence[str]) -> list[Column]:
-    """One expression per slot of the feature vector: numbers as they are, one-hot arrays spread out."""
-    slots = []
-    for name in columns:
-        n_slots = df.schema[name].metadata.get("n_slots")
-        slots += [F.col(name)] if n_slots is None else [F.col(name)[slot] for slot in range(n_slots)]
-    return slots
-
-
-def assemble_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add the vector ``features``, skipping the rows with a null or NaN in one of ``columns``."""
-    slots = {f"_slot{number}": slot for number, slot in enumerate(feature_slots(df, columns))}
-    assembler = VectorAssembler(inputCols=list(slots), outputCol="features", handleInvalid="keep")
-    return assembler.transform(drop_missing(df, columns).withColumns(slots)).drop(*slots)
-
-
-def labeled_set(df: DataFrame, target: str, keep: Sequence[Column | str] = ()) -> DataFrame:
-    """Project ``keep``, ``features`` and the unchanged target as ``label``."""
-    return df.select(*keep, "features", F.col(target).alias("label"))
-
-
 def _index_of_unknown(unknown: Unknown, column: str, size: int) -> Column:
     match unknown:
         case "keep":

@@ -73,8 +73,12 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     pairs = list(itertools.combinations(sorted(columns), 2))
     clean = df.selectExpr(*(f"nanvl(CAST({quoted(name)} AS double), NULL) AS {quoted(name)}" for name in columns))
-    entries = ", ".join(f"{number}, {quoted(a)}, {quoted(b)}" for number, (a, b) in enumerate(pairs))
-    stacked = clean.selectExpr(f"stack({len(pairs)}, {entries}) AS (pair_no, a, b)")
+    lefts, rights = (", ".join(map(quoted, side)) for side in zip(*pairs))
+    stacked = (
+        clean.selectExpr("*", f"array({rights}) AS _partners")
+        .selectExpr(f"posexplode(array({lefts})) AS (pair_no, a)", "_partners")
+        .selectExpr("pair_no", "a", "_partners[pair_no] AS b")
+    )
 
     a, b = F.col("a"), F.col("b")
     pearson = F.greatest(F.least(F.corr(a, b), F.lit(1.0)), F.lit(-1.0))

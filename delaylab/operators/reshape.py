@@ -16,6 +16,17 @@ def column_names(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))
 
 
+def aggregate(df: DataFrame, by: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
+    """Group and aggregate, at full speed also where a key is a double.
+
+    Spark's first-level aggregation map places a double by its low bits, which are zero for whole
+    numbers. The hash of those keys, as a further key, changes no group and keeps them apart.
+    """
+    doubles = [name for name, kind in df.dtypes if name in by and kind == "double"]
+    spread = [F.hash(*doubles).alias("_spread")] if doubles else []
+    return df.groupBy(*by, *spread).agg(*aggregates).drop("_spread")
+
+
 def aggregate_stacked(
     df: DataFrame,
     columns: Sequence[str],
@@ -28,9 +39,9 @@ def aggregate_stacked(
     ``by`` may include ``value``. The stacked rows are never shuffled: they feed the partial
     aggregate directly, under the column's number, which is a cheaper key than its name.
     """
-    values = ", ".join(f"{number}, CAST({quoted(name)} AS {data_type})" for number, name in enumerate(columns))
-    stacked = df.selectExpr("*", f"stack({len(columns)}, {values}) AS (_column_no, _value)")
-    grouped = stacked.withColumn("value", F.col("_value")).groupBy("_column_no", *by).agg(*aggregates)
+    values = ", ".join(f"CAST({quoted(name)} AS {data_type})" for name in columns)
+    stacked = df.selectExpr("*", f"posexplode(array({values})) AS (_column_no, _value)")
+    grouped = aggregate(stacked.withColumn("value", F.col("_value")), ["_column_no", *by], aggregates)
     return _name_columns(grouped, columns)
 
 

@@ -1,5 +1,6 @@
 """Estimates from mergeable sketches, whose memory does not grow with the number of distinct values."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,9 @@ HLL_LOG_REGISTERS = 15
 # A frequent-items sketch of this size overcounts by at most 0.022% of the rows, and never undercounts.
 TRACKED_ITEMS = 10_000
 
+# A KLL sketch of size k misplaces a value by about n / k positions. The allowed error is eight times that.
+KLL_SIZE_PER_ERROR = 8
+
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
@@ -56,23 +60,24 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
     return frequent.select("column_name", "item", "n_values", "n_estimate")
 
 
-def approx_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int, by: Sequence[str] = ()) -> DataFrame:
-    """Per column and group, the exact ``n`` and quartiles within ``n / accuracy`` positions of the truth."""
-    fractions = ", ".join(map(str, QUARTILES.values()))
+def approx_quartiles(df: DataFrame, columns: Sequence[str], error: float, by: Sequence[str] = ()) -> DataFrame:
+    """Per column and group, the exact ``n`` and quartiles within ``error * n`` positions of the truth."""
+    size = math.ceil(KLL_SIZE_PER_ERROR / error)
 
     def measures(name: str) -> dict[str, str]:
         value = f"nanvl(CAST({quoted(name)} AS double), NULL)"
-        return {"n": f"count({value})", "quartiles": f"approx_percentile({value}, array({fractions}), {accuracy})"}
+        return {"n": f"count({value})", "sketch": f"kll_sketch_agg_double({value}, {size})"}
 
-    named = (F.get("quartiles", number).alias(name) for number, name in enumerate(QUARTILES))
-    return aggregate_each(df, columns, measures, by).select(*by, "column_name", "n", *named)
+    estimates = (
+        f"IF(n > 0, kll_sketch_get_quantile_double(sketch, {fraction}D), NULL) AS {name}"
+        for name, fraction in QUARTILES.items()
+    )
+    return aggregate_each(df, columns, measures, by).selectExpr(*map(quoted, by), "column_name", "n", *estimates)
 
 
-def approx_outliers(
-    df: DataFrame, columns: Sequence[str], accuracy: int = 5_000, k: float = FENCE_FACTOR
-) -> DataFrame:
+def approx_outliers(df: DataFrame, columns: Sequence[str], error: float = 0.001, k: float = FENCE_FACTOR) -> DataFrame:
     """Estimated quartiles and fences of each column, with the exact ``n_outliers`` beyond those fences."""
-    estimates = approx_quartiles(df, columns, accuracy).withColumns(fences_around(F.col("q1"), F.col("q3"), k))
+    estimates = approx_quartiles(df, columns, error).withColumns(fences_around(F.col("q1"), F.col("q3"), k))
     rows = [row.asDict() for row in estimates.collect()]
     outside = (Fences(*map(row.get, FENCES)).exclude(F.col(row["column_name"])) for row in rows)
     counts = df.agg(*map(F.count_if, outside)).first()

@@ -16,9 +16,11 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def parallel_map(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def parallel_map(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], n_at_once: int = MAX_CONCURRENT_JOBS
+) -> list[Result]:
     """Run ``job`` for each item under the caller's job group; results keep the order of the items."""
-    pool = ThreadPoolExecutor(MAX_CONCURRENT_JOBS)
+    pool = ThreadPoolExecutor(n_at_once)
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]

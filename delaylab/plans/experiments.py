@@ -1,6 +1,7 @@
 """Experiments that test the choices behind the models: which model, which inputs, which rows."""
 
 import itertools
+import math
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 
 from delaylab.flights import BASELINE, flown, usable, with_calendar, with_volume
 from delaylab.functions.statistics import error_metrics
-from delaylab.ml.evaluation import METRICS_SCHEMA, accuracy, holdout_accuracy, regression_metrics, rmse_by_size
+from delaylab.ml.evaluation import METRICS_SCHEMA, accuracy, holdout_accuracy, regression_metrics
 from delaylab.ml.features import INPUTS, Examples, FeatureEncoder
-from delaylab.ml.trees import LEARNERS, N_TREES, fit_gbt, fit_random_forest, input_importances, predict
+from delaylab.ml.nested import boosting_rmse
+from delaylab.ml.trees import LEARNERS, Ensemble, fit_gbt, fit_random_forest, input_importances, predict, run_trials
 from delaylab.ml.tuning import eliminate_inputs
 from delaylab.operators.outliers import collect_fences, iqr_fences, is_inlier
 from delaylab.operators.reshape import aggregate_stacked
@@ -19,8 +21,9 @@ from delaylab.parallel import parallel_map, together
 from delaylab.reporting import result_table
 from delaylab.schema import CANCELLED, NUMERIC_PREDICTORS, PREDICTORS, TARGET
 from delaylab.sources.tables import read_table
-from delaylab.workspace import checkpoint, scratch_folder
+from delaylab.workspace import checkpoint, scratch_table
 
+ROW_ID = "flight_id"
 FEATURE_SETS = {
     "all": INPUTS,
     "no_derived": PREDICTORS,
@@ -28,16 +31,21 @@ FEATURE_SETS = {
 }
 INPUTS_DROPPED_PER_STEP = 4
 
+# Each band of departure delay, with the minutes at which the next one starts.
+DELAY_BANDS = {"early": 0, "on_time": 15, "under_1_hour": 60, "under_3_hours": 180, "3_hours_or_more": math.inf}
+
+_TESTED = f"n_test bigint, {METRICS_SCHEMA}"
+
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how much each of the 17 inputs contributes to either model, trained on all usable flights."""
     examples = _history(spark, data_dir)
-    with examples.cached(n_fits=len(LEARNERS)) as rows:
+    with examples.stored() as rows:
         n_rows = rows.count()
-        models = parallel_map(spark, lambda learner: learner(rows), LEARNERS.values())
+        models = _fit_both(rows)
     shares = (
         {"model": model, "input_name": name, "n_rows": n_rows, "importance": share}
-        for model, trees in zip(LEARNERS, models)
+        for model, trees in models.items()
         for name, share in input_importances(trees, examples.encoder.slots, INPUTS).items()
     )
     return result_table(spark, shares, "model string, input_name string, n_rows bigint, importance double")
@@ -45,48 +53,46 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosting_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the training and test error of boosting tree by tree, to see how many are worth their cost."""
-    sizes = range(1, N_TREES + 1)
-    with _history(spark, data_dir).cached() as rows:
+    with _history(spark, data_dir).stored() as rows:
         n_rows = rows.count()
-        train, test = train_test_split(rows, "flight_id")
+        train, test = train_test_split(rows, ROW_ID)
         trees = fit_gbt(train)
-        train_errors, test_errors = parallel_map(spark, lambda side: rmse_by_size(trees, side, sizes), (train, test))
-    best = min(sizes, key=lambda size: test_errors[size - 1] or 0.0)
+        on_train, on_test = parallel_map(spark, lambda side: boosting_rmse(trees, side), (train, test))
     curve = (
-        {"round_no": size, "n_rows": n_rows, "train_rmse": on_train, "test_rmse": on_test, "is_best": size == best}
-        for size, on_train, on_test in zip(sizes, train_errors, test_errors)
+        {"round_no": size, "n_rows": n_rows, "train_rmse": rmse, "test_rmse": on_test.get(size)}
+        for size, rmse in on_train.items()
     )
-    return result_table(spark, curve, "round_no int, n_rows bigint, train_rmse double, test_rmse double, is_best boolean")
+    table = result_table(spark, curve, "round_no int, n_rows bigint, train_rmse double, test_rmse double")
+    return table.withColumn("is_best", F.col("round_no") == min(on_test, key=on_test.get, default=1))
 
 
 def eliminate_weak_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain the forest without its four weakest inputs, again and again, and show the accuracy left."""
     examples = _history(spark, data_dir)
-    encoder = examples.encoder
-    with examples.cached() as rows:
+    steps = []
+    with examples.stored() as rows:
         n_rows = rows.count()
-        train, test = train_test_split(rows, "flight_id")
-        steps = [
-            {"n_inputs": len(inputs), "inputs": inputs, "n_rows": n_rows, **accuracy(trees, encoder.restrict(test, inputs))}
-            for inputs, trees in eliminate_inputs(train, encoder, fit_random_forest, INPUTS_DROPPED_PER_STEP)
-        ]
+        train, test = train_test_split(rows, ROW_ID)
+        for model in eliminate_inputs(train, examples.encoder, fit_random_forest, INPUTS_DROPPED_PER_STEP):
+            inputs = sorted(model.encoder.inputs)
+            scores = accuracy(model.trees, model.encoder.with_vector(test))
+            steps.append({"n_inputs": len(inputs), "inputs": inputs, "n_rows": n_rows, **scores})
     return result_table(spark, steps, "n_inputs int, inputs array<string>, n_rows bigint, rmse double, r2 double")
 
 
 def derived_feature_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what the derived features and the take-off information add, by training without them."""
     examples = _history(spark, data_dir)
-    with examples.cached(n_fits=len(FEATURE_SETS)) as rows:
-        n_rows = rows.count()
 
-        def trial(name: str) -> dict:
-            inputs = FEATURE_SETS[name]
-            train, test = train_test_split(examples.encoder.restrict(rows, inputs), "flight_id")
-            scores = holdout_accuracy(fit_random_forest, train, test)
-            return {"feature_set": name, "n_inputs": len(inputs), "n_rows": n_rows, **scores}
+    def trial(rows: DataFrame, name: str) -> dict:
+        inputs = FEATURE_SETS[name]
+        train, test = train_test_split(examples.encoder.only(inputs).with_vector(rows), ROW_ID)
+        scores = holdout_accuracy(fit_random_forest, train, test)
+        return {"feature_set": name, "n_inputs": len(inputs), "n_rows": rows.count(), **scores}
 
-        trials = parallel_map(spark, trial, FEATURE_SETS)
-    return result_table(spark, trials, f"feature_set string, n_inputs int, n_rows bigint, n_test bigint, {METRICS_SCHEMA}")
+    with examples.stored() as stored:
+        trials = run_trials(stored, trial, FEATURE_SETS)
+    return result_table(spark, trials, f"feature_set string, n_inputs int, n_rows bigint, {_TESTED}")
 
 
 def outlier_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,33 +100,28 @@ def outlier_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     flights = read_table(spark, data_dir, "flights")
     examples, fences = together(
         spark,
-        lambda: Examples.prepare(flights, "flight_id"),
+        lambda: Examples.prepare(flights, ROW_ID),
         lambda: collect_fences(iqr_fences(flown(flights), NUMERIC_PREDICTORS)),
     )
-    admissions = {"all_rows": F.lit(True), "inliers_only": F.col("is_inlier")}
-    with examples.cached(keep=[is_inlier(fences).alias("is_inlier")], n_fits=len(admissions)) as rows:
-        train, test = train_test_split(rows, "flight_id")
+    admissions = {"all_rows": F.lit(True), "inliers_only": is_inlier(fences)}
 
-        def trial(name: str) -> dict:
-            admitted = train.where(admissions[name])
-            counts = {"n_admitted": rows.where(admissions[name]).count(), "n_train": admitted.count()}
-            return {"training_set": name, **counts, **holdout_accuracy(fit_random_forest, admitted, test)}
+    def trial(rows: DataFrame, name: str) -> dict:
+        train, test = train_test_split(rows, ROW_ID)
+        admitted = train.where(admissions[name])
+        counts = {"n_admitted": rows.where(admissions[name]).count(), "n_train": admitted.count()}
+        return {"training_set": name, **counts, **holdout_accuracy(fit_random_forest, admitted, test)}
 
-        trials = parallel_map(spark, trial, admissions)
-    schema = f"training_set string, n_admitted bigint, n_train bigint, n_test bigint, {METRICS_SCHEMA}"
-    return result_table(spark, trials, schema)
+    with examples.stored() as stored:
+        trials = run_trials(stored, trial, admissions)
+    return result_table(spark, trials, f"training_set string, n_admitted bigint, n_train bigint, {_TESTED}")
 
 
 def compare_models_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare both models and the departure-delay baseline on the same held-out flights of each carrier."""
-    keep = ["unique_carrier", F.col(BASELINE).alias("baseline")]
-    with _history(spark, data_dir).cached(keep, n_fits=len(LEARNERS)) as rows:
-        train, test = train_test_split(rows, "flight_id")
-        for name, trees in zip(LEARNERS, parallel_map(spark, lambda learner: learner(train), LEARNERS.values())):
-            test = predict(trees, test).withColumnRenamed("prediction", name)
-
+    with _history(spark, data_dir).stored(keep=["unique_carrier"]) as rows:
+        train, test = train_test_split(rows, ROW_ID)
         # Training rows join in without a label: they count toward their carrier's size, but have no error.
-        everyone = test.unionByName(train.select("unique_carrier"), allowMissingColumns=True)
+        everyone = _predict_all(train, test).unionByName(train.select("unique_carrier"), allowMissingColumns=True)
         measures = [F.count("label").alias("n_test"), *error_metrics(prediction="value")]
         errors = aggregate_stacked(everyone, [*LEARNERS, "baseline"], measures, ["unique_carrier"])
         return checkpoint(
@@ -128,16 +129,33 @@ def compare_models_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
 
+def model_errors_by_delay_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare both models and the baseline on held-out flights by how late those left.
+
+    Shallow trees cannot follow the long tail of delays, which the overall accuracy hides.
+    """
+    bands = (F.when(F.col(BASELINE) < limit, name) for name, limit in DELAY_BANDS.items())
+    with _history(spark, data_dir).stored() as rows:
+        predicted = _predict_all(*train_test_split(rows, ROW_ID)).withColumn("delay_band", F.coalesce(*bands))
+        measures = error_metrics(prediction="value")
+        errors = aggregate_stacked(predicted, [*LEARNERS, "baseline"], measures, ["delay_band"])
+        return checkpoint(
+            errors.selectExpr("column_name AS model", "delay_band", "n_rows AS n_test", "mean_error", "mae", "rmse")
+        )
+
+
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose between the forest and the boosted trees by their mean RMSE over three folds of the history."""
-    trials = list(itertools.product(LEARNERS, range(N_FOLDS)))
-    with _history(spark, data_dir).cached(n_fits=len(trials)) as rows:
-        n_rows = rows.count()
-        folds = k_folds(rows, "flight_id")
-        scores = parallel_map(spark, lambda trial: holdout_accuracy(LEARNERS[trial[0]], *folds[trial[1]]), trials)
-    results = [{"model": model, "fold": fold, "n_rows": n_rows, **score} for (model, fold), score in zip(trials, scores)]
-    chosen = min(LEARNERS, key=lambda model: fmean(row["rmse"] or 0.0 for row in results if row["model"] == model))
-    table = result_table(spark, results, f"model string, fold int, n_rows bigint, n_test bigint, {METRICS_SCHEMA}")
+
+    def trial(rows: DataFrame, item: tuple[str, int]) -> dict:
+        model, fold = item
+        scores = holdout_accuracy(LEARNERS[model], *k_folds(rows, ROW_ID)[fold])
+        return {"model": model, "fold": fold, "n_rows": rows.count(), **scores}
+
+    with _history(spark, data_dir).stored() as stored:
+        trials = run_trials(stored, trial, list(itertools.product(LEARNERS, range(N_FOLDS))))
+    chosen = min(LEARNERS, key=lambda model: fmean(row["rmse"] or 0.0 for row in trials if row["model"] == model))
+    table = result_table(spark, trials, f"model string, fold int, n_rows bigint, {_TESTED}")
     return table.withColumn("is_chosen", F.col("model") == chosen)
 
 
@@ -147,20 +165,18 @@ def models_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     The history is first written out by year, so that each model reads only its own flights.
     """
     year = F.col("flight_year")
-    flights = read_table(spark, data_dir, "flights").where(year.isNotNull())
-    flights = flights.select("flight_id", *PREDICTORS, TARGET, CANCELLED, year)
-    with scratch_folder(spark, "years") as folder:
-        flights.write.partitionBy("flight_year").parquet(f"{folder}/flights")
-        by_year = spark.read.schema(flights.schema).parquet(f"{folder}/flights")
-        sizes = dict(usable(flown(by_year)).groupBy(year).count().collect())
+    flights = read_table(spark, data_dir, "flights").where(year.isNotNull() & (F.col(CANCELLED) == 0))
+    flights = flights.select(ROW_ID, *PREDICTORS, TARGET, CANCELLED, year)
+    with scratch_table(flights, "years", partition_by=["flight_year"]) as by_year:
+        sizes = dict(usable(by_year).groupBy(year).count().collect())
 
         def trial(number: int) -> dict:
-            with Examples.prepare(by_year.where(year == number), "flight_id").cached(n_fits=len(sizes)) as rows:
-                scores = holdout_accuracy(fit_random_forest, *train_test_split(rows, "flight_id"))
+            with Examples.prepare(by_year.where(year == number), ROW_ID).stored() as rows:
+                scores = holdout_accuracy(fit_random_forest, *train_test_split(rows, ROW_ID))
             return {"flight_year": number, "n_rows": sizes[number], **scores}
 
         trials = parallel_map(spark, trial, sorted(sizes))
-    return result_table(spark, trials, f"flight_year int, n_rows bigint, n_test bigint, {METRICS_SCHEMA}")
+    return result_table(spark, trials, f"flight_year int, n_rows bigint, {_TESTED}")
 
 
 def validate_on_latest_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,16 +188,32 @@ def validate_on_latest_year(spark: SparkSession, data_dir: str) -> DataFrame:
     if latest is None:
         return result_table(spark, ({"model": name, "n_train": 0, "n_test": 0} for name in LEARNERS), schema)
 
-    flights = usable(with_volume(departed))
-    past, future = flights.where(year < latest), flights.where(year == latest)
-    encoder = FeatureEncoder.fit(past)
-    test = Examples(future, "flight_id", encoder).labeled()
-    baseline = regression_metrics(future, TARGET, BASELINE).first()
-    with Examples(past, "flight_id", encoder).cached(n_fits=len(LEARNERS)) as train:
-        shared = {"test_year": latest, "n_train": train.count(), "baseline_rmse": baseline.rmse}
-        scores = parallel_map(spark, lambda learner: holdout_accuracy(learner, train, test), LEARNERS.values())
-    return result_table(spark, ({"model": name, **shared, **score} for name, score in zip(LEARNERS, scores)), schema)
+    flights, encoder, baseline = together(
+        spark,
+        lambda: usable(with_volume(departed)),
+        lambda: FeatureEncoder.fit(usable(departed).where(year < latest)),
+        lambda: regression_metrics(usable(departed).where(year == latest), TARGET, BASELINE).first(),
+    )
+    test = Examples(flights.where(year == latest), ROW_ID, encoder).labeled()
+
+    def trial(train: DataFrame, name: str) -> dict:
+        scores = holdout_accuracy(LEARNERS[name], train, test)
+        return {"model": name, "test_year": latest, "n_train": train.count(), "baseline_rmse": baseline.rmse, **scores}
+
+    with Examples(flights.where(year < latest), ROW_ID, encoder).stored() as past:
+        return result_table(spark, run_trials(past, trial, LEARNERS), schema)
 
 
 def _history(spark: SparkSession, data_dir: str) -> Examples:
-    return Examples.prepare(read_table(spark, data_dir, "flights"), "flight_id")
+    return Examples.prepare(read_table(spark, data_dir, "flights"), ROW_ID)
+
+
+def _fit_both(train: DataFrame) -> dict[str, Ensemble]:
+    return dict(zip(LEARNERS, run_trials(train, lambda rows, name: LEARNERS[name](rows), LEARNERS)))
+
+
+def _predict_all(train: DataFrame, test: DataFrame) -> DataFrame:
+    """``test`` with the ``baseline`` and, under its name, the prediction of each newly trained model."""
+    for name, trees in _fit_both(train).items():
+        test = predict(trees, test).withColumnRenamed("prediction", name)
+    return test.withColumn("baseline", F.col(BASELINE))

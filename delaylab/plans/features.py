@@ -3,9 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylab.flights import CALENDAR_FEATURES, VOLUME, flown, flown_legs, usable, with_calendar, with_volume
+from delaylab.flights import (
+    CALENDAR_FEATURES,
+    VOLUME,
+    flown,
+    flown_legs,
+    usable,
+    with_airport_volume,
+    with_calendar,
+    with_previous_leg,
+    with_volume,
+)
 from delaylab.ml.features import Examples
-from delaylab.operators.encoding import Vocabulary, label_encode, labeled_set, one_hot_encode
+from delaylab.operators.encoding import Vocabulary, label_encode, one_hot_encode
 from delaylab.operators.splitting import N_BUCKETS, TRAIN_SHARE, is_held_out, key_bucket
 from delaylab.schema import CODES, SCHEDULE_KEY, TARGET
 from delaylab.sources.tables import read_table
@@ -18,6 +28,19 @@ def derive_flight_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.select("flight_id", *CALENDAR_FEATURES, VOLUME)
 
 
+def airport_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each flight the number due to leave its airport in the same hour, a finer measure of crowding."""
+    flights = with_airport_volume(flown(read_table(spark, data_dir, "flights")))
+    return flights.select("flight_id", "origin", "scheduled_hour", "hourly_departures")
+
+
+def aircraft_previous_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each flight the departure delay of its aircraft's previous leg that day, since delays carry over."""
+    flights = with_previous_leg(flown(read_table(spark, data_dir, "flights")))
+    previous = ("previous_crs_dep_time", "previous_dep_delay")
+    return flights.select("flight_id", "tail_num", "crs_dep_time", "leg_no", *previous)
+
+
 def label_encode_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace every flight's carrier and airports with their frequency ranks; cancelled flights count too."""
     return label_encode(read_table(spark, data_dir, "flights").select("flight_id", *CODES), CODES, unknown="null")
@@ -43,8 +66,7 @@ def encode_departures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_labeled_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every usable flight into the 17 model inputs, as one array, and its unchanged arrival delay."""
-    examples = Examples.prepare(read_table(spark, data_dir, "flights"), "flight_id")
-    return labeled_set(examples.encoder.with_array(examples.flights), TARGET, keep=["flight_id"])
+    return Examples.prepare(read_table(spark, data_dir, "flights"), "flight_id").labeled_arrays()
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,11 @@ Each job stops after a delivery and resumes from its checkpoint for the next. No
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylab.ml.delay_model import DelayModel
-from delaylab.ml.features import LIVE_INPUTS
-from delaylab.ml.trees import fit_random_forest
 from delaylab.schema import SCHEDULED_DATE
 from delaylab.sources.lines import write_files
 from delaylab.sources.tables import read_table
 from delaylab.streaming import departures, outcomes
-from delaylab.streaming.feeds import N_DELIVERIES, deliveries, replay
+from delaylab.streaming.feeds import deliveries, replay
 from delaylab.streaming.files import cleaned_flight_stream
 from delaylab.streaming.sinks import AppendSink, UpsertSink
 from delaylab.workspace import new_folder, scratch_folder
@@ -23,9 +20,10 @@ def stream_load_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a folder for raw files and append their cleaned rows to a table, each file exactly once."""
     lines = read_table(spark, data_dir, "flight_lines")
     sink = AppendSink(spark, new_folder(spark, "cleaned-flights"))
+    arrives_first = F.hash("file_name") < 0
     with scratch_folder(spark, "inbox") as inbox:
-        for number in range(N_DELIVERIES):
-            write_files(lines.where(F.pmod(F.hash("file_name"), N_DELIVERIES) == number), inbox)
+        for delivery in (lines.where(arrives_first), lines.where(~arrives_first)):
+            write_files(delivery, inbox)
             sink.start(cleaned_flight_stream(spark, inbox)).awaitTermination()
     return sink.read()
 
@@ -51,17 +49,17 @@ def stream_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each departure whose delay, distance or duration is outside the history's fences."""
     folder = new_folder(spark, "outlier-alerts")
-    fences = departures.stored_fences(read_table(spark, data_dir, "flights"), f"{folder}/fences")
+    fences = departures.pinned_fences(read_table(spark, data_dir, "flights"), f"{folder}/fences")
     feeds = _feeds(spark, data_dir, "departures")
     return replay(lambda feed: departures.outlier_alerts(feed, fences), feeds, AppendSink(spark, folder))
 
 
 def stream_score_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a forest, then predict each flight's arrival delay from the feed as it takes off."""
-    history = read_table(spark, data_dir, "flights")
-    model = DelayModel.load(spark, DelayModel.train(history, "flight_id", fit_random_forest, LIVE_INPUTS).publish())
-    sink = AppendSink(spark, new_folder(spark, "live-predictions"))
-    return replay(lambda feed: departures.scored_departures(feed, model), _feeds(spark, data_dir, "departures"), sink)
+    folder = new_folder(spark, "live-predictions")
+    model = departures.pinned_model(read_table(spark, data_dir, "flights"), "flight_id", f"{folder}/model")
+    feeds = _feeds(spark, data_dir, "departures")
+    return replay(lambda feed: departures.scored_departures(feed, model), feeds, AppendSink(spark, folder))
 
 
 def stream_label_departures(spark: SparkSession, data_dir: str) -> DataFrame:

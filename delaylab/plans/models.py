@@ -78,7 +78,7 @@ def score_departures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _predictions(flights: DataFrame, learner: Learner) -> DataFrame:
     examples = Examples.prepare(flights, "flight_id")
-    with examples.cached() as rows:
+    with examples.stored() as rows:
         train, test = train_test_split(rows, "flight_id")
         trees = learner(train)
         together(

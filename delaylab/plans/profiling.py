@@ -19,7 +19,7 @@ from delaylab.sources.tables import read_table
 from delaylab.workspace import new_folder
 
 FREQUENT_SHARE = 0.001
-ROUTE_QUARTILE_ACCURACY = 500
+ROUTE_QUARTILE_ERROR = 0.01
 
 
 def explore_cleaned_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,4 +118,4 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_route_delay_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of arrival delay on every route, in bounded memory even for the busiest."""
     flights = flown(read_table(spark, data_dir, "flights"), complete_in=[*ROUTE, TARGET])
-    return sketches.approx_quartiles(flights, [TARGET], ROUTE_QUARTILE_ACCURACY, by=ROUTE).drop("column_name")
+    return sketches.approx_quartiles(flights, [TARGET], ROUTE_QUARTILE_ERROR, by=ROUTE).drop("column_name")

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from delaylab.flights import flown, flown_legs, inconsistencies, row_losses
 from delaylab.functions.calendar import season
 from delaylab.ml.trees import MAX_BINS
-from delaylab.operators import counting
-from delaylab.operators.cleaning import constant_flags, lenient_cast
+from delaylab.operators import counting, drift
+from delaylab.operators.cleaning import lenient_cast
 from delaylab.operators.lookup import join_on
 from delaylab.operators.reshape import aggregate_each
 from delaylab.operators.validation import check_rules
-from delaylab.schema import ALLOWED, CANCELLED, CODES, FIELD_NAMES, TEXT_NUMBERS
+from delaylab.schema import ALLOWED, CANCELLED, CODES, FIELD_NAMES, NUMERIC_PREDICTORS, SCHEDULE_KEY, TARGET, TEXT_NUMBERS
 from delaylab.sources.tables import read_table
 
 # The cancellation codes, with the column of the audit that counts each.
@@ -30,6 +30,18 @@ def check_flight_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return inconsistencies(read_table(spark, data_dir, "flights")).select("flight_id", "problem")
 
 
+def conflicting_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the scheduled flights that are recorded with different arrival delays, of which at most one is true."""
+    flights = flown(read_table(spark, data_dir, "flights"), complete_in=[*SCHEDULE_KEY, TARGET])
+    records = flights.groupBy(*SCHEDULE_KEY).agg(
+        F.count("*").alias("n_records"),
+        F.min("flight_id").alias("first_flight_id"),
+        F.min(TARGET).alias("min_arr_delay"),
+        F.max(TARGET).alias("max_arr_delay"),
+    )
+    return records.where("min_arr_delay < max_arr_delay")
+
+
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the distinct values of every allowed column exactly, to find constant and very wide ones."""
     counts = counting.distinct_counts(read_table(spark, data_dir, "flights"), ALLOWED)
@@ -77,8 +89,8 @@ def row_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def subset_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each year what training on it alone would meet: constant columns, few seasons, many codes."""
     flights = read_table(spark, data_dir, "flights")
-    constant = F.concat_ws(",", *(F.when(flag, name) for name, flag in constant_flags(ALLOWED).items()))
-    years = flights.groupBy("flight_year").agg(F.count("*").alias("n_rows"), constant.alias("constant_columns"))
+    constant = counting.constant_columns_per_group(flights, ALLOWED, by=["flight_year"])
+    years = constant.withColumn("constant_columns", F.array_join("constant_columns", ","))
 
     outputs = {"season": "n_seasons", "unique_carrier": "n_carriers", "origin": "n_origins", "dest": "n_dests"}
     departed = flown(flights).withColumn("season", season(F.col("flight_month")))
@@ -93,4 +105,11 @@ def subset_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 def code_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the frequencies of carriers and airports in the history and in new departures."""
     history = flown(read_table(spark, data_dir, "flights"))
-    return counting.frequency_drift(history, flown_legs(read_table(spark, data_dir, "departures"), CODES), CODES)
+    return drift.frequency_drift(history, flown_legs(read_table(spark, data_dir, "departures"), CODES), CODES)
+
+
+def variable_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each numeric predictor's distribution in the history and in new departures, to tell when to retrain."""
+    history = flown(read_table(spark, data_dir, "flights"))
+    legs = flown_legs(read_table(spark, data_dir, "departures"), NUMERIC_PREDICTORS)
+    return drift.distribution_drift(history, legs, NUMERIC_PREDICTORS)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from delaylab.flights import VOLUME, flown, with_calendar, with_volume
 from delaylab.ml.delay_model import DelayModel
-from delaylab.ml.features import ONE_HOT, Examples
+from delaylab.ml.features import INPUTS, ONE_HOT, Examples, input_columns
 from delaylab.ml.trees import Learner, describe_trees, fit_gbt, fit_random_forest
-from delaylab.operators import cleaning, counting, distribution, encoding, moments, outliers, ranking
+from delaylab.operators import cleaning, counting, distribution, encoding, moments, outliers, ranking, vectors
 from delaylab.schema import CANCELLED, CODES, FLIGHT_ROLES, FORBIDDEN, NUMERIC_PREDICTORS, REQUIRED, TARGET, TEXT_NUMBERS
 from delaylab.sources.tables import read_table
 
@@ -141,12 +141,16 @@ def complete_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature vector of each usable flight exactly as the study's models receive it."""
-    return labeled_year(spark, data_dir).drop("label")
+    """The 17 inputs of each complete flight as one vector. Assembly skips the flights that lack one."""
+    year = typed_year(spark, data_dir)
+    departed = with_volume(with_calendar(flown(encoding.label_encode(year, CODES, unknown="null"))))
+    inputs = cleaning.drop_missing(encoding.one_hot_encode(departed, ONE_HOT, unknown="null"), REQUIRED)
+    assembled = vectors.assemble_features(inputs, input_columns(INPUTS))
+    return assembled.select(ROW_ID, vector_to_array("features").alias("features"))
 
 
 def labeled_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The study's labelled set, with codes ranked before cancelled flights go."""
+    """The study's labelled set as its models receive it, with codes ranked before cancelled flights go."""
     examples = Examples.prepare(typed_year(spark, data_dir), ROW_ID, rank_cancelled=True)
     return examples.labeled().withColumn("features", vector_to_array("features"))
 

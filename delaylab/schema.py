@@ -1,5 +1,6 @@
 """The 29 fields of a flight record and the part each plays in predicting arrival delay."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -91,6 +92,7 @@ NUMERIC_PREDICTORS = (
 )
 CODES = ("unique_carrier", "origin", "dest")
 PREDICTORS = (*NUMERIC_PREDICTORS, *CODES)
+MODEL_FIELDS = (*PREDICTORS, TARGET)
 
 # A flight that lacks one of these is dropped; nothing is imputed.
 REQUIRED = (TARGET, "distance")
@@ -103,3 +105,8 @@ SCHEDULE_KEY = (*SCHEDULED_DATE, "unique_carrier", "flight_num", "origin", "crs_
 ROUTE = ("origin", "dest")
 
 FLIGHT_ROLES = Roles(target=TARGET, flag=CANCELLED, categorical=CODES, forbidden=FORBIDDEN)
+
+
+def typed_fields(names: Iterable[str]) -> str:
+    """Flight fields as a schema in DDL."""
+    return ", ".join(f"{name} {FIELD_TYPES[name]}" for name in names)

@@ -4,13 +4,12 @@ A batch is written to a hidden folder and then renamed to ``batch=<n>``. Nothing
 Like Spark's streaming checkpoints, this needs one writer at a time and an atomic rename.
 """
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylab.operators.lookup import join_on
+from delaylab.operators.lookup import attach, join_on
 from delaylab.operators.ranking import top_per_group
 from delaylab.sources.folder import Folder
 
@@ -33,9 +32,8 @@ class BatchTable:
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add all of ``rows`` as the next batch, or nothing if the write stops."""
         target = f"{self.path}/batch={self.next_batch()}"
-        draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(draft)
-        Folder(self.spark, draft).rename(target)
+        with Folder(self.spark, target).draft() as draft:
+            rows.write.partitionBy(*partition_by).parquet(draft)
 
     def read(self, batches: Sequence[int] | None = None, schema: str | None = None) -> DataFrame:
         """The rows of some or all batches, with their ``batch``. An empty table needs a ``schema``."""
@@ -77,6 +75,15 @@ class KeyedTable:
         versions = self._log.read(range(start + 1, latest + 1), snapshot.schema.toDDL())
         return self._overlay(snapshot, top_per_group(versions, self.keys, [F.desc("batch")], 1))
 
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of ``wanted``, whose columns are keys and hold no null.
+
+        The range of its first column reaches the scan, which skips the batches that lie outside it.
+        """
+        leading = F.col(wanted.columns[0])
+        nearby = self.read().where(leading.between(*wanted.agg(F.min(leading), F.max(leading)).first()))
+        return attach(nearby, wanted.distinct(), wanted.columns, "left_semi")
+
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         unchanged = join_on(rows, changes.select(*self.keys), self.keys, "left_anti")
         return unchanged.unionByName(changes.select(*rows.columns))

@@ -7,9 +7,9 @@ tells which lines are damaged, and how.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylab.functions.numbers import DECIMAL, INTEGER, matches
-from delaylab.schema import FIELD_NAMES, FIELDS, HEADER, MISSING_MARKER, Field
-from delaylab.sources.lines import Location, is_blank, read_data_lines
+from delaylab.functions.numbers import DECIMAL, INT_RANGE, INTEGER, matches
+from delaylab.schema import FIELD_NAMES, FIELDS, HEADER, MISSING_MARKER, Field, typed_fields
+from delaylab.sources.lines import NO_QUOTE, Location, is_blank, read_records, stream_records
 
 GOOD = "good"
 # Each verdict on a line, with the column of the audit that counts it.
@@ -27,24 +27,30 @@ _WELL_FORMED_LINE = ",".join(
     for field in FIELDS
 )
 
-
-def read_flights(spark: SparkSession, location: Location) -> DataFrame:
-    """``file_name`` and the 29 typed fields of every data line of the files at ``location``."""
-    return parse_lines(read_data_lines(spark, location)).drop("line_text")
+# Spark's CSV reader takes "1d" and "NaN" for doubles, so those are read as text and checked here. It
+# also takes the digits of any script for ints; Latin-1 has none but ASCII's, and is undone for text.
+_RAW_SCHEMA = ", ".join(f"{field.name} {'int' if field.data_type == 'int' else 'string'}" for field in FIELDS)
+_RAW_ENCODING = "ISO-8859-1"
+_RAW_OPTIONS = {"nullValue": MISSING_MARKER, "encoding": _RAW_ENCODING}
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the 29 typed fields of ``line_text``, taken by position.
+def read_flights(spark: SparkSession, location: Location) -> DataFrame:
+    """``file_name`` and the 29 typed fields, by position, of every data line of the files at ``location``.
 
     A field that is absent, empty, ``NA`` or an unreadable number is null. Surplus fields are ignored
     and text stays as written.
     """
-    pieces = ", ".join(f"get(_pieces, {position})" for position in range(len(FIELDS)))
-    # Filters are not pushed through a generator, so those on the fields do not split the line again.
-    texts = lines.withColumn("_pieces", _split(F.col("line_text"))).selectExpr(
-        *lines.columns, f"stack(1, {pieces}) AS ({', '.join(FIELD_NAMES)})"
-    )
-    return texts.selectExpr(*lines.columns, *(f"{_typed(field)} AS {field.name}" for field in FIELDS))
+    return _typed(read_records(spark, location, _RAW_SCHEMA, **_RAW_OPTIONS))
+
+
+def stream_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_flights`` as a stream of the files that appear in a folder."""
+    return _typed(stream_records(spark, folder, _RAW_SCHEMA, **_RAW_OPTIONS))
+
+
+def parse_sound_line(line: Column) -> Column:
+    """The 29 typed fields, as a struct, of a line whose verdict is ``GOOD``."""
+    return F.from_csv(line, typed_fields(FIELD_NAMES), {"nullValue": MISSING_MARKER, "quote": NO_QUOTE})
 
 
 def line_verdict(line: Column, header: str = HEADER) -> Column:
@@ -66,33 +72,37 @@ def audit_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
     """
     judged = lines.groupBy("file_name", line_verdict(F.col("line_text"), header).alias("verdict"))
     counts = judged.agg(F.count("*").alias("n_lines"), F.min("line_no").alias("first_no"))
-    first, n_lines = F.min_by("verdict", "first_no"), F.col("n_lines")
+    first = F.min_by("verdict", "first_no")
+
+    def after_header(verdict: str) -> Column:
+        n_lines = F.sum(F.when(F.col("verdict") == verdict, F.col("n_lines")).otherwise(0))
+        return n_lines - (first == verdict).cast("int")
+
     return counts.groupBy("file_name").agg(
         (first == "extra_header").alias("header_ok"),
-        (F.sum(n_lines) - 1).alias("n_lines"),
-        *(
-            (F.sum(F.when(F.col("verdict") == verdict, n_lines).otherwise(0)) - (first == verdict).cast("int")).alias(name)
-            for verdict, name in VERDICTS.items()
-        ),
+        (F.sum("n_lines") - 1).alias("n_lines"),
+        *(after_header(verdict).alias(name) for verdict, name in VERDICTS.items()),
     )
 
 
-def _split(line: Column) -> Column:
-    return F.split(line, ",", len(FIELDS) + 1)
+def _typed(records: DataFrame) -> DataFrame:
+    return records.selectExpr("file_name", *(f"{_converted(field)} AS {field.name}" for field in FIELDS))
 
 
-def _typed(field: Field) -> str:
-    name, present = field.name, f"{field.name} NOT IN ('', '{MISSING_MARKER}')"
+def _converted(field: Field) -> str:
+    raw = field.name
+    if field.data_type == "double":
+        return rf"CAST(IF({raw} RLIKE r'\A{DECIMAL}\z', {raw}, NULL) AS double)"
     if field.data_type == "string":
-        return f"IF({present}, {name}, NULL)"
-    readable = rf"{present} AND {name} RLIKE r'\A{_NUMBER_PATTERNS[field.data_type]}\z'"
-    return f"try_cast(IF({readable}, {name}, NULL) AS {field.data_type})"
+        is_ascii = f"length({raw}) = octet_length({raw})"
+        return f"IF({is_ascii}, {raw}, make_valid_utf8(CAST(encode({raw}, '{_RAW_ENCODING}') AS string)))"
+    return raw
 
 
 def _overflows(line: Column) -> Column:
     """Whether an int field of a well-formed line exceeds 32 bits, which takes ten digits in a row."""
     is_int = F.lit([field.data_type == "int" for field in FIELDS])
     too_large = F.filter(
-        _split(line), lambda text, position: is_int[position] & ~text.try_cast("double").between(-(2**31), 2**31 - 1)
+        F.split(line, ","), lambda text, position: is_int[position] & ~text.try_cast("double").between(*INT_RANGE)
     )
     return line.rlike("[0-9]{10}") & (F.size(too_large) > 0)

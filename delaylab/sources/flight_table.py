@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylab.operators.lookup import attach
-from delaylab.schema import FIELD_NAMES
+from delaylab.schema import FIELD_NAMES, typed_fields
 from delaylab.sources.batches import BatchTable
-from delaylab.sources.flight_files import GOOD, line_verdict, parse_lines
+from delaylab.sources.flight_files import GOOD, line_verdict, parse_sound_line
 from delaylab.sources.lines import Location, read_data_lines
-from delaylab.sources.tables import typed_fields
+
+# Up to this many loaded files are skipped unopened. Beyond it, their lines are dropped by a join.
+MAX_SKIPPED_FILES = 20_000
 
 _SCHEMA = f"file_name string, {typed_fields(FIELD_NAMES)}, line_text string, verdict string"
 
@@ -25,11 +27,12 @@ class FlightTable:
 
     def load(self, location: Location) -> None:
         """Load the files at ``location`` whose names are new. To resume a stopped load, run it again."""
-        lines = read_data_lines(self._table.spark, location)
-        if self._table.batches():
-            lines = attach(lines, self._rows().select("file_name").distinct(), ["file_name"], "left_anti")
-        judged = lines.withColumn("verdict", line_verdict(F.col("line_text")))
-        rows = parse_lines(judged).withColumn("line_text", F.when(F.col("verdict") != GOOD, F.col("line_text")))
+        line, is_sound = F.col("line_text"), F.col("verdict") == GOOD
+        lines = self._not_loaded(read_data_lines(self._table.spark, location))
+        parsed = lines.withColumn("verdict", line_verdict(line)).withColumns(
+            {"flight": parse_sound_line(F.when(is_sound, line)), "line_text": F.when(~is_sound, line)}
+        )
+        rows = parsed.select("file_name", "flight.*", "line_text", "verdict")
         self._table.append(rows, partition_by=["verdict", "flight_year"])
 
     def flights(self) -> DataFrame:
@@ -43,3 +46,12 @@ class FlightTable:
 
     def _rows(self) -> DataFrame:
         return self._table.read(schema=_SCHEMA)
+
+    def _not_loaded(self, lines: DataFrame) -> DataFrame:
+        if not self._table.batches():
+            return lines
+        loaded = self._rows().select("file_name").distinct()
+        names = [row.file_name for row in loaded.take(MAX_SKIPPED_FILES + 1)]
+        if len(names) <= MAX_SKIPPED_FILES:
+            return lines.where(~F.col("file_name").isin(names))
+        return attach(lines, loaded, ["file_name"], "left_anti")

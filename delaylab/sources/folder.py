@@ -1,5 +1,9 @@
 """Folder operations on any file system that the session can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -14,21 +18,40 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def create(self) -> None:
-        self._files.mkdirs(self._path)
-
     def names(self, pattern: str) -> list[str]:
         """The names of the entries in this folder that match a glob pattern."""
         matches = self._files.globStatus(self._new_path(self._path, pattern))
         return [status.getPath().getName() for status in matches or ()]
 
-    def rename(self, target: str) -> None:
-        """Give the folder a name that is not taken yet."""
-        destination = self._new_path(target)
-        if self._files.exists(destination):
-            raise FileExistsError(target)
-        if not self._files.rename(self._path, destination):
-            raise OSError(f"could not rename {self._path} to {target}")
-
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
+    def holds(self, pattern: str) -> bool:
+        """Whether any entry in this folder matches a glob pattern."""
+        return bool(self._files.globStatus(self._new_path(self._path, pattern)))
+
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """A hidden path to write to, which becomes this folder if the ``with`` block succeeds."""
+        self._require_absent()
+        draft = self._new_path(self._path.getParent(), f"_drafts/{uuid.uuid4().hex}")
+        yield draft.toString()
+        self._require_absent()
+        if not self._files.rename(draft, self._path):
+            raise OSError(f"could not rename {draft} to {self._path}")
+
+    def new_subfolder(self, prefix: str) -> str:
+        """Make a subfolder under a fresh random name, and return its path."""
+        path = self._new_path(self._path, f"{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(path)
+        return path.toString()
+
+    @contextmanager
+    def scratch_subfolder(self, prefix: str) -> Iterator[str]:
+        """A ``new_subfolder`` for the length of a ``with`` block. Nothing else is ever removed."""
+        path = self.new_subfolder(prefix)
+        try:
+            yield path
+        finally:
+            self._files.delete(self._new_path(path), True)
+
+    def _require_absent(self) -> None:
+        if self.exists():
+            raise FileExistsError(self._path.toString())

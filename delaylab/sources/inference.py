@@ -3,16 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylab.functions.numbers import DECIMAL, INTEGER, matches
+from delaylab.functions.numbers import DECIMAL, INT_RANGE, INTEGER, matches
 from delaylab.operators.lookup import attach
-from delaylab.sources.lines import Location, is_blank, read_all_lines
+from delaylab.sources.lines import MAX_FIELDS_PER_LINE, Location, is_blank, read_all_lines
 from delaylab.workspace import checkpoint
 
 # Each type can hold the values of those before it.
 TYPES = ("int", "bigint", "double", "string")
 
-MAX_FIELDS_PER_LINE = 1_000_000
-
 
 def read_csv(spark: SparkSession, location: Location, null_value: str | None = None) -> DataFrame:
     """Read files that share one header as one table, with types inferred from all their values."""
@@ -27,7 +25,8 @@ def infer_schemas(spark: SparkSession, location: Location, null_value: str) -> D
     value. Empty fields, blank lines and repeated headers do not count; no values at all give string.
     """
     lines = read_all_lines(spark, location)
-    headers = checkpoint(lines.groupBy("file_name").agg(F.min_by("line_text", "line_no").alias("header")))
+    first_blocks = lines.where(F.col("line_no").isNotNull())
+    headers = checkpoint(first_blocks.groupBy("file_name").agg(F.min_by("line_text", "line_no").alias("header")))
 
     line, text = F.col("line_text"), F.col("text")
     records = attach(lines, headers, ["file_name"]).where(~is_blank(line) & (line != F.col("header")))
@@ -50,7 +49,7 @@ def infer_schemas(spark: SparkSession, location: Location, null_value: str) -> D
 def _type_number(text: Column) -> Column:
     whole = F.when(matches(text, INTEGER), text).try_cast("bigint")
     return F.coalesce(
-        (~whole.between(-(2**31), 2**31 - 1)).cast("int"),
+        (~whole.between(*INT_RANGE)).cast("int"),
         F.when(matches(text, DECIMAL), TYPES.index("double")).otherwise(TYPES.index("string")),
     )
 

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylab.operators.lookup import attach
 from delaylab.schema import KNOWN_AT_TAKE_OFF, TARGET
 from delaylab.sources.batches import KeyedTable
 
@@ -38,8 +37,7 @@ class LegTable:
         """Apply one batch of both feeds. Only its legs are written; applying it again changes nothing."""
         updates = leg_updates(departures, arrivals, KNOWN_AT_TAKE_OFF)
         if self._table.exists():
-            known = attach(self._table.read(), updates.select("leg_id").distinct(), ["leg_id"], "left_semi")
-            updates = updates.unionByName(known)
+            updates = updates.unionByName(self._table.matching(updates.select("leg_id")))
         self._table.upsert(settle_legs(updates))
 
     def read(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""CSV files as tables of lines, and back.
+"""Unquoted CSV files as tables of records or of lines, and back.
 
 A location is a file, a folder or a glob pattern, or a list of those. A file that is too large for
 one task to write is stored in parts, under ``file_name=<name>/part=<n>/``, each with a copy of the
@@ -16,16 +16,20 @@ from delaylab.sources.folder import Folder
 
 Location = str | Sequence[str]
 
-LINES_PER_PART = 500_000
+LINES_PER_PART = 200_000
+
+# Lines that were glued together have far more fields than Spark's CSV reader allows by default.
+MAX_FIELDS_PER_LINE = 1_000_000
 
 # A stream works off a backlog in batches of bounded size, and takes a new file however old its date is.
 FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": 64 * 1024**3, "maxFileAge": "36500d"}
 
-# Unicode sets these two code points aside for internal use, so no text holds them. As separator and
-# quote they make the CSV reader skip each file's header but hand over the other lines whole.
+# Unicode sets these two code points aside for internal use, so no text holds them. As the CSV reader's
+# quote and separator, they turn quoting off and keep a line in one piece.
+NO_QUOTE = "﷑"
 _LINE_END = "﷐"
-_NO_QUOTE = "﷑"
-_WHOLE_LINES = {"header": True, "sep": _LINE_END, "quote": _NO_QUOTE}
+
+_RECORDS = {"header": True, "quote": NO_QUOTE, "maxColumns": MAX_FIELDS_PER_LINE}
 
 
 def is_blank(line: Column) -> Column:
@@ -33,27 +37,36 @@ def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
-def read_data_lines(spark: SparkSession, location: Location) -> DataFrame:
-    """``file_name`` and ``line_text`` of all lines except each file's header and those of only whitespace."""
-    reader = spark.read.options(**_WHOLE_LINES)
-    return _with_file_name(spark, location, "line_text", lambda schema: reader.csv(_paths(location), schema))
+def read_records(spark: SparkSession, location: Location, schema: str, **options) -> DataFrame:
+    """``file_name`` and the fields of ``schema``, by position, of all lines but headers and blank ones."""
+    reader = spark.read.options(**_RECORDS, **options)
+    return _with_file_name(spark, location, schema, lambda full: reader.csv(_paths(location), full))
 
 
-def stream_data_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``read_data_lines`` as a stream of the files that appear in a folder."""
-    reader = spark.readStream.options(**_WHOLE_LINES, **FILE_STREAM_OPTIONS)
-    return _with_file_name(spark, folder, "line_text", lambda schema: reader.csv(folder, schema))
+def stream_records(spark: SparkSession, folder: str, schema: str, **options) -> DataFrame:
+    """``read_records`` as a stream of the files that appear in a folder."""
+    reader = spark.readStream.options(**_RECORDS, **FILE_STREAM_OPTIONS, **options)
+    return _with_file_name(spark, folder, schema, lambda full: reader.csv(folder, full))
+
+
+def read_data_lines(spark: SparkSession, location: Location) -> DataFrame:
+    """``file_name`` and ``line_text`` of the lines that ``read_records`` reads."""
+    return read_records(spark, location, "line_text string", sep=_LINE_END)
 
 
 def read_all_lines(spark: SparkSession, location: Location) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text`` of every line, headers and blank lines included.
 
-    Counting lines would take another pass, so ``line_no`` promises only that the header has a
-    file's lowest.
+    Counting lines would take another pass, so ``line_no`` is null beyond a file's first block and
+    promises only that the header has the file's lowest.
     """
-    lines = _with_file_name(spark, location, "value", lambda schema: spark.read.schema(schema).text(_paths(location)))
-    line_no = F.when(F.input_file_block_start() == 0, F.monotonically_increasing_id()).otherwise(2**63 - 1)
-    return lines.select("file_name", line_no.alias("line_no"), F.substring_index("value", _LINE_END, 1).alias("line_text"))
+    paths = _paths(location)
+    lines = _with_file_name(spark, location, "value string", lambda full: spark.read.schema(full).text(paths))
+    return lines.select(
+        "file_name",
+        F.when(F.input_file_block_start() == 0, F.monotonically_increasing_id()).alias("line_no"),
+        F.substring_index("value", _LINE_END, 1).alias("line_text"),
+    )
 
 
 def write_files(lines: DataFrame, folder: str) -> None:
@@ -63,17 +76,19 @@ def write_files(lines: DataFrame, folder: str) -> None:
     one are dealt out over several parts, so that no task has to write it alone.
     """
     files = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_no"), F.ceil(F.count("*") / LINES_PER_PART).alias("n_parts")
+        F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20")).alias("folder_name"),
+        F.min("line_no").alias("header_no"),
+        F.ceil(F.count("*") / LINES_PER_PART).alias("n_parts"),
     )
     text, is_header = F.col("line_text"), F.col("line_no") == F.col("header_no")
     every_part = F.sequence(F.lit(0), F.col("n_parts") - 1)
     parts = F.when(is_header, every_part).otherwise(F.array(F.pmod(F.xxhash64("line_no"), "n_parts")))
     # The CSV reader overlooks a line without a visible character. Where such a line counts, mark its end.
-    overlooked = (is_header | ~is_blank(text)) & matches(text, r"[\x00-\x20]*")
+    overlooked = (is_header | ~is_blank(text)) & (text < "!") & matches(text, r"[\x00-\x20]*")
     (
         attach(lines, files, ["file_name"])
         .select(
-            F.url_encode("file_name").alias("file_name"),
+            F.col("folder_name").alias("file_name"),
             F.explode(parts).alias("part"),
             "line_no",
             F.when(overlooked, F.concat(text, F.lit(_LINE_END))).otherwise(text).alias("line_text"),
@@ -91,11 +106,15 @@ def _paths(location: Location) -> list[str]:
     return [location] if isinstance(location, str) else list(location)
 
 
-def _with_file_name(spark: SparkSession, location: Location, column: str, load: Callable[[str], DataFrame]) -> DataFrame:
-    if Folder(spark, _paths(location)[0]).names("file_name=*"):
-        lines = load(f"{column} string, file_name string, part int")
-        file_name = F.coalesce("file_name", F.lit(""))
+def _with_file_name(
+    spark: SparkSession, location: Location, schema: str, load: Callable[[str], DataFrame]
+) -> DataFrame:
+    if Folder(spark, _paths(location)[0]).holds("file_name=*"):
+        rows = load(f"{schema}, file_name string, part int")
+        name = F.coalesce("file_name", F.lit(""))
     else:
-        lines = load(f"{column} string")
-        file_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return lines.select(F.url_decode(file_name).alias("file_name"), column)
+        rows = load(schema)
+        name = F.col("_metadata.file_name")
+    decoded = F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
+    fields = [column for column in rows.columns if column not in ("file_name", "part")]
+    return rows.select(decoded.alias("file_name"), *fields)

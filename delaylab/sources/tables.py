@@ -1,10 +1,8 @@
 """The Parquet tables of a data folder, each stored as ``<name>.parquet``."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from delaylab.schema import FIELD_NAMES, FIELD_TYPES, KNOWN_AT_TAKE_OFF
+from delaylab.schema import FIELD_NAMES, KNOWN_AT_TAKE_OFF, typed_fields
 
 # The fields that never hold the missing marker, so that a reader unaware of it still types them.
 _ALWAYS_NUMBERS = (
@@ -19,13 +17,6 @@ _ALWAYS_NUMBERS = (
     "cancelled",
     "diverted",
 )
-
-
-def typed_fields(names: Iterable[str]) -> str:
-    """Flight fields as a schema in DDL."""
-    return ", ".join(f"{name} {FIELD_TYPES[name]}" for name in names)
-
-
 _FEED = "leg_id bigint, event_at timestamp, sent_at timestamp"
 _OUTCOME = typed_fields(name for name in FIELD_NAMES if name not in KNOWN_AT_TAKE_OFF)
 _LOOSE = ", ".join(f"{name} {'int' if name in _ALWAYS_NUMBERS else 'string'}" for name in FIELD_NAMES)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from delaylab.flights import CALENDAR_FEATURES, day_counts, flown, with_calendar
 from delaylab.functions.calendar import utc_date
 from delaylab.ml.delay_model import DelayModel
+from delaylab.ml.features import LIVE_INPUTS
+from delaylab.ml.trees import fit_random_forest
 from delaylab.operators.moments import summary_stats
 from delaylab.operators.outliers import Fences, collect_fences, iqr_fences
 from delaylab.schema import CANCELLED, PREDICTORS, SCHEDULED_DATE
-from delaylab.sources.batches import BatchTable
+from delaylab.sources.folder import Folder
 from delaylab.streaming.feeds import first_deliveries
 
 MONITORED = ("dep_delay", "distance", "crs_elapsed_time")
@@ -39,12 +41,20 @@ def sliding_profile(departures: DataFrame, n_days: int = 7) -> DataFrame:
     return profile.select(utc_date("window.start").alias("window_start"), "*").drop("window")
 
 
-def stored_fences(history: DataFrame, path: str) -> dict[str, Fences]:
-    """The history's fences of the ``MONITORED`` variables. They are computed once, so a restart keeps them."""
-    table = BatchTable(history.sparkSession, path)
-    if not table.batches():
-        table.append(iqr_fences(flown(history), MONITORED))
-    return collect_fences(table.read())
+def pinned_fences(history: DataFrame, path: str) -> dict[str, Fences]:
+    """The history's fences of the ``MONITORED`` variables. They are stored once, so a restart keeps them."""
+    folder = Folder(history.sparkSession, path)
+    if not folder.exists():
+        with folder.draft() as draft:
+            iqr_fences(flown(history), MONITORED).write.parquet(draft)
+    return collect_fences(history.sparkSession.read.parquet(path))
+
+
+def pinned_model(history: DataFrame, row_id: str, path: str) -> DelayModel:
+    """A forest for the live feed. It is trained on the history and stored once, so a restart keeps it."""
+    if not Folder(history.sparkSession, path).exists():
+        DelayModel.train(history, row_id, fit_random_forest, LIVE_INPUTS).save(path)
+    return DelayModel.load(history.sparkSession, path)
 
 
 def outlier_alerts(departures: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:

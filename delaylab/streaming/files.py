@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from delaylab.flights import flown
 from delaylab.schema import REQUIRED
-from delaylab.sources.flight_files import parse_lines
-from delaylab.sources.lines import stream_data_lines
+from delaylab.sources.flight_files import stream_flights
 
 
 def cleaned_flight_stream(spark: SparkSession, folder: str) -> DataFrame:
     """From each file that appears in ``folder``, the flights that took off and have a delay and a distance."""
-    return flown(parse_lines(stream_data_lines(spark, folder)).drop("line_text"), complete_in=REQUIRED)
+    return flown(stream_flights(spark, folder), complete_in=REQUIRED)

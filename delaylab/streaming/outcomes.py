@@ -7,7 +7,6 @@ from delaylab.flights import BASELINE, flown
 from delaylab.functions.calendar import utc_date
 from delaylab.functions.statistics import METRICS, error_metrics
 from delaylab.operators.cleaning import drop_missing
-from delaylab.operators.lookup import attach
 from delaylab.schema import PREDICTORS, TARGET
 from delaylab.sources.batches import KeyedTable
 from delaylab.sources.leg_table import leg_updates, settle_legs
@@ -37,9 +36,8 @@ def labeled_departures(departures: DataFrame, arrivals: DataFrame, n_salts: int
         f"AND arrival.event_at <= departure.event_at + INTERVAL {LONGEST_FLIGHT}"
     )
     matched = left.alias("departure").join(landed.alias("arrival"), same_flight)
-    return matched.select(
-        "report_id", "departure.leg_id", *PREDICTORS, F.col(TARGET).alias("label"), F.col("sent_at").alias("label_sent_at")
-    )
+    label = (F.col(TARGET).alias("label"), F.col("sent_at").alias("label_sent_at"))
+    return matched.select("report_id", "departure.leg_id", *PREDICTORS, *label)
 
 
 def baseline_outcomes(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -63,7 +61,7 @@ class DailyAccuracySink(UpsertSink):
     def store(self, changes: DataFrame) -> None:
         super().store(changes)
         touched = changes.select("event_date").distinct()
-        legs = drop_missing(attach(super().read(), touched, ["event_date"], "left_semi"), [TARGET])
+        legs = drop_missing(self._table.matching(changes.select("event_date")), [TARGET])
         measured = legs.groupBy("event_date").agg(*error_metrics(TARGET, BASELINE))
         # A day whose last delay was withdrawn is stored without metrics, which hides its earlier row.
         self._days.upsert(touched.join(measured, "event_date", "left"))

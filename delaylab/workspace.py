@@ -4,9 +4,8 @@ Nothing that a job needs later is kept only on an executor, so losing one costs
 """
 
 import tempfile
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,16 +33,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Make a folder of its own for one run of a job."""
-    path = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    Folder(spark, path).create()
-    return path
+    return Folder(spark, shared_folder(spark)).new_subfolder(purpose)
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
     """Make a new folder for the length of a ``with`` block, and remove that folder afterwards."""
-    path = new_folder(spark, purpose)
-    try:
-        yield path
-    finally:
-        Folder(spark, path).remove()
+    return Folder(spark, shared_folder(spark)).scratch_subfolder(purpose)
+
+
+@contextmanager
+def scratch_table(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """``df`` as a Parquet table in a scratch folder. Unlike a checkpoint, it can be read by column."""
+    with scratch_folder(df.sparkSession, purpose) as folder:
+        df.write.partitionBy(*partition_by).parquet(f"{folder}/table")
+        yield df.sparkSession.read.schema(df.schema).parquet(f"{folder}/table")

@@ -173,6 +173,7 @@ def _lines(rng: random.Random) -> list[dict]:
     files = {name: [HEADER, *lines] for name, lines in files.items()}
     files |= {
         "only_header.csv": [HEADER],
+        "short_first.csv": [HEADER, "1987,1", sound, sound[:60], sound],
         "no_header.csv": [sound, sound, as_line(flight(rng))],
         "blank_first.csv": ["", HEADER, sound],
         "lower_header.csv": [HEADER.lower(), sound],
