@@ -104,7 +104,8 @@ def _trainable(train: DataFrame) -> DataFrame:
         return train
     vector = _attributes(train)
     fitting = [feature for feature in vector["attrs"]["nominal"] if _n_categories(feature) <= n_rows]
-    return train.withMetadata("features", {"ml_attr": {**vector, "attrs": {**vector["attrs"], "nominal": fitting}}})
+    groups = {kind: features for kind, features in (vector["attrs"] | {"nominal": fitting}).items() if features}
+    return train.withMetadata("features", {"ml_attr": vector | {"attrs": groups}})
 
 
 def _attributes(rows: DataFrame) -> dict:

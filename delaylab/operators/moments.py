@@ -1,14 +1,13 @@
-"""Means, spreads, shapes and correlations of columns."""
+"""Means, spreads and shapes of columns."""
 
-import itertools
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from delaylab.functions.statistics import moments, shape, varies
-from delaylab.operators.reshape import aggregate_stacked, quoted
+from delaylab.functions.statistics import moments, shape
+from delaylab.operators.reshape import aggregate_stacked
 
 SUMMARY = ("n", "n_missing", "mean", "stddev", "min_value", "max_value")
 MOMENTS = (*SUMMARY, "skewness", "kurtosis")
@@ -46,7 +45,8 @@ def cumulative_moments(per_period: DataFrame, period: str) -> DataFrame:
 
     n = F.col("n")
     variance = F.try_divide(F.col("stddev") ** 2 * (n - 1), n)
-    central = [F.lit(1.0), F.lit(0.0), variance, F.col("skewness") * variance**1.5, (F.col("kurtosis") + 3) * variance**2]
+    third, fourth = F.col("skewness") * variance**1.5, (F.col("kurtosis") + 3) * variance**2
+    central = [F.lit(1.0), F.lit(0.0), variance, third, fourth]
     own = per_period.withColumns({name: F.zeroifnull(n * moment) for name, moment in zip(names, central)})
     own = own.withColumn("_pivot", F.first("mean", ignorenulls=True).over(so_far))
 
@@ -66,34 +66,6 @@ def cumulative_moments(per_period: DataFrame, period: str) -> DataFrame:
     return accumulated.withColumns({"mean": F.col("_pivot") + drift, **spread}).select(period, "column_name", *MOMENTS)
 
 
-def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The Pearson ``correlation`` of every two columns, over the ``n`` rows in which both are present.
-
-    A gap in a third column removes no row. The correlation is null if either column is constant.
-    """
-    pairs = list(itertools.combinations(sorted(columns), 2))
-    clean = df.selectExpr(*(f"nanvl(CAST({quoted(name)} AS double), NULL) AS {quoted(name)}" for name in columns))
-    lefts, rights = (", ".join(map(quoted, side)) for side in zip(*pairs))
-    stacked = (
-        clean.selectExpr("*", f"array({rights}) AS _partners")
-        .selectExpr(f"posexplode(array({lefts})) AS (pair_no, a)", "_partners")
-        .selectExpr("pair_no", "a", "_partners[pair_no] AS b")
-    )
-
-    a, b = F.col("a"), F.col("b")
-    pearson = F.greatest(F.least(F.corr(a, b), F.lit(1.0)), F.lit(-1.0))
-    measured = (
-        stacked.where(a.isNotNull() & b.isNotNull())
-        .groupBy("pair_no")
-        .agg(F.count("*").alias("n"), F.when(varies(a) & varies(b), pearson).alias("correlation"))
-    )
-    firsts, seconds = (F.get(F.lit(list(side)), "pair_no") for side in zip(*pairs))
-    every_pair = df.sparkSession.range(len(pairs), numPartitions=1).select(F.col("id").cast("int").alias("pair_no"))
-    return every_pair.join(measured, "pair_no", "left").select(
-        firsts.alias("column_a"), seconds.alias("column_b"), F.zeroifnull("n").alias("n"), "correlation"
-    )
-
-
 def _shift(sums: Sequence[Column], offset: Column) -> list[Column]:
     """From the sums of x to the powers 0, 1, 2 and so on, those of x + offset."""
     return [

@@ -30,7 +30,8 @@ def running_total(df: DataFrame, by: Sequence[str], order: Sequence[Column | str
     weights = ranged.groupBy(*keys).agg(F.sum(weight).alias(weight))
     offsets = _accumulate(weights, by, ["_range"], weight).select(*keys, F.col("n_before").alias("_offset"), "n_total")
     within = _accumulate(ranged, keys, order, weight).drop("n_total")
-    return join_on(within, offsets, keys).withColumn("n_before", F.col("n_before") + F.col("_offset")).drop("_offset")
+    shifted = join_on(within, offsets, keys).withColumn("n_before", F.col("n_before") + F.col("_offset"))
+    return shifted.drop("_range", "_offset")
 
 
 def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

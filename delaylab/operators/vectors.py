@@ -1,5 +1,6 @@
 """Putting number columns and one-hot arrays together as feature vectors."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -18,7 +19,7 @@ def feature_array(df: DataFrame, columns: Sequence[str]) -> Column:
 
 def feature_vector(df: DataFrame, columns: Sequence[str]) -> Column:
     """``features`` as an ML vector, whose metadata tells trees which slots are unordered categories."""
-    attributes = {"numeric": [], "nominal": []}
+    attributes = defaultdict(list)
     slots = _slots(df, columns)
     for index, n_categories in enumerate(slots.values()):
         # A lone category cannot be split on, and trees reject it.

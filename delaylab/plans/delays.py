@@ -7,8 +7,15 @@ from delaylab.flights import BASELINE, day_counts, flown, with_calendar
 from delaylab.functions.numbers import nan_to_null
 from delaylab.functions.statistics import error_metrics
 from delaylab.ml import evaluation
-from delaylab.operators.distribution import describe, histogram, histograms_by_code, locate, target_by_decile, with_positions
-from delaylab.operators.moments import correlations
+from delaylab.operators.correlation import correlations
+from delaylab.operators.distribution import (
+    describe,
+    histogram,
+    histograms_by_code,
+    locate,
+    target_by_decile,
+    with_positions,
+)
 from delaylab.operators.outliers import pooled_fences
 from delaylab.operators.ranking import top_per_group
 from delaylab.operators.reshape import aggregate_stacked

@@ -29,11 +29,12 @@ class BatchTable:
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
 
-    def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add all of ``rows`` as the next batch, or nothing if the write stops."""
-        target = f"{self.path}/batch={self.next_batch()}"
-        with Folder(self.spark, target).draft() as draft:
+    def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+        """Add all of ``rows`` as the next batch, or nothing if the write stops. Returns its number."""
+        number = self.next_batch()
+        with Folder(self.spark, f"{self.path}/batch={number}").draft() as draft:
             rows.write.partitionBy(*partition_by).parquet(draft)
+        return number
 
     def read(self, batches: Sequence[int] | None = None, schema: str | None = None) -> DataFrame:
         """The rows of some or all batches, with their ``batch``. An empty table needs a ``schema``."""
@@ -57,11 +58,12 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self._log.batches())
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert or replace rows. ``changes`` has at most one row per key."""
+    def upsert(self, changes: DataFrame) -> DataFrame:
+        """Insert or replace rows, at most one per key. They are computed once and returned as stored."""
         number = self._log.next_batch()
-        is_snapshot = number > 0 and number % BATCHES_PER_SNAPSHOT == 0
-        self._log.append(self._overlay(self.read(), changes) if is_snapshot else changes)
+        if number > 0 and number % BATCHES_PER_SNAPSHOT == 0:
+            self._log.append(self.read())
+        return self._log.read([self._log.append(changes)], changes.schema.toDDL()).drop("batch")
 
     def read(self) -> DataFrame:
         """The current row of every key."""

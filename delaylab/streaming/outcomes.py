@@ -59,12 +59,11 @@ class DailyAccuracySink(UpsertSink):
         self._days = KeyedTable(spark, f"{folder}/days", ["event_date"])
 
     def store(self, changes: DataFrame) -> None:
-        super().store(changes)
-        touched = changes.select("event_date").distinct()
-        legs = drop_missing(self._table.matching(changes.select("event_date")), [TARGET])
+        touched = self._table.upsert(changes).select("event_date")
+        legs = drop_missing(self._table.matching(touched), [TARGET])
         measured = legs.groupBy("event_date").agg(*error_metrics(TARGET, BASELINE))
         # A day whose last delay was withdrawn is stored without metrics, which hides its earlier row.
-        self._days.upsert(touched.join(measured, "event_date", "left"))
+        self._days.upsert(touched.distinct().join(measured, "event_date", "left"))
 
     def read(self) -> DataFrame:
         days = self._days.read().where(F.col("n_rows").isNotNull())

@@ -54,7 +54,7 @@ class UpsertSink:
         self._table = KeyedTable(spark, f"{folder}/table", keys)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        writer = stream.writeStream.outputMode("update").foreachBatch(self._write_batch)
+        writer = stream.writeStream.outputMode("update").foreachBatch(lambda changes, _: self.store(changes))
         return launch(self._spark, writer, self._folder, interval)
 
     def read(self) -> DataFrame:
@@ -64,13 +64,6 @@ class UpsertSink:
         """Store the rows that a micro-batch changed. A replayed batch stores the same rows again."""
         self._table.upsert(changes)
 
-    def _write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        changes.persist()
-        try:
-            self.store(changes)
-        finally:
-            changes.unpersist()
-
 
 def launch(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     """Start a query with its checkpoint in ``folder``, under those ``STATE_DEFAULTS`` that are not set."""

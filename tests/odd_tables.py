@@ -5,12 +5,15 @@ All flights, and all the damaged text below, are made up for the tests.
 
 import math
 import random
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
+from delaylab.reporting import result_table
 from delaylab.schema import CODES, FIELD_NAMES, FIELDS, HEADER, KNOWN_AT_TAKE_OFF, TEXT_NUMBERS
 from delaylab.sources.tables import SCHEMAS
 
@@ -87,6 +90,12 @@ def flight(rng: random.Random) -> dict:
     }
 
 
+def plain_flights(n: int) -> list[dict]:
+    """Numbered flights that all took off and lack nothing that a model needs."""
+    rng = random.Random(n)
+    return [flight(rng) | {"flight_id": no, "cancelled": 0} for no in range(n)]
+
+
 def odd_flight(rng: random.Random) -> dict:
     row = flight(rng)
     for name in FIELD_NAMES:
@@ -146,6 +155,17 @@ def write(folder: Path, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
+def write_csv(path: Path, flights: list[dict], damaged: Sequence[str] = ()) -> str:
+    path.parent.mkdir(exist_ok=True)
+    path.write_text("\n".join([HEADER, *map(as_line, flights), *damaged, ""]), encoding="utf-8")
+    return str(path)
+
+
+def table_of(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """Rows under the schema of one of the tables."""
+    return result_table(spark, rows, SCHEMAS[name])
+
+
 def arrow_schema(table: str) -> pa.Schema:
     return pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, SCHEMAS[table].split(", ")))
 

@@ -1,11 +1,15 @@
-"""Comparing results."""
+"""Building small inputs and comparing results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from delaylab.reporting import result_table
 from delaylab.sources.tables import SCHEMAS
 
 
@@ -17,6 +21,24 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    names = StructType.fromDDL(schema).names
+    return result_table(spark, (dict(zip(names, row, strict=True)) for row in rows), schema)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     table = df.toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns)))

@@ -4,7 +4,7 @@ import pytest
 
 from delaylab.plans import sql
 from delaylab.plans.catalog import JOBS
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, database
 
 
 @pytest.mark.parametrize("job", sql.stated_jobs())
@@ -12,3 +12,17 @@ from tests.support import assert_matches_sql
 def test_job_matches_its_statement(spark, request, tables, job):
     data_dir = request.getfixturevalue(tables)
     assert_matches_sql(JOBS[job](spark, data_dir), data_dir, sql.statement(job))
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
+def test_projections_of_the_pruned_year_follow_the_column_roles(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    roles = database(data_dir).sql(sql.statement("prune_and_classify_columns")).order("field_no")
+    choices = {
+        "pruned_year": "is_kept",
+        "numerical_columns": "column_role = 'numerical'",
+        "number_typed_columns": "is_kept AND has_number_type",
+    }
+    for job, condition in choices.items():
+        columns = ", ".join(row[0] for row in roles.filter(condition).fetchall())
+        assert_matches_sql(JOBS[job](spark, data_dir), data_dir, f"SELECT record_id, {columns} FROM year_extract")
