@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from delaylab.schema import SCHEDULED_DATE
 from delaylab.sources.lines import write_files
 from delaylab.sources.tables import read_table
-from delaylab.streaming import departures, outcomes
+from delaylab.streaming import accuracy, departures, labeling
 from delaylab.streaming.feeds import deliveries, replay
 from delaylab.streaming.files import cleaned_flight_stream
 from delaylab.streaming.sinks import AppendSink, UpsertSink
@@ -64,14 +64,14 @@ def stream_score_departures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_label_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join both feeds into labelled examples: what was known at take-off, and the reported arrival delay."""
-    sink = AppendSink(spark, new_folder(spark, "labeled-departures"))
-    return replay(outcomes.labeled_departures, _feeds(spark, data_dir, "departures", "arrivals"), sink)
+    sink = labeling.LabelingSink(spark, new_folder(spark, "labeled-departures"))
+    return replay(labeling.flight_events, _feeds(spark, data_dir, "departures", "arrivals"), sink)
 
 
 def stream_daily_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the baseline's daily accuracy, revising it as delays are reported, corrected or withdrawn."""
-    sink = outcomes.DailyAccuracySink(spark, new_folder(spark, "daily-accuracy"))
-    return replay(outcomes.baseline_outcomes, _feeds(spark, data_dir, "departures", "arrivals"), sink)
+    sink = accuracy.DailyAccuracySink(spark, new_folder(spark, "daily-accuracy"))
+    return replay(accuracy.baseline_outcomes, _feeds(spark, data_dir, "departures", "arrivals"), sink)
 
 
 def _feeds(spark: SparkSession, data_dir: str, *names: str) -> list[list[DataFrame]]:

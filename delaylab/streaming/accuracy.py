@@ -1,4 +1,4 @@
-"""Jobs that bring the live departure and arrival feeds together. Either side may come first."""
+"""The baseline's daily accuracy on the live feeds, revised as delays are corrected or withdrawn."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,38 +7,11 @@ from delaylab.flights import BASELINE, flown
 from delaylab.functions.calendar import utc_date
 from delaylab.functions.statistics import METRICS, error_metrics
 from delaylab.operators.cleaning import drop_missing
-from delaylab.schema import PREDICTORS, TARGET
+from delaylab.schema import TARGET
 from delaylab.sources.batches import KeyedTable
 from delaylab.sources.leg_table import leg_updates, settle_legs
-from delaylab.streaming.feeds import first_deliveries
 from delaylab.streaming.sinks import UpsertSink
 
-LONGEST_FLIGHT = "24 HOURS"
-N_SALTS = 4
-
-
-def labeled_departures(departures: DataFrame, arrivals: DataFrame, n_salts: int = N_SALTS) -> DataFrame:
-    """One example per arrival report with a delay: the predictors at take-off and that delay as ``label``.
-
-    A report matches the departure of its leg if it arrives within ``LONGEST_FLIGHT`` of it. Adaptive
-    execution does not split the hot keys of a stream join, so a leg's reports are spread over
-    ``n_salts`` keys, each with a copy of the departure.
-    """
-    left = first_deliveries(flown(departures).select("leg_id", "event_at", *PREDICTORS), "leg_id")
-    left = left.withColumn("salt", F.explode(F.lit(list(range(n_salts)))))
-
-    reports = drop_missing(arrivals, [TARGET]).select("report_id", "leg_id", "event_at", "sent_at", TARGET)
-    landed = first_deliveries(reports, "report_id").withColumn("salt", F.pmod(F.hash("report_id"), n_salts))
-
-    same_flight = F.expr(
-        "departure.leg_id = arrival.leg_id AND departure.salt = arrival.salt "
-        "AND arrival.event_at >= departure.event_at "
-        f"AND arrival.event_at <= departure.event_at + INTERVAL {LONGEST_FLIGHT}"
-    )
-    matched = left.alias("departure").join(landed.alias("arrival"), same_flight)
-    label = (F.col(TARGET).alias("label"), F.col("sent_at").alias("label_sent_at"))
-    return matched.select("report_id", "departure.leg_id", *PREDICTORS, *label)
-
 
 def baseline_outcomes(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
     """A leg's ``event_date``, baseline prediction and latest arrival delay, again whenever it is reported."""

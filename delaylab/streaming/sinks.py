@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from delaylab.sources.batches import KeyedTable
+from delaylab.workspace import is_local
 
 # The jobs accept reports however late they come, so their state outgrows the heap: keep it on disk.
 STATE_DEFAULTS = {
@@ -14,6 +15,7 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -68,7 +70,11 @@ class UpsertSink:
 def launch(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     """Start a query with its checkpoint in ``folder``, under those ``STATE_DEFAULTS`` that are not set."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    borrowed = {key: value for key, value in STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+    defaults = dict(STATE_DEFAULTS)
+    if is_local(spark):
+        # Every shuffle partition opens a state store, and one machine has no use for Spark's default of 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    borrowed = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in borrowed.items():
         spark.conf.set(key, value)
     try:

@@ -14,12 +14,17 @@ from delaylab.sources.folder import Folder
 SETTING = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process instead of on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only local mode falls back to a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get(SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not is_local(spark):
             raise ValueError(f"set {SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="delaylab-"))
     return configured or context.getCheckpointDir()

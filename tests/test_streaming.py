@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from delaylab.plans import sql
 from delaylab.schema import SCHEDULED_DATE
-from delaylab.sources.tables import read_table
-from delaylab.streaming import departures, outcomes
+from delaylab.sources.tables import SCHEMAS, read_table
+from delaylab.streaming import accuracy, departures, labeling
 from delaylab.streaming.feeds import read_feed, replay
 from delaylab.streaming.files import cleaned_flight_stream
 from delaylab.streaming.sinks import STATE_DEFAULTS, AppendSink, UpsertSink
@@ -40,7 +40,26 @@ def test_windows_take_in_late_reports(spark, odd_dir, tmp_path):
 
 def test_arrivals_wait_for_their_departures(spark, odd_dir, tmp_path):
     feeds = disorderly(spark, odd_dir, "departures", "arrivals")
-    table = replay(outcomes.labeled_departures, feeds, AppendSink(spark, str(tmp_path)))
+    table = replay(labeling.flight_events, feeds, labeling.LabelingSink(spark, str(tmp_path)))
+    assert_matches_sql(table, odd_dir, sql.statement("stream_label_departures"))
+
+
+def test_a_replayed_batch_labels_nothing_twice_and_forgets_nothing(spark, odd_dir, tmp_path):
+    class CrashingSink(labeling.LabelingSink):
+        def store(self, events, batch_id):
+            super().store(events, batch_id)
+            raise RuntimeError("power cut")
+
+    def deliver_everything(sink):
+        for name in ("departures", "arrivals"):
+            read_table(spark, odd_dir, name).write.mode("append").parquet(f"{tmp_path}/{name}")
+        feeds = (read_feed(spark, f"{tmp_path}/{name}", SCHEMAS[name]) for name in ("departures", "arrivals"))
+        sink.start(labeling.flight_events(*feeds)).awaitTermination()
+        return sink.read()
+
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        deliver_everything(CrashingSink(spark, f"{tmp_path}/out"))
+    table = deliver_everything(labeling.LabelingSink(spark, f"{tmp_path}/out"))
     assert_matches_sql(table, odd_dir, sql.statement("stream_label_departures"))
 
 
@@ -65,14 +84,14 @@ def test_accuracy_follows_corrections_and_withdrawals(spark, tmp_path):
     leg = {"leg_id": 1, "event_at": NOON, "sent_at": NOON}
     left = table_of(spark, "departures", [leg | {"cancelled": 0, "dep_delay": 10.0}])
     left.write.parquet(f"{tmp_path}/departures")
-    sink = outcomes.DailyAccuracySink(spark, f"{tmp_path}/out")
+    sink = accuracy.DailyAccuracySink(spark, f"{tmp_path}/out")
 
     def after_report(hours_later, delay):
         report = {"report_id": hours_later, "sent_at": NOON + timedelta(hours=hours_later), "arr_delay": delay}
         landed = table_of(spark, "arrivals", [leg | report])
         landed.write.mode("append").parquet(f"{tmp_path}/arrivals")
-        feeds = (read_feed(spark, f"{tmp_path}/{name}", df.schema) for name, df in [("departures", left), ("arrivals", landed)])
-        sink.start(outcomes.baseline_outcomes(*feeds)).awaitTermination()
+        feeds = (read_feed(spark, f"{tmp_path}/{name}", SCHEMAS[name]) for name in ("departures", "arrivals"))
+        sink.start(accuracy.baseline_outcomes(*feeds)).awaitTermination()
         return rows_of(sink.read().select("event_date", "n_legs", "mae"))
 
     assert after_report(2, 13.0) == [(date(2008, 1, 1), 1, 3.0)]
