@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from delaylab.operators.splitting import SEED
 from delaylab.parallel import MAX_CONCURRENT_JOBS, Item, Result, parallel_map
-from delaylab.reporting import result_table
+from delaylab.reporting import log, result_table
 
 Ensemble = RandomForestRegressionModel | GBTRegressionModel
 Learner = Callable[..., Ensemble]
@@ -18,6 +18,9 @@ MAX_DEPTH = 5
 MAX_BINS = 250
 STEP_SIZE = 0.1
 
+# Finding the best subset of k categories costs a tree about k * k steps at every node.
+MAX_UNORDERED_CATEGORIES = 5_000
+
 # Each task sends a full histogram per tree node. With fewer rows than this, that is most of its work.
 WORTHWHILE_ROWS_PER_TASK = 100_000
 # A running fit caches its own binned copy of the rows. This many take about a gigabyte.
@@ -96,14 +99,16 @@ def describe_trees(spark: SparkSession, model: Ensemble, slots: Sequence[str]) -
 
 
 def _trainable(train: DataFrame) -> DataFrame:
-    """Trees refuse a feature with more categories than there are rows. Have them split it by rank instead."""
+    """Have trees split a feature by rank if it has more categories than they can take, or than there are rows."""
     n_rows = train.count()
     if n_rows == 0:
         raise NoTrainingRows("no usable rows to train on")
-    if bins_needed(train, n_rows) == n_rows:
+    limit = min(n_rows, MAX_UNORDERED_CATEGORIES)
+    if bins_needed(train, limit) == limit:
         return train
+    log.info("features with more than %d categories are split by their frequency rank", limit)
     vector = _attributes(train)
-    fitting = [feature for feature in vector["attrs"]["nominal"] if _n_categories(feature) <= n_rows]
+    fitting = [feature for feature in vector["attrs"]["nominal"] if _n_categories(feature) <= limit]
     groups = {kind: features for kind, features in (vector["attrs"] | {"nominal": fitting}).items() if features}
     return train.withMetadata("features", {"ml_attr": vector | {"attrs": groups}})
 

@@ -1,4 +1,8 @@
-"""Estimates from mergeable sketches, whose memory does not grow with the number of distinct values."""
+"""Estimates from mergeable sketches, whose memory does not grow with the number of distinct values.
+
+Every task of the scan makes its own sketches, and on a large table those alone are too much for one
+task to merge. They are merged in two steps: first those of ``TASKS_PER_MERGE`` tasks, then the results.
+"""
 
 import math
 from collections.abc import Sequence
@@ -9,9 +13,11 @@ from pyspark.sql import functions as F
 from delaylab.operators.cleaning import float_columns
 from delaylab.operators.distribution import FENCE_FACTOR, FENCES, fences_around
 from delaylab.operators.outliers import Fences
-from delaylab.operators.reshape import aggregate_each, quoted
+from delaylab.operators.reshape import aggregate_each, column_names, quoted
 from delaylab.reporting import result_table
 
+TASKS_PER_MERGE = 512
+
 # 2**15 registers give a standard error of 0.6%.
 HLL_LOG_REGISTERS = 15
 
@@ -25,20 +31,14 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
 def distinct_sketches(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per column and group, the exact ``n_values`` and a HyperLogLog ``sketch`` of those values."""
-    floats = float_columns(df)
-
-    def measures(name: str) -> dict[str, str]:
-        value = f"nanvl({quoted(name)}, NULL)" if name in floats else quoted(name)
-        # The sketch takes no doubles and skips empty text, so it is fed the values' hashes.
-        hashed = f"IF({value} IS NULL, NULL, xxhash64({value}))"
-        return {"n_values": f"count({value})", "sketch": f"hll_sketch_agg({hashed}, {HLL_LOG_REGISTERS})"}
-
-    return aggregate_each(df, columns, measures, by)
+    """Parts of each column and group, with their exact ``n_values`` and a HyperLogLog ``sketch``."""
+    # The sketch takes no doubles and skips empty text, so it is fed the values' hashes.
+    sketch = f"hll_sketch_agg(IF({{value}} IS NULL, NULL, xxhash64({{value}})), {HLL_LOG_REGISTERS})"
+    return _partial_sketches(df, columns, sketch, by)
 
 
 def merged_distinct_count() -> Column:
-    """Aggregate of ``distinct_sketches``: the estimated number of distinct values in all merged rows."""
+    """Aggregate of ``distinct_sketches``: the estimated number of distinct values in all merged parts."""
     return F.hll_sketch_estimate(F.hll_union_agg("sketch"))
 
 
@@ -49,30 +49,32 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
     """
     if min_share * TRACKED_ITEMS < 5:
         raise ValueError(f"a share of {min_share} is too close to the error of the sketch")
-
-    def measures(name: str) -> dict[str, str]:
-        text = f"CAST({quoted(name)} AS string)"
-        sketch = f"approx_top_k({text}, {TRACKED_ITEMS}, {TRACKED_ITEMS}) FILTER (WHERE {text} IS NOT NULL)"
-        return {"n_values": f"count({quoted(name)})", "items": sketch}
-
-    items = aggregate_each(df, columns, measures).select("*", F.inline("items").alias("item", "n_estimate"))
-    frequent = items.where(F.col("n_estimate") / F.col("n_values") >= min_share)
-    return frequent.select("column_name", "item", "n_values", "n_estimate")
+    sketch = f"approx_top_k_accumulate(string({{value}}), {TRACKED_ITEMS}) FILTER (WHERE {{value}} IS NOT NULL)"
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_ITEMS}), {TRACKED_ITEMS})")
+    return (
+        _partial_sketches(df, columns, sketch)
+        .groupBy("column_name")
+        .agg(F.sum("n_values").alias("n_values"), top.alias("top"))
+        .select("*", F.inline("top").alias("item", "n_estimate"))
+        .where(F.col("n_estimate") / F.col("n_values") >= min_share)
+        .select("column_name", "item", "n_values", "n_estimate")
+    )
 
 
 def approx_quartiles(df: DataFrame, columns: Sequence[str], error: float, by: Sequence[str] = ()) -> DataFrame:
     """Per column and group, the exact ``n`` and quartiles within ``error * n`` positions of the truth."""
     size = math.ceil(KLL_SIZE_PER_ERROR / error)
-
-    def measures(name: str) -> dict[str, str]:
-        value = f"nanvl(CAST({quoted(name)} AS double), NULL)"
-        return {"n": f"count({value})", "sketch": f"kll_sketch_agg_double({value}, {size})"}
-
-    estimates = (
-        f"IF(n > 0, kll_sketch_get_quantile_double(sketch, {fraction}D), NULL) AS {name}"
-        for name, fraction in QUARTILES.items()
+    parts = _partial_sketches(df, columns, f"kll_sketch_agg_double(double({{value}}), {size})", by)
+    if not by:
+        parts = parts.unionByName(column_names(df.sparkSession, columns), allowMissingColumns=True)
+    merged = parts.groupBy(*by, "column_name").agg(
+        F.zeroifnull(F.sum("n_values")).alias("n"), F.expr(f"kll_merge_agg_double(sketch, {size})").alias("sketch")
     )
-    return aggregate_each(df, columns, measures, by).selectExpr(*map(quoted, by), "column_name", "n", *estimates)
+    estimates = {
+        name: F.expr(f"IF(n > 0, kll_sketch_get_quantile_double(sketch, {fraction}D), NULL)")
+        for name, fraction in QUARTILES.items()
+    }
+    return merged.withColumns(estimates).drop("sketch")
 
 
 def approx_outliers(df: DataFrame, columns: Sequence[str], error: float = 0.001, k: float = FENCE_FACTOR) -> DataFrame:
@@ -86,3 +88,15 @@ def approx_outliers(df: DataFrame, columns: Sequence[str], error: float = 0.001,
         ({**row, "n_outliers": count} for row, count in zip(rows, counts)),
         "column_name string, n bigint, q1 double, q3 double, lower_fence double, upper_fence double, n_outliers bigint",
     )
+
+
+def _partial_sketches(df: DataFrame, columns: Sequence[str], sketch: str, by: Sequence[str] = ()) -> DataFrame:
+    """The first step of the merge. ``sketch`` is a SQL aggregate of ``{value}``, in which NaN is null."""
+    floats = float_columns(df)
+
+    def measures(name: str) -> dict[str, str]:
+        value = f"nanvl({quoted(name)}, NULL)" if name in floats else quoted(name)
+        return {"n_values": f"count({value})", "sketch": sketch.format(value=value)}
+
+    numbered = df.withColumn("_merge", F.expr(f"spark_partition_id() DIV {TASKS_PER_MERGE}"))
+    return aggregate_each(numbered, columns, measures, [*by, "_merge"]).drop("_merge")

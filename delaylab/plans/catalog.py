@@ -5,7 +5,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from delaylab.plans import cleaning, delays, experiments, features, ingest, live, models, profiling, quality, study_steps
+from delaylab.plans import (
+    cleaning,
+    delays,
+    experiments,
+    features,
+    ingest,
+    live,
+    models,
+    profiling,
+    quality,
+    study_steps,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 

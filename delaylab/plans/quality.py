@@ -11,7 +11,16 @@ from delaylab.operators.cleaning import lenient_cast
 from delaylab.operators.lookup import join_on
 from delaylab.operators.reshape import aggregate_each
 from delaylab.operators.validation import check_rules
-from delaylab.schema import ALLOWED, CANCELLED, CODES, FIELD_NAMES, NUMERIC_PREDICTORS, SCHEDULE_KEY, TARGET, TEXT_NUMBERS
+from delaylab.schema import (
+    ALLOWED,
+    CANCELLED,
+    CODES,
+    FIELD_NAMES,
+    NUMERIC_PREDICTORS,
+    SCHEDULE_KEY,
+    TARGET,
+    TEXT_NUMBERS,
+)
 from delaylab.sources.tables import read_table
 
 # The cancellation codes, with the column of the audit that counts each.
@@ -61,7 +70,8 @@ def columns_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     converted = lenient_cast(year.withColumns({copy: F.col(name) for name, copy in stored.items()}), TEXT_NUMBERS)
 
     def measures(name: str) -> dict[str, str]:
-        return {"n_null": f"count(*) - count({name})", "n_from_text": f"count({stored.get(name, name)}) - count({name})"}
+        before = stored.get(name, name)
+        return {"n_null": f"count(*) - count({name})", "n_from_text": f"count({before}) - count({name})"}
 
     return aggregate_each(converted, year.columns, measures).where(F.col("n_null") > 0)
 

@@ -12,7 +12,16 @@ from delaylab.ml.delay_model import DelayModel
 from delaylab.ml.features import INPUTS, ONE_HOT, Examples, input_columns
 from delaylab.ml.trees import Learner, describe_trees, fit_gbt, fit_random_forest
 from delaylab.operators import cleaning, counting, distribution, encoding, moments, outliers, ranking, vectors
-from delaylab.schema import CANCELLED, CODES, FLIGHT_ROLES, FORBIDDEN, NUMERIC_PREDICTORS, REQUIRED, TARGET, TEXT_NUMBERS
+from delaylab.schema import (
+    CANCELLED,
+    CODES,
+    FLIGHT_ROLES,
+    FORBIDDEN,
+    NUMERIC_PREDICTORS,
+    REQUIRED,
+    TARGET,
+    TEXT_NUMBERS,
+)
 from delaylab.sources.tables import read_table
 
 ROW_ID = "record_id"

@@ -17,7 +17,8 @@ def baseline_outcomes(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
     """A leg's ``event_date``, baseline prediction and latest arrival delay, again whenever it is reported."""
     left = flown(departures, complete_in=[BASELINE]).withColumn("event_date", utc_date("event_at"))
     legs = settle_legs(leg_updates(left, arrivals, ["event_date", BASELINE]))
-    return legs.where("departure IS NOT NULL AND report IS NOT NULL").select("leg_id", "departure.*", f"report.{TARGET}")
+    reported = legs.where("departure IS NOT NULL AND report IS NOT NULL")
+    return reported.select("leg_id", "departure.*", f"report.{TARGET}")
 
 
 class DailyAccuracySink(UpsertSink):

@@ -1,6 +1,8 @@
 """Tables that a stream keeps up to date, and that it can resume after a stop."""
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,7 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 class Sink(Protocol):
@@ -68,17 +71,24 @@ class UpsertSink:
 
 
 def launch(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
-    """Start a query with its checkpoint in ``folder``, under those ``STATE_DEFAULTS`` that are not set."""
+    """Start a query with its checkpoint in ``folder``. It keeps the settings under which it starts."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    with _SETTINGS_LOCK, _state_defaults(spark):
+        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply those ``STATE_DEFAULTS`` that the session does not set, for the length of a ``with`` block."""
     defaults = dict(STATE_DEFAULTS)
     if is_local(spark):
         # Every shuffle partition opens a state store, and one machine has no use for Spark's default of 200.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    borrowed = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    for key, value in borrowed.items():
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    for key, value in unset.items():
         spark.conf.set(key, value)
     try:
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+        yield
     finally:
-        for key in borrowed:
+        for key in unset:
             spark.conf.unset(key)

@@ -1,10 +1,14 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
+from delaylab.workspace import checkpoint
 from tests import odd_tables
 
+JOBS_AT_ONCE = 4
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -45,3 +49,23 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("empty"), {"flight_fields": odd_tables.dictionary()})
+
+
+@pytest.fixture(scope="module")
+def started_jobs(request, spark):
+    """Starts the jobs of the module's selected tests side by side. On small tables, one alone mostly waits."""
+    tests = [item for item in request.session.items if item.module is request.module and "result" in item.fixturenames]
+    runs = [(item.callspec.params["job"], item.callspec.params["tables"]) for item in tests]
+
+    def run(job, data_dir):
+        return checkpoint(job(spark, data_dir))
+
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield {(job, tables): pool.submit(run, job, request.getfixturevalue(tables)) for job, tables in runs}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started_jobs, job, tables):
+    """What a test's ``job`` returns for the data folder of the fixture named ``tables``."""
+    return started_jobs[job, tables].result()

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from delaylab.reporting import result_table
-from delaylab.schema import CODES, FIELD_NAMES, FIELDS, HEADER, KNOWN_AT_TAKE_OFF, TEXT_NUMBERS
+from delaylab.schema import CODES, FIELD_NAMES, FIELDS, HEADER, TEXT_NUMBERS
 from delaylab.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
@@ -214,8 +214,7 @@ def _departures(rng: random.Random) -> list[dict]:
         hours = rng.choice((24 * rng.randrange(12), rng.uniform(0, 300)))
         event_at = datetime(2008, 2, 25, tzinfo=timezone.utc) + timedelta(hours=hours)
         sent_at = event_at + timedelta(days=rng.choice((0, 0, 0, 20)), seconds=30)
-        row = odd_flight(rng)
-        rows.append({"leg_id": leg_id, "event_at": event_at, "sent_at": sent_at} | {n: row[n] for n in KNOWN_AT_TAKE_OFF})
+        rows.append(odd_flight(rng) | {"leg_id": leg_id, "event_at": event_at, "sent_at": sent_at})
     ancient = {"leg_id": -1, "event_at": datetime(1969, 12, 31, 23, 59, 59, 500, timezone.utc), "sent_at": sent_at}
     return [*rows, flight(rng) | ancient | {"cancelled": 0}]
 
@@ -227,6 +226,6 @@ def _arrivals(rng: random.Random, departures: list[dict]) -> list[dict]:
         event_at = leg["event_at"] + timedelta(seconds=rng.choice((0, -1, 86_400, 86_401, *[7_200] * 8)))
         sent_at = leg["sent_at"] + timedelta(days=rng.choice((0, 0, -20, 20)))
         delay = rng.choice((None, math.nan, *(float(rng.randint(-20, 90)) for _ in range(10))))
-        rows.append({"leg_id": leg["leg_id"], "event_at": event_at, "sent_at": sent_at, "arr_delay": delay, "diverted": 0})
+        rows.append({"leg_id": leg["leg_id"], "event_at": event_at, "sent_at": sent_at, "arr_delay": delay})
     rows = [{"report_id": no, **row} for no, row in enumerate(rng.sample(rows, len(rows)))]
     return rows + rng.choices(rows, k=40)

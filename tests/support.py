@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from delaylab.reporting import result_table
 from delaylab.sources.tables import SCHEMAS
 
+SPARK_TYPES = {"integer": "int", "varchar": "string", "double[]": "array<double>"}
+
 
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table of a data folder."""
@@ -57,7 +59,9 @@ def assert_rows(actual: DataFrame | list, expected: DataFrame | list) -> None:
 
 def assert_matches_sql(df: DataFrame, data_dir: str, statement: str) -> None:
     expected = database(data_dir).sql(statement)
-    assert df.columns == expected.columns, f"{df.columns} instead of {expected.columns}"
+    kinds = (str(kind).lower() for kind in expected.types)
+    columns = [(name, SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, kinds)]
+    assert df.dtypes == columns, f"{df.dtypes} instead of {columns}"
     assert_rows(df, expected.fetchall())
 
 

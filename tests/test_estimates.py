@@ -95,9 +95,11 @@ def test_frequent_values(spark, data_dir, departed):
             assert abs(row.n_estimate - counts[row.item]) <= 0.0005 * total <= counts[row.item]
 
 
-def test_bounds_hold_once_the_sketches_are_full(spark):
+def test_bounds_hold_once_the_sketches_are_full(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "TASKS_PER_MERGE", 3)
     n = 500_000
-    df = spark.range(n).selectExpr("id", "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 600 = 1 THEN -2 ELSE id END AS code")
+    code = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 600 = 1 THEN -2 ELSE id END AS code"
+    df = spark.range(n, numPartitions=8).selectExpr("id", code)
 
     quartiles = sketches.approx_quartiles(df, ["id"], error=0.001).first()
     assert_near_quantile(quartiles.q1, range(n), 0.25, 0.001)

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from delaylab import workspace
-from delaylab.plans import cleaning, delays, features, ingest, quality
+from delaylab.plans import cleaning, delays, features, ingest, profiling, quality
 from tests.support import physical_plan
 
 
@@ -18,12 +18,18 @@ def test_filters_and_projections_reach_the_scan(spark, small_dir):
 
 
 @pytest.mark.parametrize(
-    "job", [ingest.read_flight_files, cleaning.filter_inliers, features.derive_flight_features, features.train_test_split]
+    "job",
+    [ingest.read_flight_files, cleaning.filter_inliers, features.derive_flight_features, features.train_test_split],
 )
 def test_row_wise_jobs_neither_shuffle_nor_call_python(spark, small_dir, job):
     assert not re.search(r"\bExchange|Python|Arrow|Cartesian|NestedLoop", physical_plan(job(spark, small_dir)))
 
 
+def test_sketches_read_only_their_columns(spark, small_dir):
+    plan = physical_plan(profiling.approx_route_delay_quartiles(spark, small_dir))
+    assert "ReadSchema: struct<arr_delay:double,origin:string,dest:string,cancelled:int>" in plan
+
+
 def test_the_labelled_set_is_built_where_the_flights_lie(spark, small_dir):
     flights_to_result = physical_plan(features.build_labeled_set(spark, small_dir)).split("FileScan")[0]
     assert "Exchange" not in flights_to_result

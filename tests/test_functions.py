@@ -45,7 +45,8 @@ def test_day_key_leaves_out_null_pieces(spark):
 
 def test_impossible_dates_are_null(spark):
     cases = [(2000, 2, 29, date(2000, 2, 29)), (1900, 2, 29, None), (1582, 10, 10, date(1582, 10, 10))]
-    cases += [(0, 1, 1, None), (10_000, 1, 1, None), (2007, 13, 1, None), (2**31 - 1, 1, 1, None), (2007, 1, None, None)]
+    cases += [(0, 1, 1, None), (10_000, 1, 1, None), (2007, 13, 1, None)]
+    cases += [(2**31 - 1, 1, 1, None), (2007, 1, None, None)]
     assert_maps(spark, "year int, month int, day int", calendar.calendar_date, cases)
 
 

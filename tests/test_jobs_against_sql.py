@@ -7,11 +7,10 @@ from delaylab.plans.catalog import JOBS
 from tests.support import assert_matches_sql, database
 
 
-@pytest.mark.parametrize("job", sql.stated_jobs())
+@pytest.mark.parametrize("job", [JOBS[name] for name in sql.stated_jobs()])
 @pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
-def test_job_matches_its_statement(spark, request, tables, job):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[job](spark, data_dir), data_dir, sql.statement(job))
+def test_job_matches_its_statement(request, job, tables, result):
+    assert_matches_sql(result, request.getfixturevalue(tables), sql.statement(job.__name__))
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])

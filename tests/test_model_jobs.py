@@ -21,10 +21,10 @@ MIN_R2 = 0.5
 @pytest.fixture(scope="module")
 def query(medium_dir):
     """Runs SQL over the tables and their usable rows: ``history``, ``year`` and ``files``."""
-    connection = database(medium_dir)
-    sources = {"history": "FROM flights", "year": sql.statement("typed_year"), "files": sql.statement("read_flight_files")}
-    for name, source in sources.items():
-        connection.sql(f"CREATE TABLE {name} AS FROM ({source}) WHERE cancelled = 0 AND {sql.statement('shared/is_usable')}")
+    connection, is_usable = database(medium_dir), sql.statement("shared/is_usable")
+    sources = {"year": sql.statement("typed_year"), "files": sql.statement("read_flight_files")}
+    for name, source in {"history": "FROM flights", **sources}.items():
+        connection.sql(f"CREATE TABLE {name} AS FROM ({source}) WHERE cancelled = 0 AND {is_usable}")
     return lambda statement: connection.sql(statement).fetchall()
 
 
@@ -33,6 +33,11 @@ def count(query):
     return lambda source: query(f"SELECT count(*) FROM {source}")[0][0]
 
 
+def running(*jobs, tables="medium_dir"):
+    """Has a test check the ``result`` of each of these jobs."""
+    return pytest.mark.parametrize(("job", "tables"), [(job, tables) for job in jobs])
+
+
 def assert_fifth(n_test, n_rows):
     assert abs(n_test - n_rows / 5) <= 2 * math.sqrt(n_rows)
 
@@ -43,8 +48,9 @@ def assert_metrics(row, min_r2=MIN_R2):
     assert min_r2 < row.r2 < 1
 
 
-def test_application_on_raw_files(spark, medium_dir, count):
-    rows = models.delay_model_application(spark, medium_dir).collect()
+@running(models.delay_model_application)
+def test_application_on_raw_files(result, count):
+    rows = result.collect()
     assert [row.model for row in rows] == BOTH
     for row in rows:
         assert row.n_train + row.n_test == row.n_rows == count("files")
@@ -53,8 +59,9 @@ def test_application_on_raw_files(spark, medium_dir, count):
         assert_metrics(row)
 
 
-def test_study_compares_three_models_on_the_same_flights(spark, medium_dir, count):
-    rows = models.delay_model_study(spark, medium_dir).collect()
+@running(models.delay_model_study)
+def test_study_compares_three_models_on_the_same_flights(result, count):
+    rows = result.collect()
     assert [row.model for row in rows] == [*BOTH, "tuned_forest"]
     for row in rows:
         assert (row.n_trees, row.max_depth, row.max_bins) in FOREST_GRID.settings()
@@ -62,6 +69,7 @@ def test_study_compares_three_models_on_the_same_flights(spark, medium_dir, coun
         assert_metrics(row)
 
 
+@pytest.mark.parametrize("tables", ["medium_dir"])
 @pytest.mark.parametrize(
     ("job", "grid", "source"),
     [
@@ -70,8 +78,8 @@ def test_study_compares_three_models_on_the_same_flights(spark, medium_dir, coun
         (models.tune_forest_size, models.FOREST_SIZES, "history"),
     ],
 )
-def test_tuning_tests_only_the_best_setting(spark, medium_dir, count, job, grid, source):
-    best, *others = job(spark, medium_dir).orderBy(F.desc("is_best")).collect()
+def test_tuning_tests_only_the_best_setting(result, count, job, grid, source):
+    best, *others = result.orderBy(F.desc("is_best")).collect()
     assert len(others) == len(grid.settings()) - 1
     assert best.is_best and best.test_r2 > MIN_R2 and best.n_rows == count(source)
     for row in others:
@@ -79,29 +87,28 @@ def test_tuning_tests_only_the_best_setting(spark, medium_dir, count, job, grid,
         assert (row.is_best, row.test_rmse, row.test_r2) == (False, None, None)
 
 
-@pytest.mark.parametrize("job", [models.random_forest_predictions, models.boosted_trees_predictions])
-def test_every_usable_flight_is_predicted(spark, medium_dir, query, count, job):
-    predictions = job(spark, medium_dir)
-    assert_rows(predictions.dropna().select("flight_id", "label"), query("SELECT flight_id, arr_delay FROM history"))
-    held_out = regression_metrics(predictions.where("is_test")).first()
+@running(models.random_forest_predictions, models.boosted_trees_predictions)
+def test_every_usable_flight_is_predicted(result, query, count, job):
+    assert_rows(result.dropna().select("flight_id", "label"), query("SELECT flight_id, arr_delay FROM history"))
+    held_out = regression_metrics(result.where("is_test")).first()
     assert_fifth(held_out.n_rows, count("history"))
     assert_metrics(held_out)
 
 
-@pytest.mark.parametrize("job", [models.score_departures, live.stream_score_departures])
-def test_each_complete_departure_is_scored_once(spark, medium_dir, query, job):
-    scored = job(spark, medium_dir)
+@running(models.score_departures, live.stream_score_departures)
+def test_each_complete_departure_is_scored_once(spark, medium_dir, result, query, job):
     complete = " AND ".join(f"coalesce(isfinite({name}), false)" for name in NUMERIC_PREDICTORS)
     assert_rows(
-        scored.selectExpr("leg_id", "is_scored", "prediction IS NOT NULL"),
+        result.selectExpr("leg_id", "is_scored", "prediction IS NOT NULL"),
         query(f"SELECT DISTINCT leg_id, {complete}, {complete} FROM departures WHERE cancelled = 0"),
     )
     delays = spark.read.parquet(f"{medium_dir}/departures.parquet").select("leg_id", "dep_delay")
-    assert scored.where("is_scored").join(delays, "leg_id").corr("prediction", "dep_delay") > 0.6
+    assert result.where("is_scored").join(delays, "leg_id").corr("prediction", "dep_delay") > 0.6
 
 
-def test_departure_delay_matters_most_to_both_models(spark, medium_dir):
-    rows = experiments.feature_importances(spark, medium_dir).collect()
+@running(experiments.feature_importances)
+def test_departure_delay_matters_most_to_both_models(result):
+    rows = result.collect()
     for model in BOTH:
         shares = {row.input_name: row.importance for row in rows if row.model == model}
         assert set(shares) == set(INPUTS)
@@ -109,57 +116,61 @@ def test_departure_delay_matters_most_to_both_models(spark, medium_dir):
         assert max(shares, key=shares.get) == "dep_delay"
 
 
-def test_training_error_never_rises_while_boosting(spark, medium_dir, query):
-    curve = experiments.boosting_error_curve(spark, medium_dir).orderBy("round_no").collect()
+@running(experiments.boosting_error_curve)
+def test_training_error_never_rises_while_boosting(result, query):
+    curve = result.orderBy("round_no").collect()
     assert [row.round_no for row in curve] == list(range(1, 21))
     assert all(later.train_rmse <= earlier.train_rmse for earlier, later in pairwise(curve))
     assert [row for row in curve if row.is_best] == [min(curve, key=lambda row: row.test_rmse)]
     assert curve[-1].test_rmse < 0.7 * query("SELECT stddev(arr_delay) FROM history")[0][0]
 
 
-def test_elimination_ends_with_departure_delay(spark, medium_dir):
-    steps = experiments.eliminate_weak_inputs(spark, medium_dir).collect()
+@running(experiments.eliminate_weak_inputs)
+def test_elimination_ends_with_departure_delay(result):
+    steps = result.collect()
     assert [row.n_inputs for row in steps] == [len(row.inputs) for row in steps] == [17, 13, 9, 5, 1]
     assert all(set(later.inputs) < set(earlier.inputs) for earlier, later in pairwise(steps))
     assert steps[-1].inputs == ["dep_delay"]
     assert all(row.r2 > 0.4 and row.inputs == sorted(row.inputs) for row in steps)
 
 
-def test_the_schedule_alone_predicts_worst(spark, medium_dir):
-    everything, no_derived, schedule_only = experiments.derived_feature_effect(spark, medium_dir).collect()
+@running(experiments.derived_feature_effect)
+def test_the_schedule_alone_predicts_worst(result):
+    everything, no_derived, schedule_only = result.collect()
     assert [row.n_inputs for row in (everything, no_derived, schedule_only)] == [17, 13, 14]
     assert everything.n_test == no_derived.n_test == schedule_only.n_test
     assert_metrics(everything, max(MIN_R2, schedule_only.r2))
     assert_metrics(no_derived, max(MIN_R2, schedule_only.r2))
 
 
-def test_outliers_are_worth_keeping(spark, medium_dir, count):
-    everything, inliers = experiments.outlier_removal_effect(spark, medium_dir).collect()
+@running(experiments.outlier_removal_effect)
+def test_outliers_are_worth_keeping(result, count):
+    everything, inliers = result.collect()
     assert everything.n_admitted == everything.n_train + everything.n_test == count("history")
     assert inliers.n_admitted == count(f"history JOIN ({sql.statement('filter_inliers')}) USING (flight_id)")
     assert inliers.n_test == everything.n_test
     assert_metrics(everything, max(MIN_R2, inliers.r2))
 
 
-@pytest.mark.parametrize("job", [experiments.compare_models_by_carrier, experiments.model_errors_by_delay_band])
-def test_breakdowns_cover_the_same_held_out_flights_for_every_model(spark, medium_dir, query, job):
-    errors = job(spark, medium_dir)
+@running(experiments.compare_models_by_carrier, experiments.model_errors_by_delay_band)
+def test_breakdowns_cover_the_same_held_out_flights_for_every_model(result, query, job):
     [(n_rows, variance)] = query("SELECT count(*), var_pop(arr_delay) FROM history")
-    pooled = errors.groupBy("model").agg(F.sum("n_test"), F.expr("sum(n_test * rmse * rmse) / sum(n_test)")).collect()
+    pooled = result.groupBy("model").agg(F.sum("n_test"), F.expr("sum(n_test * rmse * rmse) / sum(n_test)")).collect()
 
     assert {model for model, _, _ in pooled} == {*BOTH, "baseline"}
-    assert errors.where("abs(mean_error) > mae + 1e-9 OR mae > rmse + 1e-9 OR (n_test = 0) <> isnull(mae)").isEmpty()
+    assert result.where("abs(mean_error) > mae + 1e-9 OR mae > rmse + 1e-9 OR (n_test = 0) <> isnull(mae)").isEmpty()
     for _, n_test, mse in pooled:
         assert n_test == pooled[0][1]
         assert_fifth(n_test, n_rows)
         assert mse < variance / 2
-    if "unique_carrier" in errors.columns:
+    if "unique_carrier" in result.columns:
         sizes = query("SELECT unique_carrier, count(*) FROM history GROUP BY unique_carrier")
-        assert_rows(errors.select("unique_carrier", "n_rows").distinct(), sizes)
+        assert_rows(result.select("unique_carrier", "n_rows").distinct(), sizes)
 
 
-def test_the_model_with_the_lower_error_over_the_folds_is_chosen(spark, medium_dir, count):
-    rows = experiments.cross_validate_models(spark, medium_dir).collect()
+@running(experiments.cross_validate_models)
+def test_the_model_with_the_lower_error_over_the_folds_is_chosen(result, count):
+    rows = result.collect()
     folds = {model: [row for row in rows if row.model == model] for model in BOTH}
     better = min(BOTH, key=lambda model: sum(row.rmse for row in folds[model]))
 
@@ -169,8 +180,9 @@ def test_the_model_with_the_lower_error_over_the_folds_is_chosen(spark, medium_d
         assert_metrics(row)
 
 
-def test_every_year_gets_its_own_model(spark, medium_dir, query):
-    years = experiments.models_per_year(spark, medium_dir).collect()
+@running(experiments.models_per_year)
+def test_every_year_gets_its_own_model(result, query):
+    years = result.collect()
     sizes = query("SELECT flight_year, count(*) FROM history WHERE flight_year IS NOT NULL GROUP BY flight_year")
     assert_rows([row[:2] for row in years], sizes)
     for row in years:
@@ -178,10 +190,11 @@ def test_every_year_gets_its_own_model(spark, medium_dir, query):
         assert_metrics(row, MIN_R2 if row.n_rows >= 5_000 else 0)
 
 
-def test_models_hold_up_on_the_latest_year(spark, medium_dir, query, count):
+@running(experiments.validate_on_latest_year)
+def test_models_hold_up_on_the_latest_year(result, query, count):
     by_year = "SELECT flight_year, count(*), sqrt(avg((arr_delay - dep_delay) ** 2)) FROM history GROUP BY 1"
     latest, n_test, baseline = query(f"{by_year} ORDER BY 1 DESC")[0]
-    for row in experiments.validate_on_latest_year(spark, medium_dir).collect():
+    for row in result.collect():
         assert (row.test_year, row.n_test, row.baseline_rmse) == (latest, n_test, pytest.approx(baseline))
         assert row.n_train == count(f"history WHERE flight_year < {latest}")
         assert_metrics(row)
@@ -194,22 +207,23 @@ def test_a_lone_flight_gives_counts_but_no_metrics(spark, tmp_path):
     assert_rows(latest.select("n_train", "n_test", "rmse"), [(0, 1, None)] * 2)
 
 
-@pytest.mark.parametrize("job", [study_steps.forest_trees, study_steps.boosting_trees])
-def test_ensembles_have_twenty_shallow_trees(spark, odd_dir, job):
-    trees = job(spark, odd_dir).collect()
+@running(study_steps.forest_trees, study_steps.boosting_trees, tables="odd_dir")
+def test_ensembles_have_twenty_shallow_trees(result, job):
+    trees = result.collect()
     assert [tree.tree_no for tree in trees] == list(range(1, 21))
     assert all(tree.depth <= 5 and tree.n_nodes < 2**6 for tree in trees)
     assert "dep_delay" in {tree.top_input for tree in trees}
 
 
-def test_the_year_is_predicted_where_its_predictors_are_known(spark, medium_dir, count):
-    predicted = study_steps.predicted_year(spark, medium_dir)
-    assert predicted.count() == count("year_extract WHERE cancelled = 0")
-    assert_metrics(regression_metrics(predicted.dropna(), "arr_delay").first())
+@running(study_steps.predicted_year)
+def test_the_year_is_predicted_where_its_predictors_are_known(result, count):
+    assert result.count() == count("year_extract WHERE cancelled = 0")
+    assert_metrics(regression_metrics(result.dropna(), "arr_delay").first())
 
 
-def test_odd_rows_do_not_stop_the_application(spark, odd_dir):
+@running(models.delay_model_on_history, tables="odd_dir")
+def test_odd_rows_do_not_stop_the_application(odd_dir, result):
     [(n_usable,)] = database(odd_dir).sql(f"SELECT count(*) FROM ({sql.statement('build_labeled_set')})").fetchall()
-    for row in models.delay_model_on_history(spark, odd_dir).collect():
+    for row in result.collect():
         assert row.n_rows == n_usable
         assert_metrics(row)

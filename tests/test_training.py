@@ -87,8 +87,9 @@ def test_bins_grow_with_the_number_of_codes(spark):
     assert fit_random_forest(examples(spark, n_codes=300), n_trees=1).getMaxBins() == 300
 
 
-def test_more_codes_than_rows_can_be_trained_on(spark):
-    assert fit_gbt(examples(spark, n_rows=20, n_codes=300), n_trees=1).totalNumNodes > 1
+@pytest.mark.parametrize(("n_rows", "n_codes"), [(20, 300), (60_000, 50_000)])
+def test_any_number_of_codes_can_be_trained_on(spark, n_rows, n_codes):
+    assert fit_gbt(examples(spark, n_rows, n_codes), n_trees=1).totalNumNodes > 1
 
 
 def test_no_rows_give_no_model_and_no_metrics(spark):
