@@ -16,6 +16,7 @@ from delaylab.plans.catalog import JOBS
 from delaylab.reporting import log, report
 from delaylab.sources.flight_files import read_flights
 from delaylab.sources.flight_table import FlightTable
+from delaylab.sources.folder import Folder
 from delaylab.streaming.files import cleaned_flight_stream
 from delaylab.streaming.sinks import AppendSink
 
@@ -24,11 +25,14 @@ _FILES = "raw CSV files as downloaded: files, folders or glob patterns"
 
 def train(args: Namespace) -> None:
     """Clean and profile flights, train the models and report their accuracy."""
+    spark = _session()
+    if args.output and Folder(spark, args.output).exists():
+        sys.exit(f"delaylab: {args.output} exists already")
     options = {"models": args.models, "explore_cancelled": args.explore_cancelled}
     if args.table:
-        outcome = run_on_table(_session(), args.table, **options)
+        outcome = run_on_table(spark, args.table, **options)
     else:
-        outcome = run_on_files(_session(), args.location, **options)
+        outcome = run_on_files(spark, args.location, **options)
     if args.output:
         outcome.save(args.output)
 

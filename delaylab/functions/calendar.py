@@ -16,8 +16,11 @@ SECONDS_PER_DAY = MINUTES_PER_DAY * 60
 
 def part_of_day(hhmm: Column) -> Column:
     """Morning, Afternoon, Evening or Night. An impossible clock is Night; a null one stays null."""
-    named = (F.when(hhmm.between(first * 100, last * 100 + 99), name) for name, (first, last) in DAY_PARTS.items())
-    return F.coalesce(*named, F.when(hhmm.isNotNull(), "Night"))
+    by_hour = ["Night"] * 24
+    for name, (first, last) in DAY_PARTS.items():
+        by_hour[first : last + 1] = [name] * (last + 1 - first)
+    hour = F.floor(hhmm / 100).cast("int")
+    return F.coalesce(F.get(F.lit(by_hour), hour), F.when(hhmm.isNotNull(), "Night"))
 
 
 def season(month: Column) -> Column:

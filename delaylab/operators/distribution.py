@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from delaylab.functions.numbers import nan_to_null
 from delaylab.functions.statistics import shape
-from delaylab.operators.lookup import join_on
+from delaylab.operators.lookup import attach
 from delaylab.operators.ranking import running_total
 from delaylab.operators.reshape import aggregate, aggregate_stacked, column_names
 
@@ -103,7 +103,7 @@ def describe(
         **{name: f"any_value({name})" for name in centres.columns if name not in by},
         **sums,
     }
-    groups = join_on(positioned, centres, by).groupBy(*by)
+    groups = attach(positioned, centres, by).groupBy(*by)
     totals = groups.agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()), *extra)
     has_spread = F.col("min_value") < F.col("max_value")
     return totals.withColumns(shape(F.col("n"), *map(F.col, sums), has_spread)).drop(*sums)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from delaylab.operators.counting import frequency_counts
 from delaylab.operators.distribution import column_histograms
-from delaylab.operators.lookup import join_on
+from delaylab.operators.lookup import attach
 from delaylab.operators.ranking import running_total
 from delaylab.workspace import checkpoint
 
@@ -44,7 +44,7 @@ def _side_by_side(history: DataFrame, new: DataFrame, key: str, count: str) -> D
     both = before.unionByName(after).groupBy("column_name", key)
     counts = checkpoint(both.agg(F.sum("n_history").alias("n_history"), F.sum("n_new").alias("n_new")))
     totals = counts.groupBy("column_name").agg(F.sum("n_history").alias("all_history"), F.sum("n_new").alias("all_new"))
-    return join_on(counts, totals, ["column_name"]).select(
+    return attach(counts, totals, ["column_name"]).select(
         *counts.columns,
         F.try_divide("n_history", "all_history").alias("share_history"),
         F.try_divide("n_new", "all_new").alias("share_new"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from delaylab.operators.lookup import join_on
 from delaylab.workspace import checkpoint
 
-MAX_WINDOW_ROWS = 1_000_000
+MAX_WINDOW_ROWS = 250_000
 
 
 def running_total(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], weight: str) -> DataFrame:

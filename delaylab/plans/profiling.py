@@ -26,7 +26,7 @@ def explore_cleaned_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every variable of the flights that took off, codes by their rank, and report code frequencies."""
     flights = flown(read_table(spark, data_dir, "flights"))
     variables, frequencies = profile_variables(flights, (*NUMERIC_PREDICTORS, "flight_year", "taxi_out", TARGET), CODES)
-    report("code frequencies", frequencies.orderBy(F.asc_nulls_last("code_index"), "column_name"))
+    report("code frequencies", frequencies)
     return variables
 
 

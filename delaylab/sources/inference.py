@@ -30,7 +30,8 @@ def infer_schemas(spark: SparkSession, location: Location, null_value: str) -> D
 
     line, text = F.col("line_text"), F.col("text")
     records = attach(lines, headers, ["file_name"]).where(~is_blank(line) & (line != F.col("header")))
-    values = records.select("file_name", F.posexplode(F.split(line, ",")).alias("position", "text")).where(text != "")
+    outlines = records.select("file_name", _outline(line, null_value).alias("line_text")).distinct()
+    values = outlines.select("file_name", F.posexplode(F.split(line, ",")).alias("position", "text")).where(text != "")
     widest = values.groupBy("file_name", "position").agg(
         F.max(F.when(text != null_value, _type_number(text))).alias("of_values"),
         F.max(F.when(text == null_value, _type_number(F.lit(null_value)))).alias("of_marker"),
@@ -46,6 +47,18 @@ def infer_schemas(spark: SparkSession, location: Location, null_value: str) -> D
     )
 
 
+def _outline(line: Column, null_value: str) -> Column:
+    """A line with the same types, in which all short integers are alike and so are all words.
+
+    Most lines of a file have the same few outlines, and only those need to be taken apart.
+    """
+    start, end = rf",(?!\Q{null_value}\E(?![^,]))", "(?![^,])"
+    outline = F.concat(F.lit(","), line)
+    for pattern, stand_in in (("[+-]?[0-9]{1,9}+", "+00"), ("[A-Za-z][^,]*+", "a word")):
+        outline = F.regexp_replace(outline, start + pattern + end, "," + stand_in)
+    return F.substr(outline, F.lit(2))
+
+
 def _type_number(text: Column) -> Column:
     whole = F.when(matches(text, INTEGER), text).try_cast("bigint")
     return F.coalesce(

@@ -26,8 +26,8 @@ FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": 64 * 1024**3, "maxFileAge": "36500d
 
 # Unicode sets these two code points aside for internal use, so no text holds them. As the CSV reader's
 # quote and separator, they turn quoting off and keep a line in one piece.
-NO_QUOTE = "﷑"
-_LINE_END = "﷐"
+NO_QUOTE = "\ufdd1"
+_LINE_END = "\ufdd0"
 
 _RECORDS = {"header": True, "quote": NO_QUOTE, "maxColumns": MAX_FIELDS_PER_LINE}
 

@@ -27,7 +27,7 @@ ARROW_TYPES = {
 }
 
 # The last two sort one way by code point and the other way in UTF-16.
-ODD_CODES = ("", " ", "hub", "HUB ", "NA", "null", "A>B", "é", "é", "Ａ", "\U0001f6eb")
+ODD_CODES = ("", " ", "hub", "HUB ", "NA", "null", "A>B", "\u00e9", "e\u0301", "\uff21", "\U0001f6eb")
 ODD_VALUES = {
     "flight_year": (0, -1, 10_000),
     "flight_month": (0, 13, -3),
@@ -42,15 +42,15 @@ ODD_VALUES = {
     "distance": (math.nan, 0.0, -0.0),
     "cancelled": (1, 1, 2, -1),
     "cancellation_code": ("A", "b", "Z", ""),
-    "tail_num": ("Ø" * 600, ""),
+    "tail_num": ("\u00d8" * 600, ""),
     **dict.fromkeys(CODES, ODD_CODES),
 }
 ODD_NUMBERS = (
     *("NA", "na", "", " ", "?", "5 min", "7:45", "12.7", "-12.7", "+5", "00012", " 8 ", "\t8", "1e2", "5.", ".5", "."),
-    *("-", "1d", "2f", "0x1F", "1_000", "٣", "NaN", "nan", "2147483647", "2147483648", "-2147483648"),
+    *("-", "1d", "2f", "0x1F", "1_000", "\u0663", "NaN", "nan", "2147483647", "2147483648", "-2147483648"),
     "99999999999",
 )
-FILE_NAMES = ("1987.csv", "1988 late+extra.csv", "50%.csv", "_hidden.csv", ".dot", "a/b=c:d*.csv", "été.csv.gz")
+FILE_NAMES = ("1987.csv", "1988 late+extra.csv", "50%.csv", "_hidden.csv", ".dot", "a/b=c:d*.csv", "\u00e9t\u00e9.csv.gz")
 
 
 def flight(rng: random.Random) -> dict:

@@ -51,6 +51,11 @@ def test_files_without_usable_flights_end_with_a_message(spark, tmp_path):
         main(["train", write_csv(tmp_path / "empty.csv", [])])
 
 
+def test_a_taken_output_folder_is_refused_before_any_work(spark, tmp_path):
+    with pytest.raises(SystemExit, match="exists already"):
+        main(["train", "never-read.csv", "--output", str(tmp_path)])
+
+
 def test_load_and_watch_fill_their_tables(spark, tmp_path):
     write_csv(tmp_path / "files" / "a.csv", plain_flights(4))
     main(["load", f"{tmp_path}/files", "--output", f"{tmp_path}/loaded"])

@@ -36,7 +36,7 @@ def test_a_location_is_a_file_a_folder_a_pattern_or_a_list(spark, tmp_path):
 def test_bytes_that_are_no_text_spoil_only_their_field(spark, tmp_path):
     line = as_line(FLIGHTS[0] | {"tail_num": "T\xe4\xe6"})
     (tmp_path / "old.csv").write_bytes(f"{HEADER}\n{line}\n".encode("latin-1"))
-    assert_rows(read_flights(spark, str(tmp_path)), as_rows("old.csv", [FLIGHTS[0] | {"tail_num": "T��"}]))
+    assert_rows(read_flights(spark, str(tmp_path)), as_rows("old.csv", [FLIGHTS[0] | {"tail_num": "T\ufffd\ufffd"}]))
 
 
 def test_a_file_that_many_tasks_read_has_one_header(spark, tmp_path):

@@ -38,8 +38,8 @@ def test_folds_divide_the_training_rows_evenly(spark):
 
 
 def test_any_system_with_md5_can_reproduce_a_bucket(spark):
-    df = frame(spark, "year int, number int, origin string", [(1987, None, "Qé ")])
-    digest = hashlib.md5("42:1987::Qé ".encode()).hexdigest()
+    df = frame(spark, "year int, number int, origin string", [(1987, None, "Q\u00e9 ")])
+    digest = hashlib.md5("42:1987::Q\u00e9 ".encode()).hexdigest()
     assert rows_of(df.select(key_bucket(df.columns))) == [(int(digest[:8], 16) % 100,)]
 
 
