@@ -17,6 +17,7 @@ N_TREES = 20
 MAX_DEPTH = 5
 MAX_BINS = 250
 STEP_SIZE = 0.1
+PASSES_PER_CHECKPOINT = 25
 
 # Finding the best subset of k categories costs a tree about k * k steps at every node.
 MAX_UNORDERED_CATEGORIES = 5_000
@@ -36,8 +37,16 @@ def fit_random_forest(
 ) -> RandomForestRegressionModel:
     """Grow trees on bootstrap samples, trying a third of the features at each split."""
     rows = _trainable(train)
-    forest = RandomForestRegressor(numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="onethird", seed=seed)
-    return forest.setMaxBins(bins_needed(rows, max_bins)).fit(rows)
+    return RandomForestRegressor(
+        numTrees=n_trees,
+        maxDepth=max_depth,
+        maxBins=bins_needed(rows, max_bins),
+        featureSubsetStrategy="onethird",
+        seed=seed,
+        # In deep trees, remembering each row's node is cheaper than walking down from the root at every pass.
+        cacheNodeIds=max_depth > MAX_DEPTH,
+        checkpointInterval=PASSES_PER_CHECKPOINT,
+    ).fit(rows)
 
 
 def fit_gbt(
@@ -50,8 +59,8 @@ def fit_gbt(
 ) -> GBTRegressionModel:
     """Grow gradient-boosted trees under squared loss."""
     rows = _trainable(train)
-    boosting = GBTRegressor(maxIter=n_trees, maxDepth=max_depth, stepSize=step_size, seed=seed)
-    return boosting.setMaxBins(bins_needed(rows, max_bins)).fit(rows)
+    n_bins = bins_needed(rows, max_bins)
+    return GBTRegressor(maxIter=n_trees, maxDepth=max_depth, maxBins=n_bins, stepSize=step_size, seed=seed).fit(rows)
 
 
 LEARNERS: dict[str, Learner] = {"random_forest": fit_random_forest, "boosted_trees": fit_gbt}

@@ -46,7 +46,8 @@ def cast_text_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def prune_and_classify_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each field of the loosely typed year its role, and say whether pruning keeps it.
 
-    The pruned rows and their projections by role and by type are jobs in ``study_steps``.
+    ``study_steps.pruned_year`` delivers the pruned rows. The operators ``select_by_role`` and
+    ``select_numeric`` give their categorical, numerical and number-typed projections.
     """
     year = read_table(spark, data_dir, "year_extract").select(*FIELD_NAMES)
     pruned = cleaning.prune_columns(year, FORBIDDEN)

@@ -29,7 +29,7 @@ _WELL_FORMED_LINE = ",".join(
 
 # Spark's CSV reader takes "1d" and "NaN" for doubles, so those are read as text and checked here. It
 # also takes the digits of any script for ints; Latin-1 has none but ASCII's, and is undone for text.
-_RAW_SCHEMA = ", ".join(f"{field.name} {'int' if field.data_type == 'int' else 'string'}" for field in FIELDS)
+_RAW_SCHEMA = ", ".join(f"{field.header} {'int' if field.data_type == 'int' else 'string'}" for field in FIELDS)
 _RAW_ENCODING = "ISO-8859-1"
 _RAW_OPTIONS = {"nullValue": MISSING_MARKER, "encoding": _RAW_ENCODING}
 
@@ -90,7 +90,7 @@ def _typed(records: DataFrame) -> DataFrame:
 
 
 def _converted(field: Field) -> str:
-    raw = field.name
+    raw = field.header
     if field.data_type == "double":
         return rf"CAST(IF({raw} RLIKE r'\A{DECIMAL}\z', {raw}, NULL) AS double)"
     if field.data_type == "string":

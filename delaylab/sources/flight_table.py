@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylab.operators.lookup import attach
-from delaylab.schema import FIELD_NAMES, typed_fields
+from delaylab.schema import FIELD_NAMES, HEADER, typed_fields
 from delaylab.sources.batches import BatchTable
 from delaylab.sources.flight_files import GOOD, line_verdict, parse_sound_line
 from delaylab.sources.lines import Location, read_data_lines
@@ -24,11 +24,12 @@ class FlightTable:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = BatchTable(spark, path)
+        self._files = BatchTable(spark, f"{path}/_files")
 
     def load(self, location: Location) -> None:
         """Load the files at ``location`` whose names are new. To resume a stopped load, run it again."""
         line, is_sound = F.col("line_text"), F.col("verdict") == GOOD
-        lines = self._not_loaded(read_data_lines(self._table.spark, location))
+        lines = self._not_loaded(read_data_lines(self._table.spark, location, HEADER))
         parsed = lines.withColumn("verdict", line_verdict(line)).withColumns(
             {"flight": parse_sound_line(F.when(is_sound, line)), "line_text": F.when(~is_sound, line)}
         )
@@ -50,8 +51,14 @@ class FlightTable:
     def _not_loaded(self, lines: DataFrame) -> DataFrame:
         if not self._table.batches():
             return lines
-        loaded = self._rows().select("file_name").distinct()
+        loaded = self._loaded_files()
         names = [row.file_name for row in loaded.take(MAX_SKIPPED_FILES + 1)]
         if len(names) <= MAX_SKIPPED_FILES:
             return lines.where(~F.col("file_name").isin(names))
         return attach(lines, loaded, ["file_name"], "left_anti")
+
+    def _loaded_files(self) -> DataFrame:
+        """The names of the loaded files. They are noted beside the table, so each batch is searched only once."""
+        for number in range(self._files.next_batch(), self._table.next_batch()):
+            self._files.append(self._table.read([number], _SCHEMA).select("file_name").distinct())
+        return self._files.read().select("file_name")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from delaylab.functions.numbers import matches
 from delaylab.operators.lookup import attach
+from delaylab.operators.reshape import quoted
 from delaylab.sources.folder import Folder
 
 Location = str | Sequence[str]
@@ -49,9 +50,9 @@ def stream_records(spark: SparkSession, folder: str, schema: str, **options) ->
     return _with_file_name(spark, folder, schema, lambda full: reader.csv(folder, full))
 
 
-def read_data_lines(spark: SparkSession, location: Location) -> DataFrame:
-    """``file_name`` and ``line_text`` of the lines that ``read_records`` reads."""
-    return read_records(spark, location, "line_text string", sep=_LINE_END)
+def read_data_lines(spark: SparkSession, location: Location, header: str) -> DataFrame:
+    """``file_name`` and ``line_text`` of the lines that ``read_records`` reads. Spark warns of any other ``header``."""
+    return read_records(spark, location, f"{quoted(header)} string", sep=_LINE_END).toDF("file_name", "line_text")
 
 
 def read_all_lines(spark: SparkSession, location: Location) -> DataFrame:
@@ -116,5 +117,5 @@ def _with_file_name(
         rows = load(schema)
         name = F.col("_metadata.file_name")
     decoded = F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
-    fields = [column for column in rows.columns if column not in ("file_name", "part")]
+    fields = [quoted(column) for column in rows.columns if column not in ("file_name", "part")]
     return rows.select(decoded.alias("file_name"), *fields)
