@@ -10,13 +10,13 @@ from pyspark.sql import SparkSession
 
 from delaylab.application import DEFAULT_MODELS, TUNED_FOREST, run_on_files, run_on_table
 from delaylab.flights import flown
+from delaylab.folder import Folder
 from delaylab.ml.delay_model import DelayModel
 from delaylab.ml.trees import NoTrainingRows
 from delaylab.plans.catalog import JOBS
 from delaylab.reporting import log, report
 from delaylab.sources.flight_files import read_flights
 from delaylab.sources.flight_table import FlightTable
-from delaylab.sources.folder import Folder
 from delaylab.streaming.files import cleaned_flight_stream
 from delaylab.streaming.sinks import AppendSink
 

@@ -11,7 +11,7 @@ from delaylab.sources.leg_table import LegTable
 from delaylab.sources.lines import write_files
 from delaylab.sources.tables import read_table
 from delaylab.streaming.feeds import deliveries
-from delaylab.workspace import new_folder, scratch_folder
+from delaylab.workspace import checkpoint, new_folder, scratch_folder
 
 
 def read_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,9 @@ def read_files_without_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each raw file's column names and types, with and without NA as the missing marker."""
-    return infer_schemas(spark, _restored_files(spark, data_dir), MISSING_MARKER)
+    with scratch_folder(spark, "files") as folder:
+        write_files(read_table(spark, data_dir, "flight_lines"), folder)
+        return checkpoint(infer_schemas(spark, folder, MISSING_MARKER))
 
 
 def audit_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaylab.folder import Folder
 from delaylab.operators.lookup import attach, join_on
 from delaylab.operators.ranking import top_per_group
-from delaylab.sources.folder import Folder
 
 BATCHES_PER_SNAPSHOT = 32
 

@@ -10,10 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaylab.folder import Folder
 from delaylab.functions.numbers import matches
 from delaylab.operators.lookup import attach
 from delaylab.operators.reshape import quoted
-from delaylab.sources.folder import Folder
 
 Location = str | Sequence[str]
 

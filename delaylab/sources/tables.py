@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder, each stored as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from delaylab.schema import FIELD_NAMES, KNOWN_AT_TAKE_OFF, typed_fields
 
@@ -41,5 +42,6 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the ``SCHEMAS``, stored as a single file or as a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read one of the ``SCHEMAS``, stored as a single file or as a folder, which may be partitioned."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").to(schema)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaylab.flights import CALENDAR_FEATURES, day_counts, flown, with_calendar
+from delaylab.folder import Folder
 from delaylab.functions.calendar import utc_date
 from delaylab.ml.delay_model import DelayModel
 from delaylab.ml.features import LIVE_INPUTS
@@ -13,7 +14,6 @@ from delaylab.ml.trees import fit_random_forest
 from delaylab.operators.moments import summary_stats
 from delaylab.operators.outliers import Fences, collect_fences, iqr_fences
 from delaylab.schema import CANCELLED, PREDICTORS, SCHEDULED_DATE
-from delaylab.sources.folder import Folder
 from delaylab.streaming.feeds import first_deliveries
 
 MONITORED = ("dep_delay", "distance", "crs_elapsed_time")

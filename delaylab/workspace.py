@@ -9,7 +9,7 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from delaylab.sources.folder import Folder
+from delaylab.folder import Folder
 
 SETTING = "spark.checkpoint.dir"
 

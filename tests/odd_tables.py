@@ -50,7 +50,7 @@ ODD_NUMBERS = (
     *("-", "1d", "2f", "0x1F", "1_000", "\u0663", "NaN", "nan", "2147483647", "2147483648", "-2147483648"),
     "99999999999",
 )
-FILE_NAMES = ("1987.csv", "1988 late+extra.csv", "50%.csv", "_hidden.csv", ".dot", "a/b=c:d*.csv", "\u00e9t\u00e9.csv.gz")
+FILE_NAMES = ("1987.csv", "88 a+b.csv", "50%.csv", "_hidden.csv", ".dot", "a/b=c:d*.csv", "\u00e9t\u00e9.csv.gz")
 
 
 def flight(rng: random.Random) -> dict:

@@ -8,6 +8,7 @@ import pytest
 
 from delaylab import workspace
 from delaylab.plans import cleaning, delays, features, ingest, profiling, quality
+from delaylab.sources.tables import read_table
 from tests.support import physical_plan
 
 
@@ -42,6 +43,15 @@ def test_many_columns_are_measured_in_one_scan_without_a_sort(spark, small_dir,
     assert "SortAggregate" not in plan
 
 
+def test_a_table_partitioned_by_year_keeps_its_column_order_and_is_pruned(spark, small_dir, tmp_path):
+    flights = read_table(spark, small_dir, "flights")
+    flights.write.partitionBy("flight_year").parquet(f"{tmp_path}/flights.parquet")
+    partitioned = read_table(spark, str(tmp_path), "flights")
+
+    assert partitioned.columns == flights.columns
+    assert "PartitionFilters: [isnotnull(flight_year" in physical_plan(partitioned.where("flight_year = 1987"))
+
+
 def test_scratch_tables_go_to_the_shared_folder_and_only_they_are_removed(spark):
     shared = Path(spark.conf.get(workspace.SETTING))
     (shared / "theirs").touch()

@@ -53,6 +53,16 @@ def test_a_file_that_many_tasks_write_stays_one_file(spark, odd_dir, monkeypatch
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql.statement(job.__name__))
 
 
+def test_no_task_writes_a_long_file_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lines, "LINES_PER_PART", 1_000)
+    archive = spark.range(10_000).selectExpr("'long.csv' AS file_name", "id AS line_no", "string(id) AS line_text")
+    lines.write_files(archive, str(tmp_path))
+
+    parts = [part.read_text().splitlines() for part in tmp_path.glob("*/part=*/part-*")]
+    assert all(part[0] == "0" and len(part) < 1_200 for part in parts)
+    assert sorted(int(line) for part in parts for line in part[1:]) == list(range(1, 10_000))
+
+
 def test_the_missing_marker_decides_the_inferred_types(spark, tmp_path):
     path = write_csv(tmp_path / "flights.csv", [FLIGHTS[0], FLIGHTS[1] | {"dep_time": None}])
     assert dict(read_csv(spark, path).dtypes)["DepTime"] == "string"

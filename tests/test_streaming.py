@@ -112,6 +112,17 @@ def test_a_watermark_bounds_what_is_remembered(spark, tmp_path):
     assert query.lastProgress.stateOperators[0].numRowsRemoved == 40
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
+    flood = table_of(spark, "departures", [{"leg_id": 1, "event_at": NOON, "sent_at": NOON, "cancelled": 0}] * 50_000)
+    flood.write.parquet(f"{tmp_path}/inbox")
+
+    sink = AppendSink(spark, f"{tmp_path}/out")
+    query = sink.start(departures.departure_features(read_feed(spark, f"{tmp_path}/inbox", flood.schema)))
+    query.awaitTermination()
+    assert sink.read().count() == 1
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 100
+
+
 def test_fences_outlast_a_change_of_the_history(spark, odd_dir, tmp_path):
     history = read_table(spark, odd_dir, "flights")
     first = departures.pinned_fences(history, f"{tmp_path}/fences")
