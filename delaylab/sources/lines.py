@@ -77,7 +77,7 @@ def write_files(lines: DataFrame, folder: str) -> None:
     one are dealt out over several parts, so that no task has to write it alone.
     """
     files = lines.groupBy("file_name").agg(
-        F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20")).alias("folder_name"),
+        _as_folder_name("file_name").alias("folder_name"),
         F.min("line_no").alias("header_no"),
         F.ceil(F.count("*") / LINES_PER_PART).alias("n_parts"),
     )
@@ -103,6 +103,11 @@ def write_files(lines: DataFrame, folder: str) -> None:
     )
 
 
+def _as_folder_name(name: str) -> Column:
+    """A file name in URL encoding. That also covers ``._``, as Spark hides names that end in ``._COPYING_``."""
+    return F.expr(f"replace(replace(url_encode({name}), '+', '%20'), '._', '.%5F')")
+
+
 def _paths(location: Location) -> list[str]:
     return [location] if isinstance(location, str) else list(location)
 

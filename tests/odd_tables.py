@@ -192,6 +192,7 @@ def _lines(rng: random.Random) -> list[dict]:
         files[FILE_NAMES[number % 3]].insert(rng.randrange(40), line)
     files = {name: [HEADER, *lines] for name, lines in files.items()}
     files |= {
+        "upload.csv._COPYING_": [HEADER, sound],
         "only_header.csv": [HEADER],
         "short_first.csv": [HEADER, "1987,1", sound, sound[:60], sound],
         "no_header.csv": [sound, sound, as_line(flight(rng))],
