@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylab.functions.numbers import DECIMAL, INT_RANGE, INTEGER, matches
-from delaylab.schema import FIELD_NAMES, FIELDS, HEADER, MISSING_MARKER, Field, typed_fields
-from delaylab.sources.lines import NO_QUOTE, Location, is_blank, read_records, stream_records
+from delaylab.schema import FIELDS, HEADER, MISSING_MARKER, Field
+from delaylab.sources.lines import NO_QUOTE, Location, is_blank, read_data_lines, stream_data_lines
 
 GOOD = "good"
 # Each verdict on a line, with the column of the audit that counts it.
@@ -27,30 +27,33 @@ _WELL_FORMED_LINE = ",".join(
     for field in FIELDS
 )
 
-# Spark's CSV reader takes "1d" and "NaN" for doubles, so those are read as text and checked here. It
-# also takes the digits of any script for ints; Latin-1 has none but ASCII's, and is undone for text.
-_RAW_SCHEMA = ", ".join(f"{field.header} {'int' if field.data_type == 'int' else 'string'}" for field in FIELDS)
+# Spark's CSV parser takes "1d" and "NaN" for doubles, so those are parsed as text and checked here. It
+# also takes the digits of any script for ints, so it is given the bytes as Latin-1, which has only ASCII's.
+_RAW_SCHEMA = ", ".join(f"{field.name} {'int' if field.data_type == 'int' else 'string'}" for field in FIELDS)
 _RAW_ENCODING = "ISO-8859-1"
-_RAW_OPTIONS = {"nullValue": MISSING_MARKER, "encoding": _RAW_ENCODING}
 
 
 def read_flights(spark: SparkSession, location: Location) -> DataFrame:
-    """``file_name`` and the 29 typed fields, by position, of every data line of the files at ``location``.
-
-    A field that is absent, empty, ``NA`` or an unreadable number is null. Surplus fields are ignored
-    and text stays as written.
-    """
-    return _typed(read_records(spark, location, _RAW_SCHEMA, **_RAW_OPTIONS))
+    """``file_name`` and the 29 typed fields of every data line of the files at ``location``."""
+    return parse_lines(read_data_lines(spark, location, HEADER)).drop("line_text")
 
 
 def stream_flights(spark: SparkSession, folder: str) -> DataFrame:
     """``read_flights`` as a stream of the files that appear in a folder."""
-    return _typed(stream_records(spark, folder, _RAW_SCHEMA, **_RAW_OPTIONS))
+    return parse_lines(stream_data_lines(spark, folder, HEADER)).drop("line_text")
 
 
-def parse_sound_line(line: Column) -> Column:
-    """The 29 typed fields, as a struct, of a line whose verdict is ``GOOD``."""
-    return F.from_csv(line, typed_fields(FIELD_NAMES), {"nullValue": MISSING_MARKER, "quote": NO_QUOTE})
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add the 29 typed fields of ``line_text``, taken by position.
+
+    A field that is absent, empty, ``NA`` or an unreadable number is null. Surplus fields are ignored,
+    however many there are, and text stays as written.
+    """
+    fields = F.substring_index(F.expr(_recoded("line_text", "UTF-8", _RAW_ENCODING)), ",", len(FIELDS))
+    record = F.from_csv(fields, _RAW_SCHEMA, {"nullValue": MISSING_MARKER, "quote": NO_QUOTE})
+    # Filters are not pushed through a generator, so those on the fields do not parse the line again.
+    raw = lines.select("*", F.inline(F.array(record)))
+    return raw.selectExpr(*lines.columns, *(f"{_converted(field)} AS {field.name}" for field in FIELDS))
 
 
 def line_verdict(line: Column, header: str = HEADER) -> Column:
@@ -85,18 +88,15 @@ def audit_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
     )
 
 
-def _typed(records: DataFrame) -> DataFrame:
-    return records.selectExpr("file_name", *(f"{_converted(field)} AS {field.name}" for field in FIELDS))
-
-
 def _converted(field: Field) -> str:
-    raw = field.header
     if field.data_type == "double":
-        return rf"CAST(IF({raw} RLIKE r'\A{DECIMAL}\z', {raw}, NULL) AS double)"
-    if field.data_type == "string":
-        is_ascii = f"length({raw}) = octet_length({raw})"
-        return f"IF({is_ascii}, {raw}, make_valid_utf8(CAST(encode({raw}, '{_RAW_ENCODING}') AS string)))"
-    return raw
+        return rf"CAST(IF({field.name} RLIKE r'\A{DECIMAL}\z', {field.name}, NULL) AS double)"
+    return _recoded(field.name, _RAW_ENCODING, "UTF-8") if field.data_type == "string" else field.name
+
+
+def _recoded(text: str, written_as: str, read_as: str) -> str:
+    is_ascii = f"length({text}) = octet_length({text})"
+    return f"IF({is_ascii}, {text}, decode(encode({text}, '{written_as}'), '{read_as}'))"
 
 
 def _overflows(line: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from delaylab.operators.lookup import attach
 from delaylab.schema import FIELD_NAMES, HEADER, typed_fields
 from delaylab.sources.batches import BatchTable
-from delaylab.sources.flight_files import GOOD, line_verdict, parse_sound_line
+from delaylab.sources.flight_files import GOOD, line_verdict, parse_lines
 from delaylab.sources.lines import Location, read_data_lines
 
 # Up to this many loaded files are skipped unopened. Beyond it, their lines are dropped by a join.
@@ -30,10 +30,9 @@ class FlightTable:
         """Load the files at ``location`` whose names are new. To resume a stopped load, run it again."""
         line, is_sound = F.col("line_text"), F.col("verdict") == GOOD
         lines = self._not_loaded(read_data_lines(self._table.spark, location, HEADER))
-        parsed = lines.withColumn("verdict", line_verdict(line)).withColumns(
-            {"flight": parse_sound_line(F.when(is_sound, line)), "line_text": F.when(~is_sound, line)}
+        rows = parse_lines(lines.withColumn("verdict", line_verdict(line))).withColumns(
+            {"flight_year": F.when(is_sound, F.col("flight_year")), "line_text": F.when(~is_sound, line)}
         )
-        rows = parsed.select("file_name", "flight.*", "line_text", "verdict")
         self._table.append(rows, partition_by=["verdict", "flight_year"])
 
     def flights(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Unquoted CSV files as tables of records or of lines, and back.
+"""Unquoted CSV files as tables of lines, and back.
 
 A location is a file, a folder or a glob pattern, or a list of those. A file that is too large for
 one task to write is stored in parts, under ``file_name=<name>/part=<n>/``, each with a copy of the
@@ -19,9 +19,6 @@ Location = str | Sequence[str]
 
 LINES_PER_PART = 200_000
 
-# Lines that were glued together have far more fields than Spark's CSV reader allows by default.
-MAX_FIELDS_PER_LINE = 1_000_000
-
 # A stream works off a backlog in batches of bounded size, and takes a new file however old its date is.
 FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": 64 * 1024**3, "maxFileAge": "36500d"}
 
@@ -29,8 +26,7 @@ FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": 64 * 1024**3, "maxFileAge": "36500d
 # quote and separator, they turn quoting off and keep a line in one piece.
 NO_QUOTE = "\ufdd1"
 _LINE_END = "\ufdd0"
-
-_RECORDS = {"header": True, "quote": NO_QUOTE, "maxColumns": MAX_FIELDS_PER_LINE}
+_WHOLE_LINES = {"header": True, "quote": NO_QUOTE, "sep": _LINE_END}
 
 
 def is_blank(line: Column) -> Column:
@@ -38,21 +34,19 @@ def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
-def read_records(spark: SparkSession, location: Location, schema: str, **options) -> DataFrame:
-    """``file_name`` and the fields of ``schema``, by position, of all lines but headers and blank ones."""
-    reader = spark.read.options(**_RECORDS, **options)
-    return _with_file_name(spark, location, schema, lambda full: reader.csv(_paths(location), full))
-
+def read_data_lines(spark: SparkSession, location: Location, header: str) -> DataFrame:
+    """``file_name`` and ``line_text`` of all lines except blank ones and each file's first.
 
-def stream_records(spark: SparkSession, folder: str, schema: str, **options) -> DataFrame:
-    """``read_records`` as a stream of the files that appear in a folder."""
-    reader = spark.readStream.options(**_RECORDS, **FILE_STREAM_OPTIONS, **options)
-    return _with_file_name(spark, folder, schema, lambda full: reader.csv(folder, full))
+    Spark logs a warning for a file whose first line is not ``header``.
+    """
+    reader = spark.read.options(**_WHOLE_LINES)
+    return _named_lines(spark, location, header, lambda schema: reader.csv(_paths(location), schema))
 
 
-def read_data_lines(spark: SparkSession, location: Location, header: str) -> DataFrame:
-    """``file_name`` and ``line_text`` of the lines that ``read_records`` reads. Spark warns of any other ``header``."""
-    return read_records(spark, location, f"{quoted(header)} string", sep=_LINE_END).toDF("file_name", "line_text")
+def stream_data_lines(spark: SparkSession, folder: str, header: str) -> DataFrame:
+    """``read_data_lines`` as a stream of the files that appear in a folder."""
+    reader = spark.readStream.options(**_WHOLE_LINES, **FILE_STREAM_OPTIONS)
+    return _named_lines(spark, folder, header, lambda schema: reader.csv(folder, schema))
 
 
 def read_all_lines(spark: SparkSession, location: Location) -> DataFrame:
@@ -61,12 +55,11 @@ def read_all_lines(spark: SparkSession, location: Location) -> DataFrame:
     Counting lines would take another pass, so ``line_no`` is null beyond a file's first block and
     promises only that the header has the file's lowest.
     """
-    paths = _paths(location)
-    lines = _with_file_name(spark, location, "value string", lambda full: spark.read.schema(full).text(paths))
+    lines = _named_lines(spark, location, "value", lambda schema: spark.read.schema(schema).text(_paths(location)))
     return lines.select(
         "file_name",
         F.when(F.input_file_block_start() == 0, F.monotonically_increasing_id()).alias("line_no"),
-        F.substring_index("value", _LINE_END, 1).alias("line_text"),
+        F.substring_index("line_text", _LINE_END, 1).alias("line_text"),
     )
 
 
@@ -112,15 +105,12 @@ def _paths(location: Location) -> list[str]:
     return [location] if isinstance(location, str) else list(location)
 
 
-def _with_file_name(
-    spark: SparkSession, location: Location, schema: str, load: Callable[[str], DataFrame]
-) -> DataFrame:
+def _named_lines(spark: SparkSession, location: Location, column: str, load: Callable[[str], DataFrame]) -> DataFrame:
+    """Have ``load`` read the lines as ``column``, and add the name of their file in either layout."""
+    schema = f"{quoted(column)} string"
     if Folder(spark, _paths(location)[0]).holds("file_name=*"):
-        rows = load(f"{schema}, file_name string, part int")
-        name = F.coalesce("file_name", F.lit(""))
+        lines, name = load(f"{schema}, file_name string, part int"), F.coalesce("file_name", F.lit(""))
     else:
-        rows = load(schema)
-        name = F.col("_metadata.file_name")
+        lines, name = load(schema), F.col("_metadata.file_name")
     decoded = F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
-    fields = [quoted(column) for column in rows.columns if column not in ("file_name", "part")]
-    return rows.select(decoded.alias("file_name"), *fields)
+    return lines.select(decoded.alias("file_name"), F.col(quoted(column)).alias("line_text"))

@@ -39,6 +39,11 @@ def test_bytes_that_are_no_text_spoil_only_their_field(spark, tmp_path):
     assert_rows(read_flights(spark, str(tmp_path)), as_rows("old.csv", [FLIGHTS[0] | {"tail_num": "T\ufffd\ufffd"}]))
 
 
+def test_a_file_that_lost_its_line_ends_still_gives_its_first_flight(spark, tmp_path):
+    path = write_csv(tmp_path / "glued.csv", [], damaged=[(as_line(FLIGHTS[0]) + ",") * 50_000])
+    assert_rows(read_flights(spark, path), as_rows("glued.csv", FLIGHTS[:1]))
+
+
 def test_a_file_that_many_tasks_read_has_one_header(spark, tmp_path):
     path = write_csv(tmp_path / "long.csv", [*FLIGHTS, FLIGHTS[0] | {"flight_num": "x"}])
     whole = rows_of(infer_schemas(spark, path, "NA"))
