@@ -31,12 +31,21 @@ def flight_events(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
     return events.withColumn("event_micros", F.unix_micros("event_at")).drop("event_at")
 
 
-class LabelingSink:
-    """A ``Sink`` for ``flight_events`` that appends one example per report, exactly once.
+def matched_examples(with_departures: DataFrame, with_reports: DataFrame) -> DataFrame:
+    """Pair the departures among some ``flight_events`` with the reports among others.
 
-    An example holds the predictors at take-off and the report's delay as ``label``. A report matches
-    the departure of its leg if it reached the gate within 24 hours of it.
+    A report matches the departure of its leg if it reached the gate within 24 hours of it. The example
+    holds the predictors at take-off and the report's delay as ``label``.
     """
+    left = with_departures.where("report_id IS NULL").selectExpr("leg_id", "event_micros AS left_at", *PREDICTORS)
+    landed = with_reports.where("report_id IS NOT NULL").drop(*PREDICTORS)
+    in_time = (F.col("event_micros") - F.col("left_at")).between(0, LONGEST_FLIGHT_MICROS)
+    matched = landed.join(left, "leg_id").where(in_time)
+    return matched.selectExpr("report_id", "leg_id", *PREDICTORS, f"{TARGET} AS label", "sent_at AS label_sent_at")
+
+
+class LabelingSink:
+    """A ``Sink`` for ``flight_events`` that appends each of their ``matched_examples`` exactly once."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
@@ -64,12 +73,4 @@ class LabelingSink:
         new, time = self._events.read([batch_id], schema), F.col("event_micros")
         span = new.agg(F.min(time) - LONGEST_FLIGHT_MICROS, F.max(time) + LONGEST_FLIGHT_MICROS).first()
         earlier = self._events.read(range(batch_id), schema).where(time.between(*span))
-        return _examples(new.unionByName(earlier), new).unionByName(_examples(new, earlier))
-
-
-def _examples(with_departures: DataFrame, with_reports: DataFrame) -> DataFrame:
-    left = with_departures.where("report_id IS NULL").selectExpr("leg_id", "event_micros AS left_at", *PREDICTORS)
-    landed = with_reports.where("report_id IS NOT NULL").drop(*PREDICTORS)
-    in_time = (F.col("event_micros") - F.col("left_at")).between(0, LONGEST_FLIGHT_MICROS)
-    matched = landed.join(left, "leg_id").where(in_time)
-    return matched.selectExpr("report_id", "leg_id", *PREDICTORS, f"{TARGET} AS label", "sent_at AS label_sent_at")
+        return matched_examples(new.unionByName(earlier), new).unionByName(matched_examples(new, earlier))
