@@ -22,8 +22,10 @@ PASSES_PER_CHECKPOINT = 25
 # Finding the best subset of k categories costs a tree about k * k steps at every node.
 MAX_UNORDERED_CATEGORIES = 5_000
 
-# Each task sends a full histogram per tree node. With fewer rows than this, that is most of its work.
-WORTHWHILE_ROWS_PER_TASK = 100_000
+# Each task sends a full histogram per tree node. That is most of its work unless it has this many rows,
+# and this many for each leaf that a tree can have.
+MIN_ROWS_PER_TASK = 100_000
+MIN_ROWS_PER_LEAF = 64
 # A running fit caches its own binned copy of the rows. This many take about a gigabyte.
 CACHED_ROWS_PER_CORE = 4_000_000
 
@@ -66,15 +68,18 @@ def fit_gbt(
 LEARNERS: dict[str, Learner] = {"random_forest": fit_random_forest, "boosted_trees": fit_gbt}
 
 
-def run_trials(rows: DataFrame, trial: Callable[[DataFrame, Item], Result], items: Collection[Item]) -> list[Result]:
-    """Call ``trial(rows, item)``, which trains on some of the stored ``rows``, for each item.
+def run_trials(
+    rows: DataFrame, trial: Callable[[DataFrame, Item], Result], items: Collection[Item], max_depth: int = MAX_DEPTH
+) -> list[Result]:
+    """Call ``trial(rows, item)``, which grows trees up to ``max_depth`` on the stored ``rows``, for each item.
 
     On a small table the trials run side by side, each on its share of the cores. The larger the
     table, the fewer run at once, down to one that has all the memory to itself.
     """
     n_rows, n_cores = max(rows.count(), 1), rows.sparkSession.sparkContext.defaultParallelism
     n_at_once = max(min(len(items), MAX_CONCURRENT_JOBS, n_cores * CACHED_ROWS_PER_CORE // n_rows), 1)
-    share = rows.coalesce(math.ceil(max(n_cores / n_at_once, n_rows / WORTHWHILE_ROWS_PER_TASK)))
+    rows_per_task = max(MIN_ROWS_PER_TASK, MIN_ROWS_PER_LEAF * 2**max_depth)
+    share = rows.coalesce(math.ceil(max(n_cores / n_at_once, n_rows / rows_per_task)))
     return parallel_map(rows.sparkSession, lambda item: trial(share, item), items, n_at_once)
 
 

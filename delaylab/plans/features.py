@@ -70,7 +70,10 @@ def build_labeled_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark a random fifth of the usable flights as test rows: those that all models here hold out."""
+    """Mark a random fifth of the usable flights as test rows: those that all models here hold out.
+
+    The operator of the same name delivers the two sides as a training set and a test set.
+    """
     flights = usable(flown(read_table(spark, data_dir, "flights")))
     return flights.select("flight_id", F.col(TARGET).alias("label"), _side(is_held_out("flight_id")))
 

@@ -3,9 +3,10 @@
 import math
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from delaylab.ml import tuning
+from delaylab.ml import features, tuning
 from delaylab.ml.delay_model import DelayModel
 from delaylab.ml.evaluation import accuracy, holdout_accuracy
 from delaylab.ml.features import Examples
@@ -83,6 +84,15 @@ def test_held_out_flights_take_no_part_in_tuning(spark):
     assert scores.where("is_best").select(*Setting._fields).first() == (model.trees.getNumTrees, 1, 250)
 
 
+@pytest.mark.parametrize("rows_per_split", [features.ROWS_PER_INPUT_SPLIT, 0])
+def test_the_stored_examples_are_the_labelled_set_whether_shuffled_or_not(spark, monkeypatch, rows_per_split):
+    monkeypatch.setattr(features, "ROWS_PER_INPUT_SPLIT", rows_per_split)
+    prepared = Examples.prepare(table_of(spark, "flights", plain_flights(200)), "flight_id")
+    with prepared.stored() as rows:
+        assert_rows(rows.select("flight_id", vector_to_array("features"), "label"), prepared.labeled_arrays())
+        assert [slot["idx"] for slot in rows.schema["features"].metadata["ml_attr"]["attrs"]["nominal"]] == [10, 11, 12]
+
+
 def test_bins_grow_with_the_number_of_codes(spark):
     assert fit_random_forest(examples(spark, n_codes=300), n_trees=1).getMaxBins() == 300
 
