@@ -13,10 +13,12 @@ from delaylab.reporting import log, result_table
 Ensemble = RandomForestRegressionModel | GBTRegressionModel
 Learner = Callable[..., Ensemble]
 
+# The settings of an untuned model.
 N_TREES = 20
 MAX_DEPTH = 5
 MAX_BINS = 250
 STEP_SIZE = 0.1
+
 PASSES_PER_CHECKPOINT = 25
 
 # Finding the best subset of k categories costs a tree about k * k steps at every node.

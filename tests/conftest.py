@@ -46,6 +46,11 @@ def odd_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.build())
 
 
+@pytest.fixture(scope="session")
+def learnable_odd_dir(tmp_path_factory):
+    return odd_tables.write(tmp_path_factory.mktemp("learnable"), odd_tables.learnable(odd_tables.build()))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("empty"), {"flight_fields": odd_tables.dictionary()})

@@ -148,6 +148,15 @@ def build(seed: int = 1) -> dict[str, list[dict]]:
     }
 
 
+def learnable(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """The tables without the invented delays of a day or more, which would swamp any measure of accuracy."""
+    absurd = {1440.0, *(text for text in ODD_NUMBERS if len(text) >= 10)}
+    return {
+        name: [row for row in rows if absurd.isdisjoint((row.get("arr_delay"), row.get("dep_delay")))]
+        for name, rows in tables.items()
+    }
+
+
 def write(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write a data folder. Tables that are not given are empty."""
     for name in SCHEMAS:

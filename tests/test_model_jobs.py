@@ -1,7 +1,7 @@
 """The model jobs are consistent with the tables and accurate on flights that they did not learn from."""
 
 import math
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,26 +16,32 @@ from tests.support import assert_rows, database
 
 BOTH = ["random_forest", "boosted_trees"]
 MIN_R2 = 0.5
+TABLES = ["medium_dir", "learnable_odd_dir"]
 
 
-@pytest.fixture(scope="module")
-def query(medium_dir):
+@pytest.fixture
+def data_dir(request, tables):
+    return request.getfixturevalue(tables)
+
+
+@pytest.fixture
+def query(data_dir):
     """Runs SQL over the tables and their usable rows: ``history``, ``year`` and ``files``."""
-    connection, is_usable = database(medium_dir), sql.statement("shared/is_usable")
+    connection, is_usable = database(data_dir), sql.statement("shared/is_usable")
     sources = {"year": sql.statement("typed_year"), "files": sql.statement("read_flight_files")}
     for name, source in {"history": "FROM flights", **sources}.items():
-        connection.sql(f"CREATE TABLE {name} AS FROM ({source}) WHERE cancelled = 0 AND {is_usable}")
+        connection.sql(f"CREATE VIEW {name} AS FROM ({source}) WHERE cancelled = 0 AND {is_usable}")
     return lambda statement: connection.sql(statement).fetchall()
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def count(query):
     return lambda source: query(f"SELECT count(*) FROM {source}")[0][0]
 
 
-def running(*jobs, tables="medium_dir"):
-    """Has a test check the ``result`` of each of these jobs."""
-    return pytest.mark.parametrize(("job", "tables"), [(job, tables) for job in jobs])
+def running(*jobs):
+    """Has a test check the ``result`` of each of these jobs on each of the ``TABLES``."""
+    return pytest.mark.parametrize(("job", "tables"), list(product(jobs, TABLES)))
 
 
 def assert_fifth(n_test, n_rows):
@@ -69,7 +75,7 @@ def test_study_compares_three_models_on_the_same_flights(result, count):
         assert_metrics(row)
 
 
-@pytest.mark.parametrize("tables", ["medium_dir"])
+@pytest.mark.parametrize("tables", TABLES)
 @pytest.mark.parametrize(
     ("job", "grid", "source"),
     [
@@ -78,7 +84,7 @@ def test_study_compares_three_models_on_the_same_flights(result, count):
         (models.tune_forest_size, models.FOREST_SIZES, "history"),
     ],
 )
-def test_tuning_tests_only_the_best_setting(result, count, job, grid, source):
+def test_tuning_tests_only_the_best_setting(result, count, grid, source):
     best, *others = result.orderBy(F.desc("is_best")).collect()
     assert len(others) == len(grid.settings()) - 1
     assert best.is_best and best.test_r2 > MIN_R2 and best.n_rows == count(source)
@@ -88,7 +94,7 @@ def test_tuning_tests_only_the_best_setting(result, count, job, grid, source):
 
 
 @running(models.random_forest_predictions, models.boosted_trees_predictions)
-def test_every_usable_flight_is_predicted(result, query, count, job):
+def test_every_usable_flight_is_predicted(result, query, count):
     assert_rows(result.dropna().select("flight_id", "label"), query("SELECT flight_id, arr_delay FROM history"))
     held_out = regression_metrics(result.where("is_test")).first()
     assert_fifth(held_out.n_rows, count("history"))
@@ -96,13 +102,13 @@ def test_every_usable_flight_is_predicted(result, query, count, job):
 
 
 @running(models.score_departures, live.stream_score_departures)
-def test_each_complete_departure_is_scored_once(spark, medium_dir, result, query, job):
+def test_each_complete_departure_is_scored_once(spark, data_dir, result, query):
     complete = " AND ".join(f"coalesce(isfinite({name}), false)" for name in NUMERIC_PREDICTORS)
     assert_rows(
         result.selectExpr("leg_id", "is_scored", "prediction IS NOT NULL"),
         query(f"SELECT DISTINCT leg_id, {complete}, {complete} FROM departures WHERE cancelled = 0"),
     )
-    delays = spark.read.parquet(f"{medium_dir}/departures.parquet").select("leg_id", "dep_delay")
+    delays = spark.read.parquet(f"{data_dir}/departures.parquet").select("leg_id", "dep_delay")
     assert result.where("is_scored").join(delays, "leg_id").corr("prediction", "dep_delay") > 0.6
 
 
@@ -153,7 +159,7 @@ def test_outliers_are_worth_keeping(result, count):
 
 
 @running(experiments.compare_models_by_carrier, experiments.model_errors_by_delay_band)
-def test_breakdowns_cover_the_same_held_out_flights_for_every_model(result, query, job):
+def test_breakdowns_cover_the_same_held_out_flights_for_every_model(result, query):
     [(n_rows, variance)] = query("SELECT count(*), var_pop(arr_delay) FROM history")
     pooled = result.groupBy("model").agg(F.sum("n_test"), F.expr("sum(n_test * rmse * rmse) / sum(n_test)")).collect()
 
@@ -187,7 +193,9 @@ def test_every_year_gets_its_own_model(result, query):
     assert_rows([row[:2] for row in years], sizes)
     for row in years:
         assert_fifth(row.n_test, row.n_rows)
-        assert_metrics(row, MIN_R2 if row.n_rows >= 5_000 else 0)
+        assert (row.rmse is None) == (row.n_test in (0, row.n_rows))
+        if row.flight_year not in odd_tables.ODD_VALUES["flight_year"]:
+            assert_metrics(row, MIN_R2 if row.n_rows >= 5_000 else 0)
 
 
 @running(experiments.validate_on_latest_year)
@@ -207,8 +215,8 @@ def test_a_lone_flight_gives_counts_but_no_metrics(spark, tmp_path):
     assert_rows(latest.select("n_train", "n_test", "rmse"), [(0, 1, None)] * 2)
 
 
-@running(study_steps.forest_trees, study_steps.boosting_trees, tables="odd_dir")
-def test_ensembles_have_twenty_shallow_trees(result, job):
+@running(study_steps.forest_trees, study_steps.boosting_trees)
+def test_ensembles_have_twenty_shallow_trees(result):
     trees = result.collect()
     assert [tree.tree_no for tree in trees] == list(range(1, 21))
     assert all(tree.depth <= 5 and tree.n_nodes < 2**6 for tree in trees)
@@ -221,9 +229,8 @@ def test_the_year_is_predicted_where_its_predictors_are_known(result, count):
     assert_metrics(regression_metrics(result.dropna(), "arr_delay").first())
 
 
-@running(models.delay_model_on_history, tables="odd_dir")
-def test_odd_rows_do_not_stop_the_application(odd_dir, result):
-    [(n_usable,)] = database(odd_dir).sql(f"SELECT count(*) FROM ({sql.statement('build_labeled_set')})").fetchall()
+@running(models.delay_model_on_history)
+def test_application_on_the_typed_history(result, count):
     for row in result.collect():
-        assert row.n_rows == n_usable
+        assert row.n_rows == count("history")
         assert_metrics(row)

@@ -3,6 +3,7 @@
 import hashlib
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from delaylab.flights import flown, usable
@@ -43,9 +44,11 @@ def test_any_system_with_md5_can_reproduce_a_bucket(spark):
     assert rows_of(df.select(key_bucket(df.columns))) == [(int(digest[:8], 16) % 100,)]
 
 
-def test_every_year_and_carrier_gives_a_fifth_of_its_usable_flights(spark, medium_dir):
-    flights = usable(flown(read_table(spark, medium_dir, "flights")))
-    split = features.train_test_split(spark, medium_dir)
+@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
+def test_every_year_and_carrier_gives_a_fifth_of_its_usable_flights(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    flights = usable(flown(read_table(spark, data_dir, "flights")))
+    split = features.train_test_split(spark, data_dir)
     assert_rows(split.drop("side"), flights.select("flight_id", "arr_delay"))
 
     sizes = (F.count("*").alias("n"), F.count_if(F.col("side") == "test").alias("n_test"))
