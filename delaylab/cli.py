@@ -17,10 +17,13 @@ from delaylab.plans.catalog import JOBS
 from delaylab.reporting import log, report
 from delaylab.sources.flight_files import read_flights
 from delaylab.sources.flight_table import FlightTable
+from delaylab.sources.tables import read_table
 from delaylab.streaming.files import cleaned_flight_stream
+from delaylab.streaming.jobs import ON_FEEDS, WITH_HISTORY
 from delaylab.streaming.sinks import AppendSink
 
 _FILES = "raw CSV files as downloaded: files, folders or glob patterns"
+_EVERY = "keep running and look this often, such as '5 minutes'; otherwise take in what is there and stop"
 
 
 def train(args: Namespace) -> None:
@@ -56,6 +59,18 @@ def watch(args: Namespace) -> None:
     AppendSink(spark, args.output).start(cleaned_flight_stream(spark, args.folder), args.every).awaitTermination()
 
 
+def follow(args: Namespace) -> None:
+    """Keep a table up to date from the live departure and arrival feeds."""
+    spark = _session()
+    if args.job in ON_FEEDS:
+        job = ON_FEEDS[args.job](spark, args.output)
+    elif args.history:
+        job = WITH_HISTORY[args.job](read_table(spark, args.history, "flights"), args.output)
+    else:
+        sys.exit(f"delaylab: {args.job} needs --history")
+    job.follow(spark, args.inbox, args.every).awaitTermination()
+
+
 def run(args: Namespace) -> None:
     """Run a ready-made job on a folder of Parquet tables."""
     result = JOBS[args.job](_session(), args.data_dir)
@@ -110,7 +125,14 @@ def _parser() -> ArgumentParser:
     watching = add(watch)
     watching.add_argument("folder", help="the folder in which raw files appear")
     watching.add_argument("--output", required=True, help="the folder of the table and its checkpoint")
-    watching.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, such as '5 minutes'")
+    watching.add_argument("--every", metavar="INTERVAL", help=_EVERY)
+
+    following = add(follow)
+    following.add_argument("job", choices=(*ON_FEEDS, *WITH_HISTORY))
+    following.add_argument("inbox", help="the folder in whose departures/ and arrivals/ Parquet files appear")
+    following.add_argument("--history", help=f"the folder with flights.parquet, for {' and '.join(WITH_HISTORY)}")
+    following.add_argument("--output", required=True, help="the folder of the table and its checkpoint")
+    following.add_argument("--every", metavar="INTERVAL", help=_EVERY)
 
     running = add(run)
     running.add_argument("job", choices=JOBS, metavar="job", help="a name from 'delaylab jobs'")

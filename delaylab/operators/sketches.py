@@ -33,8 +33,8 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 def distinct_sketches(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Parts of each column and group, with their exact ``n_values`` and a HyperLogLog ``sketch``."""
     # The sketch takes no doubles and skips empty text, so it is fed the values' hashes.
-    sketch = f"hll_sketch_agg(IF({{value}} IS NULL, NULL, xxhash64({{value}})), {HLL_LOG_REGISTERS})"
-    return _partial_sketches(df, columns, sketch, by)
+    hashed = "IF({value} IS NULL, NULL, xxhash64({value}))"
+    return _partial_sketches(df, columns, hashed, f"hll_sketch_agg({{item}}, {HLL_LOG_REGISTERS})", by)
 
 
 def merged_distinct_count() -> Column:
@@ -49,10 +49,10 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
     """
     if min_share * TRACKED_ITEMS < 5:
         raise ValueError(f"a share of {min_share} is too close to the error of the sketch")
-    sketch = f"approx_top_k_accumulate(string({{value}}), {TRACKED_ITEMS}) FILTER (WHERE {{value}} IS NOT NULL)"
+    sketch = f"approx_top_k_accumulate({{item}}, {TRACKED_ITEMS}) FILTER (WHERE {{item}} IS NOT NULL)"
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_ITEMS}), {TRACKED_ITEMS})")
     return (
-        _partial_sketches(df, columns, sketch)
+        _partial_sketches(df, columns, "string({value})", sketch)
         .groupBy("column_name")
         .agg(F.sum("n_values").alias("n_values"), top.alias("top"))
         .select("*", F.inline("top").alias("item", "n_estimate"))
@@ -64,7 +64,7 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
 def approx_quartiles(df: DataFrame, columns: Sequence[str], error: float, by: Sequence[str] = ()) -> DataFrame:
     """Per column and group, the exact ``n`` and quartiles within ``error * n`` positions of the truth."""
     size = math.ceil(KLL_SIZE_PER_ERROR / error)
-    parts = _partial_sketches(df, columns, f"kll_sketch_agg_double(double({{value}}), {size})", by)
+    parts = _partial_sketches(df, columns, "double({value})", f"kll_sketch_agg_double({{item}}, {size})", by)
     if not by:
         parts = parts.unionByName(column_names(df.sparkSession, columns), allowMissingColumns=True)
     merged = parts.groupBy(*by, "column_name").agg(
@@ -90,13 +90,23 @@ def approx_outliers(df: DataFrame, columns: Sequence[str], error: float = 0.001,
     )
 
 
-def _partial_sketches(df: DataFrame, columns: Sequence[str], sketch: str, by: Sequence[str] = ()) -> DataFrame:
-    """The first step of the merge. ``sketch`` is a SQL aggregate of ``{value}``, in which NaN is null."""
+def _partial_sketches(
+    df: DataFrame, columns: Sequence[str], item: str, sketch: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """The first step of the merge. In SQL, ``item`` converts ``{value}`` and ``sketch`` aggregates ``{item}``.
+
+    Sketches run outside generated code, so their items are computed in a projection before them.
+    """
     floats = float_columns(df)
+    values = {name: f"nanvl({quoted(name)}, NULL)" if name in floats else quoted(name) for name in columns}
+    items = {name: f"_item{number}" for number, name in enumerate(columns)}
+    projected = df.selectExpr(
+        *map(quoted, by),
+        *(f"{item.format(value=values[name])} AS {items[name]}" for name in columns),
+        f"spark_partition_id() DIV {TASKS_PER_MERGE} AS _merge",
+    )
 
     def measures(name: str) -> dict[str, str]:
-        value = f"nanvl({quoted(name)}, NULL)" if name in floats else quoted(name)
-        return {"n_values": f"count({value})", "sketch": sketch.format(value=value)}
+        return {"n_values": f"count({items[name]})", "sketch": sketch.format(item=items[name])}
 
-    numbered = df.withColumn("_merge", F.expr(f"spark_partition_id() DIV {TASKS_PER_MERGE}"))
-    return aggregate_each(numbered, columns, measures, [*by, "_merge"]).drop("_merge")
+    return aggregate_each(projected, columns, measures, [*by, "_merge"]).drop("_merge")

@@ -6,13 +6,11 @@ Each job stops after a delivery and resumes from its checkpoint for the next. No
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylab.schema import SCHEDULED_DATE
 from delaylab.sources.lines import write_files
 from delaylab.sources.tables import read_table
-from delaylab.streaming import accuracy, departures, labeling
-from delaylab.streaming.feeds import deliveries, replay
+from delaylab.streaming import jobs
 from delaylab.streaming.files import cleaned_flight_stream
-from delaylab.streaming.sinks import AppendSink, UpsertSink
+from delaylab.streaming.sinks import AppendSink
 from delaylab.workspace import new_folder, scratch_folder
 
 
@@ -30,49 +28,36 @@ def stream_load_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_departure_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each flight's calendar features to a table as it takes off."""
-    sink = AppendSink(spark, new_folder(spark, "departure-features"))
-    return replay(departures.departure_features, _feeds(spark, data_dir, "departures"), sink)
+    return jobs.departure_features(spark, new_folder(spark, "departure-features")).backfill(spark, data_dir)
 
 
 def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each day's flight volume current, updating its stored row when late reports arrive."""
-    sink = UpsertSink(spark, new_folder(spark, "daily-volume"), SCHEDULED_DATE)
-    return replay(departures.volume_by_day, _feeds(spark, data_dir, "departures"), sink)
+    return jobs.daily_volume(spark, new_folder(spark, "daily-volume")).backfill(spark, data_dir)
 
 
 def stream_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the feed's delay, distance and scheduled duration over sliding seven-day windows."""
-    sink = UpsertSink(spark, new_folder(spark, "sliding-profile"), departures.PROFILE_KEYS)
-    return replay(departures.sliding_profile, _feeds(spark, data_dir, "departures"), sink)
+    return jobs.column_profile(spark, new_folder(spark, "sliding-profile")).backfill(spark, data_dir)
 
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each departure whose delay, distance or duration is outside the history's fences."""
-    folder = new_folder(spark, "outlier-alerts")
-    fences = departures.pinned_fences(read_table(spark, data_dir, "flights"), f"{folder}/fences")
-    feeds = _feeds(spark, data_dir, "departures")
-    return replay(lambda feed: departures.outlier_alerts(feed, fences), feeds, AppendSink(spark, folder))
+    history = read_table(spark, data_dir, "flights")
+    return jobs.outlier_alerts(history, new_folder(spark, "outlier-alerts")).backfill(spark, data_dir)
 
 
 def stream_score_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a forest, then predict each flight's arrival delay from the feed as it takes off."""
-    folder = new_folder(spark, "live-predictions")
-    model = departures.pinned_model(read_table(spark, data_dir, "flights"), "flight_id", f"{folder}/model")
-    feeds = _feeds(spark, data_dir, "departures")
-    return replay(lambda feed: departures.scored_departures(feed, model), feeds, AppendSink(spark, folder))
+    history = read_table(spark, data_dir, "flights")
+    return jobs.predictions(history, new_folder(spark, "live-predictions")).backfill(spark, data_dir)
 
 
 def stream_label_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join both feeds into labelled examples: what was known at take-off, and the reported arrival delay."""
-    sink = labeling.LabelingSink(spark, new_folder(spark, "labeled-departures"))
-    return replay(labeling.flight_events, _feeds(spark, data_dir, "departures", "arrivals"), sink)
+    return jobs.labels(spark, new_folder(spark, "labeled-departures")).backfill(spark, data_dir)
 
 
 def stream_daily_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the baseline's daily accuracy, revising it as delays are reported, corrected or withdrawn."""
-    sink = accuracy.DailyAccuracySink(spark, new_folder(spark, "daily-accuracy"))
-    return replay(accuracy.baseline_outcomes, _feeds(spark, data_dir, "departures", "arrivals"), sink)
-
-
-def _feeds(spark: SparkSession, data_dir: str, *names: str) -> list[list[DataFrame]]:
-    return deliveries([read_table(spark, data_dir, name) for name in names])
+    return jobs.daily_accuracy(spark, new_folder(spark, "daily-accuracy")).backfill(spark, data_dir)

@@ -6,10 +6,13 @@ import pytest
 
 from delaylab.cli import main
 from delaylab.ml.delay_model import DelayModel
+from delaylab.plans import sql
 from delaylab.plans.catalog import JOBS
 from delaylab.schema import FORBIDDEN
+from delaylab.sources.tables import read_table
+from delaylab.streaming import jobs
 from tests.odd_tables import plain_flights, write_csv
-from tests.support import rows_of
+from tests.support import assert_matches_sql, assert_rows, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -63,6 +66,27 @@ def test_load_and_watch_fill_their_tables(spark, tmp_path):
     assert [spark.read.parquet(f"{tmp_path}/{table}").count() for table in ("loaded", "watched/table")] == [4, 4]
 
 
+def test_following_the_feed_resumes_with_the_same_model(spark, odd_dir, empty_dir, tmp_path):
+    legs = read_table(spark, odd_dir, "departures").where("leg_id >= 0")
+    twins = legs.withColumn("leg_id", legs.leg_id + 1_000)
+    for delivery, history in ((legs, odd_dir), (legs.union(twins), empty_dir)):
+        delivery.write.mode("append").parquet(f"{tmp_path}/departures")
+        main(["follow", "predictions", str(tmp_path), "--history", history, "--output", f"{tmp_path}/out"])
+
+    scored = spark.read.parquet(f"{tmp_path}/out/table")
+    first, second = scored.where("leg_id < 1000"), scored.where("leg_id >= 1000")
+    assert_rows(first.select("leg_id"), legs.where("cancelled = 0").select("leg_id").distinct())
+    assert_rows(second.withColumn("leg_id", second.leg_id - 1_000), first)
+
+
+def test_following_both_feeds(spark, odd_dir, tmp_path):
+    for feed in jobs.BOTH_FEEDS:
+        read_table(spark, odd_dir, feed).write.parquet(f"{tmp_path}/{feed}")
+    main(["follow", "daily_accuracy", str(tmp_path), "--output", f"{tmp_path}/out"])
+    table = jobs.daily_accuracy(spark, f"{tmp_path}/out").sink.read()
+    assert_matches_sql(table, odd_dir, sql.statement("stream_daily_accuracy"))
+
+
 def test_jobs_can_be_listed_and_run(spark, small_dir, capsys, caplog):
     main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

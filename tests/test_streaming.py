@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from delaylab.plans import sql
 from delaylab.schema import SCHEDULED_DATE
 from delaylab.sources.tables import SCHEMAS, read_table
-from delaylab.streaming import accuracy, departures, labeling
+from delaylab.streaming import accuracy, departures, jobs, labeling
 from delaylab.streaming.feeds import read_feed, replay
 from delaylab.streaming.files import cleaned_flight_stream
 from delaylab.streaming.sinks import STATE_DEFAULTS, AppendSink, UpsertSink
@@ -99,6 +99,19 @@ def test_accuracy_follows_corrections_and_withdrawals(spark, tmp_path):
     assert after_report(6, None) == []
 
 
+def test_a_running_job_picks_up_new_deliveries(spark, odd_dir, tmp_path):
+    job = jobs.daily_volume(spark, f"{tmp_path}/out")
+    (tmp_path / "departures").mkdir()
+    query = job.follow(spark, str(tmp_path), interval="200 milliseconds")
+    try:
+        for (delivery,) in disorderly(spark, odd_dir, "departures"):
+            delivery.write.mode("append").parquet(f"{tmp_path}/departures")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(job.sink.read(), odd_dir, sql.statement("stream_daily_volume"))
+
+
 def test_a_watermark_bounds_what_is_remembered(spark, tmp_path):
     days = [{"leg_id": n, "event_at": NOON + timedelta(days=n), "sent_at": NOON, "cancelled": 0} for n in range(50)]
     stored = table_of(spark, "departures", days)
