@@ -10,12 +10,19 @@ from delaylab.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 BYTES_PER_FIELD = 16
+# Each element of a nested value prints as at least one character, and takes a slot and padding in memory.
+BYTES_PER_PRINTED_CHARACTER = 8
 
 
 def row_bytes(df: DataFrame) -> Column:
-    """An upper bound of the memory that a row of numbers, dates and strings takes."""
-    texts = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in df.dtypes if kind == "string"]
-    return F.expr(" + ".join([f"{BYTES_PER_FIELD * len(df.columns)}L", *texts]))
+    """An upper bound of the memory that a row takes."""
+    terms = [f"{BYTES_PER_FIELD * len(df.columns)}L"]
+    for name, kind in df.dtypes:
+        if kind in ("string", "binary"):
+            terms.append(f"coalesce(octet_length({quoted(name)}), 0)")
+        elif kind.startswith(("array", "map", "struct")):
+            terms.append(f"{BYTES_PER_PRINTED_CHARACTER}L * coalesce(octet_length(string({quoted(name)})), 0)")
+    return F.expr(" + ".join(terms))
 
 
 def broadcast_if_small(lookup: DataFrame, n_bytes: int) -> DataFrame:
@@ -26,6 +33,11 @@ def broadcast_if_small(lookup: DataFrame, n_bytes: int) -> DataFrame:
     return F.broadcast(lookup) if n_bytes <= MAX_BROADCAST_BYTES else lookup.hint("merge")
 
 
+def measured(stored: DataFrame) -> DataFrame:
+    """``broadcast_if_small`` for a table that is already stored, so that measuring it costs one cheap scan."""
+    return broadcast_if_small(stored, stored.agg(F.sum(row_bytes(stored))).first()[0] or 0)
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns of the same names, with null matching null, and keep the left side's keys."""
     renamed = {key: f"_right_{number}" for number, key in enumerate(keys)}
@@ -39,6 +51,4 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     The lookup is computed and measured first. Left to adaptive execution, the large side would be
     shuffled before the size of the other became known.
     """
-    stored = checkpoint(lookup)
-    n_bytes = stored.agg(F.sum(row_bytes(stored))).first()[0] or 0
-    return join_on(rows, broadcast_if_small(stored, n_bytes), keys, how)
+    return join_on(rows, measured(checkpoint(lookup)), keys, how)
