@@ -20,7 +20,7 @@ import math
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -94,10 +94,10 @@ def score_documents(docs: DataFrame, held_out: Column | None = None, sampler: Sa
         texts = (of_kind(blocks, "tokens"), of_kind(words, "ids"))
         pairs = _stored(relay(job.count_pairs, relay(job.send_pairs, *texts)), staging)
 
-        samples = _sample(job, of_kind(words, "counts"), of_kind(pairs, "dishes"), staging)
-        word_facts = relay(job.answer_words, of_kind(words, "askers"), *(of_kind(s.words, "sample") for s in samples))
-        pair_facts = relay(job.answer_pairs, of_kind(pairs, "askers"), *(of_kind(s.pairs, "sample") for s in samples))
-        score = partial(job.score_block, n_training, [sample.root for sample in samples])
+        word_samples, pair_samples, roots = _sample(job, of_kind(words, "counts"), of_kind(pairs, "dishes"), staging)
+        word_facts = relay(job.answer_words, of_kind(words, "askers"), word_samples)
+        pair_facts = relay(job.answer_pairs, of_kind(pairs, "askers"), pair_samples)
+        score = partial(job.score_block, n_training, roots)
         scores = checkpoint(deliver(score, *texts, word_facts, pair_facts, schema=SCORES))
     return scores.select(
         *("doc_id", "held_out", "n_tokens", "n_known"),
@@ -125,18 +125,26 @@ class _Sweep:
     staging: Staging
 
 
-def _sample(job: "_Job", counts: DataFrame, dishes: DataFrame, staging: Staging) -> list[_Sweep]:
-    """Seat everyone, then run the chain. Only the latest sweeps stay stored, and end up as the samples."""
+def _sample(
+    job: "_Job", counts: DataFrame, dishes: DataFrame, staging: Staging
+) -> tuple[DataFrame, DataFrame, list[_Root]]:
+    """Seat everyone, run the chain, and return the last seatings of the word shards, pair shards and root.
+
+    What a sweep exchanged is removed as soon as no later step needs it.
+    """
     sweeps: list[_Sweep] = []
-    for sweep in range(1 + job.sampler.burn_in + job.sampler.n_samples):
-        own = staging.enter_context(Staging("gibbs-sweep"))
-        root, draws = (sweeps[-1].root, [of_kind(sweeps[-1].words, "draws")]) if sweeps else (None, [])
-        pairs = _stored(relay(partial(job.seat_contexts, sweep, root), dishes, *draws), own)
-        words = _stored(relay(partial(job.seat_root, sweep, root), counts, of_kind(pairs, "tallies")), own)
-        sweeps.append(_Sweep(pairs, words, _Root(*add_up(words, 4)), own))
-        if len(sweeps) > job.sampler.n_samples:
-            sweeps.pop(0).staging.close()
-    return sweeps
+    with Staging("gibbs-chain") as chain:
+        for sweep in range(1 + job.sampler.burn_in + job.sampler.n_samples):
+            own = chain.enter_context(Staging("gibbs-sweep"))
+            root, draws = (sweeps[-1].root, [of_kind(sweeps[-1].words, "draws")]) if sweeps else (None, [])
+            pairs = _stored(relay(partial(job.seat_contexts, sweep, root), dishes, *draws), own)
+            words = _stored(relay(partial(job.seat_root, sweep, root), counts, of_kind(pairs, "tallies")), own)
+            sweeps.append(_Sweep(pairs, words, _Root(*add_up(words, 4)), own))
+            if len(sweeps) > job.sampler.n_samples:
+                sweeps.pop(0).staging.close()
+        seatings = (of_kind(s.words, "word sample").union(of_kind(s.pairs, "pair sample")) for s in sweeps)
+        samples = _stored(reduce(DataFrame.union, seatings), staging)
+    return of_kind(samples, "word sample"), of_kind(samples, "pair sample"), [sweep.root for sweep in sweeps]
 
 
 def _stored(sent: DataFrame, staging: Staging) -> DataFrame:
@@ -217,7 +225,7 @@ class _Job:
             in_parent = (weights + unseated / (root.n_words + 1)) / (root.weight * WEIGHT_UNIT + unseated)
             tables = level.draw_tables(customers, openness[contexts] * in_parent[words], self._random(sweep, 0, shard))
         joiners = customers - tables
-        yield "sample", shard, sweep, (joiners,)
+        yield "pair sample", shard, sweep, (joiners,)
         as_context, as_dish = (np.bincount(role, joiners, len(ids)).astype(np.int64) for role in (contexts, words))
         for word_shard, own in routes(ids % self.n_shards):
             yield "tallies", word_shard, shard, (ids[own] // self.n_shards, as_context[own], as_dish[own])
@@ -238,7 +246,7 @@ class _Job:
             tables = level.draw_tables(customers, rate, random)
         weights = random.standard_gamma(customers - level.discount * tables).astype(np.float32)
         openness = self.sampler.contexts.draw_openness(context_tables, random).astype(np.float32)
-        yield "sample", shard, sweep, (counts - context_tables, counts - customers, tables)
+        yield "word sample", shard, sweep, (counts - context_tables, counts - customers, tables)
         weight = round(weights.sum(dtype=np.float64) / WEIGHT_UNIT)
         yield TOTALS, 0, shard, (np.count_nonzero(counts), customers.sum(), tables.sum(), weight)
         for pair_shard, (places, _, _) in inbox["tallies"].items():
@@ -246,13 +254,14 @@ class _Job:
 
     def answer_words(self, shard: int, inbox: Inbox) -> Iterator[Parcel]:
         *asked, counts = inbox["askers"][shard]
-        facts = [counts, *(values for sample in inbox["sample"].values() for values in sample)]
+        facts = [counts, *(values for sample in inbox["word sample"].values() for values in sample)]
         for block, places in _by_asker(*asked):
             yield "word facts", block, shard, tuple(values[places] for values in facts)
 
     def answer_pairs(self, shard: int, inbox: Inbox) -> Iterator[Parcel]:
         *asked, counts = inbox["askers"][shard]
-        facts = [np.append([0, 1], counts), *(np.append([0, 0], joiners) for (joiners,) in inbox["sample"].values())]
+        samples = inbox["pair sample"].values()
+        facts = [np.append([0, 1], counts), *(np.append([0, 0], joiners) for (joiners,) in samples)]
         for block, slots in _by_asker(*asked):
             yield "pair facts", block, shard, tuple(values[slots] for values in facts)
 
