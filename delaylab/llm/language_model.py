@@ -41,12 +41,14 @@ from delaylab.llm.parcels import (
     deliver,
     gathered,
     of_kind,
+    one_per_task,
     pack,
     relay,
     routes,
 )
 from delaylab.llm.seating import PitmanYor
 from delaylab.llm.staging import Staging
+from delaylab.operators.ranking import running_total
 from delaylab.workspace import checkpoint
 
 BLOCK_BYTES = 8 * 1024 * 1024
@@ -88,17 +90,20 @@ def score_documents(docs: DataFrame, held_out: Column | None = None, sampler: Sa
     rows = docs.select(doc_id(), held_out.alias("held_out"), whole_text())
     with Staging("language-model") as staging:
         blocks = _stored(rows.mapInArrow(_cut_blocks, PARCELS), staging)
-        n_tokens, n_training = add_up(blocks, 2)
+        n_blocks, n_tokens, n_training = add_up(blocks, 3)
+        blocks = _renumbered(blocks, staging)
         job = _Job(sampler, n_shards=max(1, math.ceil(n_tokens / sampler.tokens_per_shard)))
+
         words = _stored(relay(job.number_words, relay(job.send_words, of_kind(blocks, "words"))), staging)
         texts = (of_kind(blocks, "tokens"), of_kind(words, "ids"))
-        pairs = _stored(relay(job.count_pairs, relay(job.send_pairs, *texts)), staging)
+        asked = relay(job.send_pairs, one_per_task(n_blocks, *texts))
+        pairs = _stored(relay(job.count_pairs, one_per_task(job.n_shards, asked)), staging)
 
         word_samples, pair_samples, roots = _sample(job, of_kind(words, "counts"), of_kind(pairs, "dishes"), staging)
         word_facts = relay(job.answer_words, of_kind(words, "askers"), word_samples)
         pair_facts = relay(job.answer_pairs, of_kind(pairs, "askers"), pair_samples)
         score = partial(job.score_block, n_training, roots)
-        scores = checkpoint(deliver(score, *texts, word_facts, pair_facts, schema=SCORES))
+        scores = checkpoint(deliver(score, one_per_task(n_blocks, *texts, word_facts, pair_facts), schema=SCORES))
     return scores.select(
         *("doc_id", "held_out", "n_tokens", "n_known"),
         F.lit(n_training).cast("bigint").alias("train_tokens"),
@@ -162,13 +167,21 @@ def _cut_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.bincount(codes[np.repeat(~held_out, lengths)], minlength=len(coded.dictionary))
         yield pack(
             [
-                ("tokens", block, block, (part["doc_id"].to_pylist(), held_out, lengths, codes)),
-                ("words", block, block, (b" ".join(coded.dictionary.to_pylist()), counts)),
-                (TOTALS, 0, block, (len(codes), counts.sum())),
+                ("tokens", 0, block, (part["doc_id"].to_pylist(), held_out, lengths, codes)),
+                ("words", 0, block, (b" ".join(coded.dictionary.to_pylist()), counts)),
+                (TOTALS, 0, block, (1, len(codes), counts.sum())),
             ]
         )
 
 
+def _renumbered(blocks: DataFrame, staging: Staging) -> DataFrame:
+    """Address each block's parcels to itself, under numbers from 0 instead of those that the tasks made up."""
+    listed = of_kind(blocks, TOTALS).select("sender", F.lit(1).alias("one"))
+    numbers = running_total(listed, [], ["sender"], "one").select("sender", "n_before")
+    numbered = blocks.join(staging.lookup(numbers), "sender")
+    return numbered.selectExpr("kind", "int(n_before) AS address", "n_before AS sender", "payload")
+
+
 @dataclass(frozen=True)
 class _Job:
     """What each group does with its inbox. A word's id is its place in its shard, times the shards, plus the shard."""

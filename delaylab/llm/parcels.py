@@ -15,8 +15,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PARCELS = "kind string, address long, sender long, payload binary"
-_FIELDS = pa.schema({"kind": pa.string(), "address": pa.int64(), "sender": pa.int64(), "payload": pa.binary()})
+PARCELS = "kind string, address int, sender long, payload binary"
+_FIELDS = pa.schema({"kind": pa.string(), "address": pa.int32(), "sender": pa.int64(), "payload": pa.binary()})
 # The kind of a parcel of a few whole numbers. They are written as text, for Spark to ``add_up``.
 TOTALS = "totals"
 
@@ -66,6 +66,11 @@ def add_up(parcels: DataFrame, n_figures: int) -> list[int]:
     return [total or 0 for total in totals]
 
 
+def one_per_task(n_addresses: int, *parcels: DataFrame) -> DataFrame:
+    """Give each address a partition of its own. Hashing would put several heavy groups into some tasks."""
+    return reduce(DataFrame.unionByName, parcels).repartitionById(max(n_addresses, 1), F.col("address"))
+
+
 def deliver(handle: Callable[[int, Inbox], pa.RecordBatch], *parcels: DataFrame, schema: str) -> DataFrame:
     """Group parcels by address, and return the rows that ``handle`` makes of each address's inbox."""
 
