@@ -19,9 +19,10 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
 }
 
-# Python tasks hand back their results after this much text, so their memory does not follow the batch size.
-SLICE_BYTES = 4 * 1024 * 1024
+# Python tasks take in and hand back this much text at a time.
+SLICE_BYTES = 2 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 64
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,12 +63,30 @@ def first_rows(rows: DataFrame, group: Sequence[Column | str]) -> DataFrame:
     return rows.groupBy(*group).agg(F.min_by("row", order).alias("row")).select("row.*")
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send Python a slice of text at a time, unless the session sets a batch size of its own.
+
+    By default a batch holds up to 64 MB, of which every task keeps several copies outside the JVM's heap.
+    The setting has to stay, because it is read only when a result is computed.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, SLICE_BYTES)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, into slices with about ``n_bytes`` of text plus at most one long text."""
+    """Regroup batches of any size into slices that end with the row at which their text reaches ``n_bytes``."""
+    pending, room = [], n_bytes
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + ROW_OVERHEAD_BYTES, dtype=np.int64)
-        _, starts, lengths = np.unique(ends // n_bytes, return_index=True, return_counts=True)
-        yield from map(batch.slice, starts, lengths)
+        while len(batch):
+            ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + ROW_OVERHEAD_BYTES, dtype=np.int64)
+            n_rows = min(np.searchsorted(ends, room) + 1, len(batch))
+            pending.append(batch[:n_rows])
+            batch, room = batch[n_rows:], room - ends[n_rows - 1]
+            if room <= 0:
+                yield pa.concat_batches(pending)
+                pending, room = [], n_bytes
+    if pending:
+        yield pa.concat_batches(pending)
 
 
 def map_slices(
@@ -80,6 +99,7 @@ def map_slices(
 
     ``new_reader`` is called once per task, so that a reader can hold a cache or a compressor.
     """
+    limit_arrow_batches(docs.sparkSession)
     rows = docs.select(doc_id(), *carry, whole_text())
     added = StructType.fromDDL(schema)
     fields = to_arrow_schema(added)

@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaylab.llm.corpus import doc_id, text_slices, whole_text
+from delaylab.llm.corpus import doc_id, limit_arrow_batches, text_slices, whole_text
 from delaylab.llm.hashing import mixed
 from delaylab.llm.parcels import (
     PARCELS,
@@ -86,6 +86,7 @@ def score_documents(docs: DataFrame, held_out: Column | None = None, sampler: Sa
     A null or empty text is the end token alone. Where ``held_out`` is null the row is learned from, and a
     repeated row is learned from each time. With nothing to learn from, every probability is 1.
     """
+    limit_arrow_batches(docs.sparkSession)
     held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     rows = docs.select(doc_id(), held_out.alias("held_out"), whole_text())
     with Staging("language-model") as staging:

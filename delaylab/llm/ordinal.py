@@ -27,10 +27,14 @@ class SparseRows:
     n_columns: int
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(weights[self.columns] * self.values, np.cumsum(self.lengths) - self.lengths)
+        products = weights[self.columns]
+        products *= self.values
+        return np.add.reduceat(products, np.cumsum(self.lengths) - self.lengths)
 
     def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, np.repeat(row_weights, self.lengths) * self.values, self.n_columns)
+        products = np.repeat(row_weights.astype(np.float64), self.lengths)
+        products *= self.values
+        return np.bincount(self.columns, products, self.n_columns)
 
 
 def fit_cumulative_link(

@@ -11,10 +11,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaylab.llm.corpus import doc_id, map_texts, packed, whole_text
+from delaylab.llm.corpus import doc_id, limit_arrow_batches, map_texts, packed, whole_text
 from delaylab.llm.ordinal import SparseRows, fit_cumulative_link
 from delaylab.llm.staging import Staging
 
@@ -122,7 +123,7 @@ def fit_quality_model(
         sizes = examples.select("draw", F.size("slots")).orderBy("draw").limit(max_examples).collect()
         n_affordable = np.searchsorted(np.cumsum([size for _, size in sizes]), max_entries, side="right")
         chosen = F.col("draw") <= sizes[n_affordable - 1].draw if n_affordable else F.lit(False)
-        return _fit(examples.where(chosen).toArrow().sort_by("draw"))
+        return _fit(*_collected(examples.where(chosen).orderBy("draw")))
 
 
 def grade_documents(
@@ -145,6 +146,7 @@ def drop_low_quality(
 
 
 def _graded(rows: DataFrame, model: QualityModel, min_grade: int, min_probability: float) -> DataFrame:
+    limit_arrow_batches(rows.sparkSession)
     score = F.col("score")
     graded = rows.withColumn("score", model.score(F.col("text"))).withColumns(
         {"expected_grade": model.expected_grade(score), "tail_probability": model.tail_probability(score, min_grade)}
@@ -153,16 +155,23 @@ def _graded(rows: DataFrame, model: QualityModel, min_grade: int, min_probabilit
     return graded.withColumn("kept", F.col("text").rlike(r"\S") & is_likely)
 
 
-def _fit(examples: pa.Table) -> QualityModel:
-    grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
+def _collected(examples: DataFrame) -> tuple[SparseRows, np.ndarray]:
+    """The examples' features and grades. Arrow's copy of them is handed back to the system."""
+    table = examples.toArrow()
+    slots, values = (np.array(pc.list_flatten(table[name])) for name in ("slots", "values"))
+    lengths, ratings = np.array(pc.list_value_length(table["slots"])), np.array(table["grade"])
+    del table
+    pa.default_memory_pool().release_unused()
+    return SparseRows(slots, values, lengths, N_FEATURES), ratings
+
+
+def _fit(rows: SparseRows, ratings: np.ndarray) -> QualityModel:
+    grades, levels = np.unique(ratings, return_inverse=True)
     if len(grades) < 2:
         return QualityModel(grades.tolist(), [], np.empty(0, np.int64), np.empty(0))
-    slots, values = (examples[name].combine_chunks() for name in ("slots", "values"))
-    entries = slots.flatten().to_numpy()
     # Column 0 takes the features that are too rare to learn, and its weight is held at zero.
-    is_common = np.bincount(entries, minlength=N_FEATURES) >= MIN_FEATURE_DOCUMENTS
-    columns = (np.cumsum(is_common) * is_common)[entries]
-    rows = SparseRows(columns, values.flatten().to_numpy(), slots.value_lengths().to_numpy(), is_common.sum() + 1)
+    is_common = np.bincount(rows.columns, minlength=N_FEATURES) >= MIN_FEATURE_DOCUMENTS
+    rows = replace(rows, columns=(np.cumsum(is_common) * is_common)[rows.columns], n_columns=is_common.sum() + 1)
     scales = WEIGHT_SCALE * _relevance(rows, levels)
     scales[0] = 0
     weights, thresholds = fit_cumulative_link(rows, levels, scales)
