@@ -40,7 +40,7 @@ from delaylab.workspace import checkpoint
 ROW_KEY = ("doc_id", "text_hash")
 # A tile is two blocks. Their weight counts shingles, plus a node's sketch, so short texts are bounded too.
 MIN_BLOCK_WEIGHT = 16_000
-MAX_BLOCK_WEIGHT = 500_000
+MAX_BLOCK_WEIGHT = 128_000
 
 
 @dataclass(frozen=True)
@@ -157,7 +157,8 @@ def _components(members: DataFrame, texts: DataFrame, similarity: Similarity, st
     rest = sampled.where(~F.col("probe")).join(components, "node", "left")
     rest = rest.withColumn("component", F.coalesce("component", "node"))
     parts = rest.groupBy("arena", "component").agg(F.sum("weight").alias("weight"))
-    mains = parts.groupBy("arena").agg(F.max_by("component", "weight").alias("main"), F.count("*").alias("n_parts"))
+    main = F.max_by("component", F.struct("weight", "component")).alias("main")
+    mains = parts.groupBy("arena").agg(main, F.count("*").alias("n_parts"))
     doubtful = rest.join(staging.lookup(mains.where(F.col("n_parts") > 1)), "arena")
     if doubtful.isEmpty():
         return components
