@@ -45,7 +45,8 @@ def borderline_texts():
 
 def test_groups_equal_those_of_all_pairs(spark):
     exactly_on_it = ["a b c d e f g", "A b c\td e f g h", "p q r s t u", "p q r s t u v"]
-    texts = [*borderline_texts(), *exactly_on_it, "short one", "Short  ONE", "short one too", "É", "é", "x " * 6, "x " * 50]
+    short = ["short one", "Short  ONE", "short one too", "É", "é", "x " * 6, "x " * 50]
+    texts = [*borderline_texts(), *exactly_on_it, *short]
     assert_rows(find_near_copies(numbered(spark, texts)), by_all_pairs(texts))
 
 
@@ -75,7 +76,8 @@ def test_a_flood_of_near_copies_takes_bounded_tiles_and_linear_work(spark, monke
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (7, f"{LONG_TEXT} and more"), (4, f"{prose('twice', 30)} more")]
     docs = cluttered(documents(spark, rows))
-    alone = [(1, 0, 1, True), (2, 0, 2, True), (3, 0, 3, True), (4, 26, 4, True), (None, 26, None, True), (-5, 1, -5, True)]
+    alone = [(1, 0, 1, True), (2, 0, 2, True), (3, 0, 3, True)]
+    alone += [(4, 26, 4, True), (None, 26, None, True), (-5, 1, -5, True)]
     twice = [(4, 26, 4, True), (4, 26, 4, True), (None, 26, 4, False), (4, 27, 4, True)]
     assert_rows(find_near_copies(docs), [*alone, *twice, (7, 59_998, 7, True), (2**62, 59_996, 7, False)])
     kept = drop_near_copies(docs)

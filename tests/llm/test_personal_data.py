@@ -52,7 +52,8 @@ def test_certain_spans_equal_those_of_the_plain_patterns(spark, tmp_path):
     assert all(sum(len(spans[kind]) for spans in plain) > 20 for kind in range(4))
     expected = [(n, *map(len, spans), digest(",".join(sum(spans, [])))) for n, spans in enumerate(plain)]
     assert_rows(report.drop("spans"), expected)
-    assert all(set(sum(plain[n], [])) <= set(spans.split(",")) for n, spans in rows_of(report.select("doc_id", "spans")))
+    for n, spans in rows_of(report.select("doc_id", "spans")):
+        assert set(sum(plain[n], [])) <= set(spans.split(","))
 
 
 def test_votes_add_spans_and_leave_lookalikes_alone(spark):
@@ -91,7 +92,8 @@ def test_reliabilities_are_recovered_and_the_classifier_beats_the_vote():
     traits = classes * np.where(draw.random((20_000, 1)) < 0.9, 1, -1)
     weights = train_classifier(votes, traits, np.ones(20_000), reliabilities)
     majority, weighted = votes.sum(axis=1), soft_labels(votes, reliabilities) - 0.5
-    right = [np.mean(np.sign(score) == classes[:, 0]) for score in (majority, weighted, np.hstack([votes, traits]) @ weights)]
+    trained = np.hstack([votes, traits]) @ weights
+    right = [np.mean(np.sign(score) == classes[:, 0]) for score in (majority, weighted, trained)]
     assert right[0] < right[1] < right[2]
 
 

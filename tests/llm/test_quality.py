@@ -55,7 +55,8 @@ def test_held_out_documents_get_their_grades(corpus, model):
 
 
 def test_labelled_corpus_loses_its_junk_and_keeps_clean_documents(spark, medium_dir):
-    docs, grades = read_table(spark, medium_dir, "documents"), grades_from_labels(read_table(spark, medium_dir, "labels"))
+    docs = read_table(spark, medium_dir, "documents")
+    grades = grades_from_labels(read_table(spark, medium_dir, "labels"))
     graded = grade_documents(docs, fit_quality_model(docs, grades.where("doc_id % 4 > 0")))
     held_out = graded.join(grades.where("doc_id % 4 = 0"), "doc_id")
     kept = dict(rows_of(held_out.groupBy("grade").agg(F.avg(F.col("kept").cast("int")))))
@@ -66,7 +67,8 @@ def test_the_sample_is_bounded_and_independent_of_partitioning(corpus, first_rat
     few = fit_quality_model(corpus, first_ratings, max_examples=12)
     again = fit_quality_model(corpus.union(corpus).repartition(7), first_ratings, max_examples=12)
     assert few.thresholds == again.thresholds
-    assert len(fit_quality_model(corpus, first_ratings, max_entries=400).features) < len(few.features) < len(model.features)
+    fewer = fit_quality_model(corpus, first_ratings, max_entries=400)
+    assert len(fewer.features) < len(few.features) < len(model.features)
 
 
 def test_labels_that_cannot_tell_give_no_grade(spark):
@@ -84,7 +86,9 @@ def test_odd_rows(spark, model):
     assert graded.where("expected_grade BETWEEN 0 AND 2 AND tail_probability BETWEEN 0 AND 1").count() == len(ODD_ROWS)
 
 
-@pytest.mark.parametrize(("rows", "expected"), [([], (None, None, True)), ([(0, 2)], (2, 1, True)), ([(0, 0)], (0, 0, False))])
+@pytest.mark.parametrize(
+    ("rows", "expected"), [([], (None, None, True)), ([(0, 2)], (2, 1, True)), ([(0, 0)], (0, 0, False))]
+)
 def test_fewer_than_two_grades(spark, rows, expected):
     docs = numbered(spark, ["some text"])
     assert_rows(grade_documents(docs, fit_quality_model(docs, ratings(spark, rows))), [(0, 0, *expected)])
