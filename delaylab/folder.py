@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +27,16 @@ class Folder:
         """Whether any entry in this folder matches a glob pattern."""
         return bool(self._files.globStatus(self._new_path(self._path, pattern)))
 
+    def read_text(self, name: str) -> str:
+        """The content of a small file in this folder."""
+        with closing(self._files.open(self._new_path(self._path, name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a new small file into this folder."""
+        with closing(self._files.create(self._new_path(self._path, name), False)) as stream:
+            stream.write(text.encode())
+
     @contextmanager
     def draft(self) -> Iterator[str]:
         """A hidden path to write to, which becomes this folder if the ``with`` block succeeds."""

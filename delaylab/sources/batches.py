@@ -4,9 +4,11 @@ A batch is written to a hidden folder and then renamed to ``batch=<n>``. Nothing
 Like Spark's streaming checkpoints, this needs one writer at a time and an atomic rename.
 """
 
-from collections.abc import Sequence
+import json
+from bisect import bisect_left
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylab.folder import Folder
@@ -14,6 +16,9 @@ from delaylab.operators.lookup import attach, join_on
 from delaylab.operators.ranking import top_per_group
 
 BATCHES_PER_SNAPSHOT = 32
+# Partition numbers wrap around here, which bounds a table's index whatever its keys are.
+MAX_PARTITIONS = 4096
+_INDEX = "_partitions.json"
 
 
 class BatchTable:
@@ -23,16 +28,24 @@ class BatchTable:
         self.spark = spark
         self.path = path
 
-    def batches(self) -> list[int]:
-        return sorted(int(name.removeprefix("batch=")) for name in Folder(self.spark, self.path).names("batch=*"))
+    def batches(self) -> range:
+        return range(self.next_batch())
 
     def next_batch(self) -> int:
-        return max(self.batches(), default=-1) + 1
+        """Batches are numbered without gaps, so a few probes find the first free number."""
+
+        def is_free(number: int) -> bool:
+            return not self._folder(number).exists()
+
+        limit = 0
+        while not is_free(limit):
+            limit = 2 * limit + 1
+        return bisect_left(range(limit), True, lo=(limit + 1) // 2, key=is_free)
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Add all of ``rows`` as the next batch, or nothing if the write stops. Returns its number."""
         number = self.next_batch()
-        with Folder(self.spark, f"{self.path}/batch={number}").draft() as draft:
+        with self._folder(number).draft() as draft:
             rows.write.partitionBy(*partition_by).parquet(draft)
         return number
 
@@ -42,17 +55,63 @@ class BatchTable:
         reader = self.spark.read.schema(f"{schema}, batch int") if schema else self.spark.read
         return reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
 
+    def _folder(self, number: int) -> Folder:
+        return Folder(self.spark, f"{self.path}/batch={number}")
+
+
+class PartitionedTable(BatchTable):
+    """Batches that are split by a whole number, such as the week, so that a reader opens only what it needs.
+
+    Each batch also holds the table's index as of that batch: which batches have rows of which partition.
+    """
+
+    def add(self, rows: DataFrame, partition: Column, replaces: Collection[int] = ()) -> int:
+        """Add ``rows`` as the next batch, superseding the earlier rows of the partitions in ``replaces``."""
+        number, index = self.next_batch(), self.index()
+        index = {part: batches for part, batches in index.items() if part not in replaces}
+        with self._folder(number).draft() as draft:
+            rows.withColumn("part", _wrapped(partition)).write.partitionBy("part").parquet(draft)
+            written = Folder(self.spark, draft)
+            for name in written.names("part=*"):
+                index.setdefault(int(name.removeprefix("part=")), []).append(number)
+            written.write_text(_INDEX, json.dumps({"schema": rows.schema.toDDL(), "index": list(index.items())}))
+        return number
+
+    def index(self) -> dict[int, list[int]]:
+        """The batches that hold each partition's rows, oldest first."""
+        return dict(self._latest()["index"]) if self.batches() else {}
+
+    def index_of(self, rows: DataFrame, *partitions: Column) -> dict[int, list[int]]:
+        """The part of the ``index`` that any of the expressions reaches for any of ``rows``."""
+        reached = rows.select(F.explode(F.array(*map(_wrapped, partitions)))).distinct().collect()
+        index = self.index()
+        return {part: index[part] for (part,) in reached if part in index}
+
+    def read_indexed(self, index: Mapping[int, Sequence[int]]) -> DataFrame:
+        """The rows of some batches of some partitions, with their ``batch``."""
+        paths = [f"{self.path}/batch={number}/part={part}" for part, batches in index.items() for number in batches]
+        reader = self.spark.read.schema(f"{self._latest()['schema']}, batch int, part int")
+        return (reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()).drop("part")
+
+    def read_batch(self, number: int) -> DataFrame:
+        return self.read([number], self._latest()["schema"]).drop("batch", "part")
+
+    def _latest(self) -> dict:
+        if (number := self.next_batch()) == 0:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return json.loads(self._folder(number - 1).read_text(_INDEX))
+
 
 class KeyedTable:
-    """A table with one row per key, changed by upserts.
+    """A table with one row per key, changed by upserts. ``partition`` is a whole number that follows from the key.
 
-    An upsert writes only the changed rows, and reading lays them over the latest full snapshot. A
-    new snapshot every ``BATCHES_PER_SNAPSHOT`` batches keeps that cheap; older batches are then no
-    longer read and can be expired.
+    An upsert writes only the changed rows, and reading lays them over their partition's snapshot. A partition
+    that has gathered ``BATCHES_PER_SNAPSHOT`` batches gets a new snapshot; the others are left as they are.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
-        self._log = BatchTable(spark, path)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition: Column | None = None) -> None:
+        self._log = PartitionedTable(spark, path)
+        self._partition = F.lit(0) if partition is None else partition
         self.keys = keys
 
     def exists(self) -> bool:
@@ -60,32 +119,29 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Insert or replace rows, at most one per key. They are computed once and returned as stored."""
-        number = self._log.next_batch()
-        if number > 0 and number % BATCHES_PER_SNAPSHOT == 0:
-            self._log.append(self.read())
-        return self._log.read([self._log.append(changes)], changes.schema.toDDL()).drop("batch")
+        crowded = {part: batches for part, batches in self._log.index().items() if len(batches) >= BATCHES_PER_SNAPSHOT}
+        if crowded:
+            self._log.add(self._current(crowded), self._partition, replaces=crowded)
+        return self._log.read_batch(self._log.add(changes, self._partition))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        latest = self._log.next_batch() - 1
-        if latest < 0:
-            raise FileNotFoundError(f"nothing has been written to {self._log.path}")
-        start = latest - latest % BATCHES_PER_SNAPSHOT
-        snapshot = self._log.read([start]).drop("batch")
-        if start == latest:
-            return snapshot
-        versions = self._log.read(range(start + 1, latest + 1), snapshot.schema.toDDL())
-        return self._overlay(snapshot, top_per_group(versions, self.keys, [F.desc("batch")], 1))
+        return self._current(self._log.index())
 
     def matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``wanted``, whose columns are keys and hold no null.
-
-        The range of its first column reaches the scan, which skips the batches that lie outside it.
-        """
-        leading = F.col(wanted.columns[0])
-        nearby = self.read().where(leading.between(*wanted.agg(F.min(leading), F.max(leading)).first()))
+        """The current rows that agree with a row of ``wanted``, which holds the keys that decide the partition."""
+        nearby = self._current(self._log.index_of(wanted, self._partition))
         return attach(nearby, wanted.distinct(), wanted.columns, "left_semi")
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        unchanged = join_on(rows, changes.select(*self.keys), self.keys, "left_anti")
-        return unchanged.unionByName(changes.select(*rows.columns))
+    def _current(self, index: Mapping[int, Sequence[int]]) -> DataFrame:
+        snapshots = self._log.read_indexed({part: batches[:1] for part, batches in index.items()}).drop("batch")
+        later = {part: batches[1:] for part, batches in index.items() if len(batches) > 1}
+        if not later:
+            return snapshots
+        changes = top_per_group(self._log.read_indexed(later), self.keys, [F.desc("batch")], 1)
+        unchanged = join_on(snapshots, changes.select(*self.keys), self.keys, "left_anti")
+        return unchanged.unionByName(changes.select(*snapshots.columns))
+
+
+def _wrapped(partition: Column) -> Column:
+    return F.coalesce(F.pmod(partition, F.lit(MAX_PARTITIONS)), F.lit(0)).cast("int")

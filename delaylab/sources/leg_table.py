@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from delaylab.schema import KNOWN_AT_TAKE_OFF, TARGET
 from delaylab.sources.batches import KeyedTable
 
+# Ids that are handed out in order keep a batch within a few partitions. Others are stored just as correctly.
+LEGS_PER_PARTITION = 2**24
+
 
 def leg_updates(departures: DataFrame, arrivals: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Both feeds as one: ``leg_id`` with a ``departure`` of the given columns or an arrival ``report``."""
@@ -31,7 +34,7 @@ class LegTable:
     """What was known of each leg at take-off, with its latest arrival delay and no forbidden column."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, ["leg_id"])
+        self._table = KeyedTable(spark, path, ["leg_id"], F.expr(f"leg_id DIV {LEGS_PER_PARTITION}"))
 
     def merge(self, departures: DataFrame, arrivals: DataFrame) -> None:
         """Apply one batch of both feeds. Only its legs are written; applying it again changes nothing."""

@@ -25,11 +25,11 @@ class DailyAccuracySink(UpsertSink):
     """Stores ``baseline_outcomes`` and keeps the accuracy of each day up to date.
 
     A correction replaces a leg's error instead of adding one, which a streaming aggregate cannot do.
-    So the days that a batch touches are measured again from their stored legs.
+    So the days that a batch touches are measured again from their legs, which are stored by week.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, ["event_date", "leg_id"])
+        super().__init__(spark, folder, ["event_date", "leg_id"], F.floor(F.unix_date("event_date") / 7))
         self._days = KeyedTable(spark, f"{folder}/days", ["event_date"])
 
     def store(self, changes: DataFrame) -> None:

@@ -23,10 +23,21 @@ class LiveJob:
     transform: Callable[..., DataFrame]
     sink: Sink
     feeds: tuple[str, ...] = ("departures",)
-
-    def follow(self, spark: SparkSession, inbox: str, interval: str | None = None) -> StreamingQuery:
-        """Start or resume on the Parquet files that appear in ``<inbox>/<feed>``."""
-        streams = (read_feed(spark, f"{inbox}/{feed}", SCHEMAS[feed]) for feed in self.feeds)
+    can_forget: bool = True
+
+    def follow(
+        self, spark: SparkSession, inbox: str, interval: str | None = None, forget_after: str | None = None
+    ) -> StreamingQuery:
+        """Start or resume on the Parquet files that appear in ``<inbox>/<feed>``.
+
+        Every report is remembered, so none is ever too late. ``forget_after``, such as "30 days", bounds that
+        state instead: reports whose event lies further behind the newest are forgotten, and dropped if they come.
+        """
+        if forget_after and not self.can_forget:
+            raise ValueError("this job keeps its state by leg and not by time, so it cannot forget")
+        streams = [read_feed(spark, f"{inbox}/{feed}", SCHEMAS[feed]) for feed in self.feeds]
+        if forget_after:
+            streams = [stream.withWatermark("event_at", forget_after) for stream in streams]
         return self.sink.start(self.transform(*streams), interval)
 
     def backfill(self, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +68,7 @@ def labels(spark: SparkSession, folder: str) -> LiveJob:
 
 def daily_accuracy(spark: SparkSession, folder: str) -> LiveJob:
     """Keeps the baseline's accuracy on each day."""
-    return LiveJob(accuracy.baseline_outcomes, accuracy.DailyAccuracySink(spark, folder), BOTH_FEEDS)
+    return LiveJob(accuracy.baseline_outcomes, accuracy.DailyAccuracySink(spark, folder), BOTH_FEEDS, can_forget=False)
 
 
 def outlier_alerts(history: DataFrame, folder: str) -> LiveJob:

@@ -1,11 +1,11 @@
 """Joining the live feeds into labelled examples. Either side may come first, however late.
 
 Spark's stream-stream join would keep both feeds in its state store for good and could not split a
-leg with a flood of reports. Here each micro-batch is stored as Parquet and joined to the earlier ones
-as a batch job, in which adaptive execution splits hot keys.
+leg with a flood of reports. Here each micro-batch is stored as Parquet, by week, and joined to the earlier
+events of the weeks that it touches. That is a batch job, in which adaptive execution splits hot keys.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,7 @@ from delaylab.flights import flown
 from delaylab.functions.calendar import SECONDS_PER_DAY
 from delaylab.operators.cleaning import drop_missing
 from delaylab.schema import PREDICTORS, TARGET
-from delaylab.sources.batches import BatchTable
+from delaylab.sources.batches import BatchTable, PartitionedTable
 from delaylab.streaming.feeds import first_deliveries
 from delaylab.streaming.sinks import launch
 
@@ -50,7 +50,7 @@ class LabelingSink:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-        self._events = BatchTable(spark, f"{folder}/events")
+        self._events = PartitionedTable(spark, f"{folder}/events")
         self._examples = BatchTable(spark, f"{folder}/table")
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -65,12 +65,17 @@ class LabelingSink:
             # The stream remembers a batch's deliveries only once its rows have been computed.
             events.write.format("noop").mode("append").save()
         else:
-            self._events.append(events)
+            self._events.add(events, _week())
         if batch_id not in self._examples.batches():
-            self._examples.append(self._completed_by(batch_id, events.schema.toDDL()))
+            self._examples.append(self._completed_by(batch_id))
 
-    def _completed_by(self, batch_id: int, schema: str) -> DataFrame:
-        new, time = self._events.read([batch_id], schema), F.col("event_micros")
-        span = new.agg(F.min(time) - LONGEST_FLIGHT_MICROS, F.max(time) + LONGEST_FLIGHT_MICROS).first()
-        earlier = self._events.read(range(batch_id), schema).where(time.between(*span))
+    def _completed_by(self, batch_id: int) -> DataFrame:
+        new = self._events.read_batch(batch_id)
+        nearby = self._events.index_of(new, _week(-LONGEST_FLIGHT_MICROS), _week(LONGEST_FLIGHT_MICROS))
+        before = {week: [number for number in batches if number < batch_id] for week, batches in nearby.items()}
+        earlier = self._events.read_indexed(before).drop("batch")
         return matched_examples(new.unionByName(earlier), new).unionByName(matched_examples(new, earlier))
+
+
+def _week(shift_micros: int = 0) -> Column:
+    return F.expr(f"(event_micros + {shift_micros}) DIV {7 * SECONDS_PER_DAY * 1_000_000}")

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from delaylab.sources.batches import KeyedTable
@@ -52,10 +52,10 @@ class AppendSink:
 class UpsertSink:
     """A ``Sink`` that stores the latest row of each group of a streaming aggregate."""
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], partition: Column | None = None) -> None:
         self._spark = spark
         self._folder = folder
-        self._table = KeyedTable(spark, f"{folder}/table", keys)
+        self._table = KeyedTable(spark, f"{folder}/table", keys, partition)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         writer = stream.writeStream.outputMode("update").foreachBatch(lambda changes, _: self.store(changes))

@@ -23,6 +23,25 @@ def test_upserts_keep_the_latest_row_of_each_key_across_snapshots(spark, tmp_pat
     assert_rows(table.matching(frame(spark, "key int", [(1,), (1,), (3,), (9,)])), [(1, "f"), (3, "d")])
 
 
+def test_after_forty_batches_a_change_opens_and_rewrites_only_its_partition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 8)
+    table = KeyedTable(spark, str(tmp_path), ["day"], F.expr("day DIV 7"))
+
+    def change(day, value):
+        return spark.sql(f"SELECT {day} AS day, '{value}' AS value")
+
+    for day in range(40):
+        table.upsert(change(day, "first"))
+    for value in ("second", "third"):
+        table.upsert(change(16, value))
+    assert {folder.name for folder in tmp_path.glob("batch=4?/part=*")} == {"part=2"}
+
+    found = table.matching(change(16, "").select("day"))
+    assert {"/".join(file.split("/")[-3:-1]) for file in found.inputFiles()} == {"batch=41/part=2", "batch=42/part=2"}
+    assert_rows(found, [(16, "third")])
+    assert_rows(table.read(), [(day, "third" if day == 16 else "first") for day in range(40)])
+
+
 def test_a_stopped_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.upsert(spark.range(2).withColumn("value", F.lit("old")))

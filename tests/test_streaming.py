@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from delaylab.plans import sql
-from delaylab.schema import SCHEDULED_DATE
+from delaylab.schema import PREDICTORS, SCHEDULED_DATE
 from delaylab.sources.tables import SCHEMAS, read_table
 from delaylab.streaming import accuracy, departures, jobs, labeling
 from delaylab.streaming.feeds import read_feed, replay
@@ -112,17 +112,36 @@ def test_a_running_job_picks_up_new_deliveries(spark, odd_dir, tmp_path):
     assert_matches_sql(job.sink.read(), odd_dir, sql.statement("stream_daily_volume"))
 
 
-def test_a_watermark_bounds_what_is_remembered(spark, tmp_path):
-    days = [{"leg_id": n, "event_at": NOON + timedelta(days=n), "sent_at": NOON, "cancelled": 0} for n in range(50)]
-    stored = table_of(spark, "departures", days)
-    stored.write.parquet(f"{tmp_path}/inbox")
-    feed = read_feed(spark, f"{tmp_path}/inbox", stored.schema).withWatermark("event_at", "10 days")
+@pytest.mark.parametrize("make_job", [jobs.departure_features, jobs.daily_volume, jobs.column_profile, jobs.labels])
+def test_a_job_that_may_forget_lets_old_reports_go(spark, tmp_path, make_job):
+    days = [{"leg_id": n, "report_id": n, "event_at": NOON + timedelta(days=n)} for n in range(50)]
+    job = make_job(spark, f"{tmp_path}/out")
+    for feed in job.feeds:
+        reports = [day | {"sent_at": NOON, "cancelled": 0, "arr_delay": 1.0} for day in days]
+        table_of(spark, feed, reports).write.parquet(f"{tmp_path}/{feed}")
 
-    sink = AppendSink(spark, f"{tmp_path}/out")
-    query = sink.start(departures.departure_features(feed))
+    query = job.follow(spark, str(tmp_path), forget_after="10 days")
     query.awaitTermination()
-    assert sink.read().count() == 50
-    assert query.lastProgress.stateOperators[0].numRowsRemoved == 40
+    assert not job.sink.read().isEmpty()
+    removed = [state.numRowsRemoved for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"]
+    assert removed == [40] * len(job.feeds)
+
+
+def test_a_batch_of_events_opens_only_the_weeks_around_it(spark, tmp_path):
+    sink = labeling.LabelingSink(spark, str(tmp_path))
+    fields = ", ".join(f"1 AS {name}" for name in (*PREDICTORS, "arr_delay", "sent_at"))
+
+    def event(leg, hour, report="NULL"):
+        keys = f"{leg} AS leg_id, bigint({report}) AS report_id, {hour}L * 3600000000 AS event_micros"
+        return spark.sql(f"SELECT {keys}, {fields}")
+
+    # Each leg leaves in the last hour of its week, and the last one lands in the next.
+    for week in range(4):
+        sink.store(event(week, 168 * week + 167), week)
+    for file in tmp_path.glob("events/batch=[012]/*/*.parquet"):
+        file.write_bytes(b"no longer readable")
+    sink.store(event(3, 168 * 4 + 1, report=9), 4)
+    assert rows_of(sink.read().select("leg_id", "report_id")) == [(3, 9)]
 
 
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
