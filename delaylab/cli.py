@@ -12,9 +12,10 @@ from delaylab.application import DEFAULT_MODELS, TUNED_FOREST, run_on_files, run
 from delaylab.flights import flown
 from delaylab.folder import Folder
 from delaylab.ml.delay_model import DelayModel
+from delaylab.ml.registry import ModelRegistry
 from delaylab.ml.trees import NoTrainingRows
 from delaylab.plans.catalog import JOBS
-from delaylab.reporting import log, report
+from delaylab.reporting import log, output_folder, show
 from delaylab.sources.flight_files import read_flights
 from delaylab.sources.flight_table import FlightTable
 from delaylab.sources.tables import read_table
@@ -36,21 +37,22 @@ def train(args: Namespace) -> None:
         outcome = run_on_table(spark, args.table, **options)
     else:
         outcome = run_on_files(spark, args.location, **options)
-    if args.output:
-        outcome.save(args.output)
+    outcome.save(output_folder(spark, args.output, "train"))
 
 
 def score(args: Namespace) -> None:
     """Predict the arrival delay of every flight that took off, with a stored model."""
     spark = _session()
-    DelayModel.load(spark, args.model).score(flown(read_flights(spark, args.location))).write.parquet(args.output)
+    registry = ModelRegistry(spark, args.model)
+    model = registry.serving() if registry.serving_version() else DelayModel.load(spark, args.model)
+    model.score(flown(read_flights(spark, args.location))).write.parquet(args.output)
 
 
 def load(args: Namespace) -> None:
     """Add new files to a typed table and quarantine their damaged lines. Safe to repeat."""
     table = FlightTable(_session(), args.output)
     table.load(args.location)
-    report("lines in quarantine", table.quarantine().groupBy("reason").count())
+    show("lines in quarantine", table.quarantine().groupBy("reason").count())
 
 
 def watch(args: Namespace) -> None:
@@ -68,16 +70,20 @@ def follow(args: Namespace) -> None:
         job = WITH_HISTORY[args.job](read_table(spark, args.history, "flights"), args.output)
     else:
         sys.exit(f"delaylab: {args.job} needs --history")
-    job.follow(spark, args.inbox, args.every).awaitTermination()
+    if args.forget_after and not job.can_forget:
+        sys.exit(f"delaylab: {args.job} cannot forget")
+    job.follow(spark, args.inbox, args.every, args.forget_after).awaitTermination()
 
 
 def run(args: Namespace) -> None:
     """Run a ready-made job on a folder of Parquet tables."""
-    result = JOBS[args.job](_session(), args.data_dir)
+    job = JOBS[args.job]
+    options = {"output": args.deliver_to} if "output" in inspect.signature(job).parameters else {}
+    result = job(_session(), args.data_dir, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
-        report(args.job, result)
+        show(args.job, result)
 
 
 def jobs(args: Namespace) -> None:
@@ -115,7 +121,7 @@ def _parser() -> ArgumentParser:
 
     scoring = add(score)
     scoring.add_argument("location", nargs="+", help=_FILES)
-    scoring.add_argument("--model", required=True, help="the folder of a stored model")
+    scoring.add_argument("--model", required=True, help="the folder of a stored model, or of a registry of versions")
     scoring.add_argument("--output", required=True, help="a new folder for the predictions")
 
     loading = add(load)
@@ -133,11 +139,13 @@ def _parser() -> ArgumentParser:
     following.add_argument("--history", help=f"the folder with flights.parquet, for {' and '.join(WITH_HISTORY)}")
     following.add_argument("--output", required=True, help="the folder of the table and its checkpoint")
     following.add_argument("--every", metavar="INTERVAL", help=_EVERY)
+    following.add_argument("--forget-after", metavar="INTERVAL", help="bound the state, and drop reports this late")
 
     running = add(run)
     running.add_argument("job", choices=JOBS, metavar="job", help="a name from 'delaylab jobs'")
     running.add_argument("data_dir", help="the folder with flights.parquet and the other tables")
     running.add_argument("--output", help="a new folder for the result; otherwise its first rows are shown")
+    running.add_argument("--deliver-to", help="a folder for the reports and models that the job makes on its way")
 
     add(jobs)
     return parser

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylab.functions import calendar
-from delaylab.functions.numbers import nan_to_null
+from delaylab.functions.numbers import matches, nan_to_null
 from delaylab.operators.cleaning import drop_cancelled, drop_leakage, drop_missing, float_columns, is_complete
 from delaylab.operators.encoding import daily_volume
-from delaylab.schema import CANCELLED, FORBIDDEN, MODEL_FIELDS, REQUIRED, SCHEDULED_DATE
+from delaylab.operators.lookup import attach
+from delaylab.schema import CANCELLED, FORBIDDEN, PREDICTORS, REQUIRED, SCHEDULED_DATE, TARGET
 
 CALENDAR_FEATURES = ("part_of_day", "is_weekend", "season", "flight_date")
 VOLUME = "daily_flight_volume"
@@ -17,6 +18,9 @@ VOLUME = "daily_flight_volume"
 # The prediction that every model should beat: a flight arrives as late as it left.
 BASELINE = "dep_delay"
 
+# What airlines write for an aircraft whose marking they do not know.
+PLACEHOLDER_TAILS = ("0", "000000", "NOTAIL", "UNKNOW", "UNKNOWN")
+
 
 def flown(flights: DataFrame, complete_in: Sequence[str] = ()) -> DataFrame:
     """The flights that took off and lack none of ``complete_in``, without the forbidden columns."""
@@ -29,11 +33,11 @@ def flown_legs(departures: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def is_usable(flights: DataFrame) -> Column:
-    """True if a model can learn from a flight: its delay and all predictors are present and finite."""
+    """True if a model can learn from a flight: all predictors are present and its delay is finite."""
     floats = float_columns(flights)
     # Null and NaN fail the comparison too. One test per column spares text columns a repeated conversion.
-    tests = (f"abs({name}) < double('inf')" if name in floats else f"{name} IS NOT NULL" for name in MODEL_FIELDS)
-    return F.expr(" AND ".join(tests))
+    tests = [f"{name} <= double('inf')" if name in floats else f"{name} IS NOT NULL" for name in PREDICTORS]
+    return F.expr(" AND ".join([*tests, f"abs({TARGET}) < double('inf')"]))
 
 
 def usable(flights: DataFrame) -> DataFrame:
@@ -68,29 +72,34 @@ def with_volume(flights: DataFrame) -> DataFrame:
 def with_airport_volume(flights: DataFrame) -> DataFrame:
     """Add ``scheduled_hour`` and ``hourly_departures``, the flights due to leave the same airport in that hour.
 
-    Only flights with an origin and a full schedule can be placed; the others are left out.
+    The hour is null for an impossible clock, and the count also without an origin or a full date.
     """
-    placed = _timetabled(flights, "origin").withColumn("scheduled_hour", F.expr("CAST(crs_dep_time DIV 100 AS int)"))
-    return daily_volume(placed, ["origin", *SCHEDULED_DATE, "scheduled_hour"], "hourly_departures")
+    hour = F.when(calendar.is_clock(F.col("crs_dep_time")), F.expr("CAST(crs_dep_time DIV 100 AS int)"))
+    timed, slot = flights.withColumn("scheduled_hour", hour), ["origin", *SCHEDULED_DATE, "scheduled_hour"]
+    return attach(timed, drop_missing(timed, slot).groupBy(*slot).agg(F.count("*").alias("hourly_departures")), slot)
 
 
-def with_previous_leg(flights: DataFrame) -> DataFrame:
+def with_previous_leg(flights: DataFrame, placeholders: Sequence[str] = PLACEHOLDER_TAILS) -> DataFrame:
     """Add the flight's ``leg_no`` in its aircraft's day, with the schedule and departure delay of the leg before.
 
-    Only flights with a tail number and a full schedule can be placed; the others are left out. Records
-    of one aircraft and minute are one leg, with the greatest of their delays. The window therefore
-    sees at most 1,440 rows, even under a placeholder that stands for thousands of aircraft.
+    Legs are ordered by when they really left, schedule plus delay, so the previous one is known at take-off.
+    Records of one aircraft and minute are one leg, described by the latest schedule among them. All three
+    values are null for a flight without a date or a time, or whose tail is a placeholder or no marking at all.
     """
-    placed, day = _timetabled(flights, "tail_num"), ["tail_num", *SCHEDULED_DATE]
-    leg, in_order = [*day, "crs_dep_time"], Window.partitionBy(*day).orderBy("crs_dep_time")
-    delays = placed.groupBy(*leg).agg(F.max(nan_to_null("dep_delay")).alias("delay"))
-    legs = delays.select(
+    tail = F.upper(F.trim("tail_num"))
+    is_aircraft = matches(tail, "[A-Z0-9-]{1,10}") & ~tail.isin(list(placeholders))
+    left_at = F.round(calendar.clock_minutes(F.col("crs_dep_time")) + nan_to_null("dep_delay"))
+    timed, day = flights.withColumn("_left_at", left_at.try_cast("bigint")), ["tail_num", *SCHEDULED_DATE]
+    leg, in_order = [*day, "_left_at"], Window.partitionBy(*day).orderBy("_left_at")
+    placed = drop_missing(timed, leg).where(is_aircraft)
+    departures = placed.groupBy(*leg).agg(F.max(F.struct("crs_dep_time", "dep_delay")).alias("departure"))
+    legs = departures.select(
         *leg,
         F.row_number().over(in_order).alias("leg_no"),
-        F.lag("crs_dep_time").over(in_order).alias("previous_crs_dep_time"),
-        F.lag("delay").over(in_order).alias("previous_dep_delay"),
+        F.lag("departure.crs_dep_time").over(in_order).alias("previous_crs_dep_time"),
+        F.lag("departure.dep_delay").over(in_order).alias("previous_dep_delay"),
     )
-    return placed.join(legs, leg)
+    return timed.join(legs, leg, "left").drop("_left_at")
 
 
 def day_counts() -> list[Column]:
@@ -100,7 +109,12 @@ def day_counts() -> list[Column]:
 
 
 def row_losses(flights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, the rows that each step on the way to the labelled set loses, and those that are left."""
+    """The ``row_loss_counts`` of each group."""
+    return flights.groupBy(*by).agg(*row_loss_counts(flights))
+
+
+def row_loss_counts(flights: DataFrame) -> list[Column]:
+    """Aggregates of the rows that each step on the way to the labelled set loses, and of those that are left."""
     fates = {
         "n_lost_cancelled": ~F.col(CANCELLED).eqNullSafe(0),
         "n_lost_missing": ~is_complete(flights, REQUIRED),
@@ -108,9 +122,9 @@ def row_losses(flights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "n_usable": F.lit(True),
     }
     fate = F.coalesce(*(F.when(befalls, number) for number, befalls in enumerate(fates.values())))
-    counts = (F.count_if(F.col("_fate") == number).alias(name) for number, name in enumerate(fates))
-    totals = flights.withColumn("_fate", fate).groupBy(*by).agg(F.count("*").alias("n_rows"), *counts)
-    return totals.withColumn("usable_share", F.try_divide("n_usable", "n_rows"))
+    counts = {"n_rows": F.count("*")} | {name: F.count_if(fate == number) for number, name in enumerate(fates)}
+    counts["usable_share"] = F.try_divide(counts["n_usable"], counts["n_rows"])
+    return [count.alias(name) for name, count in counts.items()]
 
 
 def inconsistencies(flights: DataFrame) -> DataFrame:
@@ -132,7 +146,3 @@ def inconsistencies(flights: DataFrame) -> DataFrame:
     }
     found = F.stack(F.lit(len(problems)), *(F.when(holds, name) for name, holds in problems.items()))
     return flights.select("*", found.alias("problem")).where(F.col("problem").isNotNull())
-
-
-def _timetabled(flights: DataFrame, place: str) -> DataFrame:
-    return drop_missing(flights, [place, *SCHEDULED_DATE]).where(calendar.is_clock(F.col("crs_dep_time")))

@@ -1,9 +1,9 @@
 """The model's inputs, and the labelled set that flights become."""
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +23,6 @@ LIVE_INPUTS = tuple(name for name in INPUTS if name != VOLUME)
 ONE_HOT = ("part_of_day", "season")
 CATEGORIES = (*CODES, *ONE_HOT)
 
-MIN_ROWS_PER_FILE = 10_000
-# With this many rows per core, the input's own splits keep every core busy.
-ROWS_PER_INPUT_SPLIT = 1_000_000
-
 
 def input_columns(inputs: Sequence[str]) -> list[str]:
     """The column that holds each input once it is ready for the vector."""
@@ -68,11 +64,11 @@ class FeatureEncoder:
 
     def encode(self, flights: DataFrame) -> DataFrame:
         """Add the rank of each of the ``CATEGORIES``."""
-        return self.vocabulary.encode(flights, CATEGORIES, unknown="keep")
+        return self.vocabulary.encode(flights, CATEGORIES, unknown="keep", listed=ONE_HOT)
 
     def with_vector(self, encoded: DataFrame) -> DataFrame:
         """Set ``features`` to the ML vector of encoded flights that lack no numeric input."""
-        return self._with_features(encoded.drop("features"), feature_vector)
+        return self._with_features(encoded.drop("features"), partial(feature_vector, finite=True))
 
     def with_array(self, encoded: DataFrame) -> DataFrame:
         """Set ``features`` to a plain array, for storage and for tools other than Spark ML."""
@@ -120,20 +116,10 @@ class Examples:
     def stored(self, keep: Sequence[str] = ()) -> Iterator[DataFrame]:
         """``labeled`` with the encoded inputs and ``keep``, as a table for the length of a ``with`` block.
 
-        Boosting pairs rows with their residuals by position, so a partition that is lost with its
-        executor must come back exactly as it was. The table holds plain columns, which are far
-        smaller than vectors, and the vector is put together on reading.
+        The table holds plain columns, which are far smaller than vectors, and the vector is put together
+        on reading.
         """
         inputs = (f"{name}_encoded" if name in CATEGORIES else name for name in self.encoder.inputs)
         encoded = self.encoder.encode(self.flights).select(self.row_id, *keep, *inputs, F.col(TARGET).alias("label"))
-        with scratch_table(self._spread(encoded), "examples") as table:
+        with scratch_table(encoded, "examples") as table:
             yield self.encoder.with_vector(table)
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """Deal a small input out to the cores in a repeatable way. A large one is not shuffled."""
-        n_rows = self.encoder.vocabulary.n_rows("season")
-        n_cores = rows.sparkSession.sparkContext.defaultParallelism
-        if n_rows >= n_cores * ROWS_PER_INPUT_SPLIT:
-            return rows
-        n_files = max(min(n_cores, math.ceil(n_rows / MIN_ROWS_PER_FILE)), 1)
-        return rows.repartition(n_files, self.row_id).sortWithinPartitions(self.row_id)

@@ -1,14 +1,17 @@
 """Random forests and boosted trees for tables of ``features`` and ``label``."""
 
 import math
-from collections.abc import Callable, Collection, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
+import numpy as np
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from delaylab.operators.splitting import SEED
-from delaylab.parallel import MAX_CONCURRENT_JOBS, Item, Result, parallel_map
-from delaylab.reporting import log, result_table
+from delaylab.reporting import result_table
 
 Ensemble = RandomForestRegressionModel | GBTRegressionModel
 Learner = Callable[..., Ensemble]
@@ -21,13 +24,9 @@ STEP_SIZE = 0.1
 
 PASSES_PER_CHECKPOINT = 25
 
-# Finding the best subset of k categories costs a tree about k * k steps at every node.
-MAX_UNORDERED_CATEGORIES = 5_000
-
-# Each task sends a full histogram per tree node. That is most of its work unless it has this many rows,
-# and this many for each leaf that a tree can have.
-MIN_ROWS_PER_TASK = 100_000
-MIN_ROWS_PER_LEAF = 64
+# Each task sends a full histogram per tree node, which costs about as much as reading this many rows.
+TASK_OVERHEAD_ROWS = 8_000
+MAX_ROWS_PER_TASK = 1_000_000
 # A running fit caches its own binned copy of the rows. This many take about a gigabyte.
 CACHED_ROWS_PER_CORE = 4_000_000
 
@@ -40,17 +39,17 @@ def fit_random_forest(
     train: DataFrame, n_trees: int = N_TREES, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS, seed: int = SEED
 ) -> RandomForestRegressionModel:
     """Grow trees on bootstrap samples, trying a third of the features at each split."""
-    rows = _trainable(train)
-    return RandomForestRegressor(
+    forest = RandomForestRegressor(
         numTrees=n_trees,
         maxDepth=max_depth,
-        maxBins=bins_needed(rows, max_bins),
+        maxBins=bins_needed(train, max_bins),
         featureSubsetStrategy="onethird",
         seed=seed,
         # In deep trees, remembering each row's node is cheaper than walking down from the root at every pass.
         cacheNodeIds=max_depth > MAX_DEPTH,
         checkpointInterval=PASSES_PER_CHECKPOINT,
-    ).fit(rows)
+    )
+    return _fit(forest, train)
 
 
 def fit_gbt(
@@ -62,29 +61,13 @@ def fit_gbt(
     seed: int = SEED,
 ) -> GBTRegressionModel:
     """Grow gradient-boosted trees under squared loss."""
-    rows = _trainable(train)
-    n_bins = bins_needed(rows, max_bins)
-    return GBTRegressor(maxIter=n_trees, maxDepth=max_depth, maxBins=n_bins, stepSize=step_size, seed=seed).fit(rows)
+    n_bins = bins_needed(train, max_bins)
+    return _fit(GBTRegressor(maxIter=n_trees, maxDepth=max_depth, maxBins=n_bins, stepSize=step_size, seed=seed), train)
 
 
 LEARNERS: dict[str, Learner] = {"random_forest": fit_random_forest, "boosted_trees": fit_gbt}
 
 
-def run_trials(
-    rows: DataFrame, trial: Callable[[DataFrame, Item], Result], items: Collection[Item], max_depth: int = MAX_DEPTH
-) -> list[Result]:
-    """Call ``trial(rows, item)``, which grows trees up to ``max_depth`` on the stored ``rows``, for each item.
-
-    On a small table the trials run side by side, each on its share of the cores. The larger the
-    table, the fewer run at once, down to one that has all the memory to itself.
-    """
-    n_rows, n_cores = max(rows.count(), 1), rows.sparkSession.sparkContext.defaultParallelism
-    n_at_once = max(min(len(items), MAX_CONCURRENT_JOBS, n_cores * CACHED_ROWS_PER_CORE // n_rows), 1)
-    rows_per_task = max(MIN_ROWS_PER_TASK, MIN_ROWS_PER_LEAF * 2**max_depth)
-    share = rows.coalesce(math.ceil(max(n_cores / n_at_once, n_rows / rows_per_task)))
-    return parallel_map(rows.sparkSession, lambda item: trial(share, item), items, n_at_once)
-
-
 def bins_needed(rows: DataFrame, max_bins: int = MAX_BINS) -> int:
     """``max_bins``, or more if a feature has more categories, since trees need a bin for each."""
     return max([max_bins, *map(_n_categories, _attributes(rows).get("attrs", {}).get("nominal", []))])
@@ -96,9 +79,16 @@ def predict(model: Ensemble, rows: DataFrame) -> DataFrame:
 
 
 def input_importances(model: Ensemble, slots: Sequence[str], inputs: Sequence[str]) -> dict[str, float]:
-    """Each input's share of the variance that the splits remove; ``slots`` names each feature's input."""
+    """Each input's share of the variance that the splits remove; ``slots`` names each feature's input.
+
+    The gains of all trees are pooled. For a forest, MLlib would give a weak tree as much say as a strong one.
+    """
+    gains = model.featureImportances.toArray()
+    if isinstance(model, RandomForestRegressionModel) and gains.any():
+        weights = [_variance_removed(tree._java_obj.rootNode()) for tree in model.trees]
+        gains = np.average([tree.featureImportances.toArray() for tree in model.trees], axis=0, weights=weights)
     shares = dict.fromkeys(inputs, 0.0)
-    for name, share in zip(slots, model.featureImportances.toArray().tolist(), strict=True):
+    for name, share in zip(slots, gains.tolist(), strict=True):
         shares[name] += share
     return shares
 
@@ -114,19 +104,56 @@ def describe_trees(spark: SparkSession, model: Ensemble, slots: Sequence[str]) -
     return result_table(spark, rows, "tree_no int, weight double, depth int, n_nodes int, top_input string")
 
 
-def _trainable(train: DataFrame) -> DataFrame:
-    """Have trees split a feature by rank if it has more categories than they can take, or than there are rows."""
+class _CacheBudget:
+    """Lets fits run side by side while their rows fit in memory together. A larger one runs alone."""
+
+    def __init__(self) -> None:
+        self._n_cached = 0
+        self._changed = threading.Condition()
+
+    @contextmanager
+    def reserve(self, n_rows: int, limit: int) -> Iterator[None]:
+        with self._changed:
+            self._changed.wait_for(lambda: self._n_cached == 0 or self._n_cached + n_rows <= limit)
+            self._n_cached += n_rows
+        try:
+            yield
+        finally:
+            with self._changed:
+                self._n_cached -= n_rows
+                self._changed.notify_all()
+
+
+_BUDGET = _CacheBudget()
+
+
+def _fit(estimator: RandomForestRegressor | GBTRegressor, train: DataFrame) -> Ensemble:
+    """Train on a layout that depends only on the rows, since bootstrap samples and bins follow the partitions.
+
+    MLlib refuses a feature with more categories than there are rows. Copies of no weight make up the number,
+    so that a code is unordered at every size and the trees learn only from the real rows.
+    """
     n_rows = train.count()
     if n_rows == 0:
         raise NoTrainingRows("no usable rows to train on")
-    limit = min(n_rows, MAX_UNORDERED_CATEGORIES)
-    if bins_needed(train, limit) == limit:
-        return train
-    log.info("features with more than %d categories are split by their frequency rank", limit)
-    vector = _attributes(train)
-    fitting = [feature for feature in vector["attrs"]["nominal"] if _n_categories(feature) <= limit]
-    groups = {kind: features for kind, features in (vector["attrs"] | {"nominal": fitting}).items() if features}
-    return train.withMetadata("features", {"ml_attr": vector | {"attrs": groups}})
+    n_tasks = math.ceil(max(math.sqrt(n_rows / TASK_OVERHEAD_ROWS), n_rows / MAX_ROWS_PER_TASK))
+    rows = train.select("features", "label", F.xxhash64("*").alias("lot"))
+    rows = rows.repartition(n_tasks, "lot").sortWithinPartitions("lot")
+    if (n_copies := (bins_needed(train, 1) - 1) // n_rows) > 0:
+        rows = rows.withColumn("weight", F.explode(F.array_prepend(F.array_repeat(F.lit(0.0), n_copies), 1.0)))
+        estimator.setWeightCol("weight").setMinWeightFractionPerNode(0.25 / n_rows)
+    with _BUDGET.reserve(n_rows, train.sparkSession.sparkContext.defaultParallelism * CACHED_ROWS_PER_CORE):
+        model = estimator.fit(rows)
+    model.clear(model.weightCol)
+    return model
+
+
+def _variance_removed(node: object) -> float:
+    """The fall in squared error that the splits under a tree's JVM node bring about."""
+    if node.numDescendants() == 0:
+        return 0.0
+    below = _variance_removed(node.leftChild()) + _variance_removed(node.rightChild())
+    return node.gain() * node.impurityStats().count() + below
 
 
 def _attributes(rows: DataFrame) -> dict:

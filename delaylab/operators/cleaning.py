@@ -51,15 +51,20 @@ def drop_cancelled(df: DataFrame, flag: str) -> DataFrame:
     return df.where(F.col(flag) == 0).drop(flag)
 
 
-def cancellation_audit(df: DataFrame, flag: str) -> DataFrame:
-    """One row: how many rows, and how many flagged ones, there are around ``drop_cancelled``."""
+def cancellation_counts(flag: str) -> list[Column]:
+    """Aggregates of how many rows, and how many flagged ones, there are around ``drop_cancelled``."""
     kept, flagged = F.col(flag) == 0, F.col(flag) == 1
-    return df.agg(
+    return [
         F.count("*").alias("n_rows_before"),
         F.count_if(flagged).alias("n_cancelled_before"),
         F.count_if(kept).alias("n_rows_after"),
         F.count_if(kept & flagged).alias("n_cancelled_after"),
-    )
+    ]
+
+
+def cancellation_audit(df: DataFrame, flag: str) -> DataFrame:
+    """One row of ``cancellation_counts``."""
+    return df.agg(*cancellation_counts(flag))
 
 
 def float_columns(df: DataFrame) -> list[str]:

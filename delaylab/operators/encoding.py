@@ -4,9 +4,11 @@ from collections.abc import Sequence
 from functools import cached_property
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from delaylab.functions.numbers import nan_to_null
+from delaylab.operators.cleaning import drop_missing
 from delaylab.operators.counting import frequency_counts
 from delaylab.operators.lookup import attach, broadcast_if_small, row_bytes
 from delaylab.operators.ranking import running_total
@@ -15,6 +17,9 @@ from delaylab.operators.reshape import quoted
 # What becomes of a null or unseen code: it fails the job, stays null, or gets the next free index.
 Unknown = Literal["error", "null", "keep"]
 
+# A column with so few codes can be encoded by a list in the plan instead of a join.
+MAX_LISTED_CODES = 8
+
 
 def rank_codes(counts: DataFrame) -> DataFrame:
     """Add to ``frequency_counts`` each code's ``code_index``; it is null for the null code.
@@ -29,8 +34,8 @@ def rank_codes(counts: DataFrame) -> DataFrame:
 
 class _Extent(NamedTuple):
     n_codes: int = 0
-    n_rows: int = 0
     n_bytes: int = 0
+    commonest: Sequence[str] = ()
 
 
 class Vocabulary:
@@ -40,6 +45,7 @@ class Vocabulary:
     """
 
     def __init__(self, ranks: DataFrame) -> None:
+        self.frequencies = ranks
         self.ranks = ranks.where(F.col("code").isNotNull())
 
     @classmethod
@@ -57,24 +63,23 @@ class Vocabulary:
         """The number of codes that a column has."""
         return self._extent(column).n_codes
 
-    def n_rows(self, column: str) -> int:
-        """The number of rows on which a column's codes were counted."""
-        return self._extent(column).n_rows
-
     def n_slots(self, column: str) -> int:
         """The length of a column's one-hot array."""
         return max(self.size(column) - 1, 0)
 
-    def encode(self, df: DataFrame, columns: Sequence[str], unknown: Unknown = "error") -> DataFrame:
-        """Add ``<column>_encoded``, marked as nominal so that trees treat it as unordered."""
+    def encode(
+        self, df: DataFrame, columns: Sequence[str], unknown: Unknown = "error", listed: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add ``<column>_encoded``, marked as nominal so that trees treat it as unordered.
+
+        ``listed`` names the columns that have only a handful of codes, which need no join.
+        """
         for name in columns:
-            size, encoded = self.size(name), f"{name}_encoded"
-            codes = self.ranks.where(F.col("column_name") == name).selectExpr("code AS _code", "code_index AS _index")
-            lookup = broadcast_if_small(codes, self._extent(name).n_bytes)
+            size = self.size(name)
             index = F.coalesce("_index", _index_of_unknown(unknown, name, size))
             nominal = {"ml_attr": {"type": "nominal", "num_vals": size + (unknown == "keep")}}
-            joined = df.join(lookup, F.col(name).cast("string") == F.col("_code"), "left")
-            df = joined.select("*", index.alias(encoded, metadata=nominal)).drop("_code", "_index")
+            indexed = self._indexed(df, name, name in listed)
+            df = indexed.select("*", index.alias(f"{name}_encoded", metadata=nominal)).drop("_index")
         return df
 
     def one_hot(self, encoded: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -90,12 +95,22 @@ class Vocabulary:
             vectors.append(vector.alias(f"{name}_vec", metadata={"n_slots": n_slots}))
         return encoded.select("*", *vectors)
 
+    def _indexed(self, df: DataFrame, column: str, is_listed: bool) -> DataFrame:
+        code, extent = F.col(column).cast("string"), self._extent(column)
+        if is_listed and 0 < extent.n_codes <= MAX_LISTED_CODES:
+            ranks = (F.when(code == known, float(rank)) for rank, known in enumerate(extent.commonest))
+            return df.withColumn("_index", F.coalesce(*ranks))
+        codes = self.ranks.where(F.col("column_name") == column).selectExpr("code AS _code", "code_index AS _index")
+        return df.join(broadcast_if_small(codes, extent.n_bytes), code == F.col("_code"), "left").drop("_code")
+
     def _extent(self, column: str) -> _Extent:
         return self._extents.get(column, _Extent())
 
     @cached_property
     def _extents(self) -> dict[str, _Extent]:
-        measured = self.ranks.groupBy("column_name").agg(F.count("*"), F.sum("n_rows"), F.sum(row_bytes(self.ranks)))
+        listed = F.when(F.col("code_index") < MAX_LISTED_CODES, F.struct("code_index", "code"))
+        commonest = F.sort_array(F.collect_list(listed))["code"]
+        measured = self.ranks.groupBy("column_name").agg(F.count("*"), F.sum(row_bytes(self.ranks)), commonest)
         return {name: _Extent(*extent) for name, *extent in measured.collect()}
 
 
@@ -119,6 +134,20 @@ def daily_volume(df: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
     return attach(df, df.groupBy(*keys).agg(F.count("*").alias(out)), keys)
 
 
+def earlier_means(df: DataFrame, target: str, keys: Sequence[str], period: Sequence[str]) -> DataFrame:
+    """Per key and period, the ``n`` and ``mean`` of the key's targets in all strictly earlier periods.
+
+    That is a target encoding which cannot leak. Rows with a null key or period take no part. The rows are
+    summed per period first, so the window over a busy key is only as long as its history.
+    """
+    value = nan_to_null(target)
+    known = drop_missing(df, [*keys, *period])
+    sums = known.groupBy(*keys, *period).agg(F.count(value).alias("n_values"), F.sum(value).alias("total"))
+    earlier = Window.partitionBy(*keys).orderBy(*period).rowsBetween(Window.unboundedPreceding, -1)
+    n = F.zeroifnull(F.sum("n_values").over(earlier))
+    return sums.select(*keys, *period, n.alias("n"), F.try_divide(F.sum("total").over(earlier), n).alias("mean"))
+
+
 def _index_of_unknown(unknown: Unknown, column: str, size: int) -> Column:
     match unknown:
         case "keep":

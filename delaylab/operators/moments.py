@@ -7,15 +7,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylab.functions.statistics import moments, shape
-from delaylab.operators.reshape import aggregate_stacked
+from delaylab.operators.reshape import aggregate_stacked, for_every_column
 
 SUMMARY = ("n", "n_missing", "mean", "stddev", "min_value", "max_value")
 MOMENTS = (*SUMMARY, "skewness", "kurtosis")
 
 
 def column_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """All of ``MOMENTS`` per column and group, ignoring null and NaN. Works on streams too."""
-    return aggregate_stacked(df, columns, moments("value"), by)
+    """All of ``MOMENTS`` per column and group, ignoring null and NaN. With groups it works on streams too."""
+    measured = aggregate_stacked(df, columns, moments("value"), by)
+    return measured if by else for_every_column(measured, columns)
 
 
 def summary_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

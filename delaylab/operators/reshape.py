@@ -16,6 +16,12 @@ def column_names(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))
 
 
+def for_every_column(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Complete a table of one row per ``column_name``. A column without a row gets counts of 0 and else nulls."""
+    counts = [name for name, kind in summary.dtypes if kind == "bigint"]
+    return column_names(summary.sparkSession, columns).join(summary, "column_name", "left").fillna(0, counts)
+
+
 def aggregate(df: DataFrame, by: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
     """Group and aggregate, at full speed also where a key is a double.
 

@@ -45,5 +45,10 @@ def key_bucket(key: Sequence[str], seed: int = SEED) -> Column:
     return (F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint") % N_BUCKETS).cast("int")
 
 
+def is_keyed_test(bucket: Column, train_share: float = TRAIN_SHARE) -> Column:
+    """Whether a ``key_bucket`` is on the test side."""
+    return bucket >= round(train_share * N_BUCKETS)
+
+
 def _draw(row_id: str, purpose: str, seed: int, n_outcomes: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(f"{purpose}:{seed}"), row_id), F.lit(n_outcomes))

@@ -7,17 +7,25 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaylab.operators.cleaning import drop_missing
+from delaylab.operators.cleaning import drop_missing, float_columns
 from delaylab.operators.reshape import quoted
 
+# Trees use only a number's order but refuse infinity, so in their vectors this stands in for it.
+LARGEST_NUMBER = 1e300
 
-def feature_array(df: DataFrame, columns: Sequence[str]) -> Column:
-    """``features`` as an array of doubles: numbers as they are, one-hot arrays spread out."""
-    slots = ", ".join(f"CAST({slot} AS double)" for slot in _slots(df, columns))
+
+def feature_array(df: DataFrame, columns: Sequence[str], finite: bool = False) -> Column:
+    """``features`` as an array of doubles: numbers as they are, or made ``finite``, and one-hot arrays spread out."""
+    clamped = {quoted(name) for name in float_columns(df) if finite}
+    values = (
+        f"IF(abs({slot}) = double('inf'), sign({slot}) * {LARGEST_NUMBER}D, {slot})" if slot in clamped else slot
+        for slot in _slots(df, columns)
+    )
+    slots = ", ".join(f"CAST({value} AS double)" for value in values)
     return F.expr(f"array({slots})").alias("features")
 
 
-def feature_vector(df: DataFrame, columns: Sequence[str]) -> Column:
+def feature_vector(df: DataFrame, columns: Sequence[str], finite: bool = False) -> Column:
     """``features`` as an ML vector, whose metadata tells trees which slots are unordered categories."""
     attributes = defaultdict(list)
     slots = _slots(df, columns)
@@ -28,7 +36,7 @@ def feature_vector(df: DataFrame, columns: Sequence[str]) -> Column:
         else:
             attributes["numeric"].append({"idx": index})
     metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(slots)}}
-    return array_to_vector(feature_array(df, columns)).alias("features", metadata=metadata)
+    return array_to_vector(feature_array(df, columns, finite)).alias("features", metadata=metadata)
 
 
 def assemble_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from delaylab.flights import flown
 from delaylab.operators import cleaning, outliers
 from delaylab.operators.ranking import preview
 from delaylab.parallel import together
-from delaylab.reporting import log, report, result_table
+from delaylab.reporting import output_folder, report, result_table
 from delaylab.schema import (
     ALLOWED,
     CANCELLED,
@@ -23,17 +23,20 @@ from delaylab.schema import (
 from delaylab.sources.tables import read_table
 
 
-def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_flights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Remove the columns that are unknown at take-off, the cancelled flights and their flag.
 
     Reports the constant columns, which stay so that the schema is fixed, and the cancellations.
     """
     flights = read_table(spark, data_dir, "flights")
-    together(
-        spark,
-        lambda: log.info("constant columns: %s", cleaning.constant_columns(flights, ALLOWED)),
-        lambda: report("cancellations", cleaning.cancellation_audit(flights, CANCELLED)),
-    )
+    output = output_folder(spark, output, "clean_flights")
+
+    def report_constants() -> None:
+        names = ({"column_name": name} for name in cleaning.constant_columns(flights, ALLOWED))
+        report(output, "constant_columns", result_table(spark, names, "column_name string"))
+
+    cancellations = cleaning.cancellation_audit(flights, CANCELLED)
+    together(spark, report_constants, lambda: report(output, "cancellations", cancellations))
     return flown(flights)
 
 
@@ -67,10 +70,10 @@ def prune_and_classify_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return result_table(spark, rows, schema)
 
 
-def drop_missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_missing_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Drop the flights that lack an arrival delay or a distance, and report how many those are."""
     flights = cleaning.drop_leakage(read_table(spark, data_dir, "flights"), FORBIDDEN)
-    report("rows lost", cleaning.row_loss_audit(flights, REQUIRED))
+    report(output_folder(spark, output, "drop_missing_rows"), "rows_lost", cleaning.row_loss_audit(flights, REQUIRED))
     return cleaning.drop_missing(flights, REQUIRED)
 
 

@@ -12,7 +12,7 @@ from delaylab.functions.statistics import error_metrics
 from delaylab.ml.evaluation import METRICS_SCHEMA, accuracy, holdout_accuracy, regression_metrics
 from delaylab.ml.features import INPUTS, Examples, FeatureEncoder
 from delaylab.ml.nested import boosting_rmse
-from delaylab.ml.trees import LEARNERS, Ensemble, fit_gbt, fit_random_forest, input_importances, predict, run_trials
+from delaylab.ml.trees import LEARNERS, Ensemble, fit_gbt, fit_random_forest, input_importances, predict
 from delaylab.ml.tuning import eliminate_inputs
 from delaylab.operators.outliers import collect_fences, iqr_fences, is_inlier
 from delaylab.operators.reshape import aggregate_stacked
@@ -84,14 +84,14 @@ def derived_feature_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what the derived features and the take-off information add, by training without them."""
     examples = _history(spark, data_dir)
 
-    def trial(rows: DataFrame, name: str) -> dict:
+    def trial(name: str) -> dict:
         inputs = FEATURE_SETS[name]
         train, test = train_test_split(examples.encoder.only(inputs).with_vector(rows), ROW_ID)
         scores = holdout_accuracy(fit_random_forest, train, test)
         return {"feature_set": name, "n_inputs": len(inputs), "n_rows": rows.count(), **scores}
 
-    with examples.stored() as stored:
-        trials = run_trials(stored, trial, FEATURE_SETS)
+    with examples.stored() as rows:
+        trials = parallel_map(spark, trial, FEATURE_SETS)
     return result_table(spark, trials, f"feature_set string, n_inputs int, n_rows bigint, {_TESTED}")
 
 
@@ -105,14 +105,14 @@ def outlier_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     admissions = {"all_rows": F.lit(True), "inliers_only": is_inlier(fences)}
 
-    def trial(rows: DataFrame, name: str) -> dict:
+    def trial(name: str) -> dict:
         train, test = train_test_split(rows, ROW_ID)
         admitted = train.where(admissions[name])
         counts = {"n_admitted": rows.where(admissions[name]).count(), "n_train": admitted.count()}
         return {"training_set": name, **counts, **holdout_accuracy(fit_random_forest, admitted, test)}
 
-    with examples.stored() as stored:
-        trials = run_trials(stored, trial, admissions)
+    with examples.stored() as rows:
+        trials = parallel_map(spark, trial, admissions)
     return result_table(spark, trials, f"training_set string, n_admitted bigint, n_train bigint, {_TESTED}")
 
 
@@ -147,13 +147,13 @@ def model_errors_by_delay_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose between the forest and the boosted trees by their mean RMSE over three folds of the history."""
 
-    def trial(rows: DataFrame, item: tuple[str, int]) -> dict:
+    def trial(item: tuple[str, int]) -> dict:
         model, fold = item
         scores = holdout_accuracy(LEARNERS[model], *k_folds(rows, ROW_ID)[fold])
         return {"model": model, "fold": fold, "n_rows": rows.count(), **scores}
 
-    with _history(spark, data_dir).stored() as stored:
-        trials = run_trials(stored, trial, list(itertools.product(LEARNERS, range(N_FOLDS))))
+    with _history(spark, data_dir).stored() as rows:
+        trials = parallel_map(spark, trial, list(itertools.product(LEARNERS, range(N_FOLDS))))
     chosen = min(LEARNERS, key=lambda model: fmean(row["rmse"] or 0.0 for row in trials if row["model"] == model))
     table = result_table(spark, trials, f"model string, fold int, n_rows bigint, {_TESTED}")
     return table.withColumn("is_chosen", F.col("model") == chosen)
@@ -196,12 +196,12 @@ def validate_on_latest_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     test = Examples(flights.where(year == latest), ROW_ID, encoder).labeled()
 
-    def trial(train: DataFrame, name: str) -> dict:
+    def trial(name: str) -> dict:
         scores = holdout_accuracy(LEARNERS[name], train, test)
         return {"model": name, "test_year": latest, "n_train": train.count(), "baseline_rmse": baseline.rmse, **scores}
 
-    with Examples(flights.where(year < latest), ROW_ID, encoder).stored() as past:
-        return result_table(spark, run_trials(past, trial, LEARNERS), schema)
+    with Examples(flights.where(year < latest), ROW_ID, encoder).stored() as train:
+        return result_table(spark, parallel_map(spark, trial, LEARNERS), schema)
 
 
 def _history(spark: SparkSession, data_dir: str) -> Examples:
@@ -209,11 +209,14 @@ def _history(spark: SparkSession, data_dir: str) -> Examples:
 
 
 def _fit_both(train: DataFrame) -> dict[str, Ensemble]:
-    return dict(zip(LEARNERS, run_trials(train, lambda rows, name: LEARNERS[name](rows), LEARNERS)))
+    return dict(zip(LEARNERS, parallel_map(train.sparkSession, lambda learn: learn(train), LEARNERS.values())))
 
 
 def _predict_all(train: DataFrame, test: DataFrame) -> DataFrame:
-    """``test`` with the ``baseline`` and, under its name, the prediction of each newly trained model."""
+    """``test`` with the ``baseline`` and, under its name, each newly trained model's prediction, if there is one."""
+    test = test.withColumn("baseline", F.col(BASELINE))
+    if train.isEmpty():
+        return test.withColumns(dict.fromkeys(LEARNERS, F.lit(None).cast("double")))
     for name, trees in _fit_both(train).items():
         test = predict(trees, test).withColumnRenamed("prediction", name)
-    return test.withColumn("baseline", F.col(BASELINE))
+    return test

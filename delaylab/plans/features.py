@@ -14,12 +14,22 @@ from delaylab.flights import (
     with_previous_leg,
     with_volume,
 )
-from delaylab.ml.features import Examples
-from delaylab.operators.encoding import Vocabulary, label_encode, one_hot_encode
-from delaylab.operators.splitting import N_BUCKETS, TRAIN_SHARE, is_held_out, key_bucket
-from delaylab.schema import CODES, SCHEDULE_KEY, TARGET
+from delaylab.ml.features import CATEGORIES, ONE_HOT, Examples, input_columns
+from delaylab.operators.cleaning import drop_missing
+from delaylab.operators.encoding import Vocabulary, earlier_means, label_encode, one_hot_encode
+from delaylab.operators.lookup import attach
+from delaylab.operators.moments import column_moments
+from delaylab.operators.power import apply_powers, fit_powers
+from delaylab.operators.splitting import is_held_out, is_keyed_test, key_bucket
+from delaylab.parallel import parallel_map
+from delaylab.reporting import PREVIEW_ROWS, output_folder, report, result_table
+from delaylab.schema import CODES, REQUIRED, SCHEDULE_KEY, SCHEDULED_DATE, TARGET
+from delaylab.sources.flight_files import read_flights
+from delaylab.sources.lines import write_files
 from delaylab.sources.tables import read_table
-from delaylab.workspace import new_folder
+from delaylab.workspace import new_folder, scratch_folder, written
+
+SKEWED = ("dep_delay", "distance", "crs_elapsed_time")
 
 
 def derive_flight_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +51,63 @@ def aircraft_previous_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.select("flight_id", "tail_num", "crs_dep_time", "leg_no", *previous)
 
 
+def usual_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each flight the mean arrival delay that its origin, destination and flight number had on earlier days."""
+    flights = flown(read_table(spark, data_dir, "flights"))
+    groups = {"origin": ["origin"], "dest": ["dest"], "service": ["unique_carrier", "flight_num"]}
+    described, added = flights, []
+    for name, keys in groups.items():
+        names = {"n": f"n_{name}", "mean": f"{name}_delay"}
+        usual = earlier_means(flights, TARGET, keys, SCHEDULED_DATE).withColumnsRenamed(names)
+        described = attach(described, usual, [*keys, *SCHEDULED_DATE]).fillna(0, [names["n"]])
+        added += names.values()
+    return described.select("flight_id", *added)
+
+
+def transform_skewed_variables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fit a Yeo-Johnson power to each skewed measure, and compare its shape before and after.
+
+    The transformed flights are written to ``<output>/transformed``.
+    """
+    flights = flown(read_table(spark, data_dir, "flights")).select("flight_id", *SKEWED, TARGET)
+    powers = fit_powers(flights, SKEWED)
+    output = output_folder(spark, output, "transform_skewed_variables")
+    transformed = written(apply_powers(flights, powers), f"{output}/transformed")
+
+    def shapes(rows: DataFrame, stage: str) -> DataFrame:
+        measures = (F.col(name).alias(f"{name}_{stage}") for name in ("skewness", "kurtosis"))
+        return column_moments(rows, SKEWED).select("column_name", "n", *measures)
+
+    fitted = ({"column_name": name, "power": powers.get(name)} for name in SKEWED)
+    before, after = shapes(flights, "before"), shapes(transformed, "after")
+    table = result_table(spark, fitted, "column_name string, power double").join(before, "column_name")
+    return table.join(after, ["column_name", "n"])
+
+
+def prepare_flight_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Take the raw files through the whole preparation, reporting a preview of each stage.
+
+    Ranks, slots and volumes count all flights that took off; those without a delay or a distance go last.
+    """
+    output = output_folder(spark, output, "prepare_flight_files")
+    with scratch_folder(spark, "files") as folder:
+        write_files(read_table(spark, data_dir, "flight_lines"), folder)
+        departed = written(flown(read_flights(spark, folder)), f"{output}/flights")
+
+    derived = with_volume(with_calendar(departed))
+    vocabulary = Vocabulary.fit(with_calendar(departed), CATEGORIES)
+    encoded = vocabulary.one_hot(vocabulary.encode(derived, CATEGORIES, unknown="null"), ONE_HOT)
+    with_codes = [*(name for name in departed.columns if name not in CODES), *input_columns(CODES)]
+    prepared = encoded.select(*with_codes, "is_weekend", "flight_date", VOLUME, "season_vec", "part_of_day_vec")
+    stages = {
+        "encoded_preview": encoded.select(*with_codes),
+        "derived_preview": derived.select(*CALENDAR_FEATURES, VOLUME),
+        "one_hot_preview": prepared,
+    }
+    parallel_map(spark, lambda name: report(output, name, stages[name].limit(PREVIEW_ROWS)), stages)
+    return drop_missing(prepared, REQUIRED)
+
+
 def label_encode_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace every flight's carrier and airports with their frequency ranks; cancelled flights count too."""
     return label_encode(read_table(spark, data_dir, "flights").select("flight_id", *CODES), CODES, unknown="null")
@@ -81,7 +148,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split flights 80/20 by schedule key: any system can repeat it, and repeated records stay together."""
     flights = flown(read_table(spark, data_dir, "flights")).withColumn("bucket", key_bucket(SCHEDULE_KEY))
-    return flights.select("flight_id", "bucket", _side(F.col("bucket") >= round(TRAIN_SHARE * N_BUCKETS)))
+    return flights.select("flight_id", "bucket", _side(is_keyed_test(F.col("bucket"))))
 
 
 def _side(is_test: Column) -> Column:

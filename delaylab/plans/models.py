@@ -1,96 +1,139 @@
-"""Training, tuning and applying the delay models."""
+"""Training, tuning and applying the delay models.
+
+Each job stores its reports in ``<output>/reports``, and its model in ``<output>/model`` or its models in
+``<output>/models``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from delaylab.application import DEFAULT_MODELS, TUNED_FOREST, delay_pipeline, run_on_files
-from delaylab.flights import VOLUME, flown_legs
+from delaylab.flights import VOLUME, flown, flown_legs, usable, with_calendar, with_volume
 from delaylab.ml.delay_model import DelayModel
 from delaylab.ml.evaluation import regression_metrics
-from delaylab.ml.features import Examples
+from delaylab.ml.features import INPUTS, Examples
+from delaylab.ml.linear import fit_ridge, predict_linear
+from delaylab.ml.registry import ModelRegistry, retrain
 from delaylab.ml.trees import Learner, fit_gbt, fit_random_forest, predict
 from delaylab.ml.tuning import BOOSTING_GRID, FOREST_GRID, Grid, tune
 from delaylab.operators.cleaning import lenient_cast
-from delaylab.operators.splitting import is_held_out, train_test_split
+from delaylab.operators.splitting import is_held_out, is_keyed_test, key_bucket
 from delaylab.parallel import together
-from delaylab.reporting import report
-from delaylab.schema import PREDICTORS, TEXT_NUMBERS
+from delaylab.reporting import output_folder, report
+from delaylab.schema import KNOWN_AT_TAKE_OFF, PREDICTORS, SCHEDULE_KEY, TARGET, TEXT_NUMBERS
+from delaylab.sources.leg_table import leg_updates, settle_legs
 from delaylab.sources.lines import write_files
 from delaylab.sources.tables import read_table
-from delaylab.workspace import new_folder, scratch_folder
+from delaylab.workspace import scratch_folder, scratch_table, written
 
 FOREST_SIZES = Grid(n_trees=(1, 2, 5, 10, 20, 40))
 
 
-def delay_model_application(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_model_application(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole application on the raw files, and return the test accuracy of both models."""
     with scratch_folder(spark, "files") as folder:
         write_files(read_table(spark, data_dir, "flight_lines"), folder)
-        return run_on_files(spark, folder).accuracy.drop("n_trees", "max_depth", "max_bins")
+        outcome = run_on_files(spark, folder)
+    outcome.save(output_folder(spark, output, "delay_model_application"))
+    return outcome.accuracy.drop("n_trees", "max_depth", "max_bins")
 
 
-def delay_model_on_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_model_on_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole application on the typed history, and return the test accuracy of both models."""
-    return delay_pipeline(read_table(spark, data_dir, "flights"), "flight_id").accuracy
+    outcome = delay_pipeline(read_table(spark, data_dir, "flights"), "flight_id")
+    outcome.save(output_folder(spark, output, "delay_model_on_history"))
+    return outcome.accuracy
 
 
-def delay_model_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_model_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Profile the loosely typed year with its cancelled flights, then compare both models and a tuned forest."""
     year = read_table(spark, data_dir, "year_extract")
     outcome = delay_pipeline(year, "record_id", models=(*DEFAULT_MODELS, TUNED_FOREST), explore_cancelled=True)
+    outcome.save(output_folder(spark, output, "delay_model_study"))
     return outcome.accuracy.drop("n_train")
 
 
-def random_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_forest_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and store the forest, and predict every usable flight of the history, marking the held-out ones."""
-    return _predictions(read_table(spark, data_dir, "flights"), fit_random_forest)
+    output = output_folder(spark, output, "random_forest_predictions")
+    return _predictions(read_table(spark, data_dir, "flights"), fit_random_forest, output)
 
 
-def boosted_trees_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_trees_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and store boosted trees, and predict every usable flight of the history, marking the held-out ones."""
-    return _predictions(read_table(spark, data_dir, "flights"), fit_gbt)
+    output = output_folder(spark, output, "boosted_trees_predictions")
+    return _predictions(read_table(spark, data_dir, "flights"), fit_gbt, output)
 
 
-def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_random_forest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cross-validate 27 settings of the forest on the loosely typed year; refit, test and store the best."""
-    return _tuned(read_table(spark, data_dir, "year_extract"), "record_id", fit_random_forest, FOREST_GRID)
+    output = output_folder(spark, output, "tune_random_forest")
+    return _tuned(read_table(spark, data_dir, "year_extract"), "record_id", fit_random_forest, FOREST_GRID, output)
 
 
-def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_boosted_trees(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cross-validate the length and depth of boosting on the loosely typed year; refit, test and store the best."""
-    scores = _tuned(read_table(spark, data_dir, "year_extract"), "record_id", fit_gbt, BOOSTING_GRID)
+    output = output_folder(spark, output, "tune_boosted_trees")
+    scores = _tuned(read_table(spark, data_dir, "year_extract"), "record_id", fit_gbt, BOOSTING_GRID, output)
     return scores.drop("max_bins").withColumnRenamed("n_trees", "n_rounds")
 
 
-def tune_forest_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_forest_size(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cross-validate forests of 1 to 40 trees on the whole history, to see how many are worth their cost."""
-    return _tuned(read_table(spark, data_dir, "flights"), "flight_id", fit_random_forest, FOREST_SIZES)
+    output = output_folder(spark, output, "tune_forest_size")
+    return _tuned(read_table(spark, data_dir, "flights"), "flight_id", fit_random_forest, FOREST_SIZES, output)
 
 
-def score_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_departures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train boosted trees on the history, store and reload them, and write predictions for new departures."""
-    path = DelayModel.train(read_table(spark, data_dir, "flights"), "flight_id", fit_gbt).publish()
+    output = output_folder(spark, output, "score_departures")
+    DelayModel.train(read_table(spark, data_dir, "flights"), "flight_id", fit_gbt).save(f"{output}/model")
     legs = flown_legs(read_table(spark, data_dir, "departures"), ["flight_year", *PREDICTORS])
-    scored = DelayModel.load(spark, path).score(legs).select("leg_id", VOLUME, "is_scored", "prediction")
-    table = f"{new_folder(spark, 'predictions')}/table"
-    scored.write.parquet(table)
-    return spark.read.schema(scored.schema).parquet(table)
-
-
-def _predictions(flights: DataFrame, learner: Learner) -> DataFrame:
-    examples = Examples.prepare(flights, "flight_id")
-    with examples.stored() as rows:
-        train, test = train_test_split(rows, "flight_id")
-        trees = learner(train)
-        together(
+    scored = DelayModel.load(spark, f"{output}/model").score(legs)
+    return written(scored.select("leg_id", VOLUME, "is_scored", "prediction"), f"{output}/predictions")
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Retrain the boosted trees with the feeds' labelled legs, and let them serve if the latest legs favour them.
+
+    ``output`` is the folder of a ``ModelRegistry``, which may hold the versions of earlier runs.
+    """
+    registry = ModelRegistry(spark, output_folder(spark, output, "retrain_and_promote"))
+    feeds = (read_table(spark, data_dir, name) for name in ("departures", "arrivals"))
+    legs = settle_legs(leg_updates(*feeds, ["event_at", *KNOWN_AT_TAKE_OFF]))
+    with scratch_table(legs.select("leg_id", "departure.*", f"report.{TARGET}"), "legs") as labelled:
+        return retrain(read_table(spark, data_dir, "flights"), labelled, fit_gbt, registry)
+
+
+def linear_delay_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fit a ridge regression as a yardstick for the trees, and return the minutes that each of its terms adds."""
+    output = output_folder(spark, output, "linear_delay_model")
+    flights = usable(with_volume(with_calendar(flown(read_table(spark, data_dir, "flights")))))
+    is_test = is_keyed_test(key_bucket(SCHEDULE_KEY)).alias("is_test")
+    with scratch_table(flights.select(*INPUTS, TARGET, is_test), "examples") as rows:
+        terms = written(fit_ridge(rows.where("NOT is_test")), f"{output}/model")
+        if not terms.isEmpty():
+            report(output, "accuracy", regression_metrics(predict_linear(terms, rows.where("is_test")), TARGET))
+    return terms
+
+
+def _predictions(flights: DataFrame, learner: Learner, output: str) -> DataFrame:
+    examples, columns = Examples.prepare(flights, "flight_id"), ["flight_id", "label", "is_test", "prediction"]
+    with examples.stored() as stored:
+        rows, path = stored.withColumn("is_test", is_held_out("flight_id")), f"{output}/predictions"
+        if rows.isEmpty():
+            return written(rows.withColumn("prediction", F.lit(None).cast("double")).select(columns), path)
+        trees = learner(rows.where("NOT is_test").drop("is_test"))
+        predicted, _ = together(
             flights.sparkSession,
-            DelayModel(examples.encoder, trees).publish,
-            lambda: report("test accuracy", regression_metrics(predict(trees, test))),
+            lambda: written(predict(trees, rows).select(columns), path),
+            lambda: DelayModel(examples.encoder, trees).save(f"{output}/model"),
         )
-    is_test = is_held_out("flight_id").alias("is_test")
-    return predict(trees, examples.labeled()).select("flight_id", "label", is_test, "prediction")
+    report(output, "accuracy", regression_metrics(predicted.where("is_test")))
+    return predicted
 
 
-def _tuned(flights: DataFrame, row_id: str, learner: Learner, grid: Grid) -> DataFrame:
+def _tuned(flights: DataFrame, row_id: str, learner: Learner, grid: Grid, output: str) -> DataFrame:
     model, scores = tune(Examples.prepare(lenient_cast(flights, TEXT_NUMBERS), row_id), learner, grid)
-    model.publish()
+    model.save(f"{output}/model")
     return scores

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylab.flights import flown
+from delaylab.functions.numbers import matches
 from delaylab.operators import sketches
 from delaylab.operators.cleaning import constant_columns, lenient_cast
 from delaylab.operators.counting import frequency_counts, top_categories
@@ -11,22 +12,25 @@ from delaylab.operators.distribution import FENCES, describe_columns, histogram,
 from delaylab.operators.encoding import rank_codes
 from delaylab.operators.lookup import attach
 from delaylab.operators.outliers import pooled_fences, trim_until_stable
-from delaylab.operators.profile import PROFILE, profile_variables
-from delaylab.reporting import report
-from delaylab.schema import ALLOWED, CANCELLED, CODES, NUMERIC_PREDICTORS, ROUTE, TARGET, TEXT_NUMBERS
+from delaylab.operators.profile import PROFILE, profile_texts, profile_variables
+from delaylab.operators.reshape import column_names
+from delaylab.reporting import output_folder, report
+from delaylab.schema import ALLOWED, CANCELLED, CODES, MISSING_MARKER, NUMERIC_PREDICTORS, ROUTE, TARGET, TEXT_NUMBERS
+from delaylab.sources.flight_files import read_flight_texts
+from delaylab.sources.lines import write_files
 from delaylab.sources.profile_table import ProfileTable
 from delaylab.sources.tables import read_table
-from delaylab.workspace import new_folder
+from delaylab.workspace import checkpoint, new_folder, scratch_folder
 
 FREQUENT_SHARE = 0.001
 ROUTE_QUARTILE_ERROR = 0.01
 
 
-def explore_cleaned_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def explore_cleaned_flights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Profile every variable of the flights that took off, codes by their rank, and report code frequencies."""
     flights = flown(read_table(spark, data_dir, "flights"))
     variables, frequencies = profile_variables(flights, (*NUMERIC_PREDICTORS, "flight_year", "taxi_out", TARGET), CODES)
-    report("code frequencies", frequencies)
+    report(output_folder(spark, output, "explore_cleaned_flights"), "code_frequencies", frequencies)
     return variables
 
 
@@ -38,6 +42,19 @@ def explore_with_cancelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return variables.where(~F.col("column_name").isin(constant_columns(year, columns)))
 
 
+def profile_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the raw files' varying fields as they are written, also those that are text and no model input.
+
+    Codes and the target are left to their own reports. A fraction in a whole-number field counts as a number.
+    """
+    candidates = [name for name in ALLOWED if name not in (CANCELLED, TARGET, *CODES)]
+    with scratch_folder(spark, "files") as folder:
+        write_files(read_table(spark, data_dir, "flight_lines"), folder)
+        texts = read_flight_texts(spark, folder)
+        profile = profile_texts(texts.where(matches(F.col(CANCELLED), "[+-]?0+")), candidates, MISSING_MARKER)
+        return checkpoint(profile.where(~F.col("column_name").isin(constant_columns(texts, candidates))))
+
+
 def profile_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each year with its own quartiles and outliers, to compare years before training on them."""
     flights = flown(read_table(spark, data_dir, "flights"), complete_in=["flight_year"])
@@ -104,7 +121,8 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     flights = read_table(spark, data_dir, "flights").where(F.col("flight_year").isNotNull())
     yearly = sketches.distinct_sketches(flights, ALLOWED, by=["flight_year"])
     spans = yearly.withColumn("span", F.explode(F.array(F.col("flight_year").cast("string"), F.lit("all"))))
-    return spans.groupBy("span", "column_name").agg(
+    even_if_empty = column_names(spark, ALLOWED).withColumns({"span": F.lit("all"), "n_values": F.lit(0)})
+    return spans.unionByName(even_if_empty, allowMissingColumns=True).groupBy("span", "column_name").agg(
         F.sum("n_values").alias("n_values"), sketches.merged_distinct_count().alias("n_distinct_estimate")
     )
 

@@ -1 +1,2 @@
-(list_count([$codes]) = 3 AND len([x FOR x IN [$numeric_predictors, arr_delay] IF isfinite(x)]) = 11)
+(list_count([$codes]) = 3 AND len([x FOR x IN [$numeric_predictors] IF NOT isnan(x)]) = 10
+ AND coalesce(isfinite(arr_delay), false))

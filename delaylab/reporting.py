@@ -1,4 +1,4 @@
-"""Small result tables and the side reports that jobs write to the ``delaylab`` log."""
+"""Small result tables, and the reports that jobs store beside their result and sum up in the log."""
 
 import logging
 from collections.abc import Iterable, Mapping
@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from delaylab.workspace import new_folder, written
+
 log = logging.getLogger("delaylab")
 
 LOGGED_ROWS = 60
+PREVIEW_ROWS = 20
 
 
 def result_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
@@ -19,8 +22,23 @@ def result_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
 
 
-def report(title: str, table: DataFrame) -> None:
+def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
+    """Where a job delivers its reports and models: ``output``, or else a new folder that a warning names."""
+    if output is None:
+        output = new_folder(spark, job)
+        log.warning("%s was given no output folder and delivers to %s", job, output)
+    return output
+
+
+def report(output: str, name: str, table: DataFrame) -> None:
+    """Store a whole table as Parquet in ``<output>/reports/<name>``, and ``show`` it."""
+    show(name, written(table, f"{output}/reports/{name}"))
+
+
+def show(title: str, table: DataFrame) -> None:
     """Log a table. A long one is cut short in the log, which says so."""
+    if not log.isEnabledFor(logging.INFO):
+        return
     rows = table.take(LOGGED_ROWS + 1)
     cells = [table.columns, *([_cell(value) for value in row] for row in rows[:LOGGED_ROWS])]
     widths = [max(map(len, column)) for column in zip(*cells)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from delaylab.functions.numbers import DECIMAL, INT_RANGE, INTEGER, matches
 from delaylab.schema import FIELDS, HEADER, MISSING_MARKER, Field
-from delaylab.sources.lines import NO_QUOTE, Location, is_blank, read_data_lines, stream_data_lines
+from delaylab.sources.lines import NO_QUOTE, Location, is_blank, leading_fields, read_data_lines, stream_data_lines
 
 GOOD = "good"
 # Each verdict on a line, with the column of the audit that counts it.
@@ -35,12 +35,18 @@ _RAW_ENCODING = "ISO-8859-1"
 
 def read_flights(spark: SparkSession, location: Location) -> DataFrame:
     """``file_name`` and the 29 typed fields of every data line of the files at ``location``."""
-    return parse_lines(read_data_lines(spark, location, HEADER)).drop("line_text")
+    return parse_lines(read_data_lines(spark, location, HEADER)).drop("source", "line_text")
+
+
+def read_flight_texts(spark: SparkSession, location: Location) -> DataFrame:
+    """The 29 fields of every data line as they are written. A field that a line lacks is empty."""
+    lines = read_data_lines(spark, location, HEADER).select(leading_fields("line_text", len(FIELDS)).alias("texts"))
+    return lines.select(*(F.coalesce(F.get("texts", n), F.lit("")).alias(field.name) for n, field in enumerate(FIELDS)))
 
 
 def stream_flights(spark: SparkSession, folder: str) -> DataFrame:
     """``read_flights`` as a stream of the files that appear in a folder."""
-    return parse_lines(stream_data_lines(spark, folder, HEADER)).drop("line_text")
+    return parse_lines(stream_data_lines(spark, folder, HEADER)).drop("source", "line_text")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

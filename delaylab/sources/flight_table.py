@@ -12,7 +12,7 @@ from delaylab.sources.lines import Location, read_data_lines
 # Up to this many loaded files are skipped unopened. Beyond it, their lines are dropped by a join.
 MAX_SKIPPED_FILES = 20_000
 
-_SCHEMA = f"file_name string, {typed_fields(FIELD_NAMES)}, line_text string, verdict string"
+_SCHEMA = f"file_name string, source string, {typed_fields(FIELD_NAMES)}, line_text string, verdict string"
 
 
 class FlightTable:
@@ -27,7 +27,7 @@ class FlightTable:
         self._files = BatchTable(spark, f"{path}/_files")
 
     def load(self, location: Location) -> None:
-        """Load the files at ``location`` whose names are new. To resume a stopped load, run it again."""
+        """Load the files at ``location`` whose paths are new. To resume a stopped load, run it again."""
         line, is_sound = F.col("line_text"), F.col("verdict") == GOOD
         lines = self._not_loaded(read_data_lines(self._table.spark, location, HEADER))
         rows = parse_lines(lines.withColumn("verdict", line_verdict(line))).withColumns(
@@ -51,13 +51,13 @@ class FlightTable:
         if not self._table.batches():
             return lines
         loaded = self._loaded_files()
-        names = [row.file_name for row in loaded.take(MAX_SKIPPED_FILES + 1)]
-        if len(names) <= MAX_SKIPPED_FILES:
-            return lines.where(~F.col("file_name").isin(names))
-        return attach(lines, loaded, ["file_name"], "left_anti")
+        sources = [row.source for row in loaded.take(MAX_SKIPPED_FILES + 1)]
+        if len(sources) <= MAX_SKIPPED_FILES:
+            return lines.where(~F.col("source").isin(sources))
+        return attach(lines, loaded, ["source"], "left_anti")
 
     def _loaded_files(self) -> DataFrame:
-        """The names of the loaded files. They are noted beside the table, so each batch is searched only once."""
+        """The paths of the loaded files. They are noted beside the table, so each batch is searched only once."""
         for number in range(self._files.next_batch(), self._table.next_batch()):
-            self._files.append(self._table.read([number], _SCHEMA).select("file_name").distinct())
-        return self._files.read().select("file_name")
+            self._files.append(self._table.read([number], _SCHEMA).select("source").distinct())
+        return self._files.read().select("source")

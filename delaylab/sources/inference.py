@@ -1,23 +1,46 @@
 """Reading CSV files whose columns are not known beforehand."""
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylab.functions.numbers import DECIMAL, INT_RANGE, INTEGER, matches
 from delaylab.operators.lookup import attach
-from delaylab.sources.lines import Location, is_blank, read_all_lines
+from delaylab.reporting import PREVIEW_ROWS, log
+from delaylab.sources.lines import Location, is_blank, leading_fields, read_all_lines
 from delaylab.workspace import checkpoint
 
 # Each type can hold the values of those before it.
 TYPES = ("int", "bigint", "double", "string")
 
-# Lines that were glued together have far more fields than Spark's CSV reader allows by default.
-MAX_FIELDS_PER_LINE = 1_000_000
-
 
 def read_csv(spark: SparkSession, location: Location, null_value: str | None = None) -> DataFrame:
-    """Read files that share one header as one table, with types inferred from all their values."""
-    return spark.read.csv(location, header=True, inferSchema=True, nullValue=null_value, maxColumns=MAX_FIELDS_PER_LINE)
+    """Read unquoted files as one table under their own header, with types inferred from all their values.
+
+    The header is the first line that accounts for the most columns over all files. Files that start otherwise,
+    such as notes, are left out and named in a warning. Blank lines and repeated headers are no records;
+    fields that a line lacks are null, and surplus ones are ignored however many there are.
+    """
+    lines = read_all_lines(spark, location)
+    headers, header = _headers(lines), F.col("header")
+    widths = headers.groupBy("header").agg(F.sum(F.regexp_count(header, F.lit(","))).alias("n_commas"))
+    common = widths.orderBy(F.desc("n_commas"), "header").first()
+    if common is None:
+        return spark.range(0).drop("id")
+    others = headers.where(header != common.header)
+    if examples := [row.source for row in others.orderBy("source").take(PREVIEW_ROWS)]:
+        log.warning("%d files with another header are left out, among them %s", others.count(), ", ".join(examples))
+
+    headers = headers.where(header == common.header)
+    records = _records(lines, headers)
+    widest = _widest_types(records.withColumn("source", F.lit("")), null_value or "")
+    names = _distinct_names(common.header.split(","))
+    kinds = dict(widest.where(F.col("position") < len(names)).select("position", _type_name("of_values")).collect())
+    values = (F.get("texts", position) for position in range(len(names)))
+    present = (F.when(~text.isin("", null_value or ""), text) for text in values)
+    typed = (text.cast(kinds.get(position, "string")) for position, text in enumerate(present))
+    return records.select(leading_fields("line_text", len(names)).alias("texts")).select(*typed).toDF(*names)
 
 
 def infer_schemas(spark: SparkSession, location: Location, null_value: str) -> DataFrame:
@@ -28,36 +51,54 @@ def infer_schemas(spark: SparkSession, location: Location, null_value: str) -> D
     value. Empty fields, blank lines and repeated headers do not count; no values at all give string.
     """
     lines = read_all_lines(spark, location)
+    headers = _headers(lines)
+    fields = headers.select("*", F.posexplode(F.split("header", ",")).alias("position", "header_name"))
+    return fields.join(_widest_types(_records(lines, headers), null_value), ["source", "position"], "left").select(
+        "file_name",
+        (F.col("position") + 1).alias("field_no"),
+        "header_name",
+        _type_name(F.greatest("of_values", "of_marker")).alias("plain_type"),
+        _type_name("of_values").alias("type_without_na"),
+    )
+
+
+def _headers(lines: DataFrame) -> DataFrame:
     first_blocks = lines.where(F.col("line_no").isNotNull())
-    headers = checkpoint(first_blocks.groupBy("file_name").agg(F.min_by("line_text", "line_no").alias("header")))
+    return checkpoint(first_blocks.groupBy("source", "file_name").agg(F.min_by("line_text", "line_no").alias("header")))
+
+
+def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    line = F.col("line_text")
+    with_header = attach(lines, headers.drop("file_name"), ["source"], "inner")
+    return with_header.where(~is_blank(line) & (line != F.col("header")))
 
+
+def _widest_types(records: DataFrame, null_value: str) -> DataFrame:
+    """Per ``source`` and ``position``, the number of the type ``of_values`` and that ``of_marker``."""
     line, text = F.col("line_text"), F.col("text")
-    records = attach(lines, headers, ["file_name"]).where(~is_blank(line) & (line != F.col("header")))
-    outlines = records.select("file_name", _outline(line, null_value).alias("line_text")).distinct()
-    values = outlines.select("file_name", F.posexplode(F.split(line, ",")).alias("position", "text")).where(text != "")
-    widest = values.groupBy("file_name", "position").agg(
+    outlines = records.select("source", _outline(line, null_value).alias("line_text")).distinct()
+    values = outlines.select("source", F.posexplode(F.split(line, ",")).alias("position", "text")).where(text != "")
+    return values.groupBy("source", "position").agg(
         F.max(F.when(text != null_value, _type_number(text))).alias("of_values"),
         F.max(F.when(text == null_value, _type_number(F.lit(null_value)))).alias("of_marker"),
     )
 
-    fields = headers.select("file_name", F.posexplode(F.split("header", ",")).alias("position", "header_name"))
-    return fields.join(widest, ["file_name", "position"], "left").select(
-        "file_name",
-        (F.col("position") + 1).alias("field_no"),
-        "header_name",
-        _type_name(F.greatest("of_values", "of_marker")).alias("plain_type"),
-        _type_name(F.col("of_values")).alias("type_without_na"),
-    )
+
+def _distinct_names(names: list[str]) -> list[str]:
+    """Number the header names that are empty or repeated, as Spark's own reader does."""
+    counts = Counter(map(str.lower, names))
+    return [name if name and counts[name.lower()] == 1 else f"{name or '_c'}{n}" for n, name in enumerate(names)]
 
 
 def _outline(line: Column, null_value: str) -> Column:
-    """A line with the same types, in which all short integers are alike and so are all words.
+    """A line with the same types, in which all short integers are alike, and so are all fractions and all words.
 
     Most lines of a file have the same few outlines, and only those need to be taken apart.
     """
     start, end = rf",(?!\Q{null_value}\E(?![^,]))", "(?![^,])"
     outline = F.concat(F.lit(","), line)
-    for pattern, stand_in in (("[+-]?[0-9]{1,9}+", "+00"), ("[A-Za-z][^,]*+", "a word")):
+    stand_ins = {"[+-]?[0-9]{1,9}+": "+00", r"[+-]?[0-9]*+\.[0-9]++": "+0.0", "[A-Za-z][^,]*+": "a word"}
+    for pattern, stand_in in stand_ins.items():
         outline = F.regexp_replace(outline, start + pattern + end, "," + stand_in)
     return F.substr(outline, F.lit(2))
 
@@ -70,5 +111,5 @@ def _type_number(text: Column) -> Column:
     )
 
 
-def _type_name(number: Column) -> Column:
+def _type_name(number: Column | str) -> Column:
     return F.coalesce(F.get(F.lit(list(TYPES)), number), F.lit("string"))

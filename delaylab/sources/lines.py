@@ -2,7 +2,8 @@
 
 A location is a file, a folder or a glob pattern, or a list of those. A file that is too large for
 one task to write is stored in parts, under ``file_name=<name>/part=<n>/``, each with a copy of the
-header. The readers accept both layouts and report such parts under the name of their file.
+header. The readers accept both layouts and report such parts under the name of their file. A line's
+``source`` tells apart files of one name: it is the file's full path, or the name of one stored in parts.
 """
 
 from collections.abc import Callable, Sequence
@@ -34,8 +35,13 @@ def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
+def leading_fields(line: Column | str, n_fields: int) -> Column:
+    """The first fields of a line as an array of texts. The rest is not split, however long it is."""
+    return F.split(F.substring_index(line, ",", n_fields), ",")
+
+
 def read_data_lines(spark: SparkSession, location: Location, header: str) -> DataFrame:
-    """``file_name`` and ``line_text`` of all lines except blank ones and each file's first.
+    """``file_name``, ``source`` and ``line_text`` of all lines except blank ones and each file's first.
 
     Spark logs a warning for a file whose first line is not ``header``.
     """
@@ -50,7 +56,7 @@ def stream_data_lines(spark: SparkSession, folder: str, header: str) -> DataFram
 
 
 def read_all_lines(spark: SparkSession, location: Location) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text`` of every line, headers and blank lines included.
+    """``file_name``, ``source``, ``line_no`` and ``line_text`` of every line, headers and blank lines included.
 
     Counting lines would take another pass, so ``line_no`` is null beyond a file's first block and
     promises only that the header has the file's lowest.
@@ -58,6 +64,7 @@ def read_all_lines(spark: SparkSession, location: Location) -> DataFrame:
     lines = _named_lines(spark, location, "value", lambda schema: spark.read.schema(schema).text(_paths(location)))
     return lines.select(
         "file_name",
+        "source",
         F.when(F.input_file_block_start() == 0, F.monotonically_increasing_id()).alias("line_no"),
         F.substring_index("line_text", _LINE_END, 1).alias("line_text"),
     )
@@ -110,7 +117,8 @@ def _named_lines(spark: SparkSession, location: Location, column: str, load: Cal
     schema = f"{quoted(column)} string"
     if Folder(spark, _paths(location)[0]).holds("file_name=*"):
         lines, name = load(f"{schema}, file_name string, part int"), F.coalesce("file_name", F.lit(""))
+        source = name
     else:
-        lines, name = load(schema), F.col("_metadata.file_name")
+        lines, name, source = load(schema), F.col("_metadata.file_name"), F.col("_metadata.file_path")
     decoded = F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
-    return lines.select(decoded.alias("file_name"), F.col(quoted(column)).alias("line_text"))
+    return lines.select(decoded.alias("file_name"), source.alias("source"), F.col(quoted(column)).alias("line_text"))

@@ -46,9 +46,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[
     return Folder(spark, shared_folder(spark)).scratch_subfolder(purpose)
 
 
+def written(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as a new Parquet table, and read it from there."""
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def scratch_table(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """``df`` as a Parquet table in a scratch folder. Unlike a checkpoint, it can be read by column."""
     with scratch_folder(df.sparkSession, purpose) as folder:
-        df.write.partitionBy(*partition_by).parquet(f"{folder}/table")
-        yield df.sparkSession.read.schema(df.schema).parquet(f"{folder}/table")
+        yield written(df, f"{folder}/table", partition_by)

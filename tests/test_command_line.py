@@ -34,6 +34,8 @@ def test_train_on_one_month_with_many_airports_then_score(spark, tmp_path, caplo
     assert rows_of(stored("cancellations")) == [(601, 0, 601, 0)]
     assert rows_of(stored("rows_lost").select("n_lost_missing", "n_usable")) == [(1, 600)]
     assert rows_of(stored("accuracy").select("model", "n_rows")) == [("random_forest", 600)]
+    assert stored("preview").select("origin_encoded", "daily_flight_volume", "season_vec").count() == 20
+    assert stored("nulls").where("n_null > 0 AND column_name = 'arr_delay'").first().n_rows == 601
     assert stored("code_frequencies").where("column_name = 'origin'").count() == 300
     assert not {row.column_name for row in stored("variables").collect() + stored("nulls").collect()} & set(FORBIDDEN)
 
@@ -47,6 +49,7 @@ def test_train_on_a_catalog_table_of_text(spark, tmp_path):
     spark.read.csv(write_csv(tmp_path / "a.csv", plain_flights(100)), header=True).createOrReplaceTempView("downloaded")
     main(["train", "--table", "downloaded", "--models", "random_forest", "--output", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out/reports/accuracy").first().n_rows == 100
+    assert spark.read.parquet(f"{tmp_path}/out/reports/variables").where("column_name = 'taxi_out'").first().mean > 5
 
 
 def test_files_without_usable_flights_end_with_a_message(spark, tmp_path):
@@ -87,6 +90,16 @@ def test_following_both_feeds(spark, odd_dir, tmp_path):
     assert_matches_sql(table, odd_dir, sql.statement("stream_daily_accuracy"))
 
 
+def test_a_job_that_cannot_forget_says_so(spark, tmp_path):
+    with pytest.raises(SystemExit, match="cannot forget"):
+        main(["follow", "daily_accuracy", str(tmp_path), "--forget-after", "1 day", "--output", f"{tmp_path}/out"])
+
+
+def test_a_job_delivers_its_reports_where_it_is_told(spark, odd_dir, tmp_path):
+    main(["run", "drop_missing_rows", odd_dir, "--deliver-to", str(tmp_path)])
+    assert spark.read.parquet(f"{tmp_path}/reports/rows_lost").count() == 1
+
+
 def test_jobs_can_be_listed_and_run(spark, small_dir, capsys, caplog):
     main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

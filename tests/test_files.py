@@ -74,6 +74,24 @@ def test_the_missing_marker_decides_the_inferred_types(spark, tmp_path):
     assert dict(read_csv(spark, path, null_value="NA").dtypes)["DepTime"] == "int"
 
 
+def test_notes_and_quotes_cost_no_fields(spark, tmp_path, caplog):
+    write_csv(tmp_path / "flights.csv", [FLIGHTS[0] | {"tail_num": '"N12'}], damaged=["," * 1_100_000])
+    (tmp_path / "notes.txt").write_text("About these files, in short\n" + "More to say\n" * 200_000)
+    table = read_csv(spark, str(tmp_path), "NA")
+    assert table.columns == [field.header for field in FIELDS]
+    assert_rows(table.select("TailNum", "Dest"), [('"N12', FLIGHTS[0]["dest"]), (None, None)])
+    assert "notes.txt" in caplog.text
+
+
+def test_files_of_one_name_in_two_folders_are_both_loaded(spark, tmp_path):
+    paths = [write_csv(tmp_path / year / "ontime.csv", FLIGHTS[:n]) for year, n in (("2007", 5), ("2008", 7))]
+    for name, loads in {"apart": [*paths, paths], "together": [paths]}.items():
+        table = FlightTable(spark, f"{tmp_path}/{name}")
+        for location in loads:
+            table.load(location)
+        assert_rows(table.flights(), as_rows("ontime.csv", FLIGHTS[:5] + FLIGHTS[:7]))
+
+
 def test_reading_without_a_schema_finds_the_header_and_every_record(spark, small_dir):
     table = ingest.read_files_without_schema(spark, small_dir)
     records = f"SELECT origin, dest FROM ({sql.statement('shared/parsed_lines')}) WHERE origin <> 'Origin'"

@@ -15,6 +15,7 @@ from tests import odd_tables
 from tests.support import assert_rows, database
 
 BOTH = ["random_forest", "boosted_trees"]
+DERIVED = sql.statement("derive_flight_features")
 MIN_R2 = 0.5
 TABLES = ["medium_dir", "learnable_odd_dir"]
 
@@ -102,7 +103,11 @@ def test_every_usable_flight_is_predicted(result, query, count):
 
 
 @running(models.score_departures, live.stream_score_departures)
-def test_each_complete_departure_is_scored_once(spark, data_dir, result, query):
+def test_each_complete_departure_is_scored_once(spark, data_dir, job, result, query):
+    if job is models.score_departures:
+        volumes = f"WITH flights AS (SELECT DISTINCT leg_id AS flight_id, * FROM departures) FROM ({DERIVED})"
+        expected = query(f"SELECT flight_id, daily_flight_volume FROM ({volumes})")
+        assert_rows(result.select("leg_id", "daily_flight_volume"), expected)
     complete = " AND ".join(f"coalesce(isfinite({name}), false)" for name in NUMERIC_PREDICTORS)
     assert_rows(
         result.selectExpr("leg_id", "is_scored", "prediction IS NOT NULL"),
@@ -112,6 +117,19 @@ def test_each_complete_departure_is_scored_once(spark, data_dir, result, query):
     assert result.where("is_scored").join(delays, "leg_id").corr("prediction", "dep_delay") > 0.6
 
 
+@running(models.retrain_and_promote)
+def test_retraining_holds_out_the_latest_fifth_of_the_legs(result, count, tables):
+    merged, is_usable = sql.statement("merge_reports_into_table"), sql.statement("shared/is_usable")
+    n_legs = count(f"({merged}) WHERE cancelled = 0 AND {is_usable}")
+    current, retrained = result.collect()
+    assert current.n_test == retrained.n_test == math.ceil(n_legs / 5)
+    assert (current.n_train, retrained.n_train) == (count("history"), count("history") + n_legs - current.n_test)
+    assert (current.is_serving, retrained.is_serving) == (retrained.rmse >= current.rmse, retrained.rmse < current.rmse)
+    for row in (current, retrained):
+        # The odd feeds' arrivals are drawn apart from their departures, so no model can predict them.
+        assert_metrics(row, MIN_R2 if tables == "medium_dir" else -math.inf)
+
+
 @running(experiments.feature_importances)
 def test_departure_delay_matters_most_to_both_models(result):
     rows = result.collect()
@@ -202,6 +220,7 @@ def test_every_year_gets_its_own_model(result, query):
 def test_models_hold_up_on_the_latest_year(result, query, count):
     by_year = "SELECT flight_year, count(*), sqrt(avg((arr_delay - dep_delay) ** 2)) FROM history GROUP BY 1"
     latest, n_test, baseline = query(f"{by_year} ORDER BY 1 DESC")[0]
+    assert [row.model for row in result.collect()] == BOTH
     for row in result.collect():
         assert (row.test_year, row.n_test, row.baseline_rmse) == (latest, n_test, pytest.approx(baseline))
         assert row.n_train == count(f"history WHERE flight_year < {latest}")
@@ -230,7 +249,9 @@ def test_the_year_is_predicted_where_its_predictors_are_known(result, count):
 
 
 @running(models.delay_model_on_history)
-def test_application_on_the_typed_history(result, count):
+def test_application_on_the_typed_history(result, count, query):
+    [sizes] = query("SELECT count(DISTINCT origin), count(DISTINCT dest) FROM flights WHERE cancelled = 0")
+    assert [row.model for row in result.collect()] == BOTH
     for row in result.collect():
-        assert row.n_rows == count("history")
+        assert (row.n_rows, row.max_bins) == (count("history"), max(250, max(sizes) + 1))
         assert_metrics(row)

@@ -1,22 +1,28 @@
 """Training, tuning and storing models."""
 
 import math
+import threading
+import time
 
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from delaylab.ml import features, tuning
+from delaylab.application import run_on_files
+from delaylab.ml import trees, tuning
 from delaylab.ml.delay_model import DelayModel
 from delaylab.ml.evaluation import accuracy, holdout_accuracy
 from delaylab.ml.features import Examples
 from delaylab.ml.nested import boosting_rmse, forest_rmse
-from delaylab.ml.trees import NoTrainingRows, fit_gbt, fit_random_forest
+from delaylab.ml.trees import NoTrainingRows, fit_gbt, fit_random_forest, input_importances, predict
 from delaylab.ml.tuning import Grid, Setting, cross_validate
 from delaylab.operators.splitting import k_folds, train_test_split
 from delaylab.operators.vectors import assemble_features
-from tests.odd_tables import plain_flights, table_of
-from tests.support import assert_rows, rows_of
+from delaylab.parallel import parallel_map
+from delaylab.sources.flight_files import read_flights
+from delaylab.sources.record_ids import with_record_ids
+from tests.odd_tables import plain_flights, table_of, write_csv
+from tests.support import assert_rows, rows_of, settings
 
 
 def examples(spark, n_rows=600, n_codes=7, n_partitions=2):
@@ -58,8 +64,7 @@ def test_boosting_scores_its_shorter_runs_exactly(spark):
 
 @pytest.mark.parametrize("learner", [fit_random_forest, fit_gbt])
 def test_search_equals_training_every_setting_on_every_fold(spark, learner):
-    # Bootstrap samples are drawn per partition, so both ways must see the same one.
-    rows, grid = examples(spark, n_partitions=1), Grid(n_trees=[2], max_depth=[1, 3], max_bins=[4, 6, 40])
+    rows, grid = examples(spark), Grid(n_trees=[2], max_depth=[1, 3], max_bins=[4, 6, 40])
 
     def by_hand(setting):
         errors = [accuracy(learner(others, *setting), own)["rmse"] for others, own in k_folds(rows, "id", 2)]
@@ -84,9 +89,7 @@ def test_held_out_flights_take_no_part_in_tuning(spark):
     assert scores.where("is_best").select(*Setting._fields).first() == (model.trees.getNumTrees, 1, 250)
 
 
-@pytest.mark.parametrize("rows_per_split", [features.ROWS_PER_INPUT_SPLIT, 0])
-def test_the_stored_examples_are_the_labelled_set_whether_shuffled_or_not(spark, monkeypatch, rows_per_split):
-    monkeypatch.setattr(features, "ROWS_PER_INPUT_SPLIT", rows_per_split)
+def test_the_stored_examples_are_the_labelled_set(spark):
     prepared = Examples.prepare(table_of(spark, "flights", plain_flights(200)), "flight_id")
     with prepared.stored() as rows:
         assert_rows(rows.select("flight_id", vector_to_array("features"), "label"), prepared.labeled_arrays())
@@ -97,9 +100,69 @@ def test_bins_grow_with_the_number_of_codes(spark):
     assert fit_random_forest(examples(spark, n_codes=300), n_trees=1).getMaxBins() == 300
 
 
-@pytest.mark.parametrize(("n_rows", "n_codes"), [(20, 300), (60_000, 50_000)])
-def test_any_number_of_codes_can_be_trained_on(spark, n_rows, n_codes):
-    assert fit_gbt(examples(spark, n_rows, n_codes), n_trees=1).totalNumNodes > 1
+def test_thousands_of_codes_stay_unordered(spark):
+    rows = examples(spark, 60_000, 6_000).withColumn("label", F.expr("100D * (code % 2) + hash(id) % 3"))
+    train, test = train_test_split(rows, "id")
+    assert accuracy(fit_gbt(train, n_trees=1, max_depth=1), test)["r2"] > 0.9
+
+
+@pytest.mark.parametrize("learner", [fit_random_forest, fit_gbt])
+def test_codes_stay_unordered_where_they_outnumber_the_rows(spark, learner):
+    rows = examples(spark, 300, 300).withColumn("label", F.expr("50 + 100D * (code % 2)"))
+    model = learner(rows.where("id < 20"), n_trees=6, max_depth=1)
+    assert "feature 0 in {" in model.toDebugString and "feature 0 <=" not in model.toDebugString
+    assert predict(model, rows).where("prediction BETWEEN 50 AND 150").count() == 300
+    assert learner is fit_random_forest or boosting_rmse(model, rows.where("id < 20"))[6] == 0
+
+
+def test_a_forest_does_not_depend_on_how_its_rows_were_partitioned(spark):
+    few, many = (fit_random_forest(examples(spark, 20_000, n_partitions=n), n_trees=3) for n in (1, 13))
+    assert few.toDebugString.partition("\n")[2] == many.toDebugString.partition("\n")[2]
+
+
+def test_the_same_files_give_the_same_test_rows_and_accuracy_however_they_are_split(spark, tmp_path):
+    flights, runs = plain_flights(150) * 2, []
+    for name, n_bytes, n_cores in (("here", 2_000, 16), ("there", 10**8, 1)):
+        path = write_csv(tmp_path / name / "flights.csv", flights)
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": n_bytes, "spark.sql.shuffle.partitions": n_cores}):
+            with with_record_ids(read_flights(spark, path), "id") as records:
+                ids = sorted(rows_of(records.select("id").distinct()))
+            runs.append((ids, rows_of(run_on_files(spark, path, models=["random_forest"]).accuracy)))
+    assert runs[0][0] == runs[1][0] and len(runs[0][0]) == len(flights)
+    assert_rows(runs[0][1], runs[1][1])
+
+
+def test_infinite_predictors_are_trained_on_but_an_infinite_delay_is_not(spark):
+    changes = [{"distance": math.inf}, {"dep_delay": -math.inf}, {"arr_delay": math.inf}, {}] * 25
+    flights = table_of(spark, "flights", [row | change for row, change in zip(plain_flights(100), changes)])
+    with Examples.prepare(flights, "flight_id").stored() as rows:
+        assert rows.count() == 75
+        assert math.isfinite(accuracy(fit_random_forest(rows, n_trees=2), rows)["rmse"])
+
+
+def test_a_forests_importances_pool_the_gains_of_its_trees(spark):
+    # Each stump may try one input. Those that drew the useless one must not count as much as the others.
+    stumps = fit_random_forest(examples(spark, 3_000), n_trees=12, max_depth=1)
+    inputs = ["code", "wave", "noise"]
+    shares = input_importances(stumps, inputs, inputs)
+    assert shares["noise"] < 0.02 < stumps.featureImportances[2]
+    assert sum(shares.values()) == pytest.approx(1)
+
+
+def test_fits_wait_for_each_other_once_their_rows_exceed_the_memory(spark):
+    budget, running, loads, lock = trees._CacheBudget(), [], [], threading.Lock()
+
+    def fit(n_rows):
+        with budget.reserve(n_rows, limit=100):
+            with lock:
+                running.append(n_rows)
+                loads.append(sum(running))
+            time.sleep(0.2)
+            with lock:
+                running.remove(n_rows)
+
+    parallel_map(spark, fit, [40, 40, 500, 40, 40])
+    assert set(loads) == {40, 80, 500}
 
 
 def test_no_rows_give_no_model_and_no_metrics(spark):
