@@ -4,13 +4,13 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from delaylab.reporting import result_table
-from delaylab.sources.tables import SCHEMAS
 
 SPARK_TYPES = {"integer": "int", "varchar": "string", "double[]": "array<double>"}
 
@@ -18,8 +18,8 @@ SPARK_TYPES = {"integer": "int", "varchar": "string", "double[]": "array<double>
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table of a data folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
