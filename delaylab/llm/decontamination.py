@@ -44,8 +44,9 @@ def postings(docs: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
 
 def vocabulary_of(benchmark: DataFrame) -> DataFrame:
     """The hashes of the terms that an index must hold to be searched for ``benchmark``."""
-    words = F.explode(F.concat(_words(whole_text()), F.array(F.lit(END)))).alias("word")
-    return _term_hashes(benchmark.select(words).select(_folded(F.col("word")).alias("term")))
+    end = benchmark.sparkSession.range(1, numPartitions=1).select(F.lit(END).alias("word"))
+    words = end.union(benchmark.select(F.explode(_words(whole_text()))))
+    return _term_hashes(words.select(_folded(F.col("word")).alias("term")))
 
 
 def find_matches(index: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
