@@ -106,6 +106,20 @@ def byte_pair_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     return encode(read_table(spark, data_dir, "documents"), codec, decode_back=True).select("doc_id", *token_digests())
 
 
+JOBS = (
+    shard_manifest,
+    secret_report,
+    contamination_report,
+    near_copy_groups,
+    personal_data_report,
+    quality_grades,
+    word_piece_counts,
+    language_model_scores,
+    exact_copy_groups,
+    byte_pair_digests,
+)
+
+
 def token_digests() -> list[Column]:
     """``n_tokens`` and the digests of the columns ``ids`` and ``decoded``."""
     return [

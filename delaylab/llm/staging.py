@@ -1,14 +1,16 @@
 """Intermediate tables of operators that take several Spark jobs."""
 
-from collections.abc import Sequence
-from contextlib import ExitStack
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from delaylab.operators.lookup import measured
 from delaylab.workspace import scratch_table
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS_LOCK = threading.Lock()
 
 
 class Staging(ExitStack):
@@ -24,13 +26,8 @@ class Staging(ExitStack):
 
     def table(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``df`` now. Its shuffle files are released at once, since nothing will read them again."""
-        settings = df.sparkSession.conf
-        before = settings.get(RELEASE_SHUFFLES)
-        settings.set(RELEASE_SHUFFLES, "true")
-        try:
+        with _releasing_shuffles(df.sparkSession):
             return self.enter_context(scratch_table(df, self._purpose, partition_by))
-        finally:
-            settings.set(RELEASE_SHUFFLES, before)
 
     def lookup(self, df: DataFrame) -> DataFrame:
         """A ``table`` for the right side of a join.
@@ -39,3 +36,16 @@ class Staging(ExitStack):
         in which adaptive execution can split a hot key.
         """
         return measured(self.table(df))
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Switch ``RELEASE_SHUFFLES`` on for a while, unless the session or another thread has set it."""
+    with _SETTINGS_LOCK:
+        if is_ours := spark.conf.get(RELEASE_SHUFFLES, None) is None:
+            spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if is_ours:
+            spark.conf.unset(RELEASE_SHUFFLES)

@@ -1,25 +1,10 @@
 """The ready-made jobs against their SQL, and on empty tables."""
 
-import duckdb
 import pytest
 
 from delaylab.llm import queries, sql
-from delaylab.llm.corpus import SCHEMAS
 from tests.llm.support import data_folder
-from tests.support import SPARK_TYPES, assert_rows
-
-JOBS = [
-    queries.shard_manifest,
-    queries.secret_report,
-    queries.contamination_report,
-    queries.near_copy_groups,
-    queries.personal_data_report,
-    queries.quality_grades,
-    queries.word_piece_counts,
-    queries.language_model_scores,
-    queries.exact_copy_groups,
-    queries.byte_pair_digests,
-]
+from tests.support import assert_matches_sql
 
 
 @pytest.fixture(scope="module")
@@ -30,16 +15,10 @@ def empty_corpus_dir(spark, tmp_path_factory):
 @pytest.mark.parametrize("job", [getattr(queries, name) for name in sql.stated_jobs()])
 @pytest.mark.parametrize("tables", ["medium_dir"])
 def test_job_matches_its_sql(job, medium_dir, result):
-    database = duckdb.connect()
-    for name in SCHEMAS:
-        database.read_parquet(f"{medium_dir}/{name}.parquet").create_view(name)
-    expected = database.sql(sql.statement(job.__name__))
-    kinds = (str(kind).lower() for kind in expected.types)
-    assert result.dtypes == [(name, SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, kinds)]
-    assert_rows(result, expected.fetchall())
+    assert_matches_sql(result, medium_dir, sql.statement(job.__name__))
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", queries.JOBS)
 @pytest.mark.parametrize("tables", ["empty_corpus_dir"])
 def test_empty_tables_give_an_empty_result(result):
     assert result.columns[0] == "doc_id" and result.isEmpty()
