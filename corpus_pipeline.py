@@ -15,7 +15,7 @@ from delaylab.llm.near_dedup import drop_near_copies
 from delaylab.llm.quality import drop_low_quality, fit_quality_model, grades_from_labels
 from delaylab.llm.queries import BPE_VOCABULARY, token_digests
 from delaylab.llm.staging import Staging
-from delaylab.workspace import new_folder
+from delaylab.workspace import new_folder, written
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,6 +60,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with Staging("corpus-stage") as staging:
         for _, stage in filters:
             docs = staging.table(stage(spark, docs, sf_dir))
-        tokens, path = last_stage(spark, docs, sf_dir), f"{new_folder(spark, 'corpus')}/{last_name}"
-        tokens.write.parquet(path)
-    return spark.read.schema(tokens.schema).parquet(path)
+        return written(last_stage(spark, docs, sf_dir), f"{new_folder(spark, 'corpus')}/{last_name}")
