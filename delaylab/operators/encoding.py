@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from delaylab.functions.numbers import nan_to_null
 from delaylab.operators.cleaning import drop_missing
 from delaylab.operators.counting import frequency_counts
-from delaylab.operators.lookup import attach, broadcast_if_small, row_bytes
+from delaylab.operators.lookup import attach, join_stored, row_bytes
 from delaylab.operators.ranking import running_total
 from delaylab.operators.reshape import quoted
 
@@ -101,7 +101,7 @@ class Vocabulary:
             ranks = (F.when(code == known, float(rank)) for rank, known in enumerate(extent.commonest))
             return df.withColumn("_index", F.coalesce(*ranks))
         codes = self.ranks.where(F.col("column_name") == column).selectExpr("code AS _code", "code_index AS _index")
-        return df.join(broadcast_if_small(codes, extent.n_bytes), code == F.col("_code"), "left").drop("_code")
+        return join_stored(df.withColumn("_code", code), codes, ["_code"], "left", n_bytes=extent.n_bytes).drop("_code")
 
     def _extent(self, column: str) -> _Extent:
         return self._extents.get(column, _Extent())

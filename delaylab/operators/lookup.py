@@ -13,6 +13,13 @@ BYTES_PER_FIELD = 16
 # Each element of a nested value prints as at least one character, and takes a slot and padding in memory.
 BYTES_PER_PRINTED_CHARACTER = 8
 
+# Before a shuffle join, the rows of a hot key are cut into parts of about this many.
+ROWS_PER_PART = 100_000
+# The size of a key is estimated from about this many of the rows of each part.
+DRAWS_PER_PART = 100
+# Bounds the broadcast list of hot keys. A key that does not make the list holds under 1/100,000 of the rows.
+MAX_HOT_KEYS = 100_000
+
 
 def row_bytes(df: DataFrame) -> Column:
     """An upper bound of the memory that a row takes."""
@@ -25,17 +32,16 @@ def row_bytes(df: DataFrame) -> Column:
     return F.expr(" + ".join(terms))
 
 
-def broadcast_if_small(lookup: DataFrame, n_bytes: int) -> DataFrame:
-    """Broadcast a table of a measured size, or have it joined by a shuffle if it is too large.
-
-    In the shuffle join, adaptive execution splits the partitions of hot keys.
-    """
-    return F.broadcast(lookup) if n_bytes <= MAX_BROADCAST_BYTES else lookup.hint("merge")
+def fits_broadcast(stored: DataFrame, n_bytes: int | None = None) -> bool:
+    """Whether a stored table is small enough. Unless its ``n_bytes`` are known, that costs one cheap scan."""
+    if n_bytes is None:
+        n_bytes = stored.agg(F.sum(row_bytes(stored))).first()[0] or 0
+    return n_bytes <= MAX_BROADCAST_BYTES
 
 
 def measured(stored: DataFrame) -> DataFrame:
-    """``broadcast_if_small`` for a table that is already stored, so that measuring it costs one cheap scan."""
-    return broadcast_if_small(stored, stored.agg(F.sum(row_bytes(stored))).first()[0] or 0)
+    """A stored table for a join without hot keys: broadcast if it proves small, otherwise joined by a shuffle."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -45,10 +51,54 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())
 
 
+def join_stored(
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    keys_from: DataFrame | None = None,
+    match_nulls: bool = False,
+    n_bytes: int | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join of ``rows`` with a stored table, where one key may hold most of the rows.
+
+    A small table is broadcast. A large one is joined by a shuffle in which the hot keys are salted. Adaptive
+    execution alone would not do: it leaves a key whole if the next step groups by it, or if its rows compress well.
+
+    The hot keys are looked for in ``keys_from``, if that holds the same keys as ``rows`` and is cheaper to read.
+    """
+    if how.removeprefix("left_") not in ("inner", "left", "semi", "anti"):
+        raise ValueError(f"a {how} join cannot be salted")
+    join = join_on if match_nulls else lambda left, *rest: left.join(*rest)
+    if fits_broadcast(stored, n_bytes):
+        return join(rows, F.broadcast(stored), list(keys), how)
+
+    key_hash = F.xxhash64(*(F.col(quoted(key)).try_cast(rows.schema[key].dataType) for key in keys))
+    hot = F.broadcast(_hot_keys(rows if keys_from is None else keys_from, key_hash))
+    n_parts = F.coalesce("_n_parts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, key_hash == F.col("_key_hash"), "left").withColumn("_salt", salt).drop(*hot.columns)
+
+    # A task that is repeated has its old partition number, so it sends each row where it went before.
+    parts = salted(rows, F.pmod(F.spark_partition_id(), n_parts))
+    copies = salted(stored, F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    return join(parts, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``lookup`` to ``rows``, without shuffling them if ``lookup`` proves to be small.
+    """Join ``lookup`` to ``rows``, without shuffling them if ``lookup`` proves to be small. Null keys match.
 
     The lookup is computed and measured first. Left to adaptive execution, the large side would be
     shuffled before the size of the other became known.
     """
-    return join_on(rows, measured(checkpoint(lookup)), keys, how)
+    return join_stored(rows, checkpoint(lookup), keys, how, match_nulls=True)
+
+
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
+    """The keys that need several parts. The estimate decides only where rows are joined, never what they match."""
+    drawn = rows.sample(min(DRAWS_PER_PART / ROWS_PER_PART, 1.0), seed=0)
+    n_parts = F.ceil(F.count("*") / DRAWS_PER_PART).cast("int").alias("_n_parts")
+    sizes = drawn.groupBy(key_hash.alias("_key_hash")).agg(n_parts)
+    return checkpoint(sizes.where(F.col("_n_parts") > 1).orderBy(F.desc("_n_parts")).limit(MAX_HOT_KEYS))

@@ -1,10 +1,11 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +70,23 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def busiest_task(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run ``action``, and return the most rows that any one of its tasks read from a shuffle."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    scala = context._jsc.sc()
+    scala.listenerBus().waitUntilEmpty()
+    maximum = context._gateway.new_array(context._jvm.double, 1)
+    maximum[0] = 1.0
+    jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
+    summaries = [scala.statusStore().taskSummary(stage, 0, maximum) for job in jobs for stage in job.stageIds]
+    return max(int(ran.get().shuffleReadMetrics().readRecords().head()) for ran in summaries if ran.isDefined())
+
+
 def _plain(value):
     if isinstance(value, (tuple, list)):
         return tuple(map(_plain, value))

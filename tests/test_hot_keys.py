@@ -8,7 +8,7 @@ from delaylab.operators.encoding import label_encode
 from delaylab.schema import PREDICTORS
 from delaylab.streaming.labeling import matched_examples
 from delaylab.workspace import scratch_table
-from tests.support import physical_plan, settings
+from tests.support import assert_rows, busiest_task, physical_plan, rows_of, settings
 
 N_FLIGHTS = 60_000
 
@@ -19,6 +19,13 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
 }
+# Leaves the splitting of hot keys to the library alone.
+WITHOUT_HELP = {
+    "spark.sql.shuffle.partitions": 32,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.enabled": "false",
+}
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +57,20 @@ def test_the_hot_key_is_split_and_no_row_is_lost(spark, monkeypatch, flights, st
         joined = step(flights)
         assert joined.toArrow().num_rows == N_FLIGHTS
     assert "skew=true" in physical_plan(joined)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "left_anti"])
+@pytest.mark.parametrize("hot_key", ["0", "1", "NULL"], ids=["matched", "unmatched", "null"])
+def test_salting_spreads_a_hot_key_and_changes_no_row(spark, monkeypatch, hot_key, how):
+    rows = spark.range(12_000, numPartitions=8).selectExpr("id", f"IF(id % 3 = 0, {hot_key}, id) AS key")
+    known = spark.range(0, 3000, 2).selectExpr("int(nullif(id, 2)) AS key", "explode(array(id, -id)) AS value")
+    expected = rows_of(lookup.attach(rows, known, ["key"], how))
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(lookup, "ROWS_PER_PART", 500)
+    with settings(spark, WITHOUT_HELP):
+        assert busiest_task(spark, lambda: assert_rows(lookup.attach(rows, known, ["key"], how), expected)) < 2500
+
+
+def test_a_join_that_would_repeat_salted_rows_is_refused(spark):
+    with pytest.raises(ValueError, match="cannot be salted"):
+        lookup.join_stored(spark.range(1), spark.range(1), ["id"], "full")
