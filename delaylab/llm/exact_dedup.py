@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from delaylab.llm.corpus import doc_id, first_rows, packed, whole_text
 from delaylab.llm.staging import Staging
-from delaylab.operators.lookup import measured
+from delaylab.operators.lookup import fits_broadcast, join_stored
 from delaylab.workspace import checkpoint
 
 KEEPERS = {"smallest": F.min, "largest": F.max}
@@ -40,25 +40,31 @@ def find_exact_copies(
     own_id = F.col("row.doc_id")
     with Staging("exact-copies") as staging:
         hashes = staging.table(rows.drop("text"))
-        repeated = staging.lookup(_repeated_hashes(hashes))
-        suspects = staging.table(rows.join(repeated, "hash", "semi"))
+        repeated = staging.table(_repeated_hashes(hashes))
+        suspects = staging.table(join_stored(rows, repeated, ["hash"], "semi", keys_from=hashes))
         groups = suspects.groupBy("hash", "text").agg(
             KEEPERS[keep](own_id).alias("keep_id"), F.count("*").alias("group_size")
         )
-        compared = suspects.join(staging.lookup(groups), ["hash", "text"]).select("row", "keep_id", "group_size")
-        alone = hashes.join(repeated, "hash", "anti").select("row", own_id, F.lit(1))
+        compared = staging.join(suspects, groups, ["hash", "text"]).select("row", "keep_id", "group_size")
+        alone = join_stored(hashes, repeated, ["hash"], "anti").select("row", own_id, F.lit(1))
         carried = [F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names[1:]]
         kept = own_id.eqNullSafe(F.col("keep_id")).alias("kept")
         return checkpoint(compared.union(alone).select(own_id, "keep_id", "group_size", kept, *carried))
 
 
 def drop_exact_copies(docs: DataFrame, hash_of: Callable[[Column], Column] = content_hash) -> DataFrame:
-    """Keep exactly one row of each text, that with the smallest id, also where whole rows repeat."""
+    """Keep exactly one row of each text, that with the smallest id, also where whole rows repeat.
+
+    Where the repeated hashes are too many to broadcast, sorting out their rows would take a shuffle of its
+    own. All rows are then grouped at once, with the same result.
+    """
     rows = packed(docs, hash_of(whole_text()).alias("hash"))
-    repeated = measured(checkpoint(_repeated_hashes(rows)))
-    text = F.coalesce(F.col("row.text"), F.lit(""))
-    winners = first_rows(rows.join(repeated, "hash", "semi"), ["hash", text])
-    return rows.join(repeated, "hash", "anti").select("row.*").union(winners)
+    repeated = checkpoint(_repeated_hashes(rows))
+    same_text = ["hash", F.coalesce(F.col("row.text"), F.lit(""))]
+    if not fits_broadcast(repeated):
+        return first_rows(rows, same_text)
+    winners = first_rows(rows.join(F.broadcast(repeated), "hash", "semi"), same_text)
+    return rows.join(F.broadcast(repeated), "hash", "anti").select("row.*").union(winners)
 
 
 def _repeated_hashes(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from delaylab.operators.lookup import measured
+from delaylab.operators.lookup import join_stored, measured
 from delaylab.workspace import scratch_table
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -30,13 +30,13 @@ class Staging(ExitStack):
             return self.enter_context(scratch_table(df, self._purpose, partition_by))
 
     def lookup(self, df: DataFrame) -> DataFrame:
-        """A ``table`` for the right side of a join.
-
-        It is broadcast if it proves small. Otherwise both sides are plain shuffles, which is the form
-        in which adaptive execution can split a hot key.
-        """
+        """A ``table`` for the right side of a join without hot keys. It is broadcast if it proves small."""
         return measured(self.table(df))
 
+    def join(self, rows: DataFrame, df: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``df``, as a ``table``, to rows of which any share may have the same key."""
+        return join_stored(rows, self.table(df), keys, how)
+
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
