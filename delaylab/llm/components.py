@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaylab.llm.staging import Staging
+from delaylab.operators.lookup import join_stored, measured
 
 
 def connected_components(links: DataFrame, staging: Staging) -> DataFrame:
@@ -16,8 +17,10 @@ def connected_components(links: DataFrame, staging: Staging) -> DataFrame:
     the depth of a chain halves per round until only stars are left.
     """
     while True:
-        parents = staging.lookup(links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("component")))
-        ends = links.join(parents.toDF("high", "parent"), "high").join(parents.toDF("low", "above"), "low", "left")
+        stored = staging.table(links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("component")))
+        parents = measured(stored)
+        with_parent = links.join(parents.toDF("high", "parent"), "high")
+        ends = join_stored(with_parent, stored.toDF("low", "above"), ["low"], "left", keys_from=links)
         to_parent = F.col("low") == F.col("parent")
         if ends.where(~to_parent | F.col("above").isNotNull()).isEmpty():
             return parents

@@ -34,7 +34,7 @@ from delaylab.llm.hyperminhash import (
     sketch,
 )
 from delaylab.llm.staging import Staging
-from delaylab.operators.lookup import attach, join_on
+from delaylab.operators.lookup import attach, join_stored
 from delaylab.workspace import checkpoint
 
 ROW_KEY = ("doc_id", "text_hash")
@@ -105,13 +105,14 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
         members = staging.table(_arenas(nodes, similarity, staging))
         involved = nodes.join(staging.lookup(members.select("node").distinct()), "node", "semi")
-        keys = staging.lookup(involved.select("node", *ROW_KEY))
-        fetched = join_on(docs.select(doc_id(), text_hash(), whole_text()), keys, ROW_KEY)
+        keys = staging.table(involved.select("node", *ROW_KEY))
+        keyed = docs.select(doc_id(), text_hash(), whole_text())
+        fetched = join_stored(keyed, keys, ROW_KEY, keys_from=rows, match_nulls=True)
         texts = fetched.select("node", "text").dropDuplicates(["node"]).join(involved.select("node", "bands"), "node")
         components = _components(members, staging.table(texts), similarity, staging)
 
-        groups = staging.lookup(_groups(nodes, components, staging))
-        judged = rows.join(groups, "set_hash", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        in_groups = staging.join(rows, _groups(nodes, components, staging), ["set_hash"], "left")
+        judged = in_groups.withColumn("component_id", F.coalesce("component_id", "doc_id"))
         kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
         return checkpoint(judged.select(*ROW_KEY, "n_shingles", "component", "component_id", kept))
 
@@ -136,21 +137,21 @@ def _arenas(nodes: DataFrame, similarity: Similarity, staging: Staging) -> DataF
     bands = nodes.select("node", "n_shingles", F.posexplode("bands").alias("band", "key"))
     buckets = bands.select("node", "n_shingles", F.xxhash64("band", "key").alias("bucket"))
     sizes = buckets.groupBy("bucket").agg(F.min("node").alias("lead"), F.count("*").alias("n_nodes"))
-    shared = buckets.join(staging.lookup(sizes.where(F.col("n_nodes") > 1).drop("n_nodes")), "bucket")
+    shared = staging.join(buckets, sizes.where(F.col("n_nodes") > 1).drop("n_nodes"), ["bucket"])
     listed = shared.groupBy("node", "n_shingles").agg(F.collect_list("lead").alias("leads"))
     hopeful = staging.table(listed.where(F.size("leads") >= similarity.min_bands))
 
-    homes = staging.lookup(hopeful.select(F.col("node").alias("lead"), F.array_min("leads").alias("home")))
+    homes = hopeful.select(F.col("node").alias("lead"), F.array_min("leads").alias("home"))
     weight = (F.col("n_shingles") + N_BUCKETS).alias("weight")
     led = hopeful.select("node", weight, F.explode(F.array_distinct("leads")).alias("lead"))
     arena = F.coalesce("home", "lead").alias("arena")
-    return led.join(homes, "lead", "left").select(arena, "node", "weight").distinct()
+    return staging.join(led, homes, ["lead"], "left").select(arena, "node", "weight").distinct()
 
 
 def _components(members: DataFrame, texts: DataFrame, similarity: Similarity, staging: Staging) -> DataFrame:
     """Settle every pair of each arena: those with a sampled node first, then those still in doubt."""
     one_in = members.groupBy("arena").agg(F.ceil(F.sum("weight") / MIN_BLOCK_WEIGHT).alias("one_in"))
-    sampled = members.join(staging.lookup(one_in), "arena").withColumn("probe", _draw("sample", F.col("one_in")) == 0)
+    sampled = staging.join(members, one_in, ["arena"]).withColumn("probe", _draw("sample", F.col("one_in")) == 0)
     links = _verified_links(sampled.withColumn("component", F.col("node")), texts, similarity, staging)
     components = connected_components(links, staging)
 
@@ -159,7 +160,7 @@ def _components(members: DataFrame, texts: DataFrame, similarity: Similarity, st
     parts = rest.groupBy("arena", "component").agg(F.sum("weight").alias("weight"))
     main = F.max_by("component", F.struct("weight", "component")).alias("main")
     mains = parts.groupBy("arena").agg(main, F.count("*").alias("n_parts"))
-    doubtful = rest.join(staging.lookup(mains.where(F.col("n_parts") > 1)), "arena")
+    doubtful = staging.join(rest, mains.where(F.col("n_parts") > 1), ["arena"])
     if doubtful.isEmpty():
         return components
     outsiders = doubtful.withColumn("probe", F.col("component") != F.col("main"))
@@ -181,7 +182,7 @@ def _verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity
     n_probing, n_other = F.col("n_probing"), F.col("n_other")
     block = F.when(F.col("probe"), _draw("block", n_probing)).otherwise(n_probing + _draw("block", n_other))
     last_partner = F.when(F.col("probe"), n_probing + n_other).otherwise(n_probing) - 1
-    placed = members.join(staging.lookup(layouts.where(n_probing > 0)), "arena").join(texts, "node")
+    placed = staging.join(members, layouts.where(n_probing > 0), ["arena"]).join(texts, "node")
     paired = placed.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), last_partner)).alias("partner"))
     tiles = paired.where((F.col("block") != F.col("partner")) | (n_probing + n_other == 1)).select(
         "arena",
@@ -230,5 +231,5 @@ def _groups(nodes: DataFrame, components: DataFrame, staging: Staging) -> DataFr
     labelled = nodes.join(staging.lookup(components.union(roots)), "node", "left")
     in_group = labelled.where(F.col("has_copies") | F.col("component").isNotNull())
     sets = staging.table(in_group.select("set_hash", "doc_id", F.coalesce("component", "node").alias("component")))
-    ids = staging.lookup(sets.groupBy("component").agg(F.min("doc_id").alias("component_id")))
-    return sets.join(ids, "component").drop("doc_id")
+    ids = sets.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return staging.join(sets, ids, ["component"]).drop("doc_id")

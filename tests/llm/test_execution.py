@@ -6,16 +6,18 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from delaylab.llm import exact_dedup, staging
+from delaylab.llm import staging
 from delaylab.llm.__main__ import main
+from delaylab.llm.components import connected_components
 from delaylab.llm.corpus import ROW_OVERHEAD_BYTES, text_slices
+from delaylab.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from delaylab.llm.staging import Staging
 from delaylab.operators import lookup
 from delaylab.parallel import parallel_map
-from delaylab.workspace import checkpoint, shared_folder
+from delaylab.workspace import shared_folder
 from tests.llm.support import data_folder
-from tests.support import assert_rows, physical_plan, settings
-from tests.test_hot_keys import AS_IF_LARGE
+from tests.support import assert_rows, busiest_task, settings
+from tests.test_hot_keys import WITHOUT_HELP
 
 
 @pytest.mark.parametrize("rows_per_batch", [1, 3, 100])
@@ -38,23 +40,39 @@ def test_staging_leaves_neither_tables_nor_settings_behind_even_after_a_failure(
     assert spark.conf.get(staging.RELEASE_SHUFFLES, None) is None
 
 
-def test_a_third_of_all_rows_as_copies_is_split_over_several_tasks(spark, monkeypatch):
-    plans = []
+@pytest.fixture
+def nothing_fits(spark, monkeypatch):
+    """As on a large corpus: no lookup can be broadcast, and a hot key has many times the rows of one task."""
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(lookup, "ROWS_PER_PART", 500)
+    with settings(spark, WITHOUT_HELP):
+        yield
 
-    def observed(df):
-        stored = checkpoint(df)
-        plans.append(physical_plan(df))
-        return stored
 
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(exact_dedup, "checkpoint", observed)
-    docs = spark.range(60_000, numPartitions=4).toDF("doc_id")
-    docs = docs.withColumn("text", F.expr("IF(doc_id % 3 = 0, 'same', string(doc_id DIV 3))"))
-    with settings(spark, AS_IF_LARGE):
-        found = exact_dedup.find_exact_copies(docs)
-    sizes = found.groupBy("group_size").agg(F.count("*"), F.count_if("kept"))
-    assert_rows(sizes, [(2, 40_000, 20_000), (20_000, 20_000, 1)])
-    assert "skew=true" in plans[0]
+@pytest.fixture
+def flooded(spark):
+    """12,000 rows, of which a third are one text and the others come in twos."""
+    text = "IF(id % 3 = 0, 'same', string(id DIV 3)) AS text"
+    return spark.range(12_000, numPartitions=8).selectExpr("id AS doc_id", text)
+
+
+def test_no_task_receives_a_whole_flood_of_exact_copies(spark, nothing_fits, flooded):
+    def deduplicate():
+        sizes = find_exact_copies(flooded).groupBy("group_size").agg(F.count("*"), F.count_if("kept"))
+        assert_rows(sizes, [(2, 8000, 4000), (4000, 4000, 1)])
+        assert drop_exact_copies(flooded).toArrow().num_rows == 4001
+
+    assert busiest_task(spark, deduplicate) < 3000
+
+
+def test_no_task_receives_all_links_of_a_hub(spark, nothing_fits):
+    links = spark.range(1, 12_001, numPartitions=8).selectExpr("2 * id AS high", "IF(id % 3 = 0, 0, 2 * id - 1) AS low")
+
+    def connect():
+        with Staging("test") as steps:
+            assert_rows(connected_components(links, steps), links)
+
+    assert busiest_task(spark, connect) < 3000
 
 
 def test_a_job_runs_from_the_command_line(spark, tmp_path):
