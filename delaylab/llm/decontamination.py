@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from delaylab.llm.corpus import doc_id, packed, text_hash, whole_text
 from delaylab.llm.staging import Staging
-from delaylab.operators.lookup import attach, measured
+from delaylab.operators.lookup import attach, join_stored
 from delaylab.workspace import checkpoint
 
 # The separators are listed one by one: Java tests such a class by table, ten times faster than a union of ranges.
@@ -26,7 +26,7 @@ END = ""
 
 
 def postings(docs: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
-    """The index: ``term``, ``doc_no`` and ``position`` of every word, or of those in ``vocabulary``.
+    """The index: ``term``, ``doc_no`` and ``position`` of every word, or of those in a stored ``vocabulary``.
 
     ``doc_no`` numbers the input rows, so store the result before searching it. Each row also has an ``END``
     posting, which alone carries its ``doc_id`` and ``text_hash``. An index without a vocabulary serves any
@@ -62,8 +62,7 @@ def find_matches(index: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     with Staging("phrase-search") as staging:
         windows = staging.table(_windows(benchmark, window))
         found = _occurrences(index, windows, slop, staging).join(_documents(index), "doc_no")
-        items = staging.lookup(windows.select("phrase", "item_id", "item_start").distinct())
-        matches = found.join(items, "phrase")
+        matches = staging.join(found, windows.select("phrase", "item_id", "item_start").distinct(), ["phrase"])
         return checkpoint(matches.select("doc_id", "item_id", "item_start", "start", "end", "exact"))
 
 
@@ -76,11 +75,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     """
     with Staging("contamination") as staging:
         windows = staging.table(_windows(benchmark, window))
-        index = staging.table(postings(docs, staging.lookup(vocabulary_of(benchmark))))
+        index = staging.table(postings(docs, staging.table(vocabulary_of(benchmark))))
         found = staging.table(_occurrences(index, windows, slop, staging))
 
-        owners = staging.lookup(windows.select("phrase", "item_id").distinct())
-        owned = found.select("doc_no", "phrase").distinct().join(owners, "phrase")
+        owners = windows.select("phrase", "item_id").distinct()
+        owned = staging.join(found.select("doc_no", "phrase").distinct(), owners, ["phrase"])
         items = owned.groupBy("doc_no").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         hits = staging.lookup(_covered_words(found).join(items, "doc_no"))
         clean = {"n_hit": F.coalesce("n_hit", F.lit(0)), "item_ids": F.coalesce("item_ids", F.array())}
@@ -114,7 +113,8 @@ def _term_hashes(terms: DataFrame) -> DataFrame:
 
 def _restricted(lists: DataFrame, term_hashes: DataFrame) -> DataFrame:
     """A first sieve, on numbers because they join several times faster. Later joins compare the terms."""
-    return lists.join(term_hashes, F.xxhash64("term") == F.col("term_hash"), "semi")
+    hashed = lists.withColumn("term_hash", F.xxhash64("term"))
+    return join_stored(hashed, term_hashes, ["term_hash"], "semi").drop("term_hash")
 
 
 def _documents(index: DataFrame) -> DataFrame:
@@ -154,14 +154,14 @@ def _occurrences(index: DataFrame, windows: DataFrame, slop: int, staging: Stagi
         """The postings that stand where the candidates expect the ``wanted`` words."""
         place = F.col("origin") + F.col("offset")
         positions = F.explode(F.sequence(place - slop, place + slop)).alias("position")
-        expected = candidates.join(measured(wanted), "phrase").select("*", positions)
+        expected = join_stored(candidates, wanted, ["phrase"]).select("*", positions)
         return expected.join(among, ["doc_no", "position", "term"])
 
     def lists_of(wanted: DataFrame) -> DataFrame:
-        return _restricted(lists, staging.lookup(_term_hashes(wanted)))
+        return _restricted(lists, staging.table(_term_hashes(wanted)))
 
     rarest, second = (words.where(F.col("rank") == F.least(F.lit(rank), "length")) for rank in (1, 2))
-    anchors = lists_of(rarest).join(measured(rarest), "term")
+    anchors = join_stored(lists_of(rarest), rarest, ["term"])
     anchored = anchors.withColumn("origin", F.col("position") - F.col("offset")).select(*candidate)
     likely = staging.table(probe(anchored, second, lists_of(second)).select(*candidate).distinct())
 
