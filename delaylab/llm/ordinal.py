@@ -6,13 +6,15 @@ that rise with k.
 
 from collections import deque
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 150
 REMEMBERED_STEPS = 8
-TOLERANCE = 1e-4
+TOLERANCE = 1e-5
+# The curvature of one row's loss once it is fitted well. It sets the units of the search, not its goal.
+ROW_CURVATURE = 0.01
 # A threshold that no score reaches, below the lowest level and above the highest.
 _BEYOND = 1e6
 
@@ -44,13 +46,19 @@ def fit_cumulative_link(
 
     Each weight has a normal prior whose standard deviation is its entry in ``weight_scales``. The thresholds
     stay in order because the gaps between them are fitted as logarithms.
+
+    The search measures each parameter in units of its own curvature. Otherwise the features that every row
+    has would force steps so short that the rare, telling ones never reach their weights.
     """
     n_thresholds = levels.max()
+    squares = replace(rows, values=rows.values**2).column_sums(np.ones(len(levels))) * weight_scales**2
+    units = (1 + ROW_CURVATURE * np.append(np.full(n_thresholds, len(levels)), squares)) ** -0.5
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return point[n_thresholds:] * weight_scales, np.cumsum([point[0], *np.exp(point[1:n_thresholds])])
 
-    def loss_and_slope(point: np.ndarray) -> tuple[float, np.ndarray]:
+    def loss_and_slope(in_units: np.ndarray) -> tuple[float, np.ndarray]:
+        point = in_units * units
         weights, thresholds = unpack(point)
         scores, bounds = rows.times(weights), np.array([-_BEYOND, *thresholds, _BEYOND])
         lower, upper = bounds[levels], bounds[levels + 1]
@@ -62,9 +70,10 @@ def fit_cumulative_link(
         above, below, narrow = -np.expm1(-too_high), -np.expm1(-too_low), 1 / width - 1
         by_bound = np.bincount(levels, below + narrow, len(bounds)) - np.bincount(levels + 1, above + narrow)
         by_gap = np.cumsum(by_bound[-2:0:-1])[::-1] * [1, *np.diff(thresholds)]
-        return loss, np.append(by_gap, rows.column_sums(above - below) * weight_scales + point[n_thresholds:])
+        by_weight = rows.column_sums(above - below) * weight_scales + point[n_thresholds:]
+        return loss, np.append(by_gap, by_weight) * units
 
-    return unpack(_minimise(loss_and_slope, np.zeros(n_thresholds + rows.n_columns)))
+    return unpack(_minimise(loss_and_slope, np.zeros(len(units))) * units)
 
 
 def _minimise(loss_and_slope: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
