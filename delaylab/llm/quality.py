@@ -22,6 +22,8 @@ from delaylab.llm.staging import Staging
 JUNK, TOXIC, CLEAN = 0, 1, 2
 
 WORD_SLOTS = 2**20
+# A word's first bytes also count on their own, so that what was learned of it carries over to its other forms.
+STEM_BYTES = 4
 # A text's shape is its bytes by class, with an eighth class for other symbols. Each run of four has a slot.
 _LETTERS = string.ascii_lowercase + "".join(map(chr, range(128, 256)))
 _CLASSES = (_LETTERS, string.ascii_uppercase, string.digits, " \t", "\n\r", ".,;:?", "\"'()-")
@@ -79,13 +81,13 @@ def grades_from_labels(labels: DataFrame) -> DataFrame:
 
 
 def text_features(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The slots and values of a text's hashed words, its shape, and how much of it repeats.
+    """The slots and values of a text's hashed words and stems, its shape, and how much of it repeats.
 
-    Values are square roots of shares, so that each of the three groups has length 1 for any size of text.
+    Values are square roots of shares, so that the vector's length does not grow with the text.
     """
     raw = text.encode()
-    words = np.fromiter(map(zlib.crc32, raw.lower().translate(_PUNCTUATION_TO_SPACE).split()), np.int64)
-    word_slots, word_counts = np.unique(words % WORD_SLOTS, return_counts=True)
+    words, stems = _word_hashes(raw)
+    word_slots, word_counts = np.unique(np.append(words, stems) % WORD_SLOTS, return_counts=True)
 
     shape = np.frombuffer(raw.translate(_SHAPES), np.uint8).astype(np.uint16)
     runs = shape[:-3] << 9 | shape[1:-2] << 6 | shape[2:-1] << 3 | shape[3:]
@@ -145,6 +147,13 @@ def drop_low_quality(
     return _graded(packed(docs, whole_text()), model, min_grade, min_probability).where("kept").select("row.*")
 
 
+def _word_hashes(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of a text's words, and of their stems under another seed."""
+    words = raw.lower().translate(_PUNCTUATION_TO_SPACE).split()
+    stems = (zlib.crc32(word[:STEM_BYTES], 1) for word in words if len(word) >= STEM_BYTES)
+    return np.fromiter(map(zlib.crc32, words), np.int64), np.fromiter(stems, np.int64)
+
+
 def _graded(rows: DataFrame, model: QualityModel, min_grade: int, min_probability: float) -> DataFrame:
     limit_arrow_batches(rows.sparkSession)
     score = F.col("score")

@@ -47,6 +47,24 @@ def test_fit_recovers_known_weights_and_thresholds():
     assert np.concatenate(fitted) == pytest.approx([*weights, *thresholds], abs=0.08)
 
 
+def test_fit_reaches_its_optimum_where_dense_and_rare_features_mix():
+    draw, n_rows, n_dense, n_rare = np.random.default_rng(0), 3000, 30, 300
+    rare = draw.integers(n_rare, size=n_rows)
+    columns = np.column_stack([np.tile(np.arange(n_dense), (n_rows, 1)), n_dense + rare])
+    values = np.column_stack([draw.random((n_rows, n_dense)) * np.geomspace(0.01, 10, n_dense), np.full(n_rows, 0.1)])
+    rows = SparseRows(columns.ravel(), values.ravel(), np.full(n_rows, n_dense + 1), n_dense + n_rare)
+    weights, (threshold,) = fit_cumulative_link(rows, rare % 2, np.full(rows.n_columns, 100.0))
+    # At the optimum, the pull of the rows on each weight equals that of its prior.
+    residuals = rare % 2 - 1 / (1 + np.exp(threshold - rows.times(weights)))
+    assert (100.0**2 * rows.column_sums(residuals))[n_dense:] == pytest.approx(weights[n_dense:], rel=0.1)
+
+
+def test_an_unseen_form_of_a_bad_word_is_rejected(spark, model):
+    clean = prose("unseen", 60, vocabulary=200)
+    graded = grade_documents(numbered(spark, [clean, clean + " spammers" * 24]), model, min_grade=4)
+    assert_rows(graded.select("doc_id", "kept"), [(0, True), (1, False)])
+
+
 def test_held_out_documents_get_their_grades(corpus, model):
     assert model.grades == GRADES and model.thresholds == sorted(model.thresholds)
     graded = grade_documents(corpus.where("doc_id >= 300"), model, min_grade=4).collect()
