@@ -4,6 +4,8 @@ Every operator takes a DataFrame with an integer ``doc_id`` and a ``text``, and
 unless its docstring adds to them:
 
 - A null text is an empty text. Texts are always read to their end, however long.
+- Bytes that are not valid UTF-8 are read as U+FFFD. Sharding, exact copies and the language model work on
+  bytes and take them as they are, and no filter alters a text.
 - ``doc_id`` is carried, not trusted: it may be null or repeated, and each input row has its own result row.
 - An empty table gives an empty result with the usual columns.
 - Other columns never affect a result, whatever their names. Reports leave them out, and the

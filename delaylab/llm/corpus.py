@@ -44,6 +44,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def readable_text() -> Column:
+    """``whole_text`` for Python, which refuses the invalid UTF-8 that Spark lets through. Such bytes become U+FFFD."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def text_hash() -> Column:
     """Tells apart rows that share a ``doc_id``, so that a verdict finds its way back to the right text."""
     return F.xxhash64(whole_text()).alias("text_hash")
@@ -100,7 +105,7 @@ def map_slices(
     ``new_reader`` is called once per task, so that a reader can hold a cache or a compressor.
     """
     limit_arrow_batches(docs.sparkSession)
-    rows = docs.select(doc_id(), *carry, whole_text())
+    rows = docs.select(doc_id(), *carry, readable_text())
     added = StructType.fromDDL(schema)
     fields = to_arrow_schema(added)
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylab.llm.components import connected_components
-from delaylab.llm.corpus import doc_id, first_rows, map_texts, packed, text_hash, whole_text
+from delaylab.llm.corpus import doc_id, first_rows, map_texts, packed, readable_text, text_hash, whole_text
 from delaylab.llm.hyperminhash import (
     N_BANDS,
     N_BUCKETS,
@@ -107,8 +107,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         involved = nodes.join(staging.lookup(members.select("node").distinct()), "node", "semi")
         keys = staging.table(involved.select("node", *ROW_KEY))
         keyed = docs.select(doc_id(), text_hash(), whole_text())
-        fetched = join_stored(keyed, keys, ROW_KEY, keys_from=rows, match_nulls=True)
-        texts = fetched.select("node", "text").dropDuplicates(["node"]).join(involved.select("node", "bands"), "node")
+        fetched = join_stored(keyed, keys, ROW_KEY, keys_from=rows, match_nulls=True).select("node", readable_text())
+        texts = fetched.dropDuplicates(["node"]).join(involved.select("node", "bands"), "node")
         components = _components(members, staging.table(texts), similarity, staging)
 
         in_groups = staging.join(rows, _groups(nodes, components, staging), ["set_hash"], "left")

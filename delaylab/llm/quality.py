@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaylab.llm.corpus import doc_id, limit_arrow_batches, map_texts, packed, whole_text
+from delaylab.llm.corpus import doc_id, limit_arrow_batches, map_texts, packed, readable_text, whole_text
 from delaylab.llm.ordinal import SparseRows, fit_cumulative_link
 from delaylab.llm.staging import Staging
 
@@ -136,7 +136,7 @@ def grade_documents(
     A document is kept if it reaches ``min_grade`` with ``min_probability`` or more. Null, empty and blank
     texts are graded but never kept. A model that saw no ratings gives null grades and keeps all other texts.
     """
-    rows = docs.select(doc_id(), whole_text())
+    rows = docs.select(doc_id(), readable_text())
     return _graded(rows, model, min_grade, min_probability).drop("text")
 
 
@@ -144,7 +144,7 @@ def drop_low_quality(
     docs: DataFrame, model: QualityModel, min_grade: int = CLEAN, min_probability: float = 0.5
 ) -> DataFrame:
     """The rows that ``grade_documents`` keeps."""
-    return _graded(packed(docs, whole_text()), model, min_grade, min_probability).where("kept").select("row.*")
+    return _graded(packed(docs, readable_text()), model, min_grade, min_probability).where("kept").select("row.*")
 
 
 def _word_hashes(raw: bytes) -> tuple[np.ndarray, np.ndarray]:

@@ -55,11 +55,12 @@ def cluttered(docs: DataFrame) -> DataFrame:
 
 
 def data_folder(folder, **tables: list[tuple]) -> str:
-    """Write the corpus tables. Absent tables are empty, and absent trailing columns null."""
+    """Write the corpus tables. Absent tables are empty, absent trailing columns null, and a text may be any bytes."""
     for name, ddl in SCHEMAS.items():
-        schema = to_arrow_schema(StructType.fromDDL(ddl))
-        rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        schema, raw = (to_arrow_schema(StructType.fromDDL(each)) for each in (ddl, ddl.replace("string", "binary")))
+        rows = pa.RecordBatch.from_pylist([dict(zip(raw.names, row)) for row in tables.get(name, [])], raw)
+        unchecked = [rows[field.name].view(field.type) for field in schema]
+        pq.write_table(pa.table(unchecked, schema=schema), folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -1,10 +1,25 @@
-"""The ready-made jobs against their SQL, and on empty tables."""
+"""The ready-made jobs against their SQL, on empty tables, and on texts in a broken encoding."""
 
 import pytest
 
 from delaylab.llm import queries, sql
-from tests.llm.support import data_folder
-from tests.support import assert_matches_sql
+from delaylab.llm.sharding import LENGTH_PREFIX_BYTES
+from tests.llm.support import data_folder, prose
+from tests.support import assert_matches_sql, assert_rows
+
+# Deliberately corrupted texts with an address and a token, all made up for the tests.
+BROKEN_TEXTS = [
+    prose(0, 90).encode() + b" caf\xe9 \xff\xfe jo@example.org token=Zq81kLm02XvBn7Rt",
+    prose(0, 90).encode() + b" \xf0\x9f",
+    b"\xfe",
+    b"\xff",
+]
+ON_BYTES = (queries.shard_manifest, queries.exact_copy_groups, queries.language_model_scores)
+
+
+def corpus_of(folder, texts):
+    labels = [(0, 1, 0), (1, 1, 0), (2, 0, 0)]
+    return data_folder(folder, documents=list(enumerate(texts)), labels=labels, benchmark=[(1, texts[0])])
 
 
 @pytest.fixture(scope="module")
@@ -12,6 +27,11 @@ def empty_corpus_dir(spark, tmp_path_factory):
     return data_folder(tmp_path_factory.mktemp("empty_corpus"))
 
 
+@pytest.fixture(scope="module")
+def broken_corpus_dir(spark, tmp_path_factory):
+    return corpus_of(tmp_path_factory.mktemp("broken_corpus"), BROKEN_TEXTS)
+
+
 @pytest.mark.parametrize("job", [getattr(queries, name) for name in sql.stated_jobs()])
 @pytest.mark.parametrize("tables", ["medium_dir"])
 def test_job_matches_its_sql(job, medium_dir, result):
@@ -22,3 +42,16 @@ def test_job_matches_its_sql(job, medium_dir, result):
 @pytest.mark.parametrize("tables", ["empty_corpus_dir"])
 def test_empty_tables_give_an_empty_result(result):
     assert result.columns[0] == "doc_id" and result.isEmpty()
+
+
+@pytest.mark.parametrize("job", [job for job in queries.JOBS if job not in ON_BYTES])
+@pytest.mark.parametrize("tables", ["broken_corpus_dir"])
+def test_invalid_bytes_are_read_as_replacement_characters(spark, tmp_path, job, result):
+    assert_rows(result, job(spark, corpus_of(tmp_path, [text.decode(errors="replace") for text in BROKEN_TEXTS])))
+
+
+def test_invalid_bytes_count_as_they_are_where_a_job_works_on_bytes(spark, broken_corpus_dir):
+    shards, copies, scores = (job(spark, broken_corpus_dir) for job in ON_BYTES)
+    assert_rows(shards.select("size"), [(len(text) + LENGTH_PREFIX_BYTES,) for text in BROKEN_TEXTS])
+    assert_rows(copies.select("group_size"), [(1,)] * len(BROKEN_TEXTS))
+    assert_rows(scores.select("n_tokens"), [(len(text.split()) + 1,) for text in BROKEN_TEXTS])
