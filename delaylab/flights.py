@@ -99,7 +99,7 @@ def with_previous_leg(flights: DataFrame, placeholders: Sequence[str] = PLACEHOL
         F.lag("departure.crs_dep_time").over(in_order).alias("previous_crs_dep_time"),
         F.lag("departure.dep_delay").over(in_order).alias("previous_dep_delay"),
     )
-    return timed.join(legs, leg, "left").drop("_left_at")
+    return attach(timed, legs, leg).drop("_left_at")
 
 
 def day_counts() -> list[Column]:

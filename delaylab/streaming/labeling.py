@@ -2,7 +2,7 @@
 
 Spark's stream-stream join would keep both feeds in its state store for good and could not split a
 leg with a flood of reports. Here each micro-batch is stored as Parquet, by week, and joined to the earlier
-events of the weeks that it touches. That is a batch job, in which adaptive execution splits hot keys.
+events of the weeks that it touches. That is a batch job, which broadcasts a small side or salts hot legs.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from delaylab.flights import flown
 from delaylab.functions.calendar import SECONDS_PER_DAY
 from delaylab.operators.cleaning import drop_missing
+from delaylab.operators.lookup import fits_broadcast, join_stored
 from delaylab.schema import PREDICTORS, TARGET
 from delaylab.sources.batches import BatchTable, PartitionedTable
 from delaylab.streaming.feeds import first_deliveries
@@ -32,7 +33,7 @@ def flight_events(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 def matched_examples(with_departures: DataFrame, with_reports: DataFrame) -> DataFrame:
-    """Pair the departures among some ``flight_events`` with the reports among others.
+    """Pair the departures among some stored ``flight_events`` with the reports among others.
 
     A report matches the departure of its leg if it reached the gate within 24 hours of it. The example
     holds the predictors at take-off and the report's delay as ``label``.
@@ -40,7 +41,11 @@ def matched_examples(with_departures: DataFrame, with_reports: DataFrame) -> Dat
     left = with_departures.where("report_id IS NULL").selectExpr("leg_id", "event_micros AS left_at", *PREDICTORS)
     landed = with_reports.where("report_id IS NOT NULL").drop(*PREDICTORS)
     in_time = (F.col("event_micros") - F.col("left_at")).between(0, LONGEST_FLIGHT_MICROS)
-    matched = landed.join(left, "leg_id").where(in_time)
+    # Either side may be the small one: a batch's new reports, or its new departures.
+    if fits_broadcast(landed):
+        matched = left.join(F.broadcast(landed), "leg_id").where(in_time)
+    else:
+        matched = join_stored(landed, left, ["leg_id"]).where(in_time)
     return matched.selectExpr("report_id", "leg_id", *PREDICTORS, f"{TARGET} AS label", "sent_at AS label_sent_at")
 
 

@@ -59,6 +59,18 @@ def test_the_hot_key_is_split_and_no_row_is_lost(spark, monkeypatch, flights, st
     assert "skew=true" in physical_plan(joined)
 
 
+@pytest.mark.parametrize("step", [with_volume, with_previous_leg, labels_of_one_busy_leg])
+def test_no_task_receives_the_whole_hot_key_even_without_adaptive_help(spark, monkeypatch, flights, step):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(lookup, "ROWS_PER_PART", 2000)
+
+    def join():
+        assert step(flights).toArrow().num_rows == N_FLIGHTS
+
+    with settings(spark, WITHOUT_HELP):
+        assert busiest_task(spark, join) < N_FLIGHTS // 4
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "left_anti"])
 @pytest.mark.parametrize("hot_key", ["0", "1", "NULL"], ids=["matched", "unmatched", "null"])
 def test_salting_spreads_a_hot_key_and_changes_no_row(spark, monkeypatch, hot_key, how):
