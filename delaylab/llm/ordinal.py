@@ -5,8 +5,8 @@ that rise with k.
 """
 
 from collections import deque
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -15,6 +15,8 @@ REMEMBERED_STEPS = 8
 TOLERANCE = 1e-5
 # The curvature of one row's loss once it is fitted well. It sets the units of the search, not its goal.
 ROW_CURVATURE = 0.01
+# Products are formed for this many rows at a time, so that they take little memory beside the rows themselves.
+BLOCK_ROWS = 128
 # A threshold that no score reaches, below the lowest level and above the highest.
 _BEYOND = 1e6
 
@@ -29,14 +31,26 @@ class SparseRows:
     n_columns: int
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        products = weights[self.columns]
-        products *= self.values
-        return np.add.reduceat(products, np.cumsum(self.lengths) - self.lengths)
-
-    def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
-        products = np.repeat(row_weights.astype(np.float64), self.lengths)
-        products *= self.values
-        return np.bincount(self.columns, products, self.n_columns)
+        sums = np.empty(len(self.lengths))
+        for rows, entries in self._blocks():
+            products = weights.take(self.columns[entries]) * self.values[entries]
+            sums[rows] = np.add.reduceat(products, np.cumsum(self.lengths[rows]) - self.lengths[rows])
+        return sums
+
+    def column_sums(self, row_weights: np.ndarray, power: int = 1) -> np.ndarray:
+        """Each column's weighted sum of its entries to the ``power``."""
+        sums = np.zeros(self.n_columns)
+        for rows, entries in self._blocks():
+            spread = np.repeat(row_weights[rows].astype(np.float64), self.lengths[rows])
+            np.add.at(sums, self.columns[entries], spread * self.values[entries] ** power)
+        return sums
+
+    def _blocks(self) -> Iterator[tuple[slice, slice]]:
+        """Each run of ``BLOCK_ROWS`` rows, and where its entries lie."""
+        starts = np.append(0, np.cumsum(self.lengths))
+        for first in range(0, len(self.lengths), BLOCK_ROWS):
+            end = min(first + BLOCK_ROWS, len(self.lengths))
+            yield slice(first, end), slice(starts[first], starts[end])
 
 
 def fit_cumulative_link(
@@ -51,7 +65,7 @@ def fit_cumulative_link(
     has would force steps so short that the rare, telling ones never reach their weights.
     """
     n_thresholds = levels.max()
-    squares = replace(rows, values=rows.values**2).column_sums(np.ones(len(levels))) * weight_scales**2
+    squares = rows.column_sums(np.ones(len(levels)), power=2) * weight_scales**2
     units = (1 + ROW_CURVATURE * np.append(np.full(n_thresholds, len(levels)), squares)) ** -0.5
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

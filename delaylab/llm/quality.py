@@ -179,8 +179,9 @@ def _fit(rows: SparseRows, ratings: np.ndarray) -> QualityModel:
     if len(grades) < 2:
         return QualityModel(grades.tolist(), [], np.empty(0, np.int64), np.empty(0))
     # Column 0 takes the features that are too rare to learn, and its weight is held at zero.
-    is_common = np.bincount(rows.columns, minlength=N_FEATURES) >= MIN_FEATURE_DOCUMENTS
-    rows = replace(rows, columns=(np.cumsum(is_common) * is_common)[rows.columns], n_columns=is_common.sum() + 1)
+    is_common = rows.column_sums(np.ones(len(levels)), power=0) >= MIN_FEATURE_DOCUMENTS
+    column_of_slot = np.cumsum(is_common, dtype=np.int32) * is_common
+    rows = replace(rows, columns=column_of_slot[rows.columns], n_columns=is_common.sum() + 1)
     scales = WEIGHT_SCALE * _relevance(rows, levels)
     scales[0] = 0
     weights, thresholds = fit_cumulative_link(rows, levels, scales)
@@ -195,6 +196,6 @@ def _relevance(rows: SparseRows, levels: np.ndarray) -> np.ndarray:
     everyone = np.ones(len(levels))
     of_mean = rows.column_sums(everyone) ** 2 / len(levels)
     between = sum(rows.column_sums(levels == level) ** 2 / n for level, n in enumerate(np.bincount(levels))) - of_mean
-    total = replace(rows, values=rows.values**2).column_sums(everyone) - of_mean
+    total = rows.column_sums(everyone, power=2) - of_mean
     evidence = len(levels) * between / np.maximum(total, 1e-6)
     return evidence**2 / (evidence**2 + HALF_EVIDENCE**2)

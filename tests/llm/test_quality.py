@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -38,6 +39,18 @@ def model(corpus, first_ratings):
     return fit_quality_model(corpus, first_ratings)
 
 
+def test_sparse_products_equal_dense_ones_and_take_little_memory():
+    draw = np.random.default_rng(0)
+    dense, weights, row_weights = draw.random((5001, 100)), draw.random(100), draw.random(5001)
+    rows = SparseRows(np.tile(np.arange(100), 5001), dense.ravel(), np.full(5001, 100), 100)
+    tracemalloc.start()
+    scores, squares = rows.times(weights), rows.column_sums(row_weights, power=2)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert scores == pytest.approx(dense @ weights) and squares == pytest.approx(row_weights @ dense**2)
+    assert peak_bytes < dense.nbytes / 4
+
+
 def test_fit_recovers_known_weights_and_thresholds():
     draw, weights, thresholds = np.random.default_rng(0), [1.5, -0.7, 0.0], [-1.0, 0.5, 2.5]
     inputs = draw.normal(size=(20_000, 3))
