@@ -47,3 +47,11 @@ def test_a_replaced_vector_is_not_mistaken_for_its_old_array(spark):
     rows = spark.range(1).select(vector_and_array(spark.range(1), ["id"]))
     replaced = rows.withColumn("features", array_to_vector(F.array(F.lit(7.0))))
     assert [table.select(plain_features(table)).first()[0] for table in (rows, replaced)] == [[0.0], [7.0]]
+
+
+def test_folds_are_scored_in_batches_as_the_model_predicts(spark, monkeypatch):
+    rows = examples(spark, n_codes=40)
+    model = trees.fit_random_forest(rows.where("id < 200"), n_trees=3, max_depth=12)
+    expected = accuracy(model, rows)["rmse"]
+    monkeypatch.setattr(type(model), "transform", None)
+    assert forest_rmse(model, rows, [3], [12]) == pytest.approx({(3, 12): expected})
