@@ -55,3 +55,15 @@ def test_folds_are_scored_in_batches_as_the_model_predicts(spark, monkeypatch):
     expected = accuracy(model, rows)["rmse"]
     monkeypatch.setattr(type(model), "transform", None)
     assert forest_rmse(model, rows, [3], [12]) == pytest.approx({(3, 12): expected})
+
+
+@pytest.mark.parametrize("n_rows", [1, 3_000])
+def test_boosting_from_blocks_grows_the_trees_of_mllib(spark, monkeypatch, n_rows):
+    rows = examples(spark, n_rows)
+    expected = trees.fit_gbt(rows, n_trees=4, max_depth=4)
+    use_blocks(monkeypatch)
+    monkeypatch.setattr(trees.GBTRegressor, "fit", None)
+    found = trees.fit_gbt(rows, n_trees=4, max_depth=4)
+    assert found.treeWeights == expected.treeWeights
+    assert predictions(found, rows) == pytest.approx(predictions(expected, rows))
+    assert found.featureImportances.toArray() == pytest.approx(expected.featureImportances.toArray())
