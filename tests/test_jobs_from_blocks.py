@@ -8,6 +8,7 @@ from delaylab.plans.catalog import JOBS
 # For each job, what must hold for its result.
 LAWS = {
     "retrain_and_promote": "count(rmse) = 2 AND count_if(is_serving) = 1",
+    "tune_boosted_trees": "count(cv_rmse) = 4 AND max(test_r2) > 0.5",
 }
 
 
