@@ -10,6 +10,7 @@ LAWS = {
     "retrain_and_promote": "count(rmse) = 2 AND count_if(is_serving) = 1",
     "tune_boosted_trees": "count(cv_rmse) = 4 AND max(test_r2) > 0.5",
     "validate_on_latest_year": "count(r2) = 2 AND min(r2) > 0.5",
+    "tune_forest_size": "count(cv_rmse) = 6 AND max(test_r2) > 0.5",
 }
 
 
