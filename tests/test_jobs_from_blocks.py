@@ -12,6 +12,7 @@ LAWS = {
     "validate_on_latest_year": "count(r2) = 2 AND min(r2) > 0.5",
     "tune_forest_size": "count(cv_rmse) = 6 AND max(test_r2) > 0.5",
     "eliminate_weak_inputs": "count(r2) = 5 AND min(r2) > 0.4 AND every(array_contains(inputs, 'dep_delay'))",
+    "feature_importances": "abs(sum(importance) - 2) < 1e-9 AND max_by(input_name, importance) = 'dep_delay'",
 }
 
 
