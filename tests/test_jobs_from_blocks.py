@@ -14,6 +14,7 @@ LAWS = {
     "eliminate_weak_inputs": "count(r2) = 5 AND min(r2) > 0.4 AND every(array_contains(inputs, 'dep_delay'))",
     "feature_importances": "abs(sum(importance) - 2) < 1e-9 AND max_by(input_name, importance) = 'dep_delay'",
     "score_departures": "every(is_scored = isnotnull(prediction)) AND stddev(prediction) > 0",
+    "delay_model_on_history": "count(r2) = 2 AND min(r2) > 0.5",
 }
 
 
