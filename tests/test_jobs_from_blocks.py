@@ -15,6 +15,7 @@ LAWS = {
     "feature_importances": "abs(sum(importance) - 2) < 1e-9 AND max_by(input_name, importance) = 'dep_delay'",
     "score_departures": "every(is_scored = isnotnull(prediction)) AND stddev(prediction) > 0",
     "delay_model_on_history": "count(r2) = 2 AND min(r2) > 0.5",
+    "compare_models_by_carrier": "count(DISTINCT model) = 3 AND every((n_test = 0) = isnull(rmse))",
 }
 
 
