@@ -16,6 +16,7 @@ LAWS = {
     "score_departures": "every(is_scored = isnotnull(prediction)) AND stddev(prediction) > 0",
     "delay_model_on_history": "count(r2) = 2 AND min(r2) > 0.5",
     "compare_models_by_carrier": "count(DISTINCT model) = 3 AND every((n_test = 0) = isnull(rmse))",
+    "model_errors_by_delay_band": "count(DISTINCT model) = 3 AND count(rmse) = count(*)",
 }
 
 
