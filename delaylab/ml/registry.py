@@ -16,9 +16,11 @@ from delaylab.parallel import parallel_map
 from delaylab.reporting import result_table
 from delaylab.schema import TARGET
 from delaylab.sources.batches import BatchTable
+from delaylab.workspace import checkpoint
 
 CURRENT, RETRAINED = "current", "retrained"
 ONE_TEST_LEG_IN = 5
+LEG_ORDER = ("event_at", "leg_id")
 COMPARISON_SCHEMA = f"model string, n_train bigint, n_test bigint, {METRICS_SCHEMA}, is_serving boolean"
 
 
@@ -59,10 +61,8 @@ def retrain(history: DataFrame, legs: DataFrame, learner: Learner, registry: Mod
     are stored, and the retrained one serves only if its RMSE is lower or the other has none.
     """
     past, recent = (usable(with_volume(with_calendar(flown(table)))) for table in (history, legs))
-    in_order = running_total(recent.withColumn("one", F.lit(1)), [], ["event_at", "leg_id"], "one")
-    is_test = (F.col("n_total") - F.col("n_before") - 1) * ONE_TEST_LEG_IN < F.col("n_total")
     old = past.selectExpr("flight_id AS row_id", *INPUTS, TARGET)
-    new, test = (in_order.where(side).selectExpr("leg_id AS row_id", *INPUTS, TARGET) for side in (~is_test, is_test))
+    new, test = (side.selectExpr("leg_id AS row_id", *INPUTS, TARGET) for side in _split_off_latest(recent))
 
     def trial(train: DataFrame) -> tuple[DelayModel | None, dict]:
         encoder = FeatureEncoder.fit(train)
@@ -81,3 +81,12 @@ def retrain(history: DataFrame, legs: DataFrame, learner: Learner, registry: Mod
         registry.promote(versions[serving])
     rows = ({"model": name, **scores, "is_serving": name == serving} for name, (_, scores) in trials.items())
     return result_table(history.sparkSession, rows, COMPARISON_SCHEMA)
+
+
+def _split_off_latest(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The earlier legs and the test legs. Only their keys are sorted, to find the first test leg."""
+    key = F.struct(*LEG_ORDER)
+    in_order = running_total(legs.select(*LEG_ORDER, F.lit(1).alias("one")), [], LEG_ORDER, "one")
+    is_test = (F.col("n_total") - F.col("n_before") - 1) * ONE_TEST_LEG_IN < F.col("n_total")
+    marked = legs.crossJoin(F.broadcast(checkpoint(in_order.where(is_test).agg(F.min(key).alias("_first_test")))))
+    return marked.where(key < F.col("_first_test")), marked.where(key >= F.col("_first_test"))
