@@ -13,10 +13,10 @@ from delaylab.ml.evaluation import METRICS_SCHEMA, accuracy, holdout_accuracy, r
 from delaylab.ml.features import INPUTS, Examples, FeatureEncoder
 from delaylab.ml.nested import boosting_rmse
 from delaylab.ml.trees import LEARNERS, Ensemble, fit_gbt, fit_random_forest, input_importances, predict
-from delaylab.ml.tuning import eliminate_inputs
+from delaylab.ml.tuning import eliminate_inputs, shared_folds
 from delaylab.operators.outliers import collect_fences, iqr_fences, is_inlier
 from delaylab.operators.reshape import aggregate_stacked
-from delaylab.operators.splitting import N_FOLDS, k_folds, train_test_split
+from delaylab.operators.splitting import N_FOLDS, train_test_split
 from delaylab.parallel import parallel_map, together
 from delaylab.reporting import result_table
 from delaylab.schema import CANCELLED, NUMERIC_PREDICTORS, PREDICTORS, TARGET
@@ -149,10 +149,10 @@ def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def trial(item: tuple[str, int]) -> dict:
         model, fold = item
-        scores = holdout_accuracy(LEARNERS[model], *k_folds(rows, ROW_ID)[fold])
+        scores = holdout_accuracy(LEARNERS[model], *folds[fold])
         return {"model": model, "fold": fold, "n_rows": rows.count(), **scores}
 
-    with _history(spark, data_dir).stored() as rows:
+    with _history(spark, data_dir).stored() as rows, shared_folds(rows, ROW_ID) as folds:
         trials = parallel_map(spark, trial, list(itertools.product(LEARNERS, range(N_FOLDS))))
     chosen = min(LEARNERS, key=lambda model: fmean(row["rmse"] or 0.0 for row in trials if row["model"] == model))
     table = result_table(spark, trials, f"model string, fold int, n_rows bigint, {_TESTED}")

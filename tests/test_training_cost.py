@@ -5,7 +5,20 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from delaylab.ml import blocks, registry
+from delaylab.ml import blocks, registry, trees, tuning
+from delaylab.ml.evaluation import accuracy
+from delaylab.operators.splitting import k_folds
+from tests.test_large_tables import use_blocks
+from tests.test_training import examples
+
+
+@pytest.fixture
+def binnings(monkeypatch):
+    """Makes every fit use blocks, and gains an entry each time that rows are read to find their bins."""
+    entries, store = [], blocks.scratch_table
+    use_blocks(monkeypatch)
+    monkeypatch.setattr(blocks, "scratch_table", lambda *args: entries.append(args) or store(*args))
+    return entries
 
 
 @pytest.mark.parametrize("scale", [1, 0.25, 1e298])
@@ -29,3 +42,11 @@ def test_the_latest_legs_are_found_from_their_keys(spark, n_legs, n_test):
     sides = registry._split_off_latest(spark.createDataFrame(legs, "leg_id bigint, event_at timestamp"))
     found = [{row.leg_id for row in side.collect()} for side in sides]
     assert found == [set(in_order[: n_legs - n_test]), set(in_order[n_legs - n_test :])]
+
+
+def test_a_fold_is_binned_once_for_all_depths(spark, binnings):
+    rows = examples(spark, 3_000)
+    search = tuning.cross_validate(rows, "id", trees.fit_gbt, tuning.Grid([2], [1, 2]), n_folds=2)
+    assert len(binnings) == 2 + 1
+    alone = [accuracy(trees.fit_gbt(others, 2, 2), own)["rmse"] for others, own in k_folds(rows, "id", 2)]
+    assert search.scores[tuning.Setting(2, 2)] == pytest.approx(np.mean(alone), rel=1e-12)
