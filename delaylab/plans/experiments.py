@@ -12,6 +12,7 @@ from delaylab.functions.statistics import error_metrics
 from delaylab.ml.evaluation import METRICS_SCHEMA, accuracy, holdout_accuracy, regression_metrics
 from delaylab.ml.features import INPUTS, Examples, FeatureEncoder
 from delaylab.ml.nested import boosting_rmse
+from delaylab.ml.training_set import TrainingSet
 from delaylab.ml.trees import LEARNERS, Ensemble, fit_gbt, fit_random_forest, input_importances, predict
 from delaylab.ml.tuning import eliminate_inputs, shared_folds
 from delaylab.operators.outliers import collect_fences, iqr_fences, is_inlier
@@ -200,7 +201,7 @@ def validate_on_latest_year(spark: SparkSession, data_dir: str) -> DataFrame:
         scores = holdout_accuracy(LEARNERS[name], train, test)
         return {"model": name, "test_year": latest, "n_train": train.count(), "baseline_rmse": baseline.rmse, **scores}
 
-    with Examples(flights.where(year < latest), ROW_ID, encoder).stored() as train:
+    with Examples(flights.where(year < latest), ROW_ID, encoder).stored() as rows, TrainingSet(rows) as train:
         return result_table(spark, parallel_map(spark, trial, LEARNERS), schema)
 
 

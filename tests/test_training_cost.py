@@ -1,6 +1,7 @@
 """Work that training on large tables must not repeat, with the results that it has when it does."""
 
 from datetime import datetime
+from functools import partial
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from delaylab.ml import blocks, registry, trees, tuning
 from delaylab.ml.evaluation import accuracy
 from delaylab.operators.splitting import k_folds
+from delaylab.plans import experiments
 from tests.test_large_tables import use_blocks
 from tests.test_training import examples
 
@@ -21,6 +23,13 @@ def binnings(monkeypatch):
     return entries
 
 
+@pytest.fixture
+def small_models(monkeypatch):
+    """How often a job bins its rows does not depend on the size of its models."""
+    for name, learner in trees.LEARNERS.items():
+        monkeypatch.setitem(trees.LEARNERS, name, partial(learner, n_trees=2, max_depth=2))
+
+
 @pytest.mark.parametrize("scale", [1, 0.25, 1e298])
 def test_rows_get_the_bins_of_a_plain_search(scale):
     values, cuts = np.arange(5_000.0) % 700 * scale - 50, np.arange(-20, 280) * float(scale)
@@ -50,3 +59,8 @@ def test_a_fold_is_binned_once_for_all_depths(spark, binnings):
     assert len(binnings) == 2 + 1
     alone = [accuracy(trees.fit_gbt(others, 2, 2), own)["rmse"] for others, own in k_folds(rows, "id", 2)]
     assert search.scores[tuning.Setting(2, 2)] == pytest.approx(np.mean(alone), rel=1e-12)
+
+
+def test_the_earlier_years_are_binned_once_for_both_models(spark, small_dir, binnings, small_models):
+    assert experiments.validate_on_latest_year(spark, small_dir).where("rmse > 0").count() == 2
+    assert len(binnings) == 1
