@@ -4,12 +4,15 @@ from datetime import datetime
 from functools import partial
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from delaylab.ml import blocks, registry, trees, tuning
 from delaylab.ml.evaluation import accuracy
+from delaylab.ml.features import Examples
 from delaylab.operators.splitting import k_folds
 from delaylab.plans import experiments
+from tests.odd_tables import plain_flights, table_of
 from tests.test_large_tables import use_blocks
 from tests.test_training import examples
 
@@ -64,3 +67,10 @@ def test_a_fold_is_binned_once_for_all_depths(spark, binnings):
 def test_the_earlier_years_are_binned_once_for_both_models(spark, small_dir, binnings, small_models):
     assert experiments.validate_on_latest_year(spark, small_dir).where("rmse > 0").count() == 2
     assert len(binnings) == 1
+
+
+def test_examples_are_stored_without_dictionaries(spark):
+    with Examples.prepare(table_of(spark, "flights", plain_flights(2_000)), "flight_id").stored() as rows:
+        groups = [group for file in rows.inputFiles() for group in pq.read_metadata(file).to_dict()["row_groups"]]
+    encodings = {name for group in groups for column in group["columns"] for name in column["encodings"]}
+    assert "PLAIN" in encodings and not any("DICTIONARY" in name for name in encodings)
