@@ -74,3 +74,17 @@ def test_examples_are_stored_without_dictionaries(spark):
         groups = [group for file in rows.inputFiles() for group in pq.read_metadata(file).to_dict()["row_groups"]]
     encodings = {name for group in groups for column in group["columns"] for name in column["encodings"]}
     assert "PLAIN" in encodings and not any("DICTIONARY" in name for name in encodings)
+
+
+@pytest.mark.parametrize("n_origins", [5, 300])
+def test_dropping_inputs_bins_again_only_for_another_number_of_bins(spark, binnings, n_origins):
+    flights = [row | {"origin": f"A{place * place % 601 % n_origins}"} for place, row in enumerate(plain_flights(900))]
+    flights += [row | {"origin": f"A{place}", "arr_delay": None} for place, row in enumerate(flights[:n_origins])]
+    prepared = Examples.prepare(table_of(spark, "flights", flights), "flight_id")
+    learner = partial(trees.fit_random_forest, n_trees=4, max_depth=2)
+    with prepared.stored() as rows:
+        steps = list(tuning.eliminate_inputs(rows, prepared.encoder, learner, 8))
+        assert len(binnings) == len({step.trees.getMaxBins() for step in steps}) < len(steps)
+        for step in steps[1:]:
+            alone = learner(step.encoder.with_vector(rows))
+            assert step.trees.toDebugString.partition("\n")[2] == alone.toDebugString.partition("\n")[2]
