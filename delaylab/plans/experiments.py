@@ -210,7 +210,8 @@ def _history(spark: SparkSession, data_dir: str) -> Examples:
 
 
 def _fit_both(train: DataFrame) -> dict[str, Ensemble]:
-    return dict(zip(LEARNERS, parallel_map(train.sparkSession, lambda learn: learn(train), LEARNERS.values())))
+    with TrainingSet(train) as shared:
+        return dict(zip(LEARNERS, parallel_map(train.sparkSession, lambda learn: learn(shared), LEARNERS.values())))
 
 
 def _predict_all(train: DataFrame, test: DataFrame) -> DataFrame:

@@ -88,3 +88,9 @@ def test_dropping_inputs_bins_again_only_for_another_number_of_bins(spark, binni
         for step in steps[1:]:
             alone = learner(step.encoder.with_vector(rows))
             assert step.trees.toDebugString.partition("\n")[2] == alone.toDebugString.partition("\n")[2]
+
+
+def test_importances_bin_the_history_once_for_both_models(spark, small_dir, binnings, small_models):
+    shares = experiments.feature_importances(spark, small_dir)
+    assert sum(row.importance for row in shares.collect()) == pytest.approx(2)
+    assert len(binnings) == 1
