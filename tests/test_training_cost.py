@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from delaylab.application import DEFAULT_MODELS, compare_models
 from delaylab.ml import blocks, registry, trees, tuning
 from delaylab.ml.evaluation import accuracy
 from delaylab.ml.features import Examples
@@ -94,3 +95,9 @@ def test_importances_bin_the_history_once_for_both_models(spark, small_dir, binn
     shares = experiments.feature_importances(spark, small_dir)
     assert sum(row.importance for row in shares.collect()) == pytest.approx(2)
     assert len(binnings) == 1
+
+
+def test_the_application_bins_its_training_rows_once_for_both_models(spark, binnings, small_models):
+    prepared = Examples.prepare(table_of(spark, "flights", plain_flights(500)), "flight_id")
+    assert compare_models(prepared, DEFAULT_MODELS)[1].where("rmse > 0").count() == 2
+    assert len(binnings) == 1
