@@ -101,3 +101,12 @@ def test_the_application_bins_its_training_rows_once_for_both_models(spark, binn
     prepared = Examples.prepare(table_of(spark, "flights", plain_flights(500)), "flight_id")
     assert compare_models(prepared, DEFAULT_MODELS)[1].where("rmse > 0").count() == 2
     assert len(binnings) == 1
+
+
+@pytest.mark.parametrize(("rows_per_core", "n_side_by_side"), [(3_000_000, 1), (200_000, 3)])
+def test_a_pass_over_the_blocks_takes_one_task_for_each_core(spark, rows_per_core, n_side_by_side):
+    rows = spark.range(1_000).selectExpr("array(0D) AS values", "double(id) AS label", "xxhash64(id) AS lot")
+    n_cores = spark.sparkContext.defaultParallelism
+    dealt = blocks.binned_blocks(rows, rows_per_core * n_cores, blocks.Bins([2], {}), n_side_by_side)
+    assert dealt.getNumPartitions() == np.ceil(n_cores / n_side_by_side)
+    assert sorted(label for _, block in dealt.collect() for label in block.labels) == list(range(1_000))
