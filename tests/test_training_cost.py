@@ -110,3 +110,9 @@ def test_a_pass_over_the_blocks_takes_one_task_for_each_core(spark, rows_per_cor
     dealt = blocks.binned_blocks(rows, rows_per_core * n_cores, blocks.Bins([2], {}), n_side_by_side)
     assert dealt.getNumPartitions() == np.ceil(n_cores / n_side_by_side)
     assert sorted(label for _, block in dealt.collect() for label in block.labels) == list(range(1_000))
+
+
+def test_the_comparison_by_carrier_bins_once_for_both_models(spark, small_dir, binnings, small_models):
+    errors = experiments.compare_models_by_carrier(spark, small_dir).where("rmse > 0")
+    assert {row.model for row in errors.collect()} == {*trees.LEARNERS, "baseline"}
+    assert len(binnings) == 1
