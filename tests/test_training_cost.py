@@ -116,3 +116,9 @@ def test_the_comparison_by_carrier_bins_once_for_both_models(spark, small_dir, b
     errors = experiments.compare_models_by_carrier(spark, small_dir).where("rmse > 0")
     assert {row.model for row in errors.collect()} == {*trees.LEARNERS, "baseline"}
     assert len(binnings) == 1
+
+
+def test_the_comparison_by_delay_band_bins_once_for_both_models(spark, small_dir, binnings, small_models):
+    errors = experiments.model_errors_by_delay_band(spark, small_dir).where("rmse > 0")
+    assert {row.model for row in errors.collect()} == {*trees.LEARNERS, "baseline"}
+    assert len(binnings) == 1
