@@ -12,7 +12,7 @@ from delaylab.functions.statistics import error_metrics
 from delaylab.ml.evaluation import METRICS_SCHEMA, accuracy, holdout_accuracy, regression_metrics
 from delaylab.ml.features import INPUTS, Examples, FeatureEncoder
 from delaylab.ml.nested import boosting_rmse
-from delaylab.ml.training_set import TrainingSet
+from delaylab.ml.training_set import TrainingSet, stored_training_set
 from delaylab.ml.trees import LEARNERS, Ensemble, fit_gbt, fit_random_forest, input_importances, predict
 from delaylab.ml.tuning import eliminate_inputs, shared_folds
 from delaylab.operators.outliers import collect_fences, iqr_fences, is_inlier
@@ -41,9 +41,9 @@ _TESTED = f"n_test bigint, {METRICS_SCHEMA}"
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how much each of the 17 inputs contributes to either model, trained on all usable flights."""
     examples = _history(spark, data_dir)
-    with examples.stored() as rows:
+    with examples.stored() as rows, TrainingSet(rows) as shared:
         n_rows = rows.count()
-        models = _fit_both(rows)
+        models = _fit_both(shared)
     shares = (
         {"model": model, "input_name": name, "n_rows": n_rows, "importance": share}
         for model, trees in models.items()
@@ -119,15 +119,17 @@ def outlier_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare both models and the departure-delay baseline on the same held-out flights of each carrier."""
-    with _history(spark, data_dir).stored(keep=["unique_carrier"]) as rows:
-        train, test = train_test_split(rows, ROW_ID)
-        # Training rows join in without a label: they count toward their carrier's size, but have no error.
-        everyone = _predict_all(train, test).unionByName(train.select("unique_carrier"), allowMissingColumns=True)
-        measures = [F.count("label").alias("n_test"), *error_metrics(prediction="value")]
-        errors = aggregate_stacked(everyone, [*LEARNERS, "baseline"], measures, ["unique_carrier"])
-        return checkpoint(
-            errors.selectExpr("column_name AS model", "unique_carrier", "n_rows", "n_test", "mean_error", "mae", "rmse")
-        )
+    examples = _history(spark, data_dir)
+    predicted = _predict_all(*train_test_split(examples.unstored(keep=["unique_carrier"]), ROW_ID))
+    # Training rows join in without a label: they count toward their carrier's size, but have no error.
+    trained_on, _ = train_test_split(examples.flights, ROW_ID)
+    sizes = trained_on.groupBy("unique_carrier").agg(F.count("*").alias("n_flights"))
+    everyone = predicted.withColumn("n_flights", F.lit(1)).unionByName(sizes, allowMissingColumns=True)
+    counts = [F.sum("n_flights").alias("n_usable"), F.count("label").alias("n_test")]
+    measures = [*counts, *error_metrics(prediction="value")]
+    errors = aggregate_stacked(everyone, [*LEARNERS, "baseline"], measures, ["unique_carrier"])
+    columns = "column_name AS model", "unique_carrier", "n_usable AS n_rows", "n_test", "mean_error", "mae", "rmse"
+    return checkpoint(errors.selectExpr(*columns))
 
 
 def model_errors_by_delay_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,16 +211,16 @@ def _history(spark: SparkSession, data_dir: str) -> Examples:
     return Examples.prepare(read_table(spark, data_dir, "flights"), ROW_ID)
 
 
-def _fit_both(train: DataFrame) -> dict[str, Ensemble]:
-    with TrainingSet(train) as shared:
-        return dict(zip(LEARNERS, parallel_map(train.sparkSession, lambda learn: learn(shared), LEARNERS.values())))
+def _fit_both(shared: DataFrame) -> dict[str, Ensemble]:
+    return dict(zip(LEARNERS, parallel_map(shared.sparkSession, lambda learn: learn(shared), LEARNERS.values())))
 
 
 def _predict_all(train: DataFrame, test: DataFrame) -> DataFrame:
     """``test`` with the ``baseline`` and, under its name, each newly trained model's prediction, if there is one."""
     test = test.withColumn("baseline", F.col(BASELINE))
-    if train.isEmpty():
-        return test.withColumns(dict.fromkeys(LEARNERS, F.lit(None).cast("double")))
-    for name, trees in _fit_both(train).items():
-        test = predict(trees, test).withColumnRenamed("prediction", name)
+    with stored_training_set(train) as shared:
+        if TrainingSet.of(shared).n_rows == 0:
+            return test.withColumns(dict.fromkeys(LEARNERS, F.lit(None).cast("double")))
+        for name, trees in _fit_both(shared).items():
+            test = predict(trees, test).withColumnRenamed("prediction", name)
     return test

@@ -11,6 +11,9 @@ from delaylab.ml.blocks import Bins, Block
 from delaylab.ml.delay_model import DelayModel
 from delaylab.ml.histograms import ROOT, Split, Tree, rows_by_node
 from delaylab.ml.packing import NodeFinder, Packing
+from delaylab.operators.splitting import train_test_split
+from delaylab.plans import experiments
+from delaylab.sources.tables import read_table
 from tests.odd_tables import plain_flights, table_of
 from tests.test_large_tables import predictions, use_blocks
 from tests.test_training import examples
@@ -60,3 +63,24 @@ def test_a_delay_model_needs_no_table_of_single_examples(spark, monkeypatch):
     found = DelayModel.train(flights, "flight_id", learner).trees
     assert found.totalNumNodes == expected.totalNumNodes
     assert found.featureImportances.toArray() == pytest.approx(expected.featureImportances.toArray())
+
+
+@pytest.fixture
+def history(spark, small_dir, monkeypatch):
+    """The usable flights, for jobs that train small models from blocks and may not store single examples."""
+    use_blocks(monkeypatch)
+    monkeypatch.setattr(features, "scratch_table", None)
+    for name, learner in trees.LEARNERS.items():
+        monkeypatch.setitem(trees.LEARNERS, name, partial(learner, n_trees=2, max_depth=2))
+    return features.Examples.prepare(read_table(spark, small_dir, "flights"), "flight_id").flights
+
+
+def test_the_comparison_by_carrier_needs_no_table_of_single_examples(spark, small_dir, history):
+    errors = experiments.compare_models_by_carrier(spark, small_dir).collect()
+    sides = history, train_test_split(history, "flight_id")[1]
+    n_rows, n_test = (dict(side.groupBy("unique_carrier").count().collect()) for side in sides)
+    assert {row[:2]: (row.n_rows, row.n_test, row.rmse is not None) for row in errors} == {
+        (model, carrier): (size, n_test.get(carrier, 0), carrier in n_test)
+        for model in (*trees.LEARNERS, "baseline")
+        for carrier, size in n_rows.items()
+    }
