@@ -138,13 +138,13 @@ def model_errors_by_delay_band(spark: SparkSession, data_dir: str) -> DataFrame:
     Shallow trees cannot follow the long tail of delays, which the overall accuracy hides.
     """
     bands = (F.when(F.col(BASELINE) < limit, name) for name, limit in DELAY_BANDS.items())
-    with _history(spark, data_dir).stored() as rows:
-        predicted = _predict_all(*train_test_split(rows, ROW_ID)).withColumn("delay_band", F.coalesce(*bands))
-        measures = error_metrics(prediction="value")
-        errors = aggregate_stacked(predicted, [*LEARNERS, "baseline"], measures, ["delay_band"])
-        return checkpoint(
-            errors.selectExpr("column_name AS model", "delay_band", "n_rows AS n_test", "mean_error", "mae", "rmse")
-        )
+    rows = _history(spark, data_dir).unstored()
+    predicted = _predict_all(*train_test_split(rows, ROW_ID)).withColumn("delay_band", F.coalesce(*bands))
+    measures = error_metrics(prediction="value")
+    errors = aggregate_stacked(predicted, [*LEARNERS, "baseline"], measures, ["delay_band"])
+    return checkpoint(
+        errors.selectExpr("column_name AS model", "delay_band", "n_rows AS n_test", "mean_error", "mae", "rmse")
+    )
 
 
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:

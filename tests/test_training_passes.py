@@ -84,3 +84,9 @@ def test_the_comparison_by_carrier_needs_no_table_of_single_examples(spark, smal
         for model in (*trees.LEARNERS, "baseline")
         for carrier, size in n_rows.items()
     }
+
+
+def test_the_comparison_by_delay_band_needs_no_table_of_single_examples(spark, small_dir, history):
+    errors = experiments.model_errors_by_delay_band(spark, small_dir).where("rmse > 0")
+    expected = dict.fromkeys([*trees.LEARNERS, "baseline"], train_test_split(history, "flight_id")[1].count())
+    assert dict(errors.groupBy("model").sum("n_test").collect()) == expected
