@@ -3,6 +3,7 @@
 from functools import partial
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +55,13 @@ def test_bundles_keep_every_value_and_give_the_same_draw(spark):
     assert sorted(drawn) == rows.where(F.col("lot") % 90 == 1).drop("label").collect()
 
 
+def test_bundles_are_written_without_dictionaries_or_statistics(spark):
+    rows = spark.range(100, numPartitions=1).selectExpr("id % 2 AS lot", "array(1D) AS values", "0D AS label")
+    with bundles.bundled(rows) as stored:
+        (group,) = pq.read_metadata(stored.inputFiles()[0]).to_dict()["row_groups"]
+    assert not any(column["has_dictionary_page"] or column["is_stats_set"] for column in group["columns"])
+
+
 def test_a_delay_model_needs_no_table_of_single_examples(spark, monkeypatch):
     use_blocks(monkeypatch)
     flights, learner = table_of(spark, "flights", plain_flights(2_500)), partial(trees.fit_random_forest, n_trees=2)
