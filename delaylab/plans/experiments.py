@@ -119,11 +119,11 @@ def outlier_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare both models and the departure-delay baseline on the same held-out flights of each carrier."""
-    examples = _history(spark, data_dir)
-    predicted = _predict_all(*train_test_split(examples.unstored(keep=["unique_carrier"]), ROW_ID))
+    train, test = train_test_split(_history(spark, data_dir).unstored(keep=["unique_carrier"]), ROW_ID)
+    with stored_training_set(train, count_by="unique_carrier") as shared:
+        predicted = _predict_all(shared, test)
+        sizes = checkpoint(TrainingSet.of(shared).sizes("unique_carrier")).withColumnRenamed("n_rows", "n_flights")
     # Training rows join in without a label: they count toward their carrier's size, but have no error.
-    trained_on, _ = train_test_split(examples.flights, ROW_ID)
-    sizes = trained_on.groupBy("unique_carrier").agg(F.count("*").alias("n_flights"))
     everyone = predicted.withColumn("n_flights", F.lit(1)).unionByName(sizes, allowMissingColumns=True)
     counts = [F.sum("n_flights").alias("n_usable"), F.count("label").alias("n_test")]
     measures = [*counts, *error_metrics(prediction="value")]
@@ -138,8 +138,9 @@ def model_errors_by_delay_band(spark: SparkSession, data_dir: str) -> DataFrame:
     Shallow trees cannot follow the long tail of delays, which the overall accuracy hides.
     """
     bands = (F.when(F.col(BASELINE) < limit, name) for name, limit in DELAY_BANDS.items())
-    rows = _history(spark, data_dir).unstored()
-    predicted = _predict_all(*train_test_split(rows, ROW_ID)).withColumn("delay_band", F.coalesce(*bands))
+    train, test = train_test_split(_history(spark, data_dir).unstored(), ROW_ID)
+    with stored_training_set(train) as shared:
+        predicted = _predict_all(shared, test).withColumn("delay_band", F.coalesce(*bands))
     measures = error_metrics(prediction="value")
     errors = aggregate_stacked(predicted, [*LEARNERS, "baseline"], measures, ["delay_band"])
     return checkpoint(
@@ -215,12 +216,11 @@ def _fit_both(shared: DataFrame) -> dict[str, Ensemble]:
     return dict(zip(LEARNERS, parallel_map(shared.sparkSession, lambda learn: learn(shared), LEARNERS.values())))
 
 
-def _predict_all(train: DataFrame, test: DataFrame) -> DataFrame:
+def _predict_all(shared: DataFrame, test: DataFrame) -> DataFrame:
     """``test`` with the ``baseline`` and, under its name, each newly trained model's prediction, if there is one."""
     test = test.withColumn("baseline", F.col(BASELINE))
-    with stored_training_set(train) as shared:
-        if TrainingSet.of(shared).n_rows == 0:
-            return test.withColumns(dict.fromkeys(LEARNERS, F.lit(None).cast("double")))
-        for name, trees in _fit_both(shared).items():
-            test = predict(trees, test).withColumnRenamed("prediction", name)
+    if TrainingSet.of(shared).n_rows == 0:
+        return test.withColumns(dict.fromkeys(LEARNERS, F.lit(None).cast("double")))
+    for name, trees in _fit_both(shared).items():
+        test = predict(trees, test).withColumnRenamed("prediction", name)
     return test
